@@ -1,0 +1,14 @@
+"""What the ready-made reports cover unless they are told otherwise."""
+
+from datetime import date
+
+from stocktake.plans.period import Intervals, Period
+
+ACCOUNTING_PERIOD = Period(date(2024, 12, 16), date(2025, 1, 31))
+
+DAILY = Intervals(ACCOUNTING_PERIOD, 1)
+FIVE_DAILY = Intervals(ACCOUNTING_PERIOD, 5)
+WEEKLY = Intervals(ACCOUNTING_PERIOD, 7)
+
+MAIN_ARCHIVE = "L0_QM_Bravadun_MSS"
+MAIN_TIER = "TRACKS"
