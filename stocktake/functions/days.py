@@ -12,6 +12,9 @@ SECONDS_PER_DAY = 86_400
 # How a date is written in options and in the names of snapshot directories.
 DATE_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
+# Captures a date, but nothing for one in the year 0, which Spark knows and the calendar does not.
+_DATE_GROUP = f"(?:0000-[0-9]{{2}}-[0-9]{{2}}|({DATE_PATTERN}))"
+
 _EPOCH = date(1970, 1, 1)
 
 
@@ -51,7 +54,7 @@ def parse_date(text: str) -> date | None:
 
 def parse_date_column(text: Column) -> Column:
     """:func:`parse_date` as a column expression."""
-    return F.when(text.rlike(rf"\A{DATE_PATTERN}\z"), _real_date(text))
+    return _first_date(text, rf"\A{_DATE_GROUP}\z")
 
 
 def directory_date(name: str) -> date | None:
@@ -62,10 +65,8 @@ def directory_date(name: str) -> date | None:
 
 def directory_date_column(name: str = "snapshot_dir") -> Column:
     """:func:`directory_date` as a column expression."""
-    return _real_date(F.regexp_extract(name, DATE_PATTERN, 0))
+    return _first_date(F.col(name), _DATE_GROUP)
 
 
-def _real_date(text: Column) -> Column:
-    """Spark knows a year 0, which the calendar does not."""
-    day = text.try_cast("date")
-    return F.when(F.year(day) >= date.min.year, day)
+def _first_date(text: Column, pattern: str) -> Column:
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).try_cast("date")

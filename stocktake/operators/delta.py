@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.days import utc_day
-from stocktake.functions.measures import gain, loss, measure_sum
+from stocktake.functions.measures import gain, loss, measure_sum, or_zero
+from stocktake.operators.grouping import aggregate_by
 from stocktake.operators.transitions import transitions
 from stocktake.plans.period import Intervals
 from stocktake.schema import REPLICA, SNAPSHOT_SCHEMA
@@ -38,12 +39,10 @@ def in_intervals(rows: DataFrame, intervals: Intervals) -> DataFrame:
     )
 
 
-def newest_rows(rows: DataFrame, measure: str, *within: str | Column) -> DataFrame:
+def newest_rows(rows: DataFrame, measure: str, *within: str) -> DataFrame:
     """``now_sec`` and ``measure`` of each replica's newest row, for each value of ``within``."""
-    newest = rows.groupBy(F.xxhash64(*REPLICA, *within).alias("_hash"), *REPLICA, *within).agg(
-        F.max(F.struct("now_sec", measure)).alias("_newest")
-    )
-    return newest.select("*", "_newest.*").drop("_hash", "_newest")
+    keys = [*REPLICA, *within]
+    return aggregate_by(rows, keys, F.max(F.struct("now_sec", measure)).alias("newest")).select(*keys, "newest.*")
 
 
 def replica_delta(rows: DataFrame, intervals: Intervals, measure: str) -> DataFrame:
@@ -51,32 +50,48 @@ def replica_delta(rows: DataFrame, intervals: Intervals, measure: str) -> DataFr
 
     A replica appears in every interval in which it has rows, and in the one after.
     """
-    return _stock_changes(in_intervals(rows, intervals), intervals, measure)
+    reading = F.when(F.col("on_last_day"), F.struct("now_sec", measure))
+    readings = in_intervals(rows, intervals).withColumn("reading", reading)
+    stock = _stock(F.col("reading"), measure)
+    change = stock - _stock(F.col("previous_reading"), measure)
+    return transitions(readings, "interval_no", intervals.count, ["reading"]).select(
+        *REPLICA,
+        "interval_no",
+        stock.alias("stock"),
+        gain(change).alias("delta_plus"),
+        loss(change).alias("delta_minus"),
+    )
 
 
 def node_delta(rows: DataFrame, intervals: Intervals, measure: str) -> DataFrame:
-    """Summed gains and losses per node and interval, which ``date`` names by its last day."""
-    dated = in_intervals(rows, intervals)
+    """Summed gains and losses per node and interval, which ``date`` names by its last day.
+
+    Only the rows of last days carry stock, so only they are shuffled by replica: a seventh of the
+    history for weekly intervals. The other days are read for their node names alone.
+    """
+    changes = replica_delta(rows.where(intervals.on_last_days()), intervals, measure)
     if intervals.days > 1:
-        # A row before its interval's last day has no stock and only shows that the node reported.
-        # Without block names, a node's rows of that sort merge before the shuffle.
-        dated = dated.withColumn("block_name", F.expr("IF(on_last_day, block_name, NULL)"))
+        changes = changes.unionByName(_reporting_nodes(rows, intervals), allowMissingColumns=True)
     return (
-        _stock_changes(dated, intervals, measure)
-        .groupBy("node_name", "interval_no")
-        .agg(*(measure_sum(measure, side).alias(side) for side in ("delta_plus", "delta_minus")))
+        changes.groupBy("node_name", "interval_no")
+        .agg(*(or_zero(measure_sum(measure, side)).alias(side) for side in ("delta_plus", "delta_minus")))
         .withColumn("date", intervals.last_day(F.col("interval_no")).cast("string"))
         .select("node_name", "date", "delta_plus", "delta_minus")
     )
 
 
-def _stock_changes(dated: DataFrame, intervals: Intervals, measure: str) -> DataFrame:
-    readings = dated.withColumn("reading", F.expr(f"struct(now_sec, IF(on_last_day, {measure}, 0L) AS stock)"))
-    stocks = transitions(readings, "interval_no", intervals.count, ["reading"]).selectExpr(
-        *REPLICA,
-        "interval_no",
-        "IF(is_present, reading.stock, 0) AS stock",
-        "IF(was_present, previous_reading.stock, 0) AS previous_stock",
+def _stock(reading: Column, measure: str) -> Column:
+    """0 without a reading. File counts become long, so that their differences cannot overflow."""
+    return F.when(reading.isNull(), F.lit(0).cast("bigint")).otherwise(reading[measure])
+
+
+def _reporting_nodes(rows: DataFrame, intervals: Intervals) -> DataFrame:
+    """Each node in the intervals in which it has rows, and in those that follow them."""
+    number = F.col("interval_no")
+    return (
+        in_intervals(rows, intervals)
+        .select("node_name", number)
+        .distinct()
+        .withColumn("interval_no", F.explode(F.array(number, number + 1)))
+        .where(number <= intervals.count)
     )
-    change = F.expr("stock - previous_stock")
-    return stocks.withColumns({"delta_plus": gain(change), "delta_minus": loss(change)}).drop("previous_stock")

@@ -2,13 +2,12 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.days import utc_day
 from stocktake.schema import DERIVED_KEYS, NO_VALUE, UNLISTED
 from stocktake.sources.lookups import NO_LOOKUPS, Lookups
-from stocktake.sources.small import broadcast_if_small
 
 # The naming convention /primary/era-processing/tier. The era ends at the first hyphen.
 DATASET_NAME_PATTERN = r"^/([^/]*)/([^/^-]*)-([^/]*)/([^/]*)$"
@@ -48,6 +47,17 @@ def with_name_parts(rows: DataFrame, parts: Collection[str] = NAME_PARTS) -> Dat
     return cut.withColumns({part: F.expr(label) for part, label in zip(parts, labels)}).drop(*helpers)
 
 
+def has_name_part(part: str, label: str) -> Column:
+    """Whether :func:`with_name_parts` gives ``label`` for ``part``.
+
+    Names that do not contain the label anywhere are ruled out in the scan, before any matching.
+    """
+    found = F.regexp_extract("dataset_name", DATASET_NAME_PATTERN, NAME_PARTS.index(part) + 1)
+    if label == NO_VALUE:
+        return found.isin("", NO_VALUE)
+    return F.col("dataset_name").contains(label) & (found == label) if label else F.lit(False)
+
+
 def with_user_group(
     rows: DataFrame, lookups: Lookups, id_column: str = "br_user_group_id", name: str = "br_user_group"
 ) -> DataFrame:
@@ -65,7 +75,7 @@ def _with_label(rows: DataFrame, listed: DataFrame, id_column: str, label: str,
     complaint = f"raise_error(concat('{id_column} ', {id_column}, ' is not listed'))"
     unlisted = complaint if strict else f"'{UNLISTED}'"
     value = F.expr(f"IF({id_column} IS NULL, '{NO_VALUE}', coalesce({label}, {unlisted}))")
-    return rows.join(broadcast_if_small(listed), id_column, "left").withColumn(label, value)
+    return rows.join(listed, id_column, "left").withColumn(label, value)
 
 
 def with_keys(rows: DataFrame, keys: Collection[str], lookups: Lookups = NO_LOOKUPS) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.days import utc_day
+from stocktake.operators.grouping import aggregate_by
 from stocktake.operators.transitions import transitions
 from stocktake.schema import REPLICA
 from stocktake.sources.small import SMALL_ROWS, local_table
@@ -44,10 +45,7 @@ def current_replicas(rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
 
 
 def _merge_repeats(rows: DataFrame, within: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    key = [*REPLICA, *within]
-    if not columns:
-        return named(rows).select(*key).distinct()
-    return named(rows).groupBy(*key).agg(*(F.expr(f"max({column}) AS {column}") for column in columns))
+    return aggregate_by(named(rows), [*REPLICA, *within], *(F.max(column).alias(column) for column in columns))
 
 
 @dataclass(frozen=True)

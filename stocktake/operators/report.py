@@ -1,6 +1,8 @@
 """Answers a report request from snapshot rows, wherever they were read from."""
 
 from collections.abc import Collection, Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from stocktake.functions.days import parse_date
 from stocktake.functions.measures import measure_sum
 from stocktake.operators.delta import node_delta
-from stocktake.operators.enrich import NAME_PARTS, with_keys
+from stocktake.operators.enrich import NAME_PARTS, has_name_part, with_keys
 from stocktake.operators.holdings import DailyHoldings
 from stocktake.plans.period import Period
 from stocktake.plans.request import AggregateRequest, DeltaRequest, Request, result_name
@@ -47,9 +49,9 @@ def keep_matching(rows: DataFrame, filters: Mapping[str, str], lookups: Lookups
             rows = rows.where(Period.of_day(day).covers() if day else F.lit(False))
         elif key == "now_sec":
             rows = rows.where(F.col(key) == F.lit(value).try_cast("double"))
+        elif key in NAME_PARTS:
+            rows = rows.where(has_name_part(key, value))
         else:
-            if key in NAME_PARTS and value != NO_VALUE:
-                rows = rows.where(F.col("dataset_name").contains(f"/{value}"))
             rows = with_keys(rows, [key], lookups).where(F.col(key) == value)
     return rows
 
@@ -57,16 +59,27 @@ def keep_matching(rows: DataFrame, filters: Mapping[str, str], lookups: Lookups
 def _aggregate(rows: DataFrame, request: AggregateRequest) -> DataFrame:
     keys = list(dict.fromkeys(request.keys))
     results = {result_name(*pair): _aggregation(*pair, keys) for pair in request.pairs}
+    if request.drop_empty_keys:
+        results["_keyed"] = _has_all_keys(keys)
     report = rows.groupBy(*keys).agg(*(value.alias(name) for name, value in results.items()))
+    if request.drop_empty_keys:
+        report = report.where("_keyed").drop("_keyed")
     if "now" in keys:
         report = report.withColumn("now", F.col("now").cast("string"))
-    if request.drop_empty_keys:
-        for key in keys:
-            report = report.where(~F.col(key).cast("string").isin("", NO_VALUE))
     order = [(F.asc if ascending else F.desc)(request.sort_columns[name]) for name, ascending in request.order]
     return report.orderBy(*order, *keys) if order else report
 
 
+def _has_all_keys(keys: Collection[str]) -> Column:
+    """Whether no key of a group is empty.
+
+    This is an aggregate because Spark would move a plain condition on the keys in front of the
+    grouping, where it derives every key several times for each row.
+    """
+    filled = (~F.col(key).cast("string").isin("", NO_VALUE) for key in keys)
+    return F.bool_and(reduce(and_, filled, F.lit(True)))
+
+
 def _aggregation(measure: str, aggregation: str, keys: Collection[str]) -> Column:
     if aggregation == "sum":
         return measure_sum(measure)

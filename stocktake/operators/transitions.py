@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.operators.grouping import aggregate_by
 from stocktake.schema import REPLICA
 
 STEPS_PER_SPAN = 8
@@ -39,8 +40,9 @@ def transitions(rows: DataFrame, step: str, last_step: int, columns: Sequence[st
     def slots(column: str) -> str:
         return ", ".join(f"max(IF(_slot = {slot}, {column}, NULL))" for slot in range(width + 1))
 
-    # Where Spark aggregates by sorting, the leading hash spares it comparing long block names.
-    spans = slotted.groupBy(F.xxhash64(*REPLICA, "_span"), *REPLICA, "_span").agg(
+    spans = aggregate_by(
+        slotted,
+        [*REPLICA, "_span"],
         F.expr("bit_or(shiftleft(1, _slot)) AS _filled"),
         *(F.expr(f"array({slots(column)}) AS {column}") for column in columns),
     )

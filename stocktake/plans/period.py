@@ -2,12 +2,15 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stocktake.functions.days import date_literal, day_end, day_start
+from stocktake.functions.days import date_literal, day_end, day_start, utc_day
+
+# A scan is given up to this many separate ranges of time to choose its row groups by.
+MAX_SCAN_RANGES = 100
 
 
 @dataclass(frozen=True)
@@ -86,3 +89,10 @@ class Intervals:
 
     def last_day(self, number: Column) -> Column:
         return F.least(F.date_add(self.first_day(number), self._length - 1), date_literal(self.period.last))
+
+    def on_last_days(self) -> Column:
+        """Whether ``now_sec`` falls on the last day of an interval."""
+        if self.count > MAX_SCAN_RANGES:
+            return self.period.covers() & (utc_day() == self.last_day(self.number(utc_day())))
+        ends = (min(number * self.days, self.period.days) for number in range(1, self.count + 1))
+        return on_days([self.period.first + timedelta(days=end - 1) for end in ends])

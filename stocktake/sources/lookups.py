@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktake.sources.small import SMALL_BYTES, is_small
+
 GROUP_FIELDS = "user_group_id bigint, user_group_name string"
 NODE_FIELDS = "node_id bigint, node_name string, node_kind string, node_technology string"
 
@@ -15,11 +17,15 @@ class Lookups:
 
     A list may be left out if no key needs it. An id that its list lacks is labelled "unknown",
     or fails the job if ``strict`` is set.
+
+    A list of up to ``max_broadcast_bytes`` is broadcast without any shuffle. A larger one is left
+    to a shuffle join, in which adaptive execution splits frequent ids.
     """
 
     group_lines: DataFrame | None = None
     node_lines: DataFrame | None = None
     strict: bool = False
+    max_broadcast_bytes: int = SMALL_BYTES
 
     @classmethod
     def from_csv(
@@ -42,15 +48,20 @@ class Lookups:
         """One row per ``br_user_group_id`` with its ``br_user_group``."""
         if self.group_lines is None:
             raise ValueError("br_user_group needs the list of user groups")
-        by_id = self.group_lines.groupBy(F.col("user_group_id").alias("br_user_group_id"))
-        return by_id.agg(F.max_by("user_group_name", "line_no").alias("br_user_group"))
+        names = self._last_lines(self.group_lines, "user_group_id", "user_group_name")
+        return names.toDF("br_user_group_id", "br_user_group")
 
     def nodes(self) -> DataFrame:
         """One row per ``node_id`` with its ``node_kind`` and ``node_technology``."""
         if self.node_lines is None:
             raise ValueError("node_kind needs the list of nodes")
-        last_line = [F.max_by(name, "line_no").alias(name) for name in ("node_kind", "node_technology")]
-        return self.node_lines.groupBy("node_id").agg(*last_line)
+        return self._last_lines(self.node_lines, "node_id", "node_kind", "node_technology")
+
+    def _last_lines(self, lines: DataFrame, id_column: str, *fields: str) -> DataFrame:
+        last_line = [F.max_by(field, "line_no").alias(field) for field in fields]
+        if is_small(lines, self.max_broadcast_bytes):
+            return F.broadcast(lines.coalesce(1).groupBy(id_column).agg(*last_line))
+        return lines.groupBy(id_column).agg(*last_line)
 
 
 NO_LOOKUPS = Lookups()

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -13,13 +12,9 @@ SMALL_ROWS = 100_000
 SMALL_BYTES = 8 * 2**20
 
 
-def broadcast_if_small(frame: DataFrame, max_bytes: int = SMALL_BYTES) -> DataFrame:
-    """Mark a join side for broadcast if the size of its files proves it small. Runs no job.
-
-    A larger side is left to a shuffle join, in which adaptive execution splits frequent keys.
-    """
-    size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(frame) if size <= max_bytes else frame
+def is_small(frame: DataFrame, max_bytes: int = SMALL_BYTES) -> bool:
+    """Whether the size of its files proves a table small enough to broadcast. Runs no job."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max_bytes
 
 
 def collect_if_small(frame: DataFrame, max_rows: int = SMALL_ROWS) -> list[Row] | None:
