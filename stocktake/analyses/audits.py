@@ -114,6 +114,19 @@ def list_usage(rows: DataFrame, lookups: Lookups) -> DataFrame:
     )
 
 
+def renamed_nodes(rows: DataFrame) -> DataFrame:
+    """Every name of the node ids that have several, with the time it was in use.
+
+    Reports go by name, so a renamed node seems to lose everything and a new one to gain it.
+    """
+    names = (
+        rows.where("node_id IS NOT NULL AND node_name IS NOT NULL")
+        .groupBy("node_id", "node_name")
+        .agg(F.min("now_sec").alias("first_sec"), F.max("now_sec").alias("last_sec"), F.count("*").alias("row_count"))
+    )
+    return names.join(names.groupBy("node_id").count().where("count > 1"), "node_id", "left_semi")
+
+
 def dataset_names(rows: DataFrame) -> DataFrame:
     """Every dataset name with its parts and blocks. It ``conforms`` if it has all four parts."""
     datasets = (

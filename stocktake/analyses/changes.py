@@ -56,6 +56,24 @@ def busiest_datasets(rows: DataFrame, places: int = 10) -> DataFrame:
     return busiest.select("day", "place", "dataset_name", "delta_plus", "delta_minus")
 
 
+def damage(rows: DataFrame) -> DataFrame:
+    """Per day and node, the replicas that lost files which the node is still meant to hold.
+
+    A deletion that was ordered lowers the subscription too, and is no damage.
+    """
+    return (
+        DailyHoldings(rows)
+        .transitions(["br_node_files", "br_node_bytes", "br_dest_files"])
+        .where("br_node_files < previous_br_node_files AND br_node_files < br_dest_files")
+        .groupBy("day", "node_name")
+        .agg(
+            F.count("*").alias("replicas"),
+            F.sum(F.expr("bigint(previous_br_node_files) - br_node_files")).alias("lost_files"),
+            byte_total(gain(F.expr("previous_br_node_bytes - br_node_bytes"))).alias("lost_bytes"),
+        )
+    )
+
+
 def compare_days(rows: DataFrame, old_day: date, new_day: date) -> DataFrame:
     """The replicas that were added, removed, or changed in size or owner between two days."""
     sides = []

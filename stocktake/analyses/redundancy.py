@@ -6,9 +6,11 @@ Windows over a block come after its repeated rows are merged, so they hold one r
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktake.functions.measures import byte_total, is_complete, is_custodial
-from stocktake.operators.enrich import with_keys
+from stocktake.functions.measures import byte_total, is_complete, is_custodial, or_zero
+from stocktake.operators.enrich import with_keys, with_node_kind
 from stocktake.operators.holdings import DailyHoldings, current_replicas, latest_time
+from stocktake.schema import DISK, TAPE
+from stocktake.sources.lookups import Lookups
 
 _FILE_COUNTS = ("block_files", "br_node_files")
 
@@ -101,6 +103,27 @@ def without_custody(rows: DataFrame) -> DataFrame:
     )
 
 
+def surplus_on_disk(rows: DataFrame, lookups: Lookups, disk_copies: int = 2) -> DataFrame:
+    """The complete disk replicas that can be deleted without putting a block at risk.
+
+    A block must have a complete custodial copy on tape, and keeps ``disk_copies`` complete copies on
+    disk: custodial ones first, then those with an owner, then the most recently ordered. A custodial
+    replica is never proposed.
+    """
+    traits = ["node_id", "br_is_custodial", "br_user_group_id", "replica_time_create"]
+    replicas = current_replicas(rows, ["dataset_name", "br_node_bytes", *traits, *_FILE_COUNTS])
+    block = Window.partitionBy("block_name")
+    by_merit = block.orderBy(~is_custodial(), F.isnull("br_user_group_id"), F.desc("replica_time_create"), "node_name")
+    on_disk, on_tape = F.col("node_kind") == DISK, F.col("node_kind") == TAPE
+    return (
+        with_node_kind(replicas.where(is_complete()), lookups)
+        .withColumn("archived", F.bool_or(on_tape & is_custodial()).over(block))
+        .withColumn("copy_no", F.count_if(on_disk).over(by_merit))
+        .where(F.col("archived") & on_disk & ~is_custodial() & (F.col("copy_no") > disk_copies))
+        .select("block_name", "node_name", "dataset_name", "copy_no", or_zero("br_node_bytes").alias("bytes"))
+    )
+
+
 def gone_everywhere(rows: DataFrame) -> DataFrame:
     """Blocks that the newest snapshot lacks, as they looked when they were last seen."""
     rows = rows.where("now_sec IS NOT NULL AND block_name IS NOT NULL")

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.functions.days import SECONDS_PER_HOUR
-from stocktake.functions.measures import byte_total, is_complete
-from stocktake.operators.holdings import DailyHoldings, current_replicas, named
+from stocktake.functions.measures import byte_total, gain, is_complete, or_zero
+from stocktake.operators.holdings import DailyHoldings, current_replicas, named, snapshot_days
 from stocktake.operators.ranking import exact_percentiles
+from stocktake.plans.period import on_days
 from stocktake.schema import REPLICA
 from stocktake.sinks.workspace import materialize
 
@@ -32,6 +33,30 @@ def backlog(rows: DataFrame) -> DataFrame:
     )
 
 
+def backlog_outlook(rows: DataFrame, recent_days: int = 7) -> DataFrame:
+    """For each node with missing data, the days it needs to catch up at its recent pace.
+
+    The pace is what its replicas gained from the first snapshot day of the last ``recent_days`` to
+    the last one. Only those two days are read. Without a pace, ``days_to_clear`` is null.
+    """
+    days = snapshot_days(rows)
+    recent = [day for day in days if (days[-1] - day).days <= recent_days]
+    elapsed = (recent[-1] - recent[0]).days if recent else 0
+    ends = DailyHoldings(rows.where(on_days(recent[:1] + recent[-1:])))
+    gained = gain(or_zero("br_node_bytes") - or_zero("previous_br_node_bytes"))
+    return (
+        ends.transitions(["br_dest_bytes", "br_node_bytes"])
+        .where(F.col("is_present") & (F.col("day") == ends.last_day))
+        .groupBy("node_name")
+        .agg(
+            byte_total(gain(F.expr("br_dest_bytes - br_node_bytes"))).alias("missing_bytes"),
+            F.try_divide(byte_total(gained), F.lit(elapsed)).alias("bytes_per_day"),
+        )
+        .where("missing_bytes > 0")
+        .withColumn("days_to_clear", F.try_divide("missing_bytes", "bytes_per_day"))
+    )
+
+
 def stalled(rows: DataFrame, min_days: int = 7) -> DataFrame:
     """Current replicas that lack subscribed files and have held the same number for ``min_days``."""
     holdings = DailyHoldings(rows)

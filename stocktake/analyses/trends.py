@@ -1,11 +1,13 @@
-"""Each node's occupancy as a time series. Every window here holds one row per day."""
+"""Occupancy as time series. Every window here holds one row per day, or one per band of a chart."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.functions.measures import byte_total
 from stocktake.operators.holdings import DailyHoldings
+from stocktake.operators.ranking import top_per_group
 from stocktake.plans.period import Period
+from stocktake.sinks.workspace import materialize
 
 
 def node_series(rows: DataFrame, period: Period) -> DataFrame:
@@ -29,6 +31,24 @@ def node_series(rows: DataFrame, period: Period) -> DataFrame:
     )
 
 
+def stacked_series(daily: DataFrame, key: str, places: int = 8) -> DataFrame:
+    """A daily occupancy report as the bands of a stacked chart, with each band's ``share`` of its day.
+
+    The ``places`` values of ``key`` that hold the most over all days get a band each, numbered from
+    the largest. All others share one more band, which has no ``label``.
+    """
+    daily = materialize(daily.selectExpr("date(now) AS day", f"{key} AS label", "sum_br_node_bytes AS bytes"), "chart")
+    totals = daily.where("label IS NOT NULL").groupBy("label").agg(byte_total("bytes").alias("total"))
+    bands = top_per_group(totals, [], [F.desc("total"), F.asc("label")], places)
+    band, label = F.coalesce("place", F.lit(places + 1)), F.when(F.col("place").isNotNull(), F.col("label"))
+    return (
+        daily.join(F.broadcast(bands), "label", "left")
+        .groupBy("day", band.alias("band"), label.alias("label"))
+        .agg(byte_total("bytes").alias("bytes"))
+        .withColumn("share", F.try_divide("bytes", F.sum("bytes").over(Window.partitionBy("day"))))
+    )
+
+
 def growth_forecast(rows: DataFrame, days_ahead: int = 30) -> DataFrame:
     """Each node's least-squares trend on the last snapshot day and ``days_ahead`` later, at least 0.
 

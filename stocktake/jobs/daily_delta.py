@@ -1,14 +1,17 @@
 """A stored table of daily gains and losses per node, extended without reading old snapshots."""
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.operators.delta import newest_rows, node_delta, node_delta_ddl, reading_ddl
-from stocktake.plans.period import Intervals, Period
+from stocktake.plans.period import Intervals, Period, is_one_of, on_days
 from stocktake.sinks.tables import PartitionedTable, StateTable
 
+_ONE_DAY = timedelta(days=1)
+
 
 class DailyDeltaStore:
     """Keeps the deltas from ``first_day`` on, and each replica's stock on the last processed day."""
@@ -22,20 +25,40 @@ class DailyDeltaStore:
     def read(self) -> DataFrame:
         return self._deltas.read()
 
+    @property
+    def processed(self) -> Period:
+        """The days whose deltas are stored; empty before the first run."""
+        label = self._stock.label()
+        return Period(self._first_day, date.fromisoformat(label) if label else self._first_day - _ONE_DAY)
+
     def extend(self, history: DataFrame, until: date) -> None:
         """Add the days after the last processed one, up to ``until``. Only those days are read.
 
         The deltas are written first and the stock last. A run that stops in between is redone from
         the old stock and replaces the same days; a run that finished has nothing left to do.
         """
-        label, stock = self._stock.current()
-        stock_day = date.fromisoformat(label) if label else self._first_day - timedelta(days=1)
+        stock_day = self.processed.last
         if until <= stock_day:
             return
-        new_days = Period(stock_day + timedelta(days=1), until)
-        readings = history.where(new_days.covers()).select(*stock.columns)
+        new_days = Period(stock_day + _ONE_DAY, until)
+        stock = self._stock.read()
+        readings = history.where(new_days.covers()).select(*stock.columns).union(stock)
+        deltas = node_delta(readings, Intervals(Period(stock_day, until)), self._measure)
+        self._deltas.replace(deltas.where(new_days.includes(F.col("date"))))
+        self._keep_stock(history, until)
+
+    def correct(self, history: DataFrame, changed_days: Collection[date]) -> None:
+        """Catch up with processed days whose rows changed: redo those days and the day after each."""
+        processed = self.processed
+        changed = [day for day in changed_days if day in processed]
+        if not changed:
+            return
+        readings = history.where(on_days(processed.widen(changed, before=1, after=1)))
+        outdated = is_one_of("date", processed.widen(changed, after=1))
+        deltas = node_delta(readings, Intervals(processed), self._measure)
+        self._deltas.replace(deltas.where(outdated), scope=outdated)
+        if processed.last in changed:
+            self._keep_stock(history, processed.last)
 
-        deltas = node_delta(readings.union(stock), Intervals(Period(stock_day, until)), self._measure)
-        self._deltas.replace(deltas.where(F.col("date") > stock_day.isoformat()))
-        closing_stock = newest_rows(readings.where(Period.of_day(until).covers()), self._measure)
-        self._stock.advance(closing_stock, until.isoformat())
+    def _keep_stock(self, history: DataFrame, day: date) -> None:
+        self._stock.advance(newest_rows(history.where(on_days([day])), self._measure), day.isoformat())

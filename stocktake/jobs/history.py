@@ -25,8 +25,10 @@ class HistoryStore:
         self._spark = spark
         self._table = PartitionedTable(spark, path, schema, ["snapshot_date", "snapshot_dir"])
 
-    def read(self) -> DataFrame:
-        return self._table.read().drop("delivered_at")
+    def read(self, period: Period | None = None) -> DataFrame:
+        """All rows, or those of the directories dated in ``period``, for which no other file is opened."""
+        rows = self._table.read().drop("delivered_at")
+        return rows.where(period.includes(F.col("snapshot_date"))) if period else rows
 
     def node_totals(self) -> DataFrame:
         """Rows and bytes per directory and node. ``origin`` tells late deliveries from the rest."""
@@ -45,16 +47,19 @@ class HistoryStore:
             self._replace(read_snapshots(self._spark, base_dir, names), scope=F.col("snapshot_dir").isin(names))
         return names
 
+    def acceptable(self, deliveries: DataFrame) -> DataFrame:
+        """The deliveries that are not older than the one their directory was last stored from."""
+        stored = self._table.read().where("delivered_at IS NOT NULL")
+        held = pin(stored.groupBy("snapshot_dir").agg(F.max("delivered_at").alias("held")), "held-deliveries")
+        return deliveries.join(held, "snapshot_dir", "left").where("held IS NULL OR delivered_at >= held").drop("held")
+
     def merge(self, deliveries: DataFrame) -> None:
         """Replace or add the directories of late deliveries.
 
         Stored rows remember their delivery, and an older one never displaces them. Deliveries can
         therefore be merged in any order and any number of times.
         """
-        stored = self._table.read().where("delivered_at IS NOT NULL")
-        held = pin(stored.groupBy("snapshot_dir").agg(F.max("delivered_at").alias("held")), "held-deliveries")
-        newest = Deliveries(deliveries).newest().join(held, "snapshot_dir", "left")
-        self._replace(newest.where("held IS NULL OR delivered_at >= held").drop("held"))
+        self._replace(self.acceptable(Deliveries(deliveries).newest()))
 
     def _replace(self, rows: DataFrame, scope: Column | None = None) -> None:
         self._table.replace(rows.withColumn("snapshot_date", directory_date_column()), scope, regroup=False)

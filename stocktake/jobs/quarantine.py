@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.schema import SNAPSHOT_SCHEMA
+from stocktake.schema import LINE_DDL, SNAPSHOT_SCHEMA
 from stocktake.sinks.tables import PartitionedTable
-from stocktake.sources.tables import LINE_DDL
 
 _TYPES = [field.dataType.simpleString() for field in SNAPSHOT_SCHEMA]
 

@@ -1,10 +1,11 @@
-"""The report job: from CSV snapshots to a CSV run folder or the console."""
+"""The report job: from snapshots to a CSV run folder or the console."""
 
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocktake.jobs.history import HistoryStore
 from stocktake.operators.enrich import enrich
 from stocktake.operators.report import answer
 from stocktake.plans.options import DELTA, Options
@@ -28,6 +29,7 @@ def run_report(
     *,
     path: str | None = None,
     base_dir: str | None = None,
+    history: HistoryStore | None = None,
     output_dir: str | None = None,
     lookups: Lookups = NO_LOOKUPS,
     verbose: bool = False,
@@ -39,6 +41,7 @@ def run_report(
         path: one snapshot file or directory. It wins over ``base_dir``.
         base_dir: the folder of dated snapshot directories, of which those in the call's period are
             read. If there is none, the run has no rows and writes nothing.
+        history: snapshots that were loaded before. It is used if neither of the above is given.
         output_dir: where the run folder is made. Without it, the first rows are printed.
         verbose: prints the schema and the first rows of the enriched input.
 
@@ -48,21 +51,24 @@ def run_report(
     faults = options.faults()
     if options.mode == DELTA and not options.has_dates:
         faults["dates"] = "a delta needs both ends of its date range"
-    if not (path or base_dir):
-        faults["source"] = "give a snapshot path or a base directory"
+    if not (path or base_dir or history):
+        faults["source"] = "give a snapshot path, a base directory or a stored history"
     if faults:
         raise InvalidRequest(faults)
-    request = options.request(today)
+    request, period = options.request(today), options.period(today)
+    if unlisted := sorted(request.used_keys & lookups.missing_keys):
+        raise InvalidRequest({"lists": f"no list was given to look up {' and '.join(unlisted)}"})
 
     if path:
         rows = read_snapshot_files(spark, path)
-    else:
-        period = options.period(today)
+    elif base_dir:
         directories = find_snapshots(spark, base_dir, period)
         print(f"{len(directories)} snapshot directories from {period.first} to {period.last}")
         rows = read_snapshots(spark, base_dir, directories)
         if not directories:
             return ReportRun(answer(rows, request, lookups))
+    else:
+        rows = history.read(period)
     if verbose:
         enrich(rows, lookups, verbose=True)
     return deliver(answer(rows, request, lookups), output_dir, options.header)

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, reduce
 from itertools import batched, compress
@@ -66,7 +66,7 @@ class RequestRunner:
 
     def _valid_calls(self, requests: DataFrame, mode: str | None) -> Iterator[Call]:
         for row in requests.toLocalIterator():
-            options = Options(**{option.name: row[f"opt_{option.name}"] for option in fields(Options)})
+            options = Options.from_columns(row.asDict())
             if mode not in (None, options.mode):
                 continue
             try:

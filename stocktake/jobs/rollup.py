@@ -1,12 +1,15 @@
 """The daily job: each day's occupancy, stored so that its evolution needs no scan of snapshots."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.operators.deliveries import Deliveries
-from stocktake.operators.holdings import closing_times
+from stocktake.operators.holdings import snapshot_days
 from stocktake.operators.report import answer
-from stocktake.plans.period import ALL_TIME, Period, on_days
+from stocktake.plans.period import ALL_TIME, Period, is_one_of, on_days
 from stocktake.plans.request import DAILY_OCCUPANCY
 from stocktake.sinks.tables import PartitionedTable
 from stocktake.sources.lookups import Lookups
@@ -27,23 +30,25 @@ class DailyRollup:
         """Compute one day or a range of days, replacing them and no others."""
         self._replace(history.where(period.covers()), period.includes(F.col("now")))
 
+    def load_days(self, history: DataFrame, days: Collection[date]) -> None:
+        """Compute any set of days, replacing them and no others."""
+        if days:
+            self._replace(history.where(on_days(days)), is_one_of("now", days))
+
     def load_last_day(self, history: DataFrame) -> None:
         """The daily run: compute the newest day that has a snapshot."""
-        if days := closing_times(history):
-            self.load(history, Period.of_day(max(days)))
+        self._replace(history.where(on_days(snapshot_days(history)[-1:])))
 
-    def backfill(self, history: DataFrame, deliveries: DataFrame) -> list[str]:
+    def backfill(self, history: DataFrame, deliveries: DataFrame) -> list[date]:
         """Correct the days that late deliveries touch, and return those days.
 
-        A day is touched if it has a delivered row or a row that a delivery displaces. Run this
-        before the deliveries are merged into ``history``, while the displaced rows are still there.
+        Run this before the deliveries are merged into ``history``, while the rows that they
+        displace are still there to tell their days.
         """
         late = Deliveries(deliveries)
-        touched = closing_times(late.replaced_in(history).select("now_sec").union(late.newest().select("now_sec")))
-        names = [day.isoformat() for day in touched]
-        if touched:
-            self._replace(late.applied_to(history).where(on_days(touched)), F.col("now").isin(names))
-        return names
+        days = late.touched_days(history)
+        self.load_days(late.applied_to(history), days)
+        return days
 
-    def _replace(self, rows: DataFrame, stored_days: Column) -> None:
+    def _replace(self, rows: DataFrame, stored_days: Column | None = None) -> None:
         self._table.replace(answer(rows, DAILY_OCCUPANCY, self._lookups), scope=stored_days)

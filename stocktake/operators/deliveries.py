@@ -1,11 +1,13 @@
 """Snapshots that arrive late or again. A delivery stands for its whole directory."""
 
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.operators.holdings import snapshot_days
 from stocktake.sinks.workspace import pin
 
 
@@ -25,9 +27,10 @@ class Deliveries:
         """The rows that count."""
         return self.rows.join(self.directories, ["snapshot_dir", "delivered_at"], "left_semi")
 
-    def replaced_in(self, history: DataFrame) -> DataFrame:
-        """The rows of ``history`` that the deliveries displace."""
-        return history.join(self.directories, "snapshot_dir", "left_semi")
+    def touched_days(self, history: DataFrame) -> list[date]:
+        """The days that have a delivered row, or a row of ``history`` that a delivery displaces."""
+        displaced = history.join(self.directories, "snapshot_dir", "left_semi")
+        return snapshot_days(displaced.select("now_sec").union(self.newest().select("now_sec")))
 
     def applied_to(self, history: DataFrame) -> DataFrame:
         """``history`` with the delivered directories replaced or added."""

@@ -39,6 +39,11 @@ def closing_times(rows: DataFrame) -> dict[date, float]:
     return dict(sorted((day, seconds) for day, seconds in closing if day is not None))
 
 
+def snapshot_days(rows: DataFrame) -> list[date]:
+    """The UTC days that have rows, in order."""
+    return list(closing_times(rows))
+
+
 def current_replicas(rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """The replicas of the newest snapshot, with ``columns``."""
     return _merge_repeats(rows.where(F.col("now_sec") == latest_time(rows)), [], columns)

@@ -57,4 +57,4 @@ def _entries(text: Column, default: Sequence[str]) -> Column:
 
 
 def _strays_from(names: str, allowed: Column) -> Column:
-    return F.array_size(F.array_except(names, allowed)) > 0
+    return F.exists(names, lambda name: ~F.array_contains(allowed, name))

@@ -2,6 +2,7 @@
 
 import re
 import string
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from itertools import cycle
@@ -53,6 +54,7 @@ class Options:
         interval: days in a delta interval; a number below 1 acts as 1.
         filt: ``key:value``, taken as typed. An empty value keeps all rows.
         header: whether CSV files start with the column names.
+        drop_empty_keys, latest_per_day: see :class:`AggregateRequest`.
     """
 
     fromdate: str | None = None
@@ -65,6 +67,13 @@ class Options:
     interval: str | None = None
     filt: str | None = None
     header: bool = False
+    drop_empty_keys: bool = False
+    latest_per_day: bool = False
+
+    @classmethod
+    def from_columns(cls, row: Mapping[str, object]) -> "Options":
+        """The call in a row of the request table, whose ``opt_<name>`` columns hold the options."""
+        return cls(**{name.removeprefix("opt_"): value for name, value in row.items() if name.startswith("opt_")})
 
     @property
     def mode(self) -> str:
@@ -115,6 +124,8 @@ class Options:
             pairs=tuple(last_pair_of_measure.items()),
             order=self._sort_order,
             filters=filters,
+            drop_empty_keys=self.drop_empty_keys,
+            latest_per_day=self.latest_per_day,
         )
 
     def _check(self) -> None:

@@ -31,6 +31,11 @@ class Period:
     def __contains__(self, day: date | None) -> bool:
         return day is not None and self.first <= day <= self.last
 
+    def widen(self, days: Collection[date], before: int = 0, after: int = 0) -> list[date]:
+        """The days of the period that are among ``days``, or that close before or after one of them."""
+        near = {day.toordinal() + shift for day in days for shift in range(-before, after + 1)}
+        return [date.fromordinal(day) for day in sorted(near) if self.first.toordinal() <= day <= self.last.toordinal()]
+
     def covers(self, seconds: str = "now_sec") -> Column:
         """Whether a time lies in the period. Compares raw seconds, so Parquet can skip row groups."""
         return F.expr(f"{seconds} >= {day_start(self.first)}d AND {seconds} < {day_end(self.last)}d")
@@ -52,6 +57,11 @@ def on_days(days: Collection[date]) -> Column:
     return _any_of([run.covers() for run in runs])
 
 
+def is_one_of(day: str, days: Collection[date]) -> Column:
+    """Whether a column of dates, or of their yyyy-MM-dd texts, is one of ``days``."""
+    return F.col(day).cast("string").isin([other.isoformat() for other in days])
+
+
 def _any_of(conditions: list[Column]) -> Column:
     """OR as a balanced tree, which stays shallow for long lists."""
     if len(conditions) <= 1:
@@ -92,6 +102,8 @@ class Intervals:
 
     def on_last_days(self) -> Column:
         """Whether ``now_sec`` falls on the last day of an interval."""
+        if self.days == 1:
+            return self.period.covers()
         if self.count > MAX_SCAN_RANGES:
             return self.period.covers() & (utc_day() == self.last_day(self.number(utc_day())))
         ends = (min(number * self.days, self.period.days) for number in range(1, self.count + 1))

@@ -66,6 +66,10 @@ class AggregateRequest:
         if faults:
             raise InvalidRequest(faults)
 
+    @property
+    def used_keys(self) -> set[str]:
+        return {*self.keys, *self.filters}
+
     @property
     def sort_columns(self) -> dict[str, str]:
         """Every name that the report can be sorted by, with the column it stands for."""
@@ -89,6 +93,10 @@ class DeltaRequest:
         if faults:
             raise InvalidRequest(faults)
 
+    @property
+    def used_keys(self) -> set[str]:
+        return set(self.filters)
+
 
 Request = AggregateRequest | DeltaRequest
 

@@ -36,6 +36,11 @@ def lookup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.list_usage(tables.history, tables.lookups)
 
 
+def node_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Node ids seen under several names, whose renaming looks like a total loss in the deltas."""
+    return audits.renamed_nodes(Tables(spark, data_dir).history)
+
+
 def dataset_name_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dataset name split into its parts, and whether it follows the convention."""
     return audits.dataset_names(Tables(spark, data_dir).history)

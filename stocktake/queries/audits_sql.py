@@ -83,3 +83,8 @@ FROM (
     SELECT dataset_name, count(DISTINCT block_name) AS blocks,
         regexp_extract(dataset_name, '^/([^/]*)/([^/^-]*)-([^/]*)/([^/]*)$', ['a', 'b', 'c', 'd']) AS p
     FROM block_replicas WHERE dataset_name IS NOT NULL GROUP BY dataset_name)"""
+
+NODE_RENAMES = """
+SELECT node_id, node_name, min(now_sec) AS first_sec, max(now_sec) AS last_sec, count(*) AS row_count
+FROM block_replicas WHERE node_id IS NOT NULL AND node_name IS NOT NULL
+GROUP BY node_id, node_name QUALIFY count(*) OVER (PARTITION BY node_id) > 1"""

@@ -33,6 +33,11 @@ def top_dataset_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.busiest_datasets(Tables(spark, data_dir).history)
 
 
+def file_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and node, the files that went missing from replicas that are still subscribed."""
+    return changes.damage(Tables(spark, data_dir).history)
+
+
 def snapshot_diff(
     spark: SparkSession, data_dir: str, old_day: date = _MONTH_START, new_day: date = ACCOUNTING_PERIOD.last
 ) -> DataFrame:

@@ -43,6 +43,12 @@ SELECT b.day, a.br_user_group AS from_group, b.br_user_group AS to_group, count(
 FROM daily a JOIN daily b ON a.block_name = b.block_name AND a.node_name = b.node_name AND a.day_no + 1 = b.day_no
 WHERE a.br_user_group <> b.br_user_group GROUP BY ALL"""
 
+FILE_LOSSES = f"""{WITH_HOLDINGS}
+SELECT b.day, b.node_name, count(*) AS replicas, sum(a.br_node_files::BIGINT - b.br_node_files)::BIGINT AS lost_files,
+    {TOTAL.format("greatest(a.br_node_bytes - b.br_node_bytes, 0)")} AS lost_bytes
+FROM daily a JOIN daily b ON a.block_name = b.block_name AND a.node_name = b.node_name AND a.day_no + 1 = b.day_no
+WHERE b.br_node_files < a.br_node_files AND b.br_node_files < b.br_dest_files GROUP BY ALL"""
+
 SNAPSHOT_DIFF = f"""{WITH_HOLDINGS}
 SELECT block_name, node_name,
     CASE WHEN a.day IS NULL THEN 'added' WHEN b.day IS NULL THEN 'removed' ELSE 'changed' END AS change_type,

@@ -5,6 +5,7 @@ from datetime import date
 from stocktake.plans.period import Intervals, Period
 
 ACCOUNTING_PERIOD = Period(date(2024, 12, 16), date(2025, 1, 31))
+YEAR_END = date(2024, 12, 31)
 
 DAILY = Intervals(ACCOUNTING_PERIOD, 1)
 FIVE_DAILY = Intervals(ACCOUNTING_PERIOD, 5)

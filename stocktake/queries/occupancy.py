@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktake.analyses import occupancy, trends
+from stocktake.operators.report import answer
 from stocktake.plans.period import Period
+from stocktake.plans.request import OCCUPANCY, AggregateRequest
 from stocktake.queries.defaults import ACCOUNTING_PERIOD
 from stocktake.sources.tables import Tables
 
@@ -42,6 +44,13 @@ def node_occupancy_series(spark: SparkSession, data_dir: str, period: Period = A
     return trends.node_series(Tables(spark, data_dir).history, period)
 
 
+def occupancy_chart_series(spark: SparkSession, data_dir: str, key: str = "data_tier") -> DataFrame:
+    """The evolution of occupancy as a stacked chart: the largest values of one key, and all others."""
+    tables = Tables(spark, data_dir)
+    request = AggregateRequest(("now", key), OCCUPANCY.pairs, latest_per_day=True)
+    return trends.stacked_series(answer(tables.history, request, tables.lookups), key)
+
+
 def node_growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's occupancy trend, projected 30 days ahead."""
     return trends.growth_forecast(Tables(spark, data_dir).history)

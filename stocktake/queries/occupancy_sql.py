@@ -1,6 +1,6 @@
 """The occupancy views in DuckDB SQL."""
 
-from stocktake.queries.shared_sql import TOTAL, WITH_HOLDINGS
+from stocktake.queries.shared_sql import LABELLED_HISTORY, TOTAL, WITH_HOLDINGS
 
 _BYTES = TOTAL.format("br_node_bytes")
 
@@ -75,3 +75,13 @@ NODE_CHANGE_OUTLIERS = f"""{WITH_HOLDINGS}, held AS (
 )
 SELECT node_name, day, net_bytes, distance / nullif(avg(abs(distance)) OVER (PARTITION BY node_name), 0) AS score
 FROM centred QUALIFY abs(score) > 5"""
+
+TIER_CHART_SERIES = f"""{WITH_HOLDINGS}, closing AS (FROM {LABELLED_HISTORY} JOIN days USING (now_sec)),
+bands AS (
+    SELECT data_tier AS label, row_number() OVER (ORDER BY {TOTAL.format("br_node_bytes")} DESC, data_tier) AS place
+    FROM closing WHERE data_tier IS NOT NULL GROUP BY data_tier QUALIFY place <= 8
+), points AS (
+    SELECT day, coalesce(place, 9)::INT AS band, label, {TOTAL.format("br_node_bytes")} AS bytes
+    FROM closing LEFT JOIN bands ON label = data_tier GROUP BY ALL
+)
+SELECT *, bytes / nullif(sum(bytes) OVER (PARTITION BY day), 0) AS share FROM points"""

@@ -26,6 +26,12 @@ def blocks_without_custody(spark: SparkSession, data_dir: str) -> DataFrame:
     return redundancy.without_custody(Tables(spark, data_dir).history)
 
 
+def disk_cleanup_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disk replicas that can be deleted, as their block is safe on tape and keeps two copies on disk."""
+    tables = Tables(spark, data_dir)
+    return redundancy.surplus_on_disk(tables.history, tables.lookups)
+
+
 def lost_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blocks that were once stored and are now on no node at all."""
     return redundancy.gone_everywhere(Tables(spark, data_dir).history)

@@ -46,3 +46,12 @@ FROM (
     FROM block_replicas WHERE now_sec IS NOT NULL AND block_name IS NOT NULL
     QUALIFY now_sec = max(now_sec) OVER (PARTITION BY block_name) AND now_sec < max(now_sec) OVER ())
 GROUP BY block_name, now_sec"""
+
+SURPLUS_DISK_REPLICAS = f"""{WITH_HOLDINGS}, whole AS (FROM latest WHERE {COMPLETE})
+SELECT block_name, node_name, dataset_name, row_number() OVER merit AS copy_no, coalesce(br_node_bytes, 0) AS bytes
+FROM whole
+WHERE node_kind = 'Disk'
+    AND block_name IN (SELECT block_name FROM whole WHERE node_kind = 'MSS' AND br_is_custodial = 'y')
+WINDOW merit AS (PARTITION BY block_name ORDER BY br_is_custodial IS DISTINCT FROM 'y', br_user_group_id IS NULL,
+    replica_time_create DESC NULLS LAST, node_name)
+QUALIFY copy_no > 2 AND br_is_custodial IS DISTINCT FROM 'y'"""

@@ -3,7 +3,7 @@
 Without a ``path``, a table goes to a new folder under ``spark.checkpoint.dir``.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +13,10 @@ from stocktake.jobs.daily_delta import DailyDeltaStore
 from stocktake.jobs.history import HistoryStore
 from stocktake.jobs.registry import ReplicaRegistry
 from stocktake.jobs.rollup import DailyRollup
+from stocktake.jobs.stock import StockTable
 from stocktake.jobs.versions import VersionStore
-from stocktake.plans.period import Period
-from stocktake.queries.defaults import ACCOUNTING_PERIOD
+from stocktake.plans.period import Intervals, Period
+from stocktake.queries.defaults import ACCOUNTING_PERIOD, WEEKLY, YEAR_END
 from stocktake.sinks.workspace import new_folder
 from stocktake.sources.tables import Tables
 
@@ -58,6 +59,16 @@ def incremental_delta_job(
     return deltas.read()
 
 
+def bucketed_delta_job(
+    spark: SparkSession, data_dir: str, path: str | None = None, intervals: Intervals = WEEKLY
+) -> DataFrame:
+    """Store daily stock bucketed by replica, and take node deltas from it without shuffling replicas."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stock = StockTable(spark, path or new_folder(spark, "stock"), buckets)
+    stock.load(Tables(spark, data_dir).history)
+    return stock.node_delta(intervals)
+
+
 def replica_registry_upsert(
     spark: SparkSession, data_dir: str, path: str | None = None, period: Period = ACCOUNTING_PERIOD
 ) -> DataFrame:
@@ -75,3 +86,10 @@ def replica_version_history(spark: SparkSession, data_dir: str, path: str | None
     versions = VersionStore(spark, path or new_folder(spark, "versions"))
     versions.rebuild(Tables(spark, data_dir).history)
     return versions.read()
+
+
+def restored_holdings(spark: SparkSession, data_dir: str, path: str | None = None, day: date = YEAR_END) -> DataFrame:
+    """Condense the history into versions, and restore one day's replicas from the versions alone."""
+    versions = VersionStore(spark, path or new_folder(spark, "versions"))
+    versions.rebuild(Tables(spark, data_dir).history)
+    return versions.holdings_on(day)

@@ -40,3 +40,7 @@ REPLICA_VERSIONS = f"""{WITH_HOLDINGS}, islands AS (
 )
 SELECT block_name, node_name, valid_from, day AS valid_to, br_node_bytes, br_user_group_id, br_is_custodial
 FROM runs LEFT JOIN days USING (day_no)"""
+
+YEAR_END_HOLDINGS = f"""{WITH_HOLDINGS}
+SELECT block_name, node_name, br_node_bytes, br_user_group_id, br_is_custodial
+FROM daily WHERE day = (SELECT max(day) FROM days WHERE day <= '2024-12-31')"""

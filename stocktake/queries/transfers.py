@@ -11,6 +11,11 @@ def transfer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfers.backlog(Tables(spark, data_dir).history)
 
 
+def backlog_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each node needs to clear its backlog at the pace of the last week."""
+    return transfers.backlog_outlook(Tables(spark, data_dir).history)
+
+
 def stalled_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribed replicas that are incomplete and have made no progress for a week."""
     return transfers.stalled(Tables(spark, data_dir).history)

@@ -33,3 +33,13 @@ SELECT node_name, count(*) AS transfers, count(hours) AS finished,
     (list(hours ORDER BY hours NULLS LAST))[(count(hours) + 1) // 2] AS median_hours,
     (list(hours ORDER BY hours NULLS LAST))[(9 * count(hours) + 9) // 10] AS p90_hours, max(hours) AS max_hours
 FROM ordered GROUP BY node_name"""
+
+BACKLOG_OUTLOOK = f"""{WITH_HOLDINGS}, week AS (FROM days WHERE day >= (SELECT max(day) FROM days) - 7),
+paces AS (
+    SELECT node_name, {TOTAL.format("greatest(b.br_dest_bytes - b.br_node_bytes, 0)")} AS missing_bytes,
+        {TOTAL.format("greatest(coalesce(b.br_node_bytes, 0) - coalesce(a.br_node_bytes, 0), 0)")}
+            / (SELECT nullif(max(day) - min(day), 0) FROM week) AS bytes_per_day
+    FROM latest b LEFT JOIN (FROM daily WHERE day = (SELECT min(day) FROM week)) a USING (block_name, node_name)
+    GROUP BY node_name
+)
+SELECT *, missing_bytes / nullif(bytes_per_day, 0) AS days_to_clear FROM paces WHERE missing_bytes > 0"""

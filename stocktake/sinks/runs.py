@@ -3,11 +3,10 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from stocktake.operators.ranking import with_running_total
 from stocktake.sources.files import list_names, literal_path
+from stocktake.sources.positions import with_position
 from stocktake.sources.small import local_table
 
 # The name of a run folder: its start time and its number among the runs of that day.
@@ -40,14 +39,7 @@ def write_run(report: DataFrame, folder: str, header: bool = False) -> DataFrame
 
 def with_written_order(written: DataFrame) -> DataFrame:
     """Number the rows that :func:`write_run` returned from 1, as they lie in the files."""
-    placed = written.withColumns(
-        {
-            "_file": F.col("_metadata.file_name"),
-            "_place": F.struct("_metadata.file_block_start", F.monotonically_increasing_id()),
-        }
-    )
-    numbered = with_running_total(placed, "row_no", F.lit(1), group=[], bucket="_file", order="_place")
-    return numbered.select(*written.columns, "row_no")
+    return with_position(written, "row_no", per_file=False)
 
 
 def preview(report: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:

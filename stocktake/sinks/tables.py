@@ -70,13 +70,16 @@ class StateTable:
     path: str
     schema: str
 
-    def current(self) -> tuple[str | None, DataFrame]:
-        """The label and rows of the newest complete state; no label and no rows before the first."""
-        for name in reversed(self._folders()):
-            if exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                rows = self.spark.read.schema(self.schema).parquet(literal_path(f"{self.path}/{name}"))
-                return name.partition("_")[2], rows
-        return None, local_table(self.spark, [], self.schema)
+    def label(self) -> str | None:
+        """The label of the state in force; None before the first."""
+        folder = self._folder_in_force()
+        return folder.partition("_")[2] if folder else None
+
+    def read(self) -> DataFrame:
+        """The rows of the state in force; none before the first."""
+        if folder := self._folder_in_force():
+            return self.spark.read.schema(self.schema).parquet(literal_path(f"{self.path}/{folder}"))
+        return local_table(self.spark, [], self.schema)
 
     def advance(self, rows: DataFrame, label: str) -> None:
         """Store ``rows`` as the new state."""
@@ -84,6 +87,10 @@ class StateTable:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("errorifexists").parquet(f"{self.path}/{number:06d}_{label}")
 
+    def _folder_in_force(self) -> str | None:
+        complete = (name for name in reversed(self._folders()) if exists(self.spark, f"{self.path}/{name}/_SUCCESS"))
+        return next(complete, None)
+
     def _folders(self) -> list[str]:
         names = list_names(self.spark, self.path)
         return sorted((name for name in names if name.partition("_")[0].isdecimal()), key=_number)

@@ -8,8 +8,9 @@ from pyspark.sql.types import DoubleType
 
 from stocktake.functions.days import directory_date, directory_date_column
 from stocktake.plans.period import ALL_TIME, Period
-from stocktake.schema import HISTORY_DDL, SNAPSHOT_SCHEMA
+from stocktake.schema import HISTORY_DDL, LINE_DDL, SNAPSHOT_SCHEMA
 from stocktake.sources.files import exists, list_names, literal_path
+from stocktake.sources.positions import with_position
 from stocktake.sources.small import local_table
 
 # The word null, an empty field and "" all mean null. An unreadable number nulls only its own
@@ -34,7 +35,18 @@ def read_snapshots(spark: SparkSession, base_dir: str, names: Sequence[str]) ->
     """The rows of the named snapshots under ``base_dir`` in one scan. Repeated rows are kept."""
     if not names:
         return local_table(spark, [], HISTORY_DDL)
-    return read_snapshot_files(spark, [literal_path(f"{base_dir}/{name}") for name in names])
+    return read_snapshot_files(spark, _paths(base_dir, names))
+
+
+def read_snapshot_lines(spark: SparkSession, base_dir: str, names: Sequence[str]) -> DataFrame:
+    """The unparsed lines of the named snapshots, each with its directory, file and line number."""
+    if not names:
+        return local_table(spark, [], LINE_DDL)
+    lines = spark.read.text(_paths(base_dir, names)).withColumns(
+        {"snapshot_dir": _path_segment(-2), "file_name": _path_segment(-1)}
+    )
+    numbered = with_position(lines, "line_no", per_file=True)
+    return numbered.select("snapshot_dir", "file_name", "line_no", F.col("value").alias("line_text"))
 
 
 def read_snapshot_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -51,6 +63,10 @@ def watch_snapshots(spark: SparkSession, base_dir: str, files_per_batch: int | N
     return rows.where(directory_date_column().isNotNull())
 
 
+def _paths(base_dir: str, names: Sequence[str]) -> list[str]:
+    return [literal_path(f"{base_dir}/{name}") for name in names]
+
+
 def _as_history(parsed: DataFrame) -> DataFrame:
     """Add each row's directory, and treat NaN and infinite numbers as unreadable."""
     values = [
@@ -59,10 +75,10 @@ def _as_history(parsed: DataFrame) -> DataFrame:
         else field.name
         for field in SNAPSHOT_SCHEMA
     ]
-    return parsed.withColumn("snapshot_dir", _parent_directory()).selectExpr("snapshot_dir", *values)
+    return parsed.withColumn("snapshot_dir", _path_segment(-2)).selectExpr("snapshot_dir", *values)
 
 
-def _parent_directory() -> Column:
-    """File paths are URIs, in which a plus sign is itself and not an encoded space."""
-    encoded = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+def _path_segment(position: int) -> Column:
+    """The name of a row's file (-1) or directory (-2). In these URIs a plus sign is not a space."""
+    encoded = F.substring_index(F.substring_index("_metadata.file_path", "/", position), "/", 1)
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

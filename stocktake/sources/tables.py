@@ -5,11 +5,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktake.schema import HISTORY_DDL, SNAPSHOT_DDL
+from stocktake.schema import DELIVERY_DDL, HISTORY_DDL, LINE_DDL
 from stocktake.sources.lookups import GROUP_FIELDS, NODE_FIELDS, Lookups
 
-DELIVERY_DDL = f"snapshot_dir string, delivered_at timestamp, {SNAPSHOT_DDL}"
-LINE_DDL = "snapshot_dir string, file_name string, line_no bigint, line_text string"
 GROUP_DDL = f"line_no bigint, {GROUP_FIELDS}"
 NODE_DDL = f"line_no bigint, {NODE_FIELDS}"
 REQUEST_DDL = (

@@ -75,8 +75,7 @@ class ReportingPeriods(RunningAggregate):
         days = Window.partitionBy("node_name").orderBy("day")
         silence = F.col("first_sec") - F.lag("last_sec").over(days)
         return (
-            super()
-            .read()
+            self._groups()
             .withColumn("after_gap", silence > self._gap_seconds)
             .withColumn("period", F.count_if("after_gap").over(days))
             .groupBy("node_name", "period")
@@ -104,14 +103,14 @@ class TransferTracker(RunningAggregate):
     """Every replica that was first seen incomplete, until a snapshot shows it complete.
 
     The state has an entry per replica, since a late row can show that any of them started out
-    incomplete. Give a large federation the RocksDB state store.
+    incomplete. It belongs in the RocksDB state store, which :func:`stocktake.build_session` selects.
     """
 
     key_ddl = "block_name string, node_name string"
     value_ddl = "incomplete_sec double, complete_sec double"
 
     def read(self) -> DataFrame:
-        followed = super().read().where("complete_sec IS NULL OR complete_sec > incomplete_sec")
+        followed = self._groups().where("complete_sec IS NULL OR complete_sec > incomplete_sec")
         status = "IF(complete_sec IS NULL, 'pending', 'complete') AS status"
         return followed.selectExpr(*REPLICA, "incomplete_sec AS first_sec", "complete_sec", status)
 
@@ -127,10 +126,9 @@ class TransferTracker(RunningAggregate):
             .where("incomplete_sec IS NOT NULL")
         )
 
-    def _store(self, touched: DataFrame, batch_id: int) -> None:
-        """Every snapshot touches every replica, so only the entries that are news are stored.
+    def _news(self, touched: DataFrame, batch_id: int) -> DataFrame:
+        """Every snapshot touches every replica, so only the entries that changed are stored.
 
         Both times can only fall, which makes an entry that was stored before still current.
         """
-        stored = self._updates.read().where(F.col("batch_id") < batch_id).select(*touched.columns)
-        super()._store(touched.exceptAll(stored), batch_id)
+        return touched.exceptAll(self._entries().where(F.col("batch_id") < batch_id).select(*touched.columns))

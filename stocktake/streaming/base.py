@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from stocktake.sinks.tables import PartitionedTable
+from stocktake.sinks.tables import PartitionedTable, StateTable
 
 
 class StreamingTable(ABC):
@@ -49,27 +49,48 @@ class RunningAggregate(StreamingTable):
     """A streaming aggregation whose changed groups are stored after every batch.
 
     A batch writes only the groups that it touched, under its ``batch_id``, and a group's newest
-    entry is its value.
+    entry is its value. Every ``batches_per_compaction`` batches the newest entries are folded into
+    one table, so reading never takes more than that table and a few batches.
     """
 
     key_ddl: str
     value_ddl: str
+    batches_per_compaction = 16
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"{self.key_ddl}, {self.value_ddl}, batch_id bigint"
         self._updates = PartitionedTable(spark, f"{folder}/updates", schema, ["batch_id"])
+        self._compacted = StateTable(spark, f"{folder}/compacted", schema)
 
     def read(self) -> DataFrame:
-        keys, values = (StructType.fromDDL(ddl).names for ddl in (self.key_ddl, self.value_ddl))
-        return self._updates.read().groupBy(*keys).agg(*(F.max_by(name, "batch_id").alias(name) for name in values))
+        return self._groups()
 
     @abstractmethod
     def _aggregate(self, arrivals: DataFrame) -> DataFrame:
         """The aggregation, with the columns of ``key_ddl`` and ``value_ddl``."""
 
+    def _news(self, touched: DataFrame, batch_id: int) -> DataFrame:
+        """Those of the touched groups that need storing."""
+        return touched
+
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return self._aggregate(arrivals).writeStream.outputMode("update").foreachBatch(self._store)
 
     def _store(self, touched: DataFrame, batch_id: int) -> None:
-        self._updates.replace(touched.withColumn("batch_id", F.lit(batch_id)), regroup=False)
+        stamp = F.lit(batch_id).cast("bigint")
+        self._updates.replace(self._news(touched, batch_id).withColumn("batch_id", stamp), regroup=False)
+        if (batch_id + 1) % self.batches_per_compaction == 0:
+            self._compacted.advance(self._groups().withColumn("batch_id", stamp), str(batch_id))
+
+    def _groups(self) -> DataFrame:
+        keys, values = (StructType.fromDDL(ddl).names for ddl in (self.key_ddl, self.value_ddl))
+        return self._entries().groupBy(*keys).agg(*(F.max_by(name, "batch_id").alias(name) for name in values))
+
+    def _entries(self) -> DataFrame:
+        """The compacted table and what later batches stored."""
+        compacted_until = self._compacted.label()
+        if compacted_until is None:
+            return self._updates.read()
+        later = self._updates.read().where(F.col("batch_id") > int(compacted_until))
+        return self._compacted.read().unionByName(later)

@@ -1,21 +1,17 @@
 """Daily gains and losses per node, kept current as snapshots arrive."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stocktake.functions.days import utc_day
 from stocktake.operators.delta import node_delta, node_delta_ddl, reading_ddl
-from stocktake.operators.holdings import closing_times
-from stocktake.plans.period import Intervals, Period
+from stocktake.operators.holdings import snapshot_days
+from stocktake.plans.period import Intervals, Period, is_one_of
 from stocktake.schema import REPLICA
 from stocktake.sinks.tables import PartitionedTable
 from stocktake.streaming.base import StreamingTable
 
-_ONE_DAY = timedelta(days=1)
-
 
 class NodeDelta(StreamingTable):
     """The daily :func:`stocktake.operators.delta.node_delta` of ``measure`` over ``period``.
@@ -41,9 +37,7 @@ class NodeDelta(StreamingTable):
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         self._readings.replace(batch.withColumns({"day": utc_day(), "batch_id": F.lit(batch_id)}), regroup=False)
-        touched = set(closing_times(batch))
-        outdated = touched | {day + _ONE_DAY for day in touched if day < self._period.last}
-        needed = outdated | {day - _ONE_DAY for day in touched if day > self._period.first}
-        readings = self._readings.read().where(F.col("day").isin(list(needed)))
+        touched = snapshot_days(batch)
+        readings = self._readings.read().where(is_one_of("day", self._period.widen(touched, before=1, after=1)))
         deltas = node_delta(readings, Intervals(self._period), self._measure)
-        self._deltas.replace(deltas.where(F.col("date").isin([day.isoformat() for day in outdated])))
+        self._deltas.replace(deltas.where(is_one_of("date", self._period.widen(touched, after=1))))

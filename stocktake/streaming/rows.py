@@ -6,10 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stocktake.functions.days import utc_day
 from stocktake.functions.measures import byte_sum
-from stocktake.operators.holdings import closing_times
-from stocktake.plans.period import ALL_TIME
+from stocktake.operators.holdings import snapshot_days
+from stocktake.plans.period import ALL_TIME, is_one_of
 from stocktake.schema import HISTORY_DDL, SNAPSHOT_COLUMNS, SNAPSHOT_DDL
 from stocktake.sinks.tables import PartitionedTable
+from stocktake.sinks.workspace import pin
 from stocktake.sources.files import exists
 from stocktake.sources.small import local_table
 from stocktake.streaming.base import StreamingTable
@@ -46,17 +47,18 @@ class IngestedRows(StreamingTable):
 class DistinctRows(StreamingTable):
     """Appends each distinct snapshot row once, however often and however late it is sent.
 
-    Equal rows share their day, so a batch is compared only with the stored rows of its own days.
     The table itself is the memory; a state store would have to hold a second copy of all of it.
+    Equal rows share their day and their hash, so of the stored rows a batch needs only the hashes
+    of its own days, and the few whole rows whose hash it repeats. Whole rows decide what is equal.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = f"{SNAPSHOT_DDL}, day date, batch_id bigint"
+        schema = f"{SNAPSHOT_DDL}, row_hash bigint, day date, batch_id bigint"
         self._table = PartitionedTable(spark, f"{folder}/rows", schema, ["batch_id", "day"])
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("day", "batch_id")
+        return self._table.read().drop("row_hash", "day", "batch_id")
 
     def node_totals(self) -> DataFrame:
         """Distinct rows and their bytes per snapshot time and node."""
@@ -64,16 +66,18 @@ class DistinctRows(StreamingTable):
         return self.read().groupBy("now_sec", "node_name").agg(*totals)
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.where(ALL_TIME.covers()).selectExpr(*SNAPSHOT_COLUMNS).writeStream.foreachBatch(self._store)
+        rows = arrivals.where(ALL_TIME.covers()).selectExpr(*SNAPSHOT_COLUMNS)
+        return rows.withColumn("row_hash", F.xxhash64("*")).writeStream.foreachBatch(self._store)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        same_days = F.col("day").isin(list(closing_times(batch)))
-        earlier = self._table.read().where(same_days & (F.col("batch_id") < batch_id)).drop("day")
-        first_seen_now = (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .unionByName(earlier)
-            .groupBy(*SNAPSHOT_COLUMNS)
-            .agg(F.min("batch_id").alias("batch_id"))
-            .where(F.col("batch_id") == batch_id)
-        )
-        self._table.replace(first_seen_now.withColumn("day", utc_day()))
+        sightings = batch.withColumn("batch_id", F.lit(batch_id))
+        if batch_id > 0:
+            sightings = sightings.unionByName(self._stored_alike(batch, batch_id))
+        first_seen = sightings.groupBy(*batch.columns).agg(F.min("batch_id").alias("batch_id"))
+        self._table.replace(first_seen.where(F.col("batch_id") == batch_id).withColumn("day", utc_day()))
+
+    def _stored_alike(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of earlier batches that may equal a row of this one."""
+        earlier = self._table.read().where(is_one_of("day", snapshot_days(batch)) & (F.col("batch_id") < batch_id))
+        repeated = pin(earlier.select("row_hash").intersect(batch.select("row_hash").distinct()), "resent")
+        return earlier.join(repeated, "row_hash", "left_semi").drop("day")

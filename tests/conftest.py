@@ -3,6 +3,8 @@ import os
 import pytest
 
 from stocktake import build_session
+from tests.builders import lookups_of, write_tables
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +15,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.session.timeZone": "Pacific/Honolulu",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -34,3 +37,18 @@ def medium_data():
 @pytest.fixture(scope="session")
 def large_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), groups=[], nodes=[])
+
+
+@pytest.fixture(scope="session")
+def lookups(spark):
+    return lookups_of(spark)

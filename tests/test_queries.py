@@ -54,13 +54,16 @@ STATEMENTS = {
     stores.rollup_backfill_job: stores_sql.BACKFILLED_ROLLUP,
     stores.late_snapshot_merge: stores_sql.MERGED_HISTORY_TOTALS,
     stores.incremental_delta_job: deltas_sql.NODE_DELTA_DAILY,
+    stores.bucketed_delta_job: deltas_sql.NODE_DELTA_WEEKLY,
     stores.replica_registry_upsert: stores_sql.REPLICA_REGISTRY,
     stores.replica_version_history: stores_sql.REPLICA_VERSIONS,
+    stores.restored_holdings: stores_sql.YEAR_END_HOLDINGS,
     audits.snapshot_line_quarantine: audits_sql.FAULTY_LINES,
     audits.snapshot_catalog: audits_sql.SNAPSHOT_CATALOG,
     audits.replica_consistency_audit: audits_sql.REPLICA_CONSISTENCY_AUDIT,
     audits.repeated_replica_rows: audits_sql.REPEATED_REPLICA_ROWS,
     audits.lookup_audit: audits_sql.LOOKUP_AUDIT,
+    audits.node_renames: audits_sql.NODE_RENAMES,
     audits.dataset_name_parts: audits_sql.DATASET_NAME_PARTS,
     occupancy.occupancy_subtotals: occupancy_sql.OCCUPANCY_SUBTOTALS,
     occupancy.node_tier_occupancy: occupancy_sql.NODE_TIER_OCCUPANCY,
@@ -68,12 +71,14 @@ STATEMENTS = {
     occupancy.group_monthly_usage: occupancy_sql.GROUP_MONTHLY_USAGE,
     occupancy.replica_age_profile: occupancy_sql.REPLICA_AGE_PROFILE,
     occupancy.node_occupancy_series: occupancy_sql.NODE_OCCUPANCY_SERIES,
+    occupancy.occupancy_chart_series: occupancy_sql.TIER_CHART_SERIES,
     occupancy.node_growth_forecast: occupancy_sql.NODE_GROWTH_FORECAST,
     occupancy.node_change_outliers: occupancy_sql.NODE_CHANGE_OUTLIERS,
     changes.node_stock_ledger: changes_sql.NODE_STOCK_LEDGER,
     changes.group_delta: changes_sql.GROUP_DELTA,
     changes.group_handovers: changes_sql.GROUP_HANDOVERS,
     changes.top_dataset_movers: changes_sql.TOP_DATASET_MOVERS,
+    changes.file_losses: changes_sql.FILE_LOSSES,
     changes.snapshot_diff: changes_sql.SNAPSHOT_DIFF,
     changes.replica_presence_spells: changes_sql.REPLICA_PRESENCE_SPELLS,
     changes.replica_survival_curve: changes_sql.REPLICA_SURVIVAL_CURVE,
@@ -81,8 +86,10 @@ STATEMENTS = {
     redundancy.dataset_completeness: redundancy_sql.DATASET_COMPLETENESS,
     redundancy.node_sole_copies: redundancy_sql.NODE_SOLE_COPIES,
     redundancy.blocks_without_custody: redundancy_sql.BLOCKS_WITHOUT_CUSTODY,
+    redundancy.disk_cleanup_plan: redundancy_sql.SURPLUS_DISK_REPLICAS,
     redundancy.lost_blocks: redundancy_sql.LOST_BLOCKS,
     transfers.transfer_backlog: transfers_sql.TRANSFER_BACKLOG,
+    transfers.backlog_outlook: transfers_sql.BACKLOG_OUTLOOK,
     transfers.stalled_transfers: transfers_sql.STALLED_TRANSFERS,
     transfers.transfer_completion_times: transfers_sql.TRANSFER_COMPLETION_TIMES,
     network.node_overlap: network_sql.NODE_OVERLAP,
@@ -90,9 +97,9 @@ STATEMENTS = {
     network.block_moves: network_sql.BLOCK_MOVES,
 }
 
-every_report = pytest.mark.parametrize("report", STATEMENTS, ids=lambda report: report.__name__)
 
-
-@every_report
-def test_matches_sql_on_the_sample_tables(spark, small_data, report):
-    assert_matches_sql(report(spark, small_data), STATEMENTS[report], small_data)
+@pytest.mark.parametrize("tables", ["small_data", "odd_data", "empty_data"])
+@pytest.mark.parametrize("report", STATEMENTS, ids=lambda report: report.__name__)
+def test_matches_sql(spark, request, report, tables):
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(report(spark, data_dir), STATEMENTS[report], data_dir)
