@@ -47,8 +47,10 @@ def frequent_datasets(rows: DataFrame, share: float = 0.005, error: float = 0.00
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(dataset_name, {counters}) AS sketch"), F.count("*").alias("total"))
     )
+    # An aggregation without a key would run on empty partitions too, where combining sketches fails.
     return (
-        sketches.agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("total").alias("total"))
+        sketches.groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("total").alias("total"))
         .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {most_datasets}))")
         .where(F.col("count") >= F.col("total") * (share - error / 2))
         .selectExpr("item AS dataset_name", "count AS estimated_rows")

@@ -56,7 +56,9 @@ def read_snapshot_files(spark: SparkSession, paths: str | list[str]) -> DataFram
 
 def watch_snapshots(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the rows of the CSV files that appear in dated directories under ``base_dir``."""
-    reader = spark.readStream.schema(SNAPSHOT_SCHEMA).options(**CSV_FORMAT)
+    # Without the recursive lookup, one path with a wildcard character makes Spark read the other
+    # files of its batch twice.
+    reader = spark.readStream.schema(SNAPSHOT_SCHEMA).options(recursiveFileLookup=True, **CSV_FORMAT)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     rows = _as_history(reader.csv(f"{literal_path(base_dir)}/{_DATED_DIRECTORIES}"))

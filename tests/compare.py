@@ -1,4 +1,4 @@
-"""Compares a DataFrame with the result of a DuckDB statement over the same tables."""
+"""Compares results with expected rows, with DuckDB over the same tables, and with earlier files."""
 
 import math
 from pathlib import Path
@@ -39,6 +39,25 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
         assert got == wanted or (len(got) == len(wanted) and all(map(_close, got, wanted))), f"{got} != {wanted}"
 
 
+def values(frame: DataFrame, column: str) -> list:
+    """One column's values in ascending order, nulls first."""
+    return [value for (value,) in _sorted_rows(frame.select(column))]
+
+
+def stored_files(folder: Path) -> dict[str, set[str]]:
+    """The names of the Parquet files in each subfolder. Spark never gives two writes the same name."""
+    files = list(folder.rglob("*.parquet"))
+    return {
+        str(parent.relative_to(folder)): {file.name for file in files if file.parent == parent}
+        for parent in {file.parent for file in files}
+    }
+
+
+def rewritten(before: dict[str, set[str]], after: dict[str, set[str]]) -> list[str]:
+    """The subfolders that differ between two results of :func:`stored_files`."""
+    return sorted(name for name in before | after if before.get(name) != after.get(name))
+
+
 def _sorted_rows(side: DataFrame | list) -> list[tuple]:
     rows = map(tuple, side.collect() if isinstance(side, DataFrame) else side)
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])

@@ -49,6 +49,22 @@ def empty_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), groups=[], nodes=[])
 
 
+@pytest.fixture(params=["small_data", "odd_data", "empty_data"])
+def any_data(request):
+    """In turn the sample tables, tables full of faults, and tables without a row."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def resized_spark(spark):
+    """A session that splits files and shuffles differently, as another cluster would."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 3)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 100_000)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
 @pytest.fixture(scope="session")
 def lookups(spark):
     return lookups_of(spark)

@@ -98,8 +98,6 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("tables", ["small_data", "odd_data", "empty_data"])
 @pytest.mark.parametrize("report", STATEMENTS, ids=lambda report: report.__name__)
-def test_matches_sql(spark, request, report, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(report(spark, data_dir), STATEMENTS[report], data_dir)
+def test_matches_sql(spark, any_data, report):
+    assert_matches_sql(report(spark, any_data), STATEMENTS[report], any_data)
