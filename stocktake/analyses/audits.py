@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from stocktake.functions.days import directory_date_column, utc_day
 from stocktake.operators.enrich import DATASET_NAME_PATTERN, NAME_PARTS, with_name_parts
+from stocktake.operators.grouping import repeated_values
 from stocktake.operators.holdings import named
 from stocktake.schema import FLAGS, MEASURES, REPLICA, SNAPSHOT_COLUMNS
-from stocktake.sinks.workspace import materialize
 from stocktake.sources.lookups import Lookups
 
 _IDENTITY = ("now_sec", "dataset_name", "block_name", "node_name", "node_id")
@@ -71,9 +71,8 @@ def repeated_rows(rows: DataFrame) -> DataFrame:
     """
     key = ["now_sec", *REPLICA]
     rows = named(rows).withColumn("key_hash", F.xxhash64(*key))
-    suspects = materialize(rows.groupBy("key_hash").count().where("count > 1").drop("count"), "suspects")
     return (
-        rows.join(suspects, "key_hash", "left_semi")
+        rows.join(repeated_values(rows, "key_hash"), "key_hash", "left_semi")
         .groupBy(*SNAPSHOT_COLUMNS)
         .count()
         .groupBy(*key)

@@ -4,8 +4,8 @@ import sys
 from functools import reduce
 from itertools import count
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_TASK_PLACEMENTS = 100_000
 
+_PLACEMENTS_PER_SHARD = 2_000
 _PICK_DDL = "dataset_name string, step int, node_name string, new_blocks bigint"
 
 
@@ -54,8 +55,8 @@ def _pick_nodes(uncovered: DataFrame, max_task_placements: int) -> DataFrame:
         uncovered = materialize(uncovered, "placements")
         sizes = uncovered.groupBy("dataset_name").count()
         large = pin(sizes.where(F.col("count") > max_task_placements), "large-datasets")
-        small = uncovered.join(large, "dataset_name", "left_anti")
-        finished = small.groupBy("dataset_name").applyInArrow(_finish_dataset, _PICK_DDL)
+        shards = 1 + uncovered.count() // _PLACEMENTS_PER_SHARD
+        finished = _finish_in_tasks(uncovered.join(large, "dataset_name", "left_anti"), shards)
         picks.append(finished.withColumn("step", F.col("step") + step))
         if large.isEmpty():
             return reduce(DataFrame.unionByName, picks)
@@ -75,24 +76,24 @@ def _best_nodes(placements: DataFrame) -> DataFrame:
     )
 
 
-def _finish_dataset(placements: pa.Table) -> pa.Table:
-    """All remaining picks of one dataset, with steps counted from 0."""
+def _finish_in_tasks(placements: DataFrame, shards: int) -> DataFrame:
+    """All remaining picks of datasets that fit a task, with steps counted from 0."""
+    sharded = placements.withColumn("shard", F.pmod(F.hash("dataset_name"), F.lit(shards)))
+    return sharded.groupBy("shard").applyInArrow(_finish_shard, _PICK_DDL)
+
+
+def _finish_shard(placements: pa.Table) -> pa.Table:
+    """Takes each step for all datasets of the shard at once."""
     nodes = placements["nodes"].combine_chunks()
-    placement = nodes.value_parent_indices().to_numpy()
-    names, node = np.unique(nodes.flatten().to_numpy(zero_copy_only=False), return_inverse=True)
-    uncovered = placements["blocks"].to_numpy().copy()
-    picked, gained = [], []
-    while uncovered.any():
-        gains = np.bincount(node, weights=uncovered[placement])
-        best = gains.argmax()
-        picked.append(names[best])
-        gained.append(int(gains[best]))
-        uncovered[placement[node == best]] = 0
-    return pa.table(
-        {
-            "dataset_name": pa.repeat(placements["dataset_name"][0], len(picked)),
-            "step": pa.array(range(len(picked)), pa.int32()),
-            "node_name": pa.array(picked, nodes.type.value_type),
-            "new_blocks": pa.array(gained, pa.int64()),
-        }
-    )
+    placement = nodes.value_parent_indices()
+    offers = placements.select(["dataset_name", "blocks"]).take(placement)
+    offers = offers.append_column("node_name", nodes.flatten()).append_column("placement", placement)
+    offer, picks = ["dataset_name", "node_name"], []
+    while offers.num_rows:
+        gains = offers.group_by(offer, use_threads=False).aggregate([("blocks", "sum")])
+        ranked = gains.sort_by([("blocks_sum", "descending"), ("node_name", "ascending")])
+        best = ranked.take(pc.index_in(ranked["dataset_name"].unique(), ranked["dataset_name"]))
+        picks.append(best.append_column("step", pa.repeat(pa.scalar(len(picks), pa.int32()), best.num_rows)))
+        covered = offers.join(best, offer, join_type="left semi", use_threads=False)["placement"]
+        offers = offers.filter(pc.invert(pc.is_in(offers["placement"], covered)))
+    return pa.concat_tables(picks).rename_columns({"blocks_sum": "new_blocks"})

@@ -2,30 +2,42 @@
 
 import inspect
 import sys
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from stocktake.functions.days import parse_date
 from stocktake.jobs.report import deliver, run_report
 from stocktake.jobs.requests import RequestRunner
 from stocktake.jobs.warehouse import Warehouse
 from stocktake.plans.options import TYPED_AGGREGATIONS, Options
-from stocktake.plans.period import Period
+from stocktake.plans.period import ALL_TIME, Period
 from stocktake.plans.request import DEFAULT_AGGREGATION, DEFAULT_KEYS, DEFAULT_MEASURES, InvalidRequest
-from stocktake.queries.catalog import ready_made_reports
-from stocktake.schema import DELIVERY_DDL, KEYS, MEASURES
+from stocktake.queries.catalog import default_settings, read_settings, ready_made_reports
+from stocktake.schema import KEYS, MEASURES
 from stocktake.session import build_session
 from stocktake.sources.lookups import Lookups
 from stocktake.sources.snapshots import watch_snapshots
 from stocktake.sources.tables import Tables
-from stocktake.streaming.rows import IngestedRows
+from stocktake.streaming.aggregates import DailyOccupancy, ReportingPeriods, TransferLoad, TransferTracker
+from stocktake.streaming.base import StreamingTable
+from stocktake.streaming.delta import NodeDelta
+from stocktake.streaming.rows import DistinctRows, IngestedRows
 
 USAGE_ERROR = 2
 
+_VIEWS: dict[str, Callable[[SparkSession, Namespace], StreamingTable]] = {
+    "rows": lambda spark, arguments: IngestedRows(spark, arguments.table),
+    "distinct-rows": lambda spark, arguments: DistinctRows(spark, arguments.table),
+    "occupancy": lambda spark, arguments: DailyOccupancy(spark, arguments.table, _lookups(spark, arguments)),
+    "delta": lambda spark, arguments: NodeDelta(spark, arguments.table, arguments.days),
+    "transfer-load": lambda spark, arguments: TransferLoad(spark, arguments.table),
+    "transfers": lambda spark, arguments: TransferTracker(spark, arguments.table),
+    "reporting": lambda spark, arguments: ReportingPeriods(spark, arguments.table),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -46,7 +58,7 @@ def report(arguments: Namespace) -> None:
         Options(**{option.name: getattr(arguments, option.name) for option in fields(Options)}),
         path=arguments.fname,
         base_dir=arguments.basedir,
-        history=Warehouse(spark, arguments.warehouse).history if arguments.warehouse else None,
+        history=Warehouse(spark, arguments.data).history if arguments.data else None,
         output_dir=arguments.fout,
         lookups=_lookups(spark, arguments),
         verbose=arguments.verbose,
@@ -58,23 +70,23 @@ def report(arguments: Namespace) -> None:
 def load(arguments: Namespace) -> None:
     """The daily run: store CSV snapshots as a typed history, with daily occupancy and node deltas."""
     spark = _session(arguments)
-    last = arguments.todate or datetime.now(UTC).date()
-    warehouse = Warehouse(spark, arguments.warehouse, _lookups(spark, arguments))
-    _print_days(warehouse.load(arguments.basedir, Period(arguments.fromdate or last, last)))
+    warehouse = Warehouse(spark, arguments.data, _lookups(spark, arguments))
+    _print_days(warehouse.load(arguments.basedir, arguments.days or Period.of_day(datetime.now(UTC).date())))
 
 
 def merge(arguments: Namespace) -> None:
     """Apply late or re-exported snapshots, and correct the days that they touch."""
     spark = _session(arguments)
-    deliveries = spark.read.schema(DELIVERY_DDL).parquet(arguments.deliveries)
-    _print_days(Warehouse(spark, arguments.warehouse, _lookups(spark, arguments)).merge(deliveries))
+    warehouse = Warehouse(spark, arguments.data, _lookups(spark, arguments))
+    _print_days(warehouse.merge(Tables(spark, arguments.data).deliveries))
 
 
 def watch(arguments: Namespace) -> None:
-    """Append each CSV file that appears in the snapshot folder to a typed table, exactly once."""
+    """Keep a table current from the CSV files that appear in the snapshot folder, counting each once."""
     spark = _session(arguments)
-    arrivals = watch_snapshots(spark, arguments.basedir)
-    IngestedRows(spark, arguments.table).start(arrivals, arguments.every).awaitTermination()
+    table = _VIEWS[arguments.view](spark, arguments)
+    table.start(watch_snapshots(spark, arguments.basedir), arguments.every).awaitTermination()
+    _deliver(table.read(), arguments)
 
 
 def requests(arguments: Namespace) -> None:
@@ -85,16 +97,17 @@ def requests(arguments: Namespace) -> None:
 
 
 def query(arguments: Namespace) -> None:
-    """Run a ready-made report on a folder of typed tables."""
-    rows = ready_made_reports()[arguments.name](_session(arguments), arguments.data)
-    if folder := deliver(rows, arguments.fout, arguments.header).folder:
-        print(folder)
+    """Run a ready-made report on a data folder."""
+    ready_made = ready_made_reports()[arguments.name]
+    settings = read_settings(ready_made, arguments.settings)
+    _deliver(ready_made(_session(arguments), arguments.data, **settings), arguments)
 
 
 def queries(_: Namespace) -> None:
-    """List the ready-made reports."""
-    for name, function in ready_made_reports().items():
-        print(f"{name:34}{_summary(function)}")
+    """List the ready-made reports and their settings."""
+    for name, ready_made in ready_made_reports().items():
+        settings = (f"[{setting}={default}]" for setting, default in default_settings(ready_made).items())
+        print(f"{name:34}{_summary(ready_made)}", *settings)
 
 
 def _session(arguments: Namespace) -> SparkSession:
@@ -104,9 +117,17 @@ def _session(arguments: Namespace) -> SparkSession:
 
 
 def _lookups(spark: SparkSession, arguments: Namespace) -> Lookups:
+    """The lists that are named, or else those of the data folder."""
+    if arguments.data and not (arguments.groups or arguments.nodes):
+        return replace(Tables(spark, arguments.data).lookups, strict=arguments.strict)
     return Lookups.from_csv(spark, arguments.groups, arguments.nodes, arguments.strict)
 
 
+def _deliver(rows: DataFrame, arguments: Namespace) -> None:
+    if folder := deliver(rows, arguments.fout, arguments.header).folder:
+        print(folder)
+
+
 def _print_days(days: Sequence[date]) -> None:
     print(f"{len(days)} days brought up to date:", *days)
 
@@ -115,12 +136,6 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
-def _date(text: str) -> date:
-    if day := parse_date(text):
-        return day
-    raise ArgumentTypeError(f"{text!r} is not a real yyyy-mm-dd date")
-
-
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="stocktake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -130,34 +145,39 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser.add_argument
 
-    option = command(report, _report_options(), _output_options(), _list_options(required=False), _spark_options())
+    output, lists, spark = _output_options(), _list_options(), _spark_options()
+    base_dir, data_dir = "the folder of dated snapshot directories", "the data folder, with the tables and lists"
+
+    option = command(report, _report_options(), output, lists, spark)
     option("--fname", help="one snapshot file or directory; wins over --basedir")
-    option("--basedir", help="the folder of dated snapshot directories; wins over --warehouse")
-    option("--warehouse", help="a folder that the load command filled")
+    option("--basedir", help=f"{base_dir}; wins over the history in --data")
+    option("--data", help=data_dir)
     option("--verbose", action="store_true", help="print the schema and the first enriched rows")
 
-    option = command(load, _list_options(required=True), _spark_options())
-    option("--basedir", required=True, help="the folder of dated snapshot directories")
-    option("--warehouse", required=True, help="the folder of the stored tables")
-    option("--fromdate", type=_date, help="the first day to load (default: the last)")
-    option("--todate", type=_date, help="the last day to load (default: today)")
+    option = command(load, lists, spark)
+    option("--basedir", required=True, help=base_dir)
+    option("--data", required=True, help=data_dir)
+    option("--days", type=Period.parse, metavar="FIRST..LAST", help="the days to load (default: today)")
 
-    option = command(merge, _list_options(required=True), _spark_options())
-    option("--deliveries", required=True, help="Parquet rows with snapshot_dir, delivered_at and the snapshot columns")
-    option("--warehouse", required=True, help="the folder of the stored tables")
+    option = command(merge, lists, spark)
+    option("--data", required=True, help=f"{data_dir}; the deliveries are its late_replicas")
 
-    option = command(watch, _spark_options())
-    option("--basedir", required=True, help="the folder of dated snapshot directories")
+    option = command(watch, output, lists, spark)
+    option("view", choices=_VIEWS, help="what to keep current")
+    option("--basedir", required=True, help=base_dir)
     option("--table", required=True, help="the folder of the table and its checkpoint")
-    option("--every", help='how often to look, such as "10 minutes" (default: stop when nothing is left)')
+    option("--every", help='how often to look, such as "10 minutes" (default: catch up, deliver the table and stop)')
+    option("--days", type=Period.parse, metavar="FIRST..LAST", default=ALL_TIME, help="the days of the delta view")
+    option("--data", help="a data folder to take the lists from")
 
-    option = command(requests, _spark_options())
-    option("--data", required=True, help="the folder of typed tables, with report_requests among them")
+    option = command(requests, spark)
+    option("--data", required=True, help=f"{data_dir}; the calls are its report_requests")
     option("--fout", required=True, help="where the run folders are made")
 
-    option = command(query, _output_options(), _spark_options())
+    option = command(query, output, spark)
     option("name", choices=ready_made_reports(), metavar="name", help="one of those that the queries command lists")
-    option("--data", required=True, help="the folder of typed tables")
+    option("settings", nargs="*", metavar="setting=value", help="settings other than the listed defaults")
+    option("--data", required=True, help=data_dir)
 
     command(queries)
     return parser
@@ -170,7 +190,7 @@ def _report_options() -> ArgumentParser:
     option("--todate", help="the last day, included")
     option("--keys", help=f"any of {', '.join(KEYS)} (default: {','.join(DEFAULT_KEYS)})")
     option("--results", help=f"any of {', '.join(MEASURES)} (default: {','.join(DEFAULT_MEASURES)})")
-    option("--aggregations", help=f"per result, one of {', '.join(TYPED_AGGREGATIONS)} (default: {DEFAULT_AGGREGATION})")
+    option("--aggregations", help=f"per result: {', '.join(TYPED_AGGREGATIONS)} (default: {DEFAULT_AGGREGATION})")
     option("--order", help="keys and results to sort by")
     option("--asc", help="1 (ascending) or 0 for each name in --order")
     option("--interval", help="days in a delta interval (default: 1)")
@@ -188,11 +208,11 @@ def _output_options() -> ArgumentParser:
     return parser
 
 
-def _list_options(required: bool) -> ArgumentParser:
+def _list_options() -> ArgumentParser:
     parser = ArgumentParser(add_help=False)
     option = parser.add_argument_group("hand-kept lists").add_argument
-    option("--groups", required=required, help="CSV of id,name; needed for br_user_group")
-    option("--nodes", required=required, help="CSV of id,name,kind,technology; needed for node_kind")
+    option("--groups", help="CSV of id,name; needed for br_user_group")
+    option("--nodes", help="CSV of id,name,kind,technology; needed for node_kind")
     option("--strict", action="store_true", help='fail on an unlisted id instead of labelling it "unknown"')
     return parser
 

@@ -15,12 +15,12 @@ _DECIMAL_NUMBER = "-?[0-9]+([.][0-9]+)?([eE][-+]?[0-9]+)?"
 # A field up to the next comma outside double quotes.
 _FIELD = '((?:"[^"]*+"|[^,])*+),'
 
-# Unquoted fields that are valid at a glance: numbers too short to overflow, and any text.
+# Fields that are valid at a glance: any text, and unquoted numbers too short to overflow.
 _PLAIN_FIELDS = {
-    "string": '[^,"]*+',
-    "int": "(?:-?[0-9]{1,9}+|null)?+",
-    "bigint": "(?:-?[0-9]{1,18}+|null)?+",
-    "double": "(?:-?[0-9]{1,300}+(?:[.][0-9]++)?+|null)?+",
+    "string": '(?>"[^"]*"|[^,"]*)',
+    "int": r"(?>-?\d{1,9}|null|)",
+    "bigint": r"(?>-?\d{1,18}|null|)",
+    "double": r"(?>-?\d{1,300}(?:\.\d+)?|null|)",
 }
 _PLAIN_LINE = rf"\A{','.join(_PLAIN_FIELDS[kind] for kind in _TYPES)}\z"
 

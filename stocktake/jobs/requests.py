@@ -1,13 +1,14 @@
 """Runs a table of typed report calls against the stored history, each to its own run folder."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, reduce
 from itertools import batched, compress
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,15 +56,20 @@ class RequestRunner:
         A faulty call is logged with its faults and skipped. A call without rows writes nothing.
         """
         finished = []
-        with ThreadPoolExecutor(self.concurrency) as pool:
-            for wave in batched(self._valid_calls(requests, mode), _CALLS_PER_WAVE):
-                inputs = [self._snapshots(call.period) for call in wave]
-                has_rows = list(pool.map(self._has_rows, wave, inputs))
-                calls = list(compress(wave, has_rows))
-                folders = next_run_folders(requests.sparkSession, self.output_dir, len(calls))
-                finished += zip(calls, pool.map(self._write, calls, compress(inputs, has_rows), folders))
+        for wave in batched(self._valid_calls(requests, mode), _CALLS_PER_WAVE):
+            jobs = [(call, self._snapshots(call.period)) for call in wave]
+            jobs = list(compress(jobs, self._side_by_side(self._has_rows, jobs)))
+            folders = next_run_folders(requests.sparkSession, self.output_dir, len(jobs))
+            finished += self._side_by_side(self._write, [(*job, folder) for job, folder in zip(jobs, folders)])
         return finished
 
+    def _side_by_side(self, action: Callable, jobs: Sequence[tuple]) -> list:
+        """The threads inherit the caller's job group and scheduler pool, so cancelling reaches them."""
+        inheriting = inheritable_thread_target(self.history.sparkSession)
+        with ThreadPoolExecutor(self.concurrency) as pool:
+            started = [pool.submit(inheriting(action), *job) for job in jobs]
+        return [job.result() for job in started]
+
     def _valid_calls(self, requests: DataFrame, mode: str | None) -> Iterator[Call]:
         for row in requests.toLocalIterator():
             options = Options.from_columns(row.asDict())
@@ -89,8 +95,8 @@ class RequestRunner:
     def _has_rows(self, call: Call, rows: DataFrame) -> bool:
         return not select_rows(rows, call.request, self.lookups).isEmpty()
 
-    def _write(self, call: Call, rows: DataFrame, folder: str) -> ReportRun:
-        return ReportRun(write_run(answer(rows, call.request, self.lookups), folder, call.header), folder)
+    def _write(self, call: Call, rows: DataFrame, folder: str) -> tuple[Call, ReportRun]:
+        return call, ReportRun(write_run(answer(rows, call.request, self.lookups), folder, call.header), folder)
 
 
 def stack_aggregates(spark: SparkSession, finished: Sequence[tuple[Call, ReportRun]]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The tables that a federation keeps up to date every day, together in one folder."""
+"""The tables that a federation keeps up to date every day, together in one data folder."""
 
 from datetime import date
 
@@ -21,15 +21,16 @@ _BOOKS_OPENED = date(1970, 1, 1)
 class Warehouse:
     """The typed ``history``, its ``quarantine``, and the daily ``rollup`` and ``deltas`` derived from it.
 
-    Both updates touch only the days concerned, and either can be repeated after a stop.
+    Both updates touch only the days concerned, and either can be repeated after a stop. The history
+    lies where :class:`stocktake.Tables` looks for it, so the ready-made reports run on the folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, lookups: Lookups = NO_LOOKUPS):
+    def __init__(self, spark: SparkSession, data_dir: str, lookups: Lookups = NO_LOOKUPS):
         self._spark = spark
-        self.history = HistoryStore(spark, f"{folder}/history")
-        self.quarantine = Quarantine(spark, f"{folder}/quarantine")
-        self.rollup = DailyRollup(spark, f"{folder}/rollup", lookups)
-        self.deltas = DailyDeltaStore(spark, f"{folder}/node_delta", _BOOKS_OPENED)
+        self.history = HistoryStore(spark, f"{data_dir}/block_replicas.parquet")
+        self.quarantine = Quarantine(spark, f"{data_dir}/quarantine")
+        self.rollup = DailyRollup(spark, f"{data_dir}/daily_occupancy", lookups)
+        self.deltas = DailyDeltaStore(spark, f"{data_dir}/node_delta", _BOOKS_OPENED)
 
     def load(self, base_dir: str, period: Period) -> list[date]:
         """Take in the period's CSV snapshots from ``base_dir``, and return the days brought up to date."""

@@ -1,10 +1,12 @@
-"""Grouping by block names, which are long and alike."""
+"""Grouping by wide keys, such as block names or whole rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.sinks.workspace import materialize
+
 
 def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per value of ``keys``, with ``aggregates``.
@@ -16,3 +18,11 @@ def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     if not aggregates:
         return rows.select(*keys).distinct()
     return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+
+
+def repeated_values(rows: DataFrame, column: str) -> DataFrame:
+    """The values of ``column``, usually a hash of a wide key, that several rows have.
+
+    They are stored, so that Spark knows their size and broadcasts them if they are few.
+    """
+    return materialize(rows.groupBy(column).count().where("count > 1").select(column), "repeated")

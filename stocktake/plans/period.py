@@ -24,6 +24,15 @@ class Period:
     def of_day(cls, day: date) -> "Period":
         return cls(day, day)
 
+    @classmethod
+    def parse(cls, text: str) -> "Period":
+        """Read ``<first>..<last>``."""
+        first, _, last = text.partition("..")
+        return cls(date.fromisoformat(first), date.fromisoformat(last))
+
+    def __str__(self) -> str:
+        return f"{self.first}..{self.last}"
+
     @property
     def days(self) -> int:
         return max(0, (self.last - self.first).days + 1)
@@ -81,6 +90,15 @@ class Intervals:
         if self.days < 1:
             raise ValueError(f"an interval lasts at least one day, not {self.days}")
 
+    @classmethod
+    def parse(cls, text: str) -> "Intervals":
+        """Read ``<first>..<last>/<days>``. Without a length, every day is an interval."""
+        period, _, days = text.partition("/")
+        return cls(Period.parse(period), int(days or 1))
+
+    def __str__(self) -> str:
+        return f"{self.period}/{self.days}"
+
     @property
     def count(self) -> int:
         return -(-self.period.days // self.days)

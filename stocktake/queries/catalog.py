@@ -1,10 +1,14 @@
-"""The ready-made reports by name."""
+"""The ready-made reports by name, and the settings that each takes."""
 
 import inspect
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from stocktake.plans.period import Intervals, Period
+from stocktake.plans.request import InvalidRequest
 from stocktake.queries import (
     audits,
     changes,
@@ -20,7 +24,10 @@ from stocktake.queries import (
     transfers,
 )
 
-Report = Callable[[SparkSession, str], DataFrame]
+Report = Callable[..., DataFrame]
+
+# How a setting is read, by the type of its default. Anything else is text.
+_READERS = {date: date.fromisoformat, Period: Period.parse, Intervals: Intervals.parse, bool: json.loads}
 
 _MODULES = (
     reports,
@@ -46,3 +53,25 @@ def ready_made_reports() -> dict[str, Report]:
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def default_settings(report: Report) -> dict[str, object]:
+    """The parameters of a report besides the session and the data folder."""
+    parameters = inspect.signature(report).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+
+
+def read_settings(report: Report, assignments: Iterable[str]) -> dict[str, object]:
+    """Turn ``name=value`` texts into arguments. Raises :class:`InvalidRequest` with all faults."""
+    defaults, settings, faults = default_settings(report), {}, {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in defaults:
+            faults[name] = f"{report.__name__} takes {', '.join(defaults) or 'no settings'}"
+            continue
+        try:
+            settings[name] = _READERS.get(type(defaults[name]), str)(text)
+        except ValueError:
+            faults[name] = f"{text!r} is not written like {str(defaults[name]).lower()}"
+    if faults:
+        raise InvalidRequest(faults)
+    return settings

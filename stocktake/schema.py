@@ -46,6 +46,9 @@ HISTORY_DDL = f"snapshot_dir string, {SNAPSHOT_DDL}"
 DELIVERY_DDL = f"snapshot_dir string, delivered_at timestamp, {SNAPSHOT_DDL}"
 LINE_DDL = "snapshot_dir string, file_name string, line_no bigint, line_text string"
 
+# Marks the one row that stands in for a stored partition whose rows are all gone.
+VACATED = "_vacated"
+
 # A replica is one block on one node.
 REPLICA = ("block_name", "node_name")
 

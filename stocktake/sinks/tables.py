@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stocktake.schema import VACATED
 from stocktake.sources.files import exists, list_names, literal_path
 from stocktake.sources.small import local_table
 
-_VACATED = "_vacated"
-
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -30,8 +29,8 @@ class PartitionedTable:
         """The stored rows; none if nothing was written yet."""
         if not exists(self.spark, self.path):
             return local_table(self.spark, [], self.schema)
-        stored = self.spark.read.schema(f"{self.schema}, {_VACATED} boolean").parquet(literal_path(self.path))
-        return stored.where(f"{_VACATED} IS NULL").selectExpr(*StructType.fromDDL(self.schema).names)
+        stored = self.spark.read.schema(f"{self.schema}, {VACATED} boolean").parquet(literal_path(self.path))
+        return stored.where(f"{VACATED} IS NULL").selectExpr(*StructType.fromDDL(self.schema).names)
 
     def replace(self, rows: DataFrame, scope: Column | None = None, *, regroup: bool = True) -> None:
         """Replace every partition that ``rows`` has rows for.
@@ -54,7 +53,7 @@ class PartitionedTable:
         if stored.isEmpty():
             return rows
         vacated = stored.distinct().subtract(rows.select(*self.partition_by).distinct())
-        return rows.unionByName(vacated.withColumn(_VACATED, F.lit(True)), allowMissingColumns=True)
+        return rows.unionByName(vacated.withColumn(VACATED, F.lit(True)), allowMissingColumns=True)
 
 
 @dataclass(frozen=True)

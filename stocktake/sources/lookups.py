@@ -1,10 +1,11 @@
 """The two hand-kept lists that name user groups and describe nodes."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktake.sinks.workspace import pin
 from stocktake.sources.small import SMALL_BYTES, is_small
 
 GROUP_FIELDS = "user_group_id bigint, user_group_name string"
@@ -44,6 +45,11 @@ class Lookups:
         lists = {"br_user_group": self.group_lines, "node_kind": self.node_lines}
         return {key for key, lines in lists.items() if lines is None}
 
+    def pinned(self) -> "Lookups":
+        """The lists as they are now, for a long-running job during which someone may edit the files."""
+        groups, nodes = (lines and pin(lines, "list") for lines in (self.group_lines, self.node_lines))
+        return replace(self, group_lines=groups, node_lines=nodes)
+
     def groups(self) -> DataFrame:
         """One row per ``br_user_group_id`` with its ``br_user_group``."""
         if self.group_lines is None:

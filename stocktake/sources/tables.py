@@ -5,7 +5,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktake.schema import DELIVERY_DDL, HISTORY_DDL, LINE_DDL
+from stocktake.schema import DELIVERY_DDL, HISTORY_DDL, LINE_DDL, VACATED
+from stocktake.sources.files import exists
 from stocktake.sources.lookups import GROUP_FIELDS, NODE_FIELDS, Lookups
 
 GROUP_DDL = f"line_no bigint, {GROUP_FIELDS}"
@@ -26,8 +27,9 @@ class Tables:
 
     @cached_property
     def history(self) -> DataFrame:
-        """``block_replicas``: every stored snapshot row."""
-        return self._read("block_replicas", HISTORY_DDL)
+        """``block_replicas``: every stored snapshot row, in plain files or as the daily load splits them."""
+        rows = self._read("block_replicas", f"{HISTORY_DDL}, {VACATED} boolean")
+        return (rows.where(f"{VACATED} IS NULL") if "snapshot_date" in rows.columns else rows).drop(VACATED)
 
     @cached_property
     def deliveries(self) -> DataFrame:
@@ -46,7 +48,9 @@ class Tables:
 
     @cached_property
     def lookups(self) -> Lookups:
-        """``user_groups`` and ``storage_nodes``."""
+        """``user_groups`` and ``storage_nodes``, which may also lie there as hand-kept ``.csv`` files."""
+        if exists(self.spark, groups := f"{self.data_dir}/user_groups.csv"):
+            return Lookups.from_csv(self.spark, groups, f"{self.data_dir}/storage_nodes.csv")
         return Lookups(self._read("user_groups", GROUP_DDL), self._read("storage_nodes", NODE_DDL))
 
     def _read(self, table: str, schema: str) -> DataFrame:

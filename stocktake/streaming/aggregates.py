@@ -22,7 +22,7 @@ class DailyOccupancy(RunningAggregate):
 
     def __init__(self, spark: SparkSession, folder: str, lookups: Lookups):
         super().__init__(spark, folder)
-        self._lookups = lookups
+        self._lookups = lookups.pinned()
 
     def _aggregate(self, arrivals: DataFrame) -> DataFrame:
         return answer(arrivals.where(ALL_TIME.covers()), DAILY_OCCUPANCY, self._lookups)

@@ -6,11 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stocktake.functions.days import utc_day
 from stocktake.functions.measures import byte_sum
+from stocktake.operators.grouping import repeated_values
 from stocktake.operators.holdings import snapshot_days
 from stocktake.plans.period import ALL_TIME, is_one_of
 from stocktake.schema import HISTORY_DDL, SNAPSHOT_COLUMNS, SNAPSHOT_DDL
 from stocktake.sinks.tables import PartitionedTable
-from stocktake.sinks.workspace import pin
 from stocktake.sources.files import exists
 from stocktake.sources.small import local_table
 from stocktake.streaming.base import StreamingTable
@@ -48,8 +48,8 @@ class DistinctRows(StreamingTable):
     """Appends each distinct snapshot row once, however often and however late it is sent.
 
     The table itself is the memory; a state store would have to hold a second copy of all of it.
-    Equal rows share their day and their hash, so of the stored rows a batch needs only the hashes
-    of its own days, and the few whole rows whose hash it repeats. Whole rows decide what is equal.
+    Equal rows share their day and their hash, so a batch shuffles only the hashes of its own days.
+    A row with a hash of its own is new; the few others are compared column by column.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -70,14 +70,15 @@ class DistinctRows(StreamingTable):
         return rows.withColumn("row_hash", F.xxhash64("*")).writeStream.foreachBatch(self._store)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        sightings = batch.withColumn("batch_id", F.lit(batch_id))
-        if batch_id > 0:
-            sightings = sightings.unionByName(self._stored_alike(batch, batch_id))
-        first_seen = sightings.groupBy(*batch.columns).agg(F.min("batch_id").alias("batch_id"))
-        self._table.replace(first_seen.where(F.col("batch_id") == batch_id).withColumn("day", utc_day()))
-
-    def _stored_alike(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The rows of earlier batches that may equal a row of this one."""
         earlier = self._table.read().where(is_one_of("day", snapshot_days(batch)) & (F.col("batch_id") < batch_id))
-        repeated = pin(earlier.select("row_hash").intersect(batch.select("row_hash").distinct()), "resent")
-        return earlier.join(repeated, "row_hash", "left_semi").drop("day")
+        arrived = batch.withColumn("batch_id", F.lit(batch_id))
+        seen = arrived.unionByName(earlier.drop("day"))
+        suspects = repeated_values(seen, "row_hash")
+        first_copies = (
+            seen.join(suspects, "row_hash", "left_semi")
+            .groupBy(*batch.columns)
+            .agg(F.min("batch_id").alias("batch_id"))
+            .where(F.col("batch_id") == batch_id)
+        )
+        new_rows = arrived.join(suspects, "row_hash", "left_anti").unionByName(first_copies)
+        self._table.replace(new_rows.withColumn("day", utc_day()), regroup=False)

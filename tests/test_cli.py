@@ -5,9 +5,7 @@ import pytest
 from stocktake.cli import USAGE_ERROR, main
 from stocktake.queries.catalog import ready_made_reports
 from stocktake.schema import DELIVERY_DDL
-from stocktake.streaming.rows import IngestedRows
 from tests.builders import delivered, export, replica, run_folder_rows, write_lines, write_parquet, write_tables
-from tests.compare import values
 
 
 @pytest.fixture
@@ -29,53 +27,59 @@ def base_dir(tmp_path):
 
 
 @pytest.fixture
-def lists(tmp_path):
-    write_lines(tmp_path / "groups.csv", "1,optics")
-    write_lines(tmp_path / "nodes.csv", "1,disk_a,Disk,pool", "7,tape,MSS,robot")
-    return f"--groups {tmp_path}/groups.csv --nodes {tmp_path}/nodes.csv"
+def data(tmp_path):
+    """A data folder that has only the hand-kept lists so far."""
+    write_lines(tmp_path / "data" / "user_groups.csv", "1,optics")
+    write_lines(tmp_path / "data" / "storage_nodes.csv", "1,disk_a,Disk,pool", "7,tape,MSS,robot")
+    return tmp_path / "data"
 
 
-def test_report(run, base_dir, lists, tmp_path):
+def test_report(run, base_dir, data, tmp_path):
     *_, folder = run(
-        f"report --basedir {base_dir} {lists} --fromdate 2025-01-01 --todate 2025-01-02 --fout {tmp_path}/out --header "
+        f"report --basedir {base_dir} --groups {data}/user_groups.csv --nodes {data}/storage_nodes.csv "
+        f"--fromdate 2025-01-01 --todate 2025-01-02 --fout {tmp_path}/out --header "
         "--keys br_user_group,node_kind --results br_node_bytes --aggregations max --order br_node_bytes --asc 1"
     )
     header = ["br_user_group", "node_kind", "max_br_node_bytes"]
     assert run_folder_rows(folder) == [header, ["optics", "MSS", "5.0"], ["optics", "Disk", "100.0"]]
 
 
-def test_a_faulty_report_ends_with_one_message(run, tmp_path):
+def test_a_faulty_command_ends_with_one_message(run, tmp_path):
     (message,) = run("report --keys site --aggregations median", USAGE_ERROR)
     assert all(part in message for part in ("keys: 'site'", "aggregations: 'median'", "source:"))
+    (message,) = run("query snapshot_diff old_day=monday node=tape --data nowhere", USAGE_ERROR)
+    assert "'monday' is not written like 2025-01-01" in message and "takes old_day, new_day" in message
     assert "does not exist" in run(f"report --basedir {tmp_path}/nowhere", USAGE_ERROR)[0]
 
 
-def test_load_merge_and_report_from_the_warehouse(run, base_dir, lists, tmp_path):
-    warehouse = f"--warehouse {tmp_path}/warehouse {lists}"
-    dates = "--fromdate 2025-01-01 --todate 2025-01-02"
-    assert run(f"load --basedir {base_dir} {warehouse} {dates}") == ["2 days brought up to date: 2025-01-01 2025-01-02"]
-    write_parquet(tmp_path / "late.parquet", [delivered(replica(2, size=60), 3)], DELIVERY_DDL)
-    assert run(f"merge --deliveries {tmp_path}/late.parquet {warehouse}")[0].endswith(": 2025-01-02")
-    (folder,) = run(f"report {warehouse} {dates} --results br_node_bytes --aggregations delta --fout {tmp_path}/out")
+def test_a_loaded_and_corrected_folder_answers_reports_and_queries(run, base_dir, data, tmp_path):
+    loaded = run(f"load --basedir {base_dir} --data {data} --days 2025-01-01..2025-01-02")
+    assert loaded == ["2 days brought up to date: 2025-01-01 2025-01-02"]
+    write_parquet(data / "late_replicas.parquet", [delivered(replica(2, size=60), 3)], DELIVERY_DDL)
+    assert run(f"merge --data {data}")[0].endswith(": 2025-01-02")
     expected = [["disk_a", "2025-01-01", "100.0", "0.0"], ["disk_a", "2025-01-02", "0.0", "-40.0"]]
-    assert sorted(run_folder_rows(folder)) == expected
+    for command in (
+        "report --fromdate 2025-01-01 --todate 2025-01-02 --results br_node_bytes --aggregations delta",
+        "query node_delta_weekly intervals=2025-01-01..2025-01-02/1",
+    ):
+        (folder,) = run(f"{command} --data {data} --fout {tmp_path}/out")
+        assert sorted(run_folder_rows(folder)) == expected
 
 
-def test_watch(run, spark, base_dir, tmp_path):
-    run(f"watch --basedir {base_dir} --table {tmp_path}/table")
-    assert values(IngestedRows(spark, f"{tmp_path}/table").read(), "br_node_bytes") == [5, 70, 100]
+@pytest.mark.parametrize("view", ["rows", "occupancy", "delta --days 2025-01-01..2025-01-02"])
+def test_watch(run, base_dir, data, tmp_path, view):
+    (folder,) = run(f"watch {view} --basedir {base_dir} --data {data} --table {tmp_path}/table --fout {tmp_path}/out")
+    assert sorted("5.0" in fields for fields in run_folder_rows(folder)) == [False, False, True]
 
 
-def test_requests_and_ready_made_reports(run, tmp_path):
+def test_requests(run, tmp_path):
     call = {"request_id": 7, "opt_header": False, "opt_fromdate": "2025-01-01", "opt_todate": "2025-01-01"}
     data = write_tables(tmp_path / "data", [replica()], requests=[call])
     number, folder = run(f"requests --data {data} --fout {tmp_path}/out")[0].split()
     assert (number, run_folder_rows(folder)) == ("7", [["/Beam/Era1-v1/RAW", "disk_a", "10", "100.0"]])
-    (folder,) = run(f"query dataset_name_parts --data {data} --fout {tmp_path}/out")
-    assert run_folder_rows(folder) == [["/Beam/Era1-v1/RAW", "Beam", "Era1", "v1", "RAW", "true", "1"]]
 
 
-def test_every_ready_made_report_is_listed_with_its_purpose(run):
+def test_every_ready_made_report_is_listed_with_its_purpose_and_settings(run):
     listed = dict(line.split(maxsplit=1) for line in run("queries"))
     assert list(listed) == list(ready_made_reports())
-    assert listed["node_delta_weekly"] == "Bytes gained and lost per node and week."
+    assert listed["node_delta_weekly"].endswith("per node and week. [intervals=2024-12-16..2025-01-31/7]")

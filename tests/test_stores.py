@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from stocktake import Intervals, Period
+from stocktake import Intervals, Period, Tables
 from stocktake.jobs.daily_delta import DailyDeltaStore
 from stocktake.jobs.history import HistoryStore
 from stocktake.jobs.quarantine import Quarantine
@@ -63,13 +63,14 @@ def test_a_backfill_rewrites_the_days_of_delivered_and_displaced_rows(spark, loo
 
 
 def test_ingesting_again_adds_no_row_twice_and_follows_the_files(spark, tmp_path):
-    store = HistoryStore(spark, str(tmp_path / "history"))
+    store = Warehouse(spark, str(tmp_path)).history
     base_dir = export(tmp_path / "exports", replica(1), replica(1), replica(1, size=2, hour=17), replica(2, size=3))
     store.ingest(base_dir)
     write_lines(tmp_path / "exports" / replica(1, hour=17)["snapshot_dir"] / "part-0")
     assert len(store.ingest(base_dir, Period.of_day(january(1)))) == 2
     expected = [(january(1), 100), (january(1), 100), (january(2), 3)]
-    assert_same_rows(store.read().select("snapshot_date", "br_node_bytes"), expected)
+    for stored in (store.read(), Tables(spark, str(tmp_path)).history):
+        assert_same_rows(stored.select("snapshot_date", "br_node_bytes"), expected)
 
 
 @pytest.mark.parametrize("arrival", [(5, 6, 6), (6, 5)])
