@@ -118,12 +118,14 @@ def renamed_nodes(rows: DataFrame) -> DataFrame:
 
     Reports go by name, so a renamed node seems to lose everything and a new one to gain it.
     """
-    names = (
+    return (
         rows.where("node_id IS NOT NULL AND node_name IS NOT NULL")
         .groupBy("node_id", "node_name")
         .agg(F.min("now_sec").alias("first_sec"), F.max("now_sec").alias("last_sec"), F.count("*").alias("row_count"))
+        .withColumn("names", F.count("*").over(Window.partitionBy("node_id")))
+        .where("names > 1")
+        .drop("names")
     )
-    return names.join(names.groupBy("node_id").count().where("count > 1"), "node_id", "left_semi")
 
 
 def dataset_names(rows: DataFrame) -> DataFrame:

@@ -67,8 +67,9 @@ def occupancy_from_sample(
     """
     lot = F.xxhash64(row_id, F.lit(seed)) / float(2**64) + 0.5
     keys = ["br_user_group", "node_kind"]
+    scaled_up = byte_total("br_node_bytes") * (1 / fraction)
     return (
         with_keys(rows.where(lot < fraction), keys, lookups)
         .groupBy(*keys)
-        .agg(F.count("*").alias("sampled_rows"), (byte_total("br_node_bytes") * (1 / fraction)).alias("estimated_bytes"))
+        .agg(F.count("*").alias("sampled_rows"), scaled_up.alias("estimated_bytes"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stocktake.functions.days import SECONDS_PER_HOUR
 from stocktake.functions.measures import byte_total, gain, is_complete, or_zero
-from stocktake.operators.holdings import DailyHoldings, current_replicas, named, snapshot_days
+from stocktake.operators.holdings import DailyHoldings, named, snapshot_days
 from stocktake.operators.ranking import exact_percentiles
 from stocktake.plans.period import on_days
 from stocktake.schema import REPLICA
@@ -61,7 +61,7 @@ def stalled(rows: DataFrame, min_days: int = 7) -> DataFrame:
     """Current replicas that lack subscribed files and have held the same number for ``min_days``."""
     holdings = DailyHoldings(rows)
     waiting = (
-        current_replicas(rows, ["br_dest_files", "br_node_files"])
+        holdings.current(["br_dest_files", "br_node_files"])
         .where("br_node_files < br_dest_files")
         .selectExpr(*REPLICA, "br_node_files AS last_files", "bigint(br_dest_files) - br_node_files AS missing_files")
     )

@@ -39,10 +39,11 @@ def stacked_series(daily: DataFrame, key: str, places: int = 8) -> DataFrame:
     """
     daily = materialize(daily.selectExpr("date(now) AS day", f"{key} AS label", "sum_br_node_bytes AS bytes"), "chart")
     totals = daily.where("label IS NOT NULL").groupBy("label").agg(byte_total("bytes").alias("total"))
-    bands = top_per_group(totals, [], [F.desc("total"), F.asc("label")], places)
+    # At most ``places`` rows, which Spark finds without sorting all totals in one place.
+    bands = F.broadcast(top_per_group(totals, [], [F.desc("total"), F.asc("label")], places))
     band, label = F.coalesce("place", F.lit(places + 1)), F.when(F.col("place").isNotNull(), F.col("label"))
     return (
-        daily.join(F.broadcast(bands), "label", "left")
+        daily.join(bands, "label", "left")
         .groupBy("day", band.alias("band"), label.alias("label"))
         .agg(byte_total("bytes").alias("bytes"))
         .withColumn("share", F.try_divide("bytes", F.sum("bytes").over(Window.partitionBy("day"))))

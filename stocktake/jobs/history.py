@@ -1,6 +1,6 @@
 """The stored history: snapshots as typed Parquet, so that reports need not parse text."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.functions.days import directory_date_column
@@ -26,9 +26,9 @@ class HistoryStore:
         self._table = PartitionedTable(spark, path, schema, ["snapshot_date", "snapshot_dir"])
 
     def read(self, period: Period | None = None) -> DataFrame:
-        """All rows, or those of the directories dated in ``period``, for which no other file is opened."""
-        rows = self._table.read().drop("delivered_at")
-        return rows.where(period.includes(F.col("snapshot_date"))) if period else rows
+        """All rows, or those of the directories dated in ``period``, for which no other is even listed."""
+        table = self._table.only_days(period) if period else self._table
+        return table.read().drop("delivered_at")
 
     def node_totals(self) -> DataFrame:
         """Rows and bytes per directory and node. ``origin`` tells late deliveries from the rest."""
@@ -38,18 +38,21 @@ class HistoryStore:
 
     def store(self, rows: DataFrame) -> None:
         """Store typed snapshot rows, replacing the directories that they belong to."""
-        self._replace(rows)
+        self._table.replace(_dated(rows), regroup=False)
 
     def ingest(self, base_dir: str, period: Period = ALL_TIME) -> list[str]:
         """Load the period's dated CSV directories from ``base_dir`` and return their names."""
         names = find_snapshots(self._spark, base_dir, period)
         if names:
-            self._replace(read_snapshots(self._spark, base_dir, names), scope=F.col("snapshot_dir").isin(names))
+            rows = _dated(read_snapshots(self._spark, base_dir, names))
+            self._table.only_days(period).replace(rows, scope=F.col("snapshot_dir").isin(names), regroup=False)
         return names
 
     def acceptable(self, deliveries: DataFrame) -> DataFrame:
         """The deliveries that are not older than the one their directory was last stored from."""
-        stored = self._table.read().where("delivered_at IS NOT NULL")
+        # One entry per date, so the calendar bounds what is collected.
+        dates = {day for (day,) in deliveries.select(directory_date_column()).distinct().collect()}
+        stored = self._table.only_days(dates).read().where("delivered_at IS NOT NULL")
         held = pin(stored.groupBy("snapshot_dir").agg(F.max("delivered_at").alias("held")), "held-deliveries")
         return deliveries.join(held, "snapshot_dir", "left").where("held IS NULL OR delivered_at >= held").drop("held")
 
@@ -59,7 +62,8 @@ class HistoryStore:
         Stored rows remember their delivery, and an older one never displaces them. Deliveries can
         therefore be merged in any order and any number of times.
         """
-        self._replace(self.acceptable(Deliveries(deliveries).newest()))
+        self.store(Deliveries(self.acceptable(deliveries)).newest())
 
-    def _replace(self, rows: DataFrame, scope: Column | None = None) -> None:
-        self._table.replace(rows.withColumn("snapshot_date", directory_date_column()), scope, regroup=False)
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("snapshot_date", directory_date_column())

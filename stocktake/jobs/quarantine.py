@@ -75,4 +75,4 @@ class Quarantine:
     def examine(self, lines: DataFrame) -> None:
         """Check whole directories. The findings replace earlier ones, also if there are none now."""
         examined = F.col("snapshot_dir").isin(lines.select("snapshot_dir").distinct())
-        self._table.replace(faulty_lines(lines), scope=examined)
+        self._table.replace(faulty_lines(lines).hint("rebalance", "snapshot_dir"), scope=examined, regroup=False)

@@ -25,7 +25,8 @@ def cluster_datasets(rows: DataFrame, clusters: int = 5, seed: int = 1) -> DataF
     if size == 0:
         return stored.selectExpr("dataset_name", "peak_bytes", "0 AS cluster", "0d AS distance")
     curves = in_fixed_order(stored, ["dataset_name"], size).withColumn("features", array_to_vector("curve"))
-    members = KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(curves).transform(curves)
+    # The default solver fails if seeding finds fewer than k centres, as it does among few distinct curves.
+    members = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster").fit(curves).transform(curves)
 
     # The model's centres lag one step behind its last assignment, so the means are taken afresh.
     means = members.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))

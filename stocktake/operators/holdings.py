@@ -93,6 +93,11 @@ class DailyHoldings:
         merged = _merge_repeats(self.closing_rows(), ["day_no"], columns)
         return merged.withColumn("day", self.day(F.col("day_no")))
 
+    def current(self, columns: Sequence[str] = ()) -> DataFrame:
+        """:func:`current_replicas`, without looking for the newest time again."""
+        newest = max(self._closing_times.values(), default=None)
+        return _merge_repeats(self.rows.where(F.col("now_sec") == newest), [], columns)
+
     def transitions(self, columns: Sequence[str] = ()) -> DataFrame:
         """Every day's replicas beside those of the previous snapshot day, with ``day_no`` and ``day``.
 

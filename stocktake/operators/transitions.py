@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stocktake.operators.grouping import aggregate_by
 from stocktake.schema import REPLICA
 
-STEPS_PER_SPAN = 8
+# Longer spans copy fewer rows across their boundaries, but every row pays for every slot.
+STEPS_PER_SPAN = 5
 
 
 def transitions(rows: DataFrame, step: str, last_step: int, columns: Sequence[str] = ()) -> DataFrame:

@@ -48,7 +48,8 @@ SELECT node_name, count(*) AS row_count,
     count(*) FILTER ({" OR ".join(f"{measure} < 0" for measure in MEASURES)}) AS negative_size,
     count(*) FILTER (br_node_files > block_files OR br_node_bytes > block_bytes) AS over_full,
     count(*) FILTER (
-        NOT concat(dataset_is_open, '|', block_is_open, '|', br_is_active, '|', br_is_custodial) SIMILAR TO '[yn]([|][yn]){{3}}'
+        NOT concat(dataset_is_open, '|', block_is_open, '|', br_is_active, '|', br_is_custodial)
+        SIMILAR TO '[yn]([|][yn]){{3}}'
     ) AS bad_flag,
     count(*) FILTER (replica_time_update < replica_time_create) AS time_reversed
 FROM block_replicas GROUP BY node_name"""

@@ -50,7 +50,8 @@ NODE_OCCUPANCY_SERIES = f"""{WITH_HOLDINGS}, held AS (
     FROM (SELECT DISTINCT node_name FROM held)
 ), series AS (
     SELECT node_name, day, coalesce(bytes, 0) AS bytes, day IS DISTINCT FROM source_day AS carried
-    FROM (SELECT *, (SELECT max(d.day) FROM days d WHERE d.day BETWEEN '2024-12-16' AND g.day) AS source_day FROM grid g)
+    FROM (
+        SELECT *, (SELECT max(d.day) FROM days d WHERE d.day BETWEEN '2024-12-16' AND g.day) AS source_day FROM grid g)
     LEFT JOIN held USING (node_name, source_day)
 )
 SELECT *, avg(bytes) OVER (PARTITION BY node_name ORDER BY day ROWS 6 PRECEDING) AS mean_7d,

@@ -33,7 +33,8 @@ WITH typed AS (
 ), checked AS (
     SELECT *, if('delta' IN aggregations, 'delta', 'aggregate') AS mode, concat_ws(',',
         if(fromdate IS NOT NULL AND todate IS NOT NULL AND NOT list_bool_and(
-            [x SIMILAR TO '\d{{4}}-\d\d-\d\d' AND try_cast(x AS DATE) IS NOT NULL FOR x IN [fromdate, todate]]), 'dates', NULL),
+            [x SIMILAR TO '\d{{4}}-\d\d-\d\d' AND try_cast(x AS DATE) IS NOT NULL FOR x IN [fromdate, todate]]
+        ), 'dates', NULL),
         if(NOT keys <@ {list(_KEY_TEXTS)}, 'keys', NULL),
         if(NOT results <@ {list(MEASURES)}, 'results', NULL),
         if(NOT aggregations <@ ['sum', 'count', 'min', 'max', 'first', 'last', 'mean', 'delta'], 'aggregations', NULL),

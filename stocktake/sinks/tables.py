@@ -1,12 +1,14 @@
 """Stored Parquet tables that stay right when a job is stopped and run again."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stocktake.functions.days import parse_date
 from stocktake.schema import VACATED
 from stocktake.sources.files import exists, list_names, literal_path
 from stocktake.sources.small import local_table
@@ -24,12 +26,28 @@ class PartitionedTable:
     path: str
     schema: str
     partition_by: Sequence[str]
+    visible: Callable[[str], bool] | None = None
+
+    def only(self, visible: Callable[[str], bool]) -> "PartitionedTable":
+        """The table as if it had only the partitions whose first value, as in the folder name, passes.
+
+        A condition on the partition columns spares reading the other files. This also spares
+        listing them, which on a table of many years takes longer than a day's work.
+        """
+        return PartitionedTable(self.spark, self.path, self.schema, self.partition_by, visible)
+
+    def only_days(self, days: Container[date | None]) -> "PartitionedTable":
+        """:meth:`only` for a table that is first split by day."""
+        return self.only(lambda value: parse_date(value) in days)
 
     def read(self) -> DataFrame:
         """The stored rows; none if nothing was written yet."""
-        if not exists(self.spark, self.path):
+        if not (folders := self._folders()):
             return local_table(self.spark, [], self.schema)
-        stored = self.spark.read.schema(f"{self.schema}, {VACATED} boolean").parquet(literal_path(self.path))
+        reader = self.spark.read.schema(f"{self.schema}, {VACATED} boolean").option("basePath", self.path)
+        stored = reader.parquet(*map(literal_path, folders))
+        # Spark names the folder of the empty text like that of null.
+        stored = stored.fillna("", list(self.partition_by))
         return stored.where(f"{VACATED} IS NULL").selectExpr(*StructType.fromDDL(self.schema).names)
 
     def replace(self, rows: DataFrame, scope: Column | None = None, *, regroup: bool = True) -> None:
@@ -38,16 +56,23 @@ class PartitionedTable:
         Args:
             scope: a condition on the partition columns. Stored partitions that meet it are replaced
                 even if ``rows`` has nothing for them; they keep one marker row that :meth:`read` hides.
-            regroup: shuffles the rows into few, evenly sized files per partition. Turn it off for
-                large inputs that already come partition by partition.
+            regroup: writes one file per partition, side by side, which suits daily totals. Turn it
+                off for anything that grows with the snapshots; each task then writes what it has.
         """
-        if scope is not None and exists(self.spark, self.path):
+        if scope is not None and self._folders():
             rows = self._with_markers(rows, scope)
         if regroup:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
+    def _folders(self) -> list[str]:
+        if self.visible is None:
+            return [self.path] if exists(self.spark, self.path) else []
+        prefix = f"{self.partition_by[0]}="
+        partitions = (name for name in list_names(self.spark, self.path) if name.startswith(prefix))
+        return [f"{self.path}/{name}" for name in partitions if self.visible(name.removeprefix(prefix))]
+
     def _with_markers(self, rows: DataFrame, scope: Column) -> DataFrame:
         stored = self.read().where(scope).select(*self.partition_by)
         if stored.isEmpty():

@@ -92,5 +92,5 @@ class RunningAggregate(StreamingTable):
         compacted_until = self._compacted.label()
         if compacted_until is None:
             return self._updates.read()
-        later = self._updates.read().where(F.col("batch_id") > int(compacted_until))
-        return self._compacted.read().unionByName(later)
+        later = self._updates.only(lambda batch_id: int(batch_id) > int(compacted_until))
+        return self._compacted.read().unionByName(later.read())

@@ -23,7 +23,7 @@ class NodeDelta(StreamingTable):
     def __init__(self, spark: SparkSession, folder: str, period: Period, measure: str = "br_dest_bytes"):
         super().__init__(spark, folder)
         readings = f"{reading_ddl(measure)}, day date, batch_id bigint"
-        self._readings = PartitionedTable(spark, f"{folder}/readings", readings, ["batch_id", "day"])
+        self._readings = PartitionedTable(spark, f"{folder}/readings", readings, ["day", "batch_id"])
         self._deltas = PartitionedTable(spark, f"{folder}/deltas", node_delta_ddl(measure), ["date"])
         self._period = period
         self._measure = measure
@@ -38,6 +38,6 @@ class NodeDelta(StreamingTable):
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         self._readings.replace(batch.withColumns({"day": utc_day(), "batch_id": F.lit(batch_id)}), regroup=False)
         touched = snapshot_days(batch)
-        readings = self._readings.read().where(is_one_of("day", self._period.widen(touched, before=1, after=1)))
+        readings = self._readings.only_days(self._period.widen(touched, before=1, after=1)).read()
         deltas = node_delta(readings, Intervals(self._period), self._measure)
         self._deltas.replace(deltas.where(is_one_of("date", self._period.widen(touched, after=1))))

@@ -8,7 +8,7 @@ from stocktake.functions.days import utc_day
 from stocktake.functions.measures import byte_sum
 from stocktake.operators.grouping import repeated_values
 from stocktake.operators.holdings import snapshot_days
-from stocktake.plans.period import ALL_TIME, is_one_of
+from stocktake.plans.period import ALL_TIME
 from stocktake.schema import HISTORY_DDL, SNAPSHOT_COLUMNS, SNAPSHOT_DDL
 from stocktake.sinks.tables import PartitionedTable
 from stocktake.sources.files import exists
@@ -55,7 +55,7 @@ class DistinctRows(StreamingTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"{SNAPSHOT_DDL}, row_hash bigint, day date, batch_id bigint"
-        self._table = PartitionedTable(spark, f"{folder}/rows", schema, ["batch_id", "day"])
+        self._table = PartitionedTable(spark, f"{folder}/rows", schema, ["day", "batch_id"])
 
     def read(self) -> DataFrame:
         return self._table.read().drop("row_hash", "day", "batch_id")
@@ -70,7 +70,7 @@ class DistinctRows(StreamingTable):
         return rows.withColumn("row_hash", F.xxhash64("*")).writeStream.foreachBatch(self._store)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._table.read().where(is_one_of("day", snapshot_days(batch)) & (F.col("batch_id") < batch_id))
+        earlier = self._table.only_days(snapshot_days(batch)).read().where(F.col("batch_id") < batch_id)
         arrived = batch.withColumn("batch_id", F.lit(batch_id))
         seen = arrived.unionByName(earlier.drop("day"))
         suspects = repeated_values(seen, "row_hash")

@@ -141,4 +141,5 @@ def _frame(spark: SparkSession, rows: Iterable[dict | tuple], ddl: str) -> DataF
 
 def _arrow_table(rows: Iterable[dict | tuple], ddl: str) -> pa.Table:
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, ddl.split(","))])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)

@@ -36,6 +36,7 @@ _ODD_DIRECTORIES = {
     10: "time=2025-02-30",
     16: "50%+[a]{b}*_2025-01-17",
     20: "007",
+    21: "",
 }
 _ODD_VALUES = {
     "br_node_bytes": [-7.0, 0.0, 2.0**40],

@@ -137,10 +137,17 @@ def test_distances_on_odd_tables_are_those_to_the_mean_curve(spark, odd_data):
 
 def test_equal_shapes_share_a_cluster_and_empty_datasets_have_none(spark, empty_data):
     sizes = {"small": (1, 2), "large": (500, 1000), "empty": (0, None)}
-    rows = (replica(day, name, size=sizes[name][day], dataset_name=name) for name in sizes for day in (0, 1))
+    rows = (replica(day, name, size=sizes[name][day % 2], dataset_name=name) for name in sizes for day in range(40))
     assert_same_rows(cluster_datasets(history_of(spark, *rows)), [("small", 2, 0, 0), ("large", 1000, 0, 0)])
     assert values(predictions.dataset_trend_clusters(spark, empty_data), "cluster") == []
 
 
+def test_an_absurd_size_is_a_cluster_of_its_own(spark):
+    visits = [replica(day, f"b{day}", dataset_name=f"visit {day}") for day in range(30)]
+    absurd = [replica(day, "absurd", size=size, dataset_name="absurd") for day, size in enumerate([1, -1e15])]
+    clusters = dict(cluster_datasets(history_of(spark, *visits, *absurd)).select("dataset_name", "cluster").collect())
+    assert clusters.pop("absurd") not in clusters.values() and len(clusters) == 30
+
+
 def test_clusters_do_not_depend_on_the_partitioning(spark, resized_spark, medium_data):
     assert_same_rows(*(predictions.dataset_trend_clusters(session, medium_data) for session in (spark, resized_spark)))

@@ -86,10 +86,11 @@ def test_conditions_reach_the_scan(cluster, small_data, report, pushed):
     assert pushed in _pushed_filters(report(cluster, small_data))
 
 
-def test_a_period_of_the_stored_history_opens_only_its_own_directories(cluster, tmp_path):
+def test_a_period_of_the_stored_history_lists_only_its_own_directories(cluster, tmp_path):
     store = HistoryStore(cluster, str(tmp_path))
     store.store(history_of(cluster, replica(1), replica(2)))
-    assert re.search("PartitionFilters: .*snapshot_date >= 2025-01-02", _plan(store.read(Period.of_day(january(2)))))
+    (file,) = store.read(Period.of_day(january(2))).inputFiles()
+    assert "snapshot_date=2025-01-02" in file
 
 
 @pytest.mark.parametrize("report", [occupancy.top_datasets_per_node, changes.top_dataset_movers])
