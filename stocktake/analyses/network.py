@@ -15,7 +15,8 @@ from stocktake.sinks.workspace import pin
 def overlap(rows: DataFrame) -> DataFrame:
     """The blocks and bytes that two nodes currently both hold, for nodes that share any.
 
-    A shared block counts with the smaller of its two sizes.
+    A shared block counts with the smaller of its two sizes. Replicas are never joined with each
+    other: blocks on the same nodes are merged first, and pairs are formed only from what is left.
     """
     return _overlap(current_replicas(rows, ["br_node_bytes"]))
 
@@ -55,9 +56,8 @@ def sharing_groups(rows: DataFrame, min_jaccard: float = 0.1) -> DataFrame:
     members = grouped.select("node_name", "group_node").distinct()
     sizes = members.groupBy("group_node").agg(F.count("*").alias("group_size"))
     blocks = grouped.groupBy("group_node").agg(F.count_distinct("block_name").alias("group_blocks"))
-    return members.join(sizes, "group_node").join(blocks, "group_node").select(
-        "node_name", "group_node", "group_size", "group_blocks"
-    )
+    groups = sizes.join(blocks, "group_node")
+    return members.join(groups, "group_node").select("node_name", *groups.columns)
 
 
 def moves(rows: DataFrame) -> DataFrame:

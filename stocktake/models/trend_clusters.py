@@ -37,17 +37,18 @@ def cluster_datasets(rows: DataFrame, clusters: int = 5, seed: int = 1) -> DataF
 
 
 def _curves(holdings: DailyHoldings) -> DataFrame:
-    """A dataset's list holds at most one entry per snapshot day; zeros fill the days between."""
-    zeros_before = "array_repeat(0d, point.day_no - coalesce(get(points, i - 1).day_no, 0) - 1)"
-    up_to_last = f"flatten(transform(points, (point, i) -> array_append({zeros_before}, point.bytes / peak_bytes)))"
-    zeros_after = f"array_repeat(0d, {len(holdings.days)} - element_at(points, -1).day_no)"
+    """A dataset's map holds at most one entry per snapshot day; zeros fill the other days."""
+    days = max(1, len(holdings.days))
+    zeros = F.map_from_arrays(F.sequence(F.lit(1), F.lit(days)), F.array_repeat(F.lit(0.0), days))
+    shares = F.map_zip_with(zeros, "by_day", lambda _, zero, size: F.coalesce(size, zero) / F.col("peak_bytes"))
+    by_day = F.map_from_entries(F.collect_list(F.struct("day_no", "bytes")))
     return (
         holdings.replicas(["dataset_name", "br_node_bytes"])
         .where("dataset_name IS NOT NULL")
         .groupBy("dataset_name", "day_no")
         .agg(byte_total("br_node_bytes").alias("bytes"))
         .groupBy("dataset_name")
-        .agg(F.max("bytes").alias("peak_bytes"), F.expr("sort_array(collect_list(struct(day_no, bytes))) AS points"))
+        .agg(F.max("bytes").alias("peak_bytes"), by_day.alias("by_day"))
         .where("peak_bytes > 0")
-        .selectExpr("dataset_name", "peak_bytes", f"concat({up_to_last}, {zeros_after}) AS curve")
+        .select("dataset_name", "peak_bytes", F.map_values(shares).alias("curve"))
     )

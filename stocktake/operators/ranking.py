@@ -1,6 +1,8 @@
 """Order-dependent calculations that never send a whole group to one task."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,44 +18,33 @@ def top_per_group(frame: DataFrame, group: Sequence[str], order: Sequence[Column
     return frame.withColumn("place", place).where(F.col("place") <= places)
 
 
-def with_running_total(
-    frame: DataFrame, name: str, value: Column, *, group: Sequence[str], bucket: str, order: str
-) -> DataFrame:
-    """Add the running total of ``value`` within each group, ordered by ``bucket``, then ``order``.
-
-    Rows are summed bucket by bucket in parallel, and each bucket then gets the total of those
-    before it. A group's window thus holds one row per bucket, however many rows the group has.
-    The group and bucket columns must not be null.
-    """
-    part = [*group, bucket]
-    earlier_buckets = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        frame.groupBy(*part)
-        .agg(F.sum(value).alias("_total"))
-        .select(*part, F.coalesce(F.sum("_total").over(earlier_buckets), F.lit(0)).alias("_offset"))
-    )
-    so_far = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        frame.withColumn(name, F.sum(value).over(so_far))
-        .join(offsets, part)
-        .select(*frame.columns, (F.col(name) + F.col("_offset")).alias(name))
-    )
-
-
 def exact_percentiles(
     frame: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int], bucket_width: float
 ) -> DataFrame:
     """Per group, the non-null value at ascending position ceil(n * percent / 100), for each percent.
 
-    Equal values are counted first, and the counts are ranked in buckets of ``bucket_width``, so
-    no task sorts or holds a whole group.
+    A histogram with buckets of ``bucket_width`` shows which bucket holds each position. Only the
+    distinct values of those buckets are then sorted, so no task sorts or holds a whole group.
     """
+    bucket = [*group, "_bucket"]
     counts = frame.where(F.col(value).isNotNull()).groupBy(*group, value).count()
-    sizes = counts.groupBy(*group).agg(F.sum("count").alias("_size"))
-    bucketed = counts.withColumn("_bucket", F.floor(F.col(value) / bucket_width))
-    ranked = with_running_total(bucketed, "_position", F.col("count"), group=group, bucket="_bucket", order=value)
-    picks = [
-        F.expr(f"min(IF(_position * 100 >= _size * {percent}, {value}, NULL)) AS {name}")
-        for name, percent in percents.items()
-    ]
-    return ranked.join(sizes, list(group)).groupBy(*group).agg(*picks)
+    counts = counts.withColumn("_bucket", F.floor(F.col(value) / bucket_width))
+
+    def reaches(position: str, percent: int) -> Column:
+        return F.col(position) * 100 >= F.col("_size") * percent
+
+    whole_group, in_bucket = Window.partitionBy(*group), F.sum("count")
+    histogram = counts.groupBy(*bucket).agg(
+        F.sum(in_bucket).over(whole_group).alias("_size"),
+        (F.sum(in_bucket).over(whole_group.orderBy("_bucket")) - in_bucket).alias("_before"),
+        F.sum(in_bucket).over(whole_group.orderBy("_bucket")).alias("_through"),
+    )
+    holds_position = [reaches("_through", percent) & ~reaches("_before", percent) for percent in percents.values()]
+    position = F.col("_before") + F.sum("count").over(Window.partitionBy(*bucket).orderBy(value))
+    picks = {name: F.when(reaches("_position", percent), F.col(value)) for name, percent in percents.items()}
+    return (
+        counts.join(histogram.where(reduce(or_, holds_position)), bucket)
+        .withColumn("_position", position)
+        .groupBy(*group)
+        .agg(*(F.min(pick).alias(name) for name, pick in picks.items()))
+    )

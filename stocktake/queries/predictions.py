@@ -12,13 +12,13 @@ from stocktake.sources.tables import Tables
 
 
 def replica_removal_model(spark: SparkSession, data_dir: str, day: date = date(2025, 1, 24)) -> DataFrame:
-    """How likely each replica of ``day`` is to be gone a week later."""
+    """How likely each replica of one day is to be gone a week later."""
     tables = Tables(spark, data_dir)
     return predict_removal(tables.history, tables.lookups, day)
 
 
 def transfer_time_model(spark: SparkSession, data_dir: str, since: date = date(2025, 1, 20)) -> DataFrame:
-    """How long each transfer first seen on or after ``since`` will take."""
+    """How long each transfer first seen on or after a given day will take."""
     return predict_transfer_hours(Tables(spark, data_dir).history, since)
 
 

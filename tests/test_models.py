@@ -98,11 +98,10 @@ def test_owners_are_suggested_better_than_by_the_most_frequent_group(spark, larg
 def test_suggestions_depend_neither_on_recent_owners_nor_on_partitioning(spark, resized_spark, medium_data):
     whole, other = Tables(spark, medium_data), Tables(resized_spark, medium_data)
     owner = F.expr(f"IF(replica_time_create >= {day_start(january(15))}, 77, br_user_group_id)")
+    reassigned = other.history.withColumn("br_user_group_id", owner)
     assert_same_rows(
         suggest_owners(whole.history, whole.lookups, january(15)).drop("br_user_group_id"),
-        suggest_owners(other.history.withColumn("br_user_group_id", owner), other.lookups, january(15)).drop(
-            "br_user_group_id"
-        ),
+        suggest_owners(reassigned, other.lookups, january(15)).drop("br_user_group_id"),
     )
 
 
