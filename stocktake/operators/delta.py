@@ -42,7 +42,8 @@ def in_intervals(rows: DataFrame, intervals: Intervals) -> DataFrame:
 def newest_rows(rows: DataFrame, measure: str, *within: str) -> DataFrame:
     """``now_sec`` and ``measure`` of each replica's newest row, for each value of ``within``."""
     keys = [*REPLICA, *within]
-    return aggregate_by(rows, keys, F.max(F.struct("now_sec", measure)).alias("newest")).select(*keys, "newest.*")
+    readings = rows.select(*keys, F.struct("now_sec", measure).alias("reading"))
+    return aggregate_by(readings, keys, F.max("reading").alias("newest")).select(*keys, "newest.*")
 
 
 def replica_delta(rows: DataFrame, intervals: Intervals, measure: str) -> DataFrame:

@@ -4,19 +4,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from stocktake.sinks.workspace import materialize
 
 
 def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per value of ``keys``, with ``aggregates``.
+    """One row per value of ``keys``, with ``aggregates`` of the other columns.
 
     Spark finds the greatest text or struct of each group by sorting, and a sort is fast only if the
     first eight bytes of its key tell rows apart. Those of a block name are the start of its dataset
-    name, so a hash goes in front. The keys themselves still decide what a group is.
+    name, so in that case a hash goes in front. The keys themselves still decide what a group is.
     """
     if not aggregates:
         return rows.select(*keys).distinct()
+    if not any(isinstance(field.dataType, StringType | StructType) for field in rows.schema if field.name not in keys):
+        return rows.groupBy(*keys).agg(*aggregates)
     return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
 
 

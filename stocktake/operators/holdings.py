@@ -50,7 +50,9 @@ def current_replicas(rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
 
 
 def _merge_repeats(rows: DataFrame, within: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    return aggregate_by(named(rows), [*REPLICA, *within], *(F.max(column).alias(column) for column in columns))
+    keys = [*REPLICA, *within]
+    greatest = (F.max(column).alias(column) for column in columns)
+    return aggregate_by(named(rows).selectExpr(*keys, *columns), keys, *greatest)
 
 
 @dataclass(frozen=True)

@@ -27,7 +27,7 @@ from stocktake.queries import (
 Report = Callable[..., DataFrame]
 
 # How a setting is read, by the type of its default. Anything else is text.
-_READERS = {date: date.fromisoformat, Period: Period.parse, Intervals: Intervals.parse, bool: json.loads}
+_READERS = {date: date.fromisoformat, Period: Period.parse, Intervals: Intervals.parse, int: int, bool: json.loads}
 
 _MODULES = (
     reports,

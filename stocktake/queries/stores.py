@@ -60,11 +60,13 @@ def incremental_delta_job(
 
 
 def bucketed_delta_job(
-    spark: SparkSession, data_dir: str, path: str | None = None, intervals: Intervals = WEEKLY
+    spark: SparkSession, data_dir: str, path: str | None = None, intervals: Intervals = WEEKLY, buckets: int = 0
 ) -> DataFrame:
-    """Store daily stock bucketed by replica, and take node deltas from it without shuffling replicas."""
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stock = StockTable(spark, path or new_folder(spark, "stock"), buckets)
+    """Store daily stock bucketed by replica, and take node deltas from it without shuffling replicas.
+
+    Unless ``buckets`` is given, there is one for each core of the cluster.
+    """
+    stock = StockTable(spark, path or new_folder(spark, "stock"), buckets or spark.sparkContext.defaultParallelism)
     stock.load(Tables(spark, data_dir).history)
     return stock.node_delta(intervals)
 

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,8 @@ from stocktake.sources.small import SMALL_ROWS, collect_if_small, local_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list] = ContextVar("scratch folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -34,9 +39,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    if (made := _made_in_block.get(None)) is not None:
+        made.append((file_system, path))
     return folder
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this block makes as soon as it ends, for jobs that run for months."""
+    made = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for file_system, path in made:
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once into a scratch table.
 

@@ -11,6 +11,7 @@ from stocktake.operators.holdings import snapshot_days
 from stocktake.plans.period import ALL_TIME
 from stocktake.schema import HISTORY_DDL, SNAPSHOT_COLUMNS, SNAPSHOT_DDL
 from stocktake.sinks.tables import PartitionedTable
+from stocktake.sinks.workspace import short_lived_scratch
 from stocktake.sources.files import exists
 from stocktake.sources.small import local_table
 from stocktake.streaming.base import StreamingTable
@@ -69,6 +70,7 @@ class DistinctRows(StreamingTable):
         rows = arrivals.where(ALL_TIME.covers()).selectExpr(*SNAPSHOT_COLUMNS)
         return rows.withColumn("row_hash", F.xxhash64("*")).writeStream.foreachBatch(self._store)
 
+    @short_lived_scratch()
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self._table.only_days(snapshot_days(batch)).read().where(F.col("batch_id") < batch_id)
         arrived = batch.withColumn("batch_id", F.lit(batch_id))

@@ -1,5 +1,7 @@
 """The command line, from arguments to files."""
 
+from pathlib import Path
+
 import pytest
 
 from stocktake.cli import USAGE_ERROR, main
@@ -83,3 +85,9 @@ def test_every_ready_made_report_is_listed_with_its_purpose_and_settings(run):
     listed = dict(line.split(maxsplit=1) for line in run("queries"))
     assert list(listed) == list(ready_made_reports())
     assert listed["node_delta_weekly"].endswith("per node and week. [intervals=2024-12-16..2025-01-31/7]")
+
+
+@pytest.mark.parametrize("page", ["README.md", "docs/reports.md"])
+def test_every_ready_made_report_is_documented(page):
+    text = (Path(__file__).parents[1] / page).read_text(encoding="utf-8")
+    assert [name for name in ready_made_reports() if f"`{name}`" not in text] == []

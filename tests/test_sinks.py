@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from stocktake.sinks.runs import next_run_folders, preview, with_written_order, write_run
 from stocktake.sinks.tables import PartitionedTable, StateTable
-from stocktake.sinks.workspace import materialize, pin, shared_folder
+from stocktake.sinks.workspace import materialize, pin, shared_folder, short_lived_scratch
+from stocktake.sources.files import exists
 from tests.builders import run_folder_rows
 from tests.compare import assert_same_rows, rewritten, stored_files, values
 
@@ -106,6 +107,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_block_removes_its_own_scratch_tables_and_no_others(spark):
+    (before,) = materialize(spark.range(1).coalesce(1), "test").inputFiles()
+    with short_lived_scratch():
+        (inside,) = materialize(spark.range(1).coalesce(1), "test").inputFiles()
+    (after,) = materialize(spark.range(1).coalesce(1), "test").inputFiles()
+    assert [exists(spark, file) for file in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
