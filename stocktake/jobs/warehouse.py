@@ -1,5 +1,6 @@
 """The tables that a federation keeps up to date every day, together in one data folder."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,10 @@ from stocktake.jobs.rollup import DailyRollup
 from stocktake.operators.deliveries import Deliveries
 from stocktake.operators.holdings import snapshot_days
 from stocktake.plans.period import Period
+from stocktake.sinks.tables import StateTable
 from stocktake.sources.lookups import NO_LOOKUPS, Lookups
-from stocktake.sources.snapshots import read_snapshot_lines
+from stocktake.sources.small import local_table
+from stocktake.sources.snapshots import find_snapshots, read_snapshot_lines
 
 # Days before the first snapshot have no deltas, so the books can be opened this early at no cost.
 _BOOKS_OPENED = date(1970, 1, 1)
@@ -31,20 +34,30 @@ class Warehouse:
         self.quarantine = Quarantine(spark, f"{data_dir}/quarantine")
         self.rollup = DailyRollup(spark, f"{data_dir}/daily_occupancy", lookups)
         self.deltas = DailyDeltaStore(spark, f"{data_dir}/node_delta", _BOOKS_OPENED)
+        self._journal = StateTable(spark, f"{data_dir}/open_days", "day date")
 
     def load(self, base_dir: str, period: Period) -> list[date]:
-        """Take in the period's CSV snapshots from ``base_dir``, and return the days brought up to date."""
-        days_before = snapshot_days(self.history.read(period))
-        names = self.history.ingest(base_dir, period)
+        """Take in the period's CSV snapshots from ``base_dir``, and return the days brought up to date.
+
+        A directory that is loaded again may no longer have rows for all its days. Those days are
+        noted before it is replaced, so that a run after a stop still corrects them.
+        """
+        names = find_snapshots(self._spark, base_dir, period)
         if not names:
             return []
+        replaced_days = {*self._open_days(), *snapshot_days(self.history.read(period))}
+        if replaced_days:
+            self._note_open_days(replaced_days)
+        self.history.ingest(base_dir, period)
         self.quarantine.examine(read_snapshot_lines(self._spark, base_dir, names))
-        days = sorted({*days_before, *snapshot_days(self.history.read(period))})
-        history = self.history.read()
+
+        history, days = self.history.read(), sorted({*replaced_days, *snapshot_days(self.history.read(period))})
         self._derive(history, days)
         # A stray row dated in the future must not close the books for the days up to it.
         if due := [day for day in days if day <= period.last]:
             self.deltas.extend(history, until=due[-1])
+        if replaced_days:
+            self._note_open_days([])
         return days
 
     def merge(self, deliveries: DataFrame) -> list[date]:
@@ -62,3 +75,9 @@ class Warehouse:
     def _derive(self, history: DataFrame, days: list[date]) -> None:
         self.rollup.load_days(history, days)
         self.deltas.correct(history, days)
+
+    def _open_days(self) -> list[date]:
+        return [row.day for row in self._journal.read().collect()]
+
+    def _note_open_days(self, days: Iterable[date]) -> None:
+        self._journal.advance(local_table(self._spark, [(day,) for day in days], self._journal.schema), "days")

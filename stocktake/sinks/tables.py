@@ -32,7 +32,7 @@ class PartitionedTable:
         """The table as if it had only the partitions whose first value, as in the folder name, passes.
 
         A condition on the partition columns spares reading the other files. This also spares
-        listing them, which on a table of many years takes longer than a day's work.
+        listing them, which takes ever longer as the table grows.
         """
         return PartitionedTable(self.spark, self.path, self.schema, self.partition_by, visible)
 
@@ -83,7 +83,7 @@ class PartitionedTable:
 
 @dataclass(frozen=True)
 class StateTable:
-    """State that each run reads and then succeeds, in folders named ``<number>_<label>``.
+    """State that one run hands to the next, in folders named ``<number>_<label>``.
 
     A run never writes where it reads. A folder counts only once Spark has marked it as complete,
     so a run that stops halfway leaves the previous state in force. Older folders are left in

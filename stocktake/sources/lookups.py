@@ -47,7 +47,7 @@ class Lookups:
 
     def pinned(self) -> "Lookups":
         """The lists as they are now, for a long-running job during which someone may edit the files."""
-        groups, nodes = (lines and pin(lines, "list") for lines in (self.group_lines, self.node_lines))
+        groups, nodes = (None if lines is None else pin(lines, "list") for lines in (self.group_lines, self.node_lines))
         return replace(self, group_lines=groups, node_lines=nodes)
 
     def groups(self) -> DataFrame:

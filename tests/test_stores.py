@@ -170,3 +170,16 @@ def test_the_warehouse_keeps_its_tables_in_step(spark, lookups, tmp_path, monkey
     assert _bytes_per_day(warehouse.rollup) == {"1": 100, "2": 120, "3": 50, "4": 95}
     changes = {1: (100, 0), 2: (20, 0), 3: (0, -70), 4: (45, 0)}
     assert_same_rows(warehouse.deltas.read(), [("disk_a", str(january(day)), *sums) for day, sums in changes.items()])
+
+
+def test_a_reload_that_stops_still_corrects_the_days_whose_rows_it_replaced(spark, lookups, tmp_path, monkeypatch):
+    warehouse, second = Warehouse(spark, str(tmp_path), lookups), Period.of_day(january(2))
+    misfiled = replica(1, snapshot_dir=replica(2)["snapshot_dir"])
+    warehouse.load(export(tmp_path / "exports", misfiled, replica(2)), second)
+    base_dir = export(tmp_path / "exports", replica(2))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Quarantine, "examine", _stop)
+        warehouse.load(base_dir, second)
+    assert warehouse.load(base_dir, second) == [january(1), january(2)]
+    assert _bytes_per_day(warehouse.rollup) == {"2": 100}
+    assert_same_rows(warehouse.deltas.read(), [("disk_a", "2025-01-02", 100, 0)])
