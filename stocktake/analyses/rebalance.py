@@ -26,7 +26,7 @@ from stocktake.sources.lookups import Lookups
 # Tasks receive this module's functions with the job, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PARCELS_PER_SHARD = 200_000
+PARCELS_PER_SHARD = 20_000
 
 _PARCEL = ["dataset", "piece", "node_name"]
 _MOVE_DDL = "dataset string, piece bigint, node_name string, to_node string"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-ROWS_PER_PARTITION = 100_000
+ROWS_PER_PARTITION = 20_000
 
 # Predictions are cut to this many decimals, far above the noise of parallel summation.
 DECIMALS = 6
