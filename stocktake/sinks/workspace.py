@@ -1,10 +1,13 @@
 """Working folders on the storage that the whole cluster shares."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,19 +16,20 @@ from stocktake.sources.files import locate
 from stocktake.sources.small import SMALL_ROWS, collect_if_small, local_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+PACKAGE_ARCHIVE = "stocktake.zip"
 
 _made_in_block: ContextVar[list] = ContextVar("scratch folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named in ``spark.checkpoint.dir``. Only a session without a cluster may go without one."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stocktake-"))
-    return spark.sparkContext.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -63,10 +67,44 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage in a way that survives the loss of any executor. It also gives the
     planner the true size, so a later join broadcasts the table only if it really is small.
+    The shuffles that led to the table are not needed again, and Spark frees their disk at once.
     """
-    folder = scratch_folder(frame.sparkSession, purpose)
-    frame.write.mode("append").parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, purpose)
+    with setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        frame.write.mode("append").parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting of the session another value for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python tasks, unless it was already sent with ``--py-files``."""
+    if any(name.endswith(f"/{PACKAGE_ARCHIVE}") for name in spark.sparkContext.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        entries = [("stocktake", resources.files("stocktake"))]
+        for name, entry in entries:
+            if entry.is_dir():
+                entries.extend((f"{name}/{child.name}", child) for child in entry.iterdir())
+            elif name.endswith(".py"):
+                archive.writestr(name, entry.read_bytes())
+    target = f"{new_folder(spark, 'package')}/{PACKAGE_ARCHIVE}"
+    file_system, path = locate(spark, target)
+    with closing(file_system.create(path)) as stream:
+        stream.write(content.getvalue())
+    file_system.deleteOnExit(path.getParent())
+    spark.sparkContext.addPyFile(file_system.makeQualified(path).toString())
 
 
 def pin(frame: DataFrame, purpose: str, max_rows: int = SMALL_ROWS) -> DataFrame:
