@@ -3,7 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.llm import mixing, packing, repetition, sharding, token_store
+from stocktake.llm import (
+    fuzzy_lines,
+    licenses,
+    mixing,
+    near_duplicates,
+    packing,
+    pivots,
+    repetition,
+    sharding,
+    surrogates,
+    token_store,
+)
+from stocktake.llm.license_templates import BASE_PHRASES
+from stocktake.llm.shingles import Resemblance
 from stocktake.llm.tokens import Encoder
 from stocktake.sinks.workspace import scratch_folder
 from stocktake.sources.small import is_small
@@ -12,6 +25,9 @@ from stocktake.sources.small import is_small
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 
+# Names the secret key for surrogates. Without it a public key is used, under which guesses can be checked.
+SURROGATE_KEY_SETTING = "spark.stocktake.surrogates.secret"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Open a table. One small file may be a single row group, so its rows are dealt out to all cores."""
@@ -25,6 +41,11 @@ def packing_encoder(tokenizer_dir: str | None = None) -> Encoder:
     return Encoder.from_file("word_bpe_49k.json", end_id=1, folder=tokenizer_dir)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, which share 80% of their 4-word shingles."""
+    return near_duplicates.find_near_duplicates(read_table(spark, data_dir), Resemblance(words=4, percent=80))
+
+
 def stored_token_ids(
     spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -41,6 +62,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), MIX_BUDGET)
 
 
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with surrogates for its personal data and secrets, and where they stand."""
+    replaced = surrogates.replace_entities(read_table(spark, data_dir), spark.conf.get(SURROGATE_KEY_SETTING, "public"))
+    return replaced.select("doc_id", "text", "n_entities", "entities")
+
+
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
     """Each document's place in shards of nearly equal bytes that keep equal texts together.
 
@@ -51,12 +78,39 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 16) -> Dat
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the lines that the corpus already had, exactly or nearly."""
+    return fuzzy_lines.dedup_lines(read_table(spark, data_dir).select("doc_id", "text"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
     pieces = packing.pack_documents(read_table(spark, data_dir), packing_encoder(tokenizer_dir))
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licenses, its best match, and where it names one of the four base licenses."""
+    spans = F.col("spans")
+    base = F.filter(spans, lambda span: span.template < len(BASE_PHRASES))
+    base_labels, labels = (F.array_join(F.sort_array(F.array_distinct(found.label)), ",") for found in (base, spans))
+    return licenses.find_licenses(read_table(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base.first_word).alias("first_word"),
+        F.array_max(base.first_word).alias("last_word"),
+        base_labels.alias("base_labels"),
+        labels.alias("labels"),
+        F.coalesce(F.array_max(spans.score), F.lit(0.0)).alias("score"),
+    )
+
+
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures of repetition, and whether it is fit for training."""
     return repetition.judge_repetition(read_table(spark, data_dir)).drop("repeat_spans")
+
+
+def similar_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group at a cosine of 0.95."""
+    return pivots.find_similar_vectors(read_table(spark, data_dir, "embeddings"))
