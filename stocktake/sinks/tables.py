@@ -3,8 +3,9 @@
 from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -59,10 +60,14 @@ class PartitionedTable:
             regroup: writes one file per partition, side by side, which suits daily totals. Turn it
                 off for anything that grows with the snapshots; each task then writes what it has.
         """
-        if scope is not None and self._folders():
-            rows = self._with_markers(rows, scope)
-        if regroup:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+        replaced = self._sample_files(scope) if scope is not None and self._folders() else []
+        self._write(rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by) if regroup else rows)
+        # Spark never gives two files one name, so a partition that still has its old file got no rows.
+        if emptied := [(*partition, True) for *partition, file in replaced if exists(self.spark, unquote(file))]:
+            markers = self.read().select(*self.partition_by, F.lit(True).alias(VACATED)).schema
+            self._write(local_table(self.spark, emptied, markers))
+
+    def _write(self, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
@@ -73,12 +78,9 @@ class PartitionedTable:
         partitions = (name for name in list_names(self.spark, self.path) if name.startswith(prefix))
         return [f"{self.path}/{name}" for name in partitions if self.visible(name.removeprefix(prefix))]
 
-    def _with_markers(self, rows: DataFrame, scope: Column) -> DataFrame:
-        stored = self.read().where(scope).select(*self.partition_by)
-        if stored.isEmpty():
-            return rows
-        vacated = stored.distinct().subtract(rows.select(*self.partition_by).distinct())
-        return rows.unionByName(vacated.withColumn(VACATED, F.lit(True)), allowMissingColumns=True)
+    def _sample_files(self, scope: Column) -> list[Row]:
+        """One row for each stored partition in ``scope``, with the URI of one of its files."""
+        return self.read().where(scope).groupBy(*self.partition_by).agg(F.min("_metadata.file_path")).collect()
 
 
 @dataclass(frozen=True)

@@ -5,15 +5,15 @@ import tempfile
 import uuid
 import zipfile
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.sources.files import locate
-from stocktake.sources.small import SMALL_ROWS, collect_if_small, local_table
+from stocktake.sources.files import locate, write_file
+from stocktake.sources.small import SMALL_BYTES, SMALL_ROWS
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -87,6 +87,14 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def short_methods(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Spark fuses no steps into a method that is too long for the JVM to compile.
+
+    Parsing all columns of a snapshot in one such method takes several times as long.
+    """
+    return setting(spark, "spark.sql.codegen.hugeMethodLimit", "8000")
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, unless it was already sent with ``--py-files``."""
     if any(name.endswith(f"/{PACKAGE_ARCHIVE}") for name in spark.sparkContext.listFiles):
@@ -100,16 +108,15 @@ def ship_package(spark: SparkSession) -> None:
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
     target = f"{new_folder(spark, 'package')}/{PACKAGE_ARCHIVE}"
+    write_file(spark, target, content.getvalue())
     file_system, path = locate(spark, target)
-    with closing(file_system.create(path)) as stream:
-        stream.write(content.getvalue())
     file_system.deleteOnExit(path.getParent())
     spark.sparkContext.addPyFile(file_system.makeQualified(path).toString())
 
 
-def pin(frame: DataFrame, purpose: str, max_rows: int = SMALL_ROWS) -> DataFrame:
-    """Compute a usually small result once: as a broadcast up to ``max_rows``, as a table beyond."""
-    rows = collect_if_small(frame, max_rows)
-    if rows is None:
-        return materialize(frame, purpose)
-    return F.broadcast(local_table(frame.sparkSession, rows, frame.schema))
+def pin(frame: DataFrame, purpose: str, max_rows: int = SMALL_ROWS, max_bytes: int = SMALL_BYTES) -> DataFrame:
+    """Compute a usually small result once, and broadcast it if its rows and their uncompressed bytes allow."""
+    stored = materialize(frame, purpose)
+    row_bytes = stored.select(F.octet_length(F.to_json(F.struct("*"))).alias("bytes"))
+    sizes = row_bytes.take(max_rows + 1)
+    return F.broadcast(stored) if len(sizes) <= max_rows and sum(row.bytes for row in sizes) <= max_bytes else stored

@@ -1,6 +1,7 @@
-"""Folder listings on any file system that the Spark session can reach."""
+"""Folder listings and small files on any file system that the Spark session can reach."""
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -30,6 +31,32 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a file that must not exist yet."""
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(content)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, hadoop_path = locate(spark, path)
+    if not file_system.rename(hadoop_path, locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+def files_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the non-empty files that a path with wildcards names."""
+    file_system, hadoop_path = locate(spark, pattern)
+    found = file_system.globStatus(hadoop_path) or ()
+    return [status.getPath().toString() for status in found if status.isFile() and status.getLen()]
+
+
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for wildcards."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

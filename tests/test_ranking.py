@@ -1,12 +1,13 @@
 """Order-dependent calculations against sorting in Python."""
 
 import math
+from itertools import accumulate
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from stocktake.operators.ranking import exact_percentiles, top_per_group
+from stocktake.operators.ranking import exact_percentiles, top_per_group, with_total_before
 from tests.compare import assert_same_rows
 
 _CHANCE = Random(2)
@@ -37,3 +38,10 @@ def test_top_rows_of_each_group(rows):
     largest = {name: sorted(found, reverse=True)[:3] for name, found in GROUPS.items()} | {"unmeasured": [None]}
     expected = [(name, value, place) for name, top in largest.items() for place, value in enumerate(top, start=1)]
     assert_same_rows(top_per_group(rows, ["name"], [F.desc("value")], 3), expected)
+
+
+def test_totals_run_across_ranges_and_restart_per_group(resized_spark):
+    rows = resized_spark.range(300).withColumn("part", F.col("id") % 2)
+    totals = with_total_before(rows, "before", F.col("id"), ["id"], per=["part"]).orderBy("part", "id")
+    expected = [total for part in (0, 1) for total in accumulate(range(part, 298, 2), initial=0)]
+    assert [row.before for row in totals.collect()] == expected

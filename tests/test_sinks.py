@@ -83,6 +83,20 @@ def test_partitions_in_scope_are_emptied_if_no_rows_are_left_for_them(spark, tmp
     assert_same_rows(table.read(), [("a", 1), ("c", 4)])
 
 
+def test_a_scoped_replace_evaluates_its_input_once(spark, tmp_path):
+    table, evaluated = PartitionedTable(spark, str(tmp_path), SCHEMA, ["day"]), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(day):
+        evaluated.add(1)
+        return day
+
+    table.replace(_rows(spark, ("a", 1), ("50% b", 2)))
+    table.replace(_rows(spark, ("a", 3)).withColumn("day", counted("day")), scope=F.lit(True))
+    assert evaluated.value == 1
+    assert_same_rows(table.read(), [("a", 3)])
+
+
 def test_a_write_that_fails_changes_no_partition(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path / "table"), SCHEMA, ["day"])
     table.replace(_rows(spark, ("a", 1)))
@@ -121,7 +135,8 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(cluster)
 
 
-@pytest.mark.parametrize(("max_rows", "stored"), [(5, False), (4, True)])
-def test_only_a_result_within_the_bound_is_held_in_memory(spark, max_rows, stored):
-    pinned = pin(spark.range(5), "test", max_rows)
-    assert (values(pinned, "id"), bool(pinned.inputFiles())) == ([0, 1, 2, 3, 4], stored)
+@pytest.mark.parametrize(("max_rows", "max_bytes", "broadcast"), [(5, 9999, True), (4, 9999, False), (5, 4999, False)])
+def test_only_a_result_within_both_bounds_is_broadcast(spark, capsys, max_rows, max_bytes, broadcast):
+    pinned = pin(spark.range(5).withColumn("name", F.repeat(F.lit("x"), 1000)), "test", max_rows, max_bytes)
+    pinned.explain("extended")
+    assert (values(pinned, "id"), "broadcast" in capsys.readouterr().out) == ([0, 1, 2, 3, 4], broadcast)
