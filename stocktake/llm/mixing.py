@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.llm.frames import WORD, document_key, text_or_empty, uniform, with_total_before
+from stocktake.llm.frames import WORD, document_key, text_or_empty, uniform
+from stocktake.operators.ranking import with_total_before
 from stocktake.sinks.workspace import materialize
 
 # How many undecided documents meet in a node of the tree, on average.

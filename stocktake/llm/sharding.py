@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.llm.best_fit import best_fit_decreasing, least_capacity
-from stocktake.llm.frames import text_or_empty, with_total_before
+from stocktake.llm.frames import text_or_empty
+from stocktake.operators.ranking import with_total_before
 from stocktake.sinks.workspace import materialize, ship_package
 
 

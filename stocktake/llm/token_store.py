@@ -22,10 +22,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.llm.frames import ids_and_texts, with_total_before
+from stocktake.llm.frames import ids_and_texts
 from stocktake.llm.huffman import Code, code_lengths
 from stocktake.llm.tokens import ENCODE_BYTES, Encoder
 from stocktake.llm.words import binaries, bounds_of, flat_bytes, sliced
+from stocktake.operators.ranking import with_total_before
 from stocktake.sinks.workspace import materialize, ship_package, short_lived_scratch
 from stocktake.sources.files import list_names, literal_path, locate
 
