@@ -1,19 +1,15 @@
 """Finds the raw snapshot lines that break the schema and sets them aside with the reason."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.schema import LINE_DDL, SNAPSHOT_SCHEMA
+from stocktake.functions.fields import COLUMN_TYPES, field_text, field_value, with_fields
+from stocktake.schema import LINE_DDL
 from stocktake.sinks.tables import PartitionedTable
 
-_TYPES = [field.dataType.simpleString() for field in SNAPSHOT_SCHEMA]
-
-# How numbers are written. They must also fit their column's type.
-_WHOLE_NUMBER = "-?[0-9]+"
-_DECIMAL_NUMBER = "-?[0-9]+([.][0-9]+)?([eE][-+]?[0-9]+)?"
-
-# A field up to the next comma outside double quotes.
-_FIELD = '((?:"[^"]*+"|[^,])*+),'
+_TYPES = list(COLUMN_TYPES.values())
 
 # Fields that are valid at a glance: any text, and unquoted numbers too short to overflow.
 _PLAIN_FIELDS = {
@@ -31,8 +27,6 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     The reason is the first that applies of empty, short, long and bad_number. Nearly all lines pass
     a single pattern; only the others are split and examined field by field. Nothing is shuffled.
     """
-    split = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_FIELD))
-    unquoted = F.transform(split, lambda field: F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1"))
     reason = F.expr(
         f"""CASE WHEN field_count = 0 THEN 'empty'
                  WHEN field_count < {len(_TYPES)} THEN 'short'
@@ -40,9 +34,8 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
                  WHEN bad_columns != '' THEN 'bad_number' END"""
     )
     return (
-        lines.where(~F.col("line_text").rlike(_PLAIN_LINE))
-        # As the output of a generator, the split is not repeated in every condition that uses it.
-        .withColumn("fields", F.explode(F.array(unquoted)))
+        with_fields(lines.where(~F.col("line_text").rlike(_PLAIN_LINE)), "line_text")
+        .withColumns({f"_{name}": F.expr(field_text(position)) for position, name in enumerate(COLUMN_TYPES)})
         .withColumns({"field_count": F.expr("IF(line_text = '', 0, size(fields))"), "bad_columns": _bad_columns()})
         .select(*lines.columns, reason.alias("reason"), "field_count", "bad_columns")
         .where("reason IS NOT NULL")
@@ -51,14 +44,11 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
 
 def _bad_columns() -> Column:
     """The numeric columns whose field is there but is neither null nor a number that fits."""
-    checks = []
-    for position, (name, kind) in enumerate(zip(SNAPSHOT_SCHEMA.names, _TYPES)):
-        if kind != "string":
-            text = f"get(fields, {position})"
-            spelling = _DECIMAL_NUMBER if kind == "double" else _WHOLE_NUMBER
-            fits = f"abs(double(try_cast({text} AS {kind}))) < double('Infinity')"
-            readable = rf"{text} RLIKE r'\A{spelling}\z' AND {fits}"
-            checks.append(f"IF({text} NOT IN ('', 'null') AND ({readable}) IS NOT TRUE, '{name}', NULL)")
+    checks = (
+        f"IF(_{name} IS NOT NULL AND {field_value(f'_{name}', kind)} IS NULL, '{name}', NULL)"
+        for name, kind in COLUMN_TYPES.items()
+        if kind != "string"
+    )
     return F.expr(f"concat_ws(',', {', '.join(checks)})")
 
 
@@ -72,7 +62,7 @@ class Quarantine:
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def examine(self, lines: DataFrame) -> None:
-        """Check whole directories. The findings replace earlier ones, also if there are none now."""
-        examined = F.col("snapshot_dir").isin(lines.select("snapshot_dir").distinct())
+    def examine(self, lines: DataFrame, directories: Sequence[str] | None = None) -> None:
+        """Check whole ``directories``, by default those with lines. The findings, even none, replace earlier ones."""
+        examined = F.col("snapshot_dir").isin(list(directories) if directories else lines.select("snapshot_dir").distinct())
         self._table.replace(faulty_lines(lines).hint("rebalance", "snapshot_dir"), scope=examined, regroup=False)

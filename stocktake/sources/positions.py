@@ -1,6 +1,6 @@
-"""Numbers the rows of text files as they lie there."""
+"""Where the rows of text files lie: in which file, and on which line."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.sinks.workspace import materialize, pin
@@ -8,6 +8,12 @@ from stocktake.sinks.workspace import materialize, pin
 _SPLIT = ["_file", "_start"]
 
 
+def path_segment(position: int) -> Column:
+    """The name of a row's file (-1) or directory (-2). In these URIs a plus sign is not a space."""
+    encoded = F.substring_index(F.substring_index("_metadata.file_path", "/", position), "/", 1)
+    return F.when(encoded.contains("%"), F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))).otherwise(encoded)
+
+
 def with_position(rows: DataFrame, name: str, *, per_file: bool) -> DataFrame:
     """Number rows that come straight from a file scan, from 1.
 

@@ -1,24 +1,24 @@
 """Snapshots as they are exported: one dated directory of headerless CSV files each."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from stocktake.functions.days import directory_date, directory_date_column
+from stocktake.functions.fields import COLUMN_TYPES, field_text, field_value, with_fields
 from stocktake.plans.period import ALL_TIME, Period
-from stocktake.schema import HISTORY_DDL, LINE_DDL, SNAPSHOT_SCHEMA
-from stocktake.sources.files import exists, list_names, literal_path
-from stocktake.sources.positions import with_position
+from stocktake.schema import HISTORY_DDL, LINE_DDL
+from stocktake.sources.files import exists, files_matching, list_names, literal_path
+from stocktake.sources.positions import path_segment, with_position
 from stocktake.sources.small import local_table
 
-# The word null, an empty field and "" all mean null. An unreadable number nulls only its own
-# field, missing fields are null, extra ones are ignored, and a backslash is ordinary text.
-CSV_FORMAT = {"nullValue": "null", "emptyValue": "null", "mode": "PERMISSIVE", "escape": '"'}
-
 _DATED_DIRECTORIES = "*[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]*"
 
+# Hidden files that hold no rows: markers of writers, checksums, and uploads in progress.
+_BOOKKEEPING = re.compile(r"/(_SUCCESS|_started_\w+|_committed_\w+|\.DS_Store)$|\.(crc|tmp|_COPYING_)$")
+
 
 def find_snapshots(spark: SparkSession, base_dir: str, period: Period = ALL_TIME) -> list[str]:
     """Names of the entries of ``base_dir`` whose first yyyy-mm-dd is a day of ``period``.
@@ -43,44 +43,52 @@ def read_snapshot_lines(spark: SparkSession, base_dir: str, names: Sequence[str]
     if not names:
         return local_table(spark, [], LINE_DDL)
     lines = spark.read.text(_paths(base_dir, names)).withColumns(
-        {"snapshot_dir": _path_segment(-2), "file_name": _path_segment(-1)}
+        {"snapshot_dir": path_segment(-2), "file_name": path_segment(-1)}
     )
     numbered = with_position(lines, "line_no", per_file=True)
     return numbered.select("snapshot_dir", "file_name", "line_no", F.col("value").alias("line_text"))
 
 
 def read_snapshot_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """``snapshot_dir`` and the 28 typed columns from CSV files, directories or wildcards."""
-    return _as_history(spark.read.schema(SNAPSHOT_SCHEMA).options(**CSV_FORMAT).csv(paths))
+    """``snapshot_dir`` and the 28 typed columns from CSV files, directories or wildcards.
+
+    Every line but an empty one is a row. The word null, an empty field and "" all mean null. An unreadable
+    number nulls only its own field, missing fields are null, and extra ones are ignored.
+
+    Raises:
+        OSError: if a data file's name starts with ``_`` or ``.``, since Spark would skip it without a word.
+    """
+    _refuse_hidden_data(spark, [paths] if isinstance(paths, str) else paths)
+    return _as_history(spark.read.text(paths))
 
 
 def watch_snapshots(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the rows of the CSV files that appear in dated directories under ``base_dir``."""
+    """A stream of the rows of the CSV files that appear in dated directories under ``base_dir``.
+
+    Lines are read as by :func:`read_snapshot_files`. Hidden data files are looked for whenever the stream starts.
+    """
+    directories = f"{literal_path(base_dir)}/{_DATED_DIRECTORIES}"
+    _refuse_hidden_data(spark, [directories])
     # Without the recursive lookup, one path with a wildcard character makes Spark read the other
     # files of its batch twice.
-    reader = spark.readStream.schema(SNAPSHOT_SCHEMA).options(recursiveFileLookup=True, **CSV_FORMAT)
+    reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    rows = _as_history(reader.csv(f"{literal_path(base_dir)}/{_DATED_DIRECTORIES}"))
-    return rows.where(directory_date_column().isNotNull())
+    return _as_history(reader.text(directories)).where(directory_date_column().isNotNull())
 
 
 def _paths(base_dir: str, names: Sequence[str]) -> list[str]:
     return [literal_path(f"{base_dir}/{name}") for name in names]
 
 
-def _as_history(parsed: DataFrame) -> DataFrame:
-    """Add each row's directory, and treat NaN and infinite numbers as unreadable."""
-    values = [
-        f"IF(abs({field.name}) < double('Infinity'), {field.name}, NULL) AS {field.name}"
-        if isinstance(field.dataType, DoubleType)
-        else field.name
-        for field in SNAPSHOT_SCHEMA
-    ]
-    return parsed.withColumn("snapshot_dir", _path_segment(-2)).selectExpr("snapshot_dir", *values)
+def _refuse_hidden_data(spark: SparkSession, paths: Sequence[str]) -> None:
+    files = (file for path in paths for pattern in (path, f"{path}/[_.]*") for file in files_matching(spark, pattern))
+    if hidden := [file for file in files if re.search(r"/[_.][^/]*$", file) and not _BOOKKEEPING.search(file)]:
+        raise OSError(f"Spark cannot read files whose names start with _ or a dot; rename {', '.join(hidden)}")
 
 
-def _path_segment(position: int) -> Column:
-    """The name of a row's file (-1) or directory (-2). In these URIs a plus sign is not a space."""
-    encoded = F.substring_index(F.substring_index("_metadata.file_path", "/", position), "/", 1)
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+def _as_history(lines: DataFrame) -> DataFrame:
+    located = lines.where("value != ''").withColumn("snapshot_dir", path_segment(-2))
+    texts = (f"{field_text(position)} AS {name}" for position, name in enumerate(COLUMN_TYPES))
+    values = (f"{field_value(name, kind)} AS {name}" for name, kind in COLUMN_TYPES.items())
+    return with_fields(located, "value").selectExpr("snapshot_dir", *texts).selectExpr("snapshot_dir", *values)

@@ -1,11 +1,19 @@
 """Finding and parsing CSV snapshots. The corrupted lines are made up for the tests."""
 
+from functools import partial
+
 import pytest
 
 from stocktake import Period
 from stocktake.jobs.quarantine import faulty_lines
 from stocktake.schema import SNAPSHOT_COLUMNS
-from stocktake.sources.snapshots import find_snapshots, read_snapshot_files, read_snapshot_lines, read_snapshots
+from stocktake.sources.snapshots import (
+    find_snapshots,
+    read_snapshot_files,
+    read_snapshot_lines,
+    read_snapshots,
+    watch_snapshots,
+)
 from tests.builders import csv_line, export, history_of, january, replica, write_lines
 from tests.compare import assert_same_rows, values
 
@@ -39,6 +47,8 @@ def test_exported_rows_are_read_back_exactly(spark, tmp_path):
         ("node_name", ["null", "", '""', '"null"', "NULL", "a,b"], [None, None, None, None, "NULL", "a,b"]),
         ("block_files", ["12x40", "1.0", str(2**31), '""', "-007", '"5"'], [None, None, None, None, -7, 5]),
         ("now_sec", ["n/a", "NaN", "1e999", "1.5e3", "2000.0000000000000000000002"], [None, None, None, 1500, 2000]),
+        ("block_bytes", ["12d", "12f", "0x1p3", "Infinity", "9" * 400, "12"], [None, None, None, None, None, 12]),
+        ("dataset_name", ['"say ""hi"""', " padded "], ['say "hi"', " padded "]),
     ],
 )
 def test_an_empty_or_unreadable_field_nulls_only_itself(spark, tmp_path, column, spellings, parsed):
@@ -53,6 +63,22 @@ def test_short_long_and_header_lines_are_rows_and_empty_lines_are_not(spark, tmp
     assert_same_rows(rows, [("short", None), ("/Beam/Era1-v1/RAW", 100), ("dataset_name", None)])
 
 
+def test_a_line_of_spaces_is_a_row(spark, tmp_path):
+    write_lines(tmp_path / "part", "   ", "\t")
+    assert values(read_snapshot_files(spark, str(tmp_path)), "now_sec") == [None, None]
+
+
+@pytest.mark.parametrize("name", ["_part-1", ".part-1"])
+def test_a_data_file_that_spark_would_skip_is_refused_but_markers_are_not(spark, tmp_path, name):
+    base_dir, directory = export(tmp_path, replica()), replica()["snapshot_dir"]
+    write_lines(tmp_path / directory / "_SUCCESS", "done")
+    assert read_snapshots(spark, base_dir, [directory]).count() == 1
+    export(tmp_path, replica(), file_name=name)
+    for read in (partial(read_snapshots, names=[directory]), watch_snapshots):
+        with pytest.raises(OSError, match=name):
+            read(spark, base_dir)
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 200)
@@ -74,6 +100,7 @@ def test_faulty_lines_get_the_first_reason_that_applies(spark):
         "n/a,name": ("short", 2, "now_sec"),
         csv_line(replica()) + ",": ("long", 29, ""),
         csv_line(replica(block_files=2**31, node_id="1.0")): ("bad_number", 28, "block_files,node_id"),
+        csv_line(replica(br_node_bytes="12d")): ("bad_number", 28, "br_node_bytes"),
     }
     sound = [csv_line(replica()), csv_line(replica(block="a,b", block_bytes="1e3", node_id='"7"', block_id='""'))]
     lines = spark.createDataFrame([(line,) for line in [*faulty, *sound]], "line_text string")
