@@ -1,7 +1,6 @@
 """How likely a replica is to be gone some days later, by logistic regression on past removals."""
 
 from datetime import date, timedelta
-from itertools import pairwise
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -37,33 +36,33 @@ _FEATURES = {
     "age_by_ownership": ("node_kind", "owned", "age"),
 }
 
-# A snapshot with less than this share of the previous one's rows broke off, and removes nothing.
-_WHOLE_EXPORT_RATIO = 0.6
-
 
 def predict_removal(rows: DataFrame, lookups: Lookups, day: date, horizon_days: int = 7) -> DataFrame:
     """Each replica of ``day`` with its ``probability`` of being gone ``horizon_days`` later.
 
     The model sees no row after ``day``. ``removed`` tells whether the later day really lacks the
     replica, for judging the model once that day has a snapshot.
+
+    A mass deletion or a broken export takes replicas of every sort. Such days are learned from like any
+    other, but each day's overall ``severity`` is a feature, so that they do not blur what marks a replica
+    out. Predictions are for a day of median severity.
     """
     horizon = timedelta(days=horizon_days)
-    past = DailyHoldings(rows.where(Period(date.min, day).covers()))
-    outcome_days = _whole_export_days(past)
-    examples = _outcomes(past, [earlier for earlier in past.days if earlier + horizon in outcome_days], horizon)
     # Replicas with equal features and outcome become one weighted example.
-    cells = _with_features(examples, lookups).groupBy(*_FEATURES, F.col("removed").cast("double").alias("label"))
-    cells = materialize(cells.count(), "removal-examples")
+    examples = _with_features(removal_examples(rows, day, horizon), lookups)
+    cells = examples.groupBy("day", *_FEATURES, F.col("removed").cast("double").alias("label")).count()
 
     present = DailyHoldings(rows.where(on_days([day, day + horizon])))
-    scored = _with_probability(_with_features(_outcomes(present, [day], horizon), lookups), cells)
+    replicas = _with_features(_outcomes(present, [day], horizon), lookups)
+    scored = _with_probability(replicas, materialize(cells, "removal-examples"))
     return scored.select(*REPLICA, "removed", F.round("probability", DECIMALS).alias("probability"))
 
 
-def _whole_export_days(holdings: DailyHoldings) -> set[date]:
-    """The result has one entry per day, like the calendar that it is joined from."""
-    sizes = sorted(holdings.closing_rows().groupBy("day").count().collect())
-    return {day for (_, before), (day, size) in pairwise(sizes) if size >= _WHOLE_EXPORT_RATIO * before}
+def removal_examples(rows: DataFrame, until: date, horizon: timedelta) -> DataFrame:
+    """The replicas of every ``day`` for which the day ``horizon`` later, up to ``until``, has rows."""
+    past = DailyHoldings(rows.where(Period(date.min, until).covers()))
+    days = set(past.days)
+    return _outcomes(past, [day for day in past.days if day + horizon in days], horizon)
 
 
 def _outcomes(holdings: DailyHoldings, days: list[date], horizon: timedelta) -> DataFrame:
@@ -91,7 +90,10 @@ def _with_probability(replicas: DataFrame, cells: DataFrame) -> DataFrame:
     size, rate = cells.agg(F.count("*"), F.expr("sum(label * count) / sum(count)")).first()
     if rate in (None, 0.0, 1.0):
         return replicas.withColumn("probability", F.lit(rate or 0.0))
-    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=2**13)
+    days = cells.groupBy("day").agg(F.expr("ln((1 + sum(label * count)) / (1 + sum((1 - label) * count))) AS odds"))
+    severities = days.select("day", (F.col("odds") - days.agg(F.median("odds")).first()[0]).alias("severity"))
+    examples = in_fixed_order(cells.join(severities, "day"), ["day", *_FEATURES, "label"], size)
+    hasher = FeatureHasher(inputCols=[*_FEATURES, "severity"], outputCol="features", numFeatures=2**13)
     learner = LogisticRegression(weightCol="count", regParam=1e-4, standardization=False, maxIter=25)
-    model = learner.fit(hasher.transform(in_fixed_order(cells, [*_FEATURES, "label"], size)))
-    return model.transform(hasher.transform(replicas)).withColumn("probability", vector_to_array("probability")[1])
+    scored = learner.fit(hasher.transform(examples)).transform(hasher.transform(replicas.withColumn("severity", F.lit(0.0))))
+    return scored.withColumn("probability", vector_to_array("probability")[1])
