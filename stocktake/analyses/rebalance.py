@@ -2,80 +2,79 @@
 
 The unit of a move is a *parcel*: everything that one node holds of one dataset. A parcel goes as a
 whole to a node that has nothing of that dataset, which keeps datasets together and copies apart.
-Only a dataset too large for any node's fair share is cut into pieces, which then move on their own.
+Only a holding larger than a node's fair share is cut into pieces, which then move on their own.
+
+Parcels larger than the tolerance must be placed with care, but each node accounts for only a few, so one
+task plans them. The others, however many, cannot overshoot by more than the tolerance and are dealt out by
+running totals. The plan depends on the data alone, not on its partitioning.
 """
 
-import math
-import sys
-from collections import defaultdict
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.functions.measures import byte_total, gain, is_complete, is_custodial
 from stocktake.operators.enrich import with_node_kind
 from stocktake.operators.holdings import current_replicas
+from stocktake.operators.ranking import with_total_before
 from stocktake.schema import DISK
-from stocktake.sinks.workspace import materialize, pin
+from stocktake.sinks.workspace import materialize, pin, ship_package
 from stocktake.sources.lookups import Lookups
 
-# Tasks receive this module's functions with the job, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-PARCELS_PER_SHARD = 20_000
-
 _PARCEL = ["dataset", "piece", "node_name"]
-_MOVE_DDL = "dataset string, piece bigint, node_name string, to_node string"
+_MOVE_DDL = "dataset string, piece bigint, node_name string, bytes double, to_node string"
 
 
-def plan_moves(
-    rows: DataFrame, lookups: Lookups, tolerance: float = 0.1, parcels_per_shard: int = PARCELS_PER_SHARD
-) -> DataFrame:
+def plan_moves(rows: DataFrame, lookups: Lookups, tolerance: float = 0.1, retired: DataFrame | None = None) -> DataFrame:
     """One row per block to move: ``from_node``, ``to_node`` and its ``bytes``.
 
-    The fair share is the mean occupancy of the disk nodes that hold anything. Data flows only from
-    nodes above it to nodes below it, and carries neither more than ``tolerance`` times the share
-    past it. A parcel with a custodial or incomplete replica stays where it is.
+    The fair share is the mean occupancy of the disk nodes, listed ones that are still empty included.
+    Data flows only from nodes above it to nodes below it, and carries neither more than ``tolerance``
+    times the share past it. A parcel with a custodial or incomplete replica stays where it is.
 
-    Datasets are hashed into shards of about ``parcels_per_shard`` parcels. Each shard is planned in
-    its own task and evens out an equal part of every node's excess.
+    Args:
+        retired: the ``node_id`` of nodes that must receive nothing.
     """
-    replicas = materialize(_disk_replicas(rows, lookups), "disk-replicas")
-    holdings = replicas.groupBy("dataset", "node_name").agg(byte_total("bytes").alias("bytes"))
-    loads = holdings.groupBy("node_name").agg(byte_total("bytes").alias("load"), F.count("*").alias("parcels"))
-    loads = pin(loads, "disk-loads")
-    total_load, nodes, parcel_count = loads.agg(byte_total("load"), F.count("*"), F.sum("parcels")).first()
-    shards = max(1, math.ceil((parcel_count or 0) / parcels_per_shard))
-    share = max(1.0, total_load / max(1, nodes) / shards)
-
-    replicas = _with_pieces(replicas, holdings, share)
-    parcels = (
-        replicas.groupBy(*_PARCEL)
-        .agg(byte_total("bytes").alias("bytes"), F.bool_and("movable").alias("movable"))
-        .withColumn("shard", F.pmod(F.hash("dataset", "piece"), F.lit(shards)))
-    )
-    excesses = loads.select(
-        "node_name",
-        (F.col("load") / shards - share).alias("excess"),
-        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
-    )
-    by_shard = parcels.groupBy("shard").cogroup(excesses.groupBy("shard"))
-    moves = by_shard.applyInArrow(partial(_plan_shard, tolerance * share), _MOVE_DDL)
+    ship_package(rows.sparkSession)
+    columns = ["dataset_name", "node_id", "block_files", "br_node_files", "br_node_bytes", "br_is_custodial"]
+    current = current_replicas(rows, columns)
+    disks = pin(_disk_nodes(current, lookups, retired), "disk-nodes")
+    replicas = materialize(_on_disks(current, disks), "disk-replicas")
+    share = max(1.0, replicas.agg(byte_total("bytes")).first()[0] / max(1, disks.count()))
+    nodes = _with_change(disks.withColumn("excess", F.lit(-share)), replicas)
+    nodes = pin(nodes.withColumns({"gives": F.expr("excess > 0"), "takes": F.expr("takes AND excess < 0")}), "loads")
+
+    replicas = _with_pieces(replicas, share)
+    parcels = replicas.groupBy(*_PARCEL).agg(byte_total("bytes").alias("bytes"), F.bool_and("movable").alias("movable"))
+    parcels = materialize(parcels, "parcels")
+    offered = parcels.where("movable AND bytes > 0").join(nodes.where("gives"), "node_name", "left_semi")
+    is_large = F.col("bytes") > tolerance * share
+    large = materialize(_move_large(offered.where(is_large), parcels, nodes, tolerance * share), "large-moves")
+
+    nodes = _with_change(nodes, large.selectExpr("stack(2, node_name, -bytes, to_node, bytes) AS (node_name, bytes)"))
+    holders = parcels.select("dataset", "node_name").union(large.select("dataset", "to_node"))
+    small = _move_small(offered.where(~is_large), holders, pin(nodes, "loads"), share)
+    moves = large.drop("bytes").unionByName(small)
     return replicas.join(moves, _PARCEL).selectExpr(
         "block_name", "dataset_name", "node_name AS from_node", "to_node", "bytes"
     )
 
 
-def _disk_replicas(rows: DataFrame, lookups: Lookups) -> DataFrame:
-    """The current replicas on disk nodes. All copies of a block get the same ``dataset``."""
-    columns = ["dataset_name", "node_id", "block_files", "br_node_files", "br_node_bytes", "br_is_custodial"]
-    replicas = current_replicas(rows, columns)
-    nodes = with_node_kind(replicas.groupBy("node_name").agg(F.max("node_id").alias("node_id")), lookups)
-    disks = pin(nodes.where(F.col("node_kind") == DISK).select("node_name"), "disk-nodes")
+def _disk_nodes(replicas: DataFrame, lookups: Lookups, retired: DataFrame | None) -> DataFrame:
+    """The disk nodes that hold data or could, and whether each ``takes`` any."""
+    holding = replicas.groupBy("node_name").agg(F.max("node_id").alias("node_id"))
+    empty = lookups.node_names().join(holding, "node_id", "left_anti").join(holding, "node_name", "left_anti")
+    nodes = with_node_kind(holding.withColumn("holds", F.lit(True)).unionByName(empty, True), lookups)
+    closed = (holding.limit(0) if retired is None else retired).selectExpr("node_id", "true AS retired")
+    disks = nodes.where(F.col("node_kind") == DISK).join(closed, "node_id", "left").where("holds OR retired IS NULL")
+    return disks.selectExpr("node_name", "retired IS NULL AS takes").distinct()
+
+
+def _on_disks(replicas: DataFrame, disks: DataFrame) -> DataFrame:
+    """The replicas on disk nodes. All copies of a block get the same ``dataset``."""
     dataset = F.coalesce(F.max("dataset_name").over(Window.partitionBy("block_name")), "block_name")
     return replicas.join(disks, "node_name", "left_semi").select(
         "block_name",
@@ -87,41 +86,70 @@ def _disk_replicas(rows: DataFrame, lookups: Lookups) -> DataFrame:
     )
 
 
-def _with_pieces(replicas: DataFrame, holdings: DataFrame, share: float) -> DataFrame:
-    """Cut datasets that exceed the share on some node into pieces of about a third of it."""
-    oversized = holdings.where(F.col("bytes") > share).groupBy("dataset")
-    cuts = pin(oversized.agg(F.ceil(F.max("bytes") * 3 / share).alias("pieces")), "cut-datasets")
+def _with_change(nodes: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add the ``bytes`` of ``changes`` to each node's ``excess``."""
+    added = changes.groupBy("node_name").agg(byte_total("bytes").alias("added"))
+    return nodes.join(added, "node_name", "left").withColumn("excess", F.expr("excess + nvl(added, 0)")).drop("added")
+
+
+def _with_pieces(replicas: DataFrame, share: float) -> DataFrame:
+    """Cut each holding that exceeds the share into pieces of about a third of it."""
+    holdings = replicas.groupBy("dataset", "node_name").agg(F.ceil(byte_total("bytes") * 3 / share).alias("pieces"))
     piece = F.pmod(F.xxhash64("block_name"), F.coalesce("pieces", F.lit(1)))
-    return replicas.join(cuts, "dataset", "left").withColumn("piece", piece)
+    cuts = pin(holdings.where("pieces > 3"), "cut-holdings")
+    return replicas.join(cuts, ["dataset", "node_name"], "left").withColumn("piece", piece)
+
 
+def _move_large(large: DataFrame, parcels: DataFrame, nodes: DataFrame, slack: float) -> DataFrame:
+    holders = parcels.join(large, "dataset", "left_semi").groupBy("dataset").agg(F.collect_set("node_name").alias("holders"))
+    sides = (side.withColumn("plan", F.lit(0)).groupBy("plan") for side in (large.join(holders, "dataset"), nodes))
+    return next(sides).cogroup(next(sides)).applyInArrow(partial(_place_largest_first, slack), _MOVE_DDL)
 
-def _plan_shard(slack: float, parcels: pa.Table, nodes: pa.Table) -> pa.Table:
-    """Largest parcel first, each to the emptiest node that may take it."""
+
+def _place_largest_first(slack: float, parcels: pa.Table, nodes: pa.Table) -> pa.Table:
+    """Each parcel goes to the emptiest node that may take it."""
     nodes = nodes.sort_by("node_name")
     parcels = parcels.sort_by([("bytes", "descending"), *((name, "ascending") for name in _PARCEL)])
     number = {name: position for position, name in enumerate(nodes["node_name"].to_pylist())}
-    excess = nodes["excess"].to_numpy().copy()
-    gives = excess > 0
-
-    records = parcels.to_pylist()
-    holders = defaultdict(list)
-    for parcel in records:
-        holders[parcel["dataset"], parcel["piece"]].append(number[parcel["node_name"]])
+    excess, takes = nodes["excess"].to_numpy().copy(), nodes["takes"].to_numpy()
 
+    origins: dict[str, dict[int, int]] = {}
     moved, targets = [], []
-    for position, parcel in enumerate(records):
+    for position, parcel in enumerate(parcels.to_pylist()):
         source, size = number[parcel["node_name"]], parcel["bytes"]
-        if not (parcel["movable"] and gives[source] and excess[source] > 0 and 0 < size <= excess[source] + slack):
+        if excess[source] <= 0 or size > excess[source] + slack:
             continue
-        taken = holders[parcel["dataset"], parcel["piece"]]
-        candidates = np.where(gives, np.inf, excess)
-        candidates[taken] = np.inf
+        # Where each node's part of the dataset comes from. Only pieces of one holding may meet.
+        origin = origins.setdefault(parcel["dataset"], {number[name]: number[name] for name in parcel["holders"]})
+        candidates = np.where(takes, excess, np.inf)
+        candidates[[node for node, came_from in origin.items() if came_from != source]] = np.inf
         target = candidates.argmin()
         if candidates[target] < 0 and candidates[target] + size < min(slack, excess[source]):
             excess[source] -= size
             excess[target] += size
-            taken.append(target)
+            origin[target] = source
             moved.append(position)
             targets.append(target)
-    plan = parcels.select(_PARCEL).take(pa.array(moved, pa.int64()))
+    plan = parcels.select([*_PARCEL, "bytes"]).take(pa.array(moved, pa.int64()))
     return plan.append_column("to_node", nodes["node_name"].take(pa.array(targets, pa.int64())))
+
+
+def _move_small(small: DataFrame, holders: DataFrame, nodes: DataFrame, share: float) -> DataFrame:
+    """Each node sheds parcels up to its excess. They are lined up at random, and so is the room of the others."""
+    size = F.col("bytes")
+    offered = small.join(nodes.where("excess > 0").select("node_name", "excess"), "node_name")
+    shed = with_total_before(offered, "shed", size, [size.desc(), "dataset", "piece"], per=["node_name"])
+    leaving = with_total_before(shed.where("shed + bytes / 2 <= excess"), "at", size, [F.xxhash64(*_PARCEL), *_PARCEL])
+    rooms = nodes.where("takes AND excess < 0").selectExpr("node_name AS to_node", "-excess AS room")
+    rooms = with_total_before(rooms, "begins", F.col("room"), ["to_node"])
+    supply, demand = leaving.agg(byte_total(size)).first()[0], rooms.agg(byte_total("room")).first()[0]
+
+    # No room is longer than the share, so cells of that length turn the search for a parcel's room into an equi-join.
+    middle = (F.col("at") + size / 2) * max(1.0, demand / max(1.0, supply))
+    ends = F.col("begins") + F.col("room")
+    cells = rooms.withColumn("cell", F.explode(F.sequence(F.floor(F.col("begins") / share), F.floor(ends / share))))
+    dealt = leaving.withColumn("cell", F.floor(middle / share)).join(pin(cells, "rooms"), "cell")
+    dealt = dealt.where((middle >= F.col("begins")) & (middle < ends) & (size <= F.col("room")))
+    allowed = dealt.join(holders.toDF("dataset", "to_node"), ["dataset", "to_node"], "left_anti")
+    first_source = F.min("node_name").over(Window.partitionBy("dataset", "to_node"))
+    return allowed.withColumn("first", first_source).where("node_name = first").select(*_PARCEL, "to_node")

@@ -59,9 +59,16 @@ class Lookups:
 
     def nodes(self) -> DataFrame:
         """One row per ``node_id`` with its ``node_kind`` and ``node_technology``."""
+        return self._node_fields("node_kind", "node_technology")
+
+    def node_names(self) -> DataFrame:
+        """One row per ``node_id`` with the ``node_name`` under which it is listed."""
+        return self._node_fields("node_name")
+
+    def _node_fields(self, *fields: str) -> DataFrame:
         if self.node_lines is None:
-            raise ValueError("node_kind needs the list of nodes")
-        return self._last_lines(self.node_lines, "node_id", "node_kind", "node_technology")
+            raise ValueError(f"{fields[0]} needs the list of nodes")
+        return self._last_lines(self.node_lines, "node_id", *fields)
 
     def _last_lines(self, lines: DataFrame, id_column: str, *fields: str) -> DataFrame:
         last_line = [F.max_by(field, "line_no").alias(field) for field in fields]

@@ -8,9 +8,10 @@ import pytest
 
 from stocktake import Tables
 from stocktake.analyses.cover import MAX_TASK_PLACEMENTS, disk_cover
-from stocktake.analyses.rebalance import PARCELS_PER_SHARD, plan_moves
+from stocktake.analyses.rebalance import plan_moves
 from stocktake.queries.shared_sql import COMPLETE, WITH_HOLDINGS
-from tests.builders import history_of, replica
+from stocktake.sources.small import local_table
+from tests.builders import NODE_IDS, history_of, lookups_of, replica
 from tests.compare import assert_same_rows, sql_rows, values
 
 
@@ -35,39 +36,71 @@ def test_the_cover_is_the_greedy_one_within_a_task_and_across_tasks(spark, any_d
     assert_same_rows(cover, list(_greedy_cover(sql_rows(sql, any_data))))
 
 
-def _carry_out(spark, data_dir, parcels_per_shard=PARCELS_PER_SHARD):
+def _carry_out(spark, data_dir):
     """Check every move of the plan, and return the loads of the disk nodes before and after."""
     sql = f"""{WITH_HOLDINGS}
         SELECT block_name, node_name, greatest(br_node_bytes, 0), {COMPLETE} AND br_is_custodial IS DISTINCT FROM 'y'
         FROM latest QUALIFY arg_max(node_kind, node_id) OVER (PARTITION BY node_name) = 'Disk'"""
+    empty = f"""{WITH_HOLDINGS}, holding AS (SELECT node_name, max(node_id) AS node_id FROM latest GROUP BY ALL)
+        SELECT node_name, 0 FROM (FROM storage_nodes QUALIFY line_no = max(line_no) OVER (PARTITION BY node_id))
+        ANTI JOIN holding a USING (node_id) ANTI JOIN holding b USING (node_name) WHERE node_kind = 'Disk'"""
     replicas = {(block, node): (size, movable) for block, node, size, movable in sql_rows(sql, data_dir)}
-    before = Counter()
+    before = Counter(dict(sql_rows(empty, data_dir)))
     for (_, node), (size, _) in replicas.items():
         before[node] += size
 
     tables = Tables(spark, data_dir)
-    moves = plan_moves(tables.history, tables.lookups, parcels_per_shard=parcels_per_shard).collect()
-    after, taken = before.copy(), set(replicas)
-    for move in moves:
+    after, taken, share = before.copy(), set(replicas), mean(before.values() or [0])
+    for move in plan_moves(tables.history, tables.lookups).collect():
         assert replicas.pop((move.block_name, move.from_node)) == (move.bytes, True)
         assert (move.block_name, move.to_node) not in taken
-        assert move.to_node in before and before[move.to_node] < mean(before.values()) < before[move.from_node]
+        assert move.to_node in before and before[move.to_node] < share < before[move.from_node]
         taken.add((move.block_name, move.to_node))
         after.update({move.from_node: -move.bytes, move.to_node: move.bytes})
+    assert all(min(load, 0.9 * share) <= after[node] <= max(load, 1.1 * share) for node, load in before.items())
     return list(before.values()), list(after.values())
 
 
+def _retired(spark, *names):
+    return local_table(spark, [(NODE_IDS[name],) for name in names], "node_id bigint")
+
+
 def test_every_planned_move_is_possible_and_none_makes_things_worse(spark, any_data):
     before, after = _carry_out(spark, any_data)
     assert sum(load**2 for load in after) <= sum(load**2 for load in before)
 
 
-@pytest.mark.parametrize("parcels_per_shard", [PARCELS_PER_SHARD, 300])
-def test_the_plan_at_least_halves_the_spread_of_disk_occupancy(spark, large_data, parcels_per_shard):
-    before, after = _carry_out(spark, large_data, parcels_per_shard)
+def test_the_plan_at_least_halves_the_spread_of_disk_occupancy(spark, large_data):
+    before, after = _carry_out(spark, large_data)
     assert pstdev(after) <= pstdev(before) / 2
 
 
+def test_only_holdings_above_the_fair_share_are_split_however_many_tasks_plan(spark):
+    # With 6000 bytes on six disks the share is 1000, which only the hot dataset's holding on disk_a exceeds.
+    holdings = [("hot", "disk_a", 2400), ("hot", "disk_b", 600), ("large", "disk_b", 900)]
+    holdings += [(f"small{number}", "disk_b", 30) for number in range(70)]
+    rows = [replica(1, f"{name}#{n}", node, 10, dataset_name=name) for name, node, size in holdings for n in range(size // 10)]
+    plans = []
+    for tasks in (1, 10, 100):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", tasks)
+        plans.append(sorted(plan_moves(history_of(session, *rows), lookups_of(session)).collect()))
+    assert plans[0] == plans[1] == plans[2]
+
+    loads, targets = Counter({"disk_a": 2400, "disk_b": 3600}), defaultdict(Counter)
+    for move in plans[0]:
+        loads.update({move.from_node: -move.bytes, move.to_node: move.bytes})
+        targets[move.dataset_name, move.from_node][move.to_node] += move.bytes
+    assert all(list(targets[name, node].values()) in ([], [size]) for name, node, size in holdings[1:])
+    assert len(loads) == 6 and pstdev(loads.values()) < 200
+
+
+def test_an_empty_disk_receives_data_unless_it_is_retired(spark, lookups):
+    rows = history_of(spark, *(replica(1, f"b{number}", dataset_name=f"d{number}") for number in range(30)))
+    moves = plan_moves(rows, lookups, retired=_retired(spark, "disk_d", "disk_e", "disk_f"))
+    assert Counter(values(moves, "to_node")) == {"disk_b": 10, "disk_c": 10}
+
+
 def test_a_dataset_moves_whole_to_a_node_that_has_nothing_of_it(spark, lookups):
     rows = history_of(
         spark,
@@ -77,5 +110,5 @@ def test_a_dataset_moves_whole_to_a_node_that_has_nothing_of_it(spark, lookups):
         replica(1, "small", "disk_c", 1, dataset_name="other"),
         replica(1, "large", "disk_d", 179, dataset_name="filling", br_node_files=9),
     )
-    moves = plan_moves(rows, lookups)
+    moves = plan_moves(rows, lookups, retired=_retired(spark, "disk_e", "disk_f"))
     assert (values(moves, "block_name"), values(moves, "to_node")) == (["b0", "b1", "b2"], ["disk_c"] * 3)
