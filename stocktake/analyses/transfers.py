@@ -36,21 +36,33 @@ def backlog(rows: DataFrame) -> DataFrame:
 def backlog_outlook(rows: DataFrame, recent_days: int = 7) -> DataFrame:
     """For each node with missing data, the days it needs to catch up at its recent pace.
 
-    The pace is what its replicas gained from the first snapshot day of the last ``recent_days`` to
-    the last one. Only those two days are read. Without a pace, ``days_to_clear`` is null.
+    The pace adds up what each replica received on each snapshot day of the last ``recent_days``, whether or
+    not it is still there, and without what was made at the node. A replica is compared with its last known
+    size, back to the snapshot before that time, so a gap in the exports is no transfer. What a node holds when
+    it is first seen is none either, and its pace is taken from then on. Without a pace, ``days_to_clear`` is null.
     """
     days = snapshot_days(rows)
     recent = [day for day in days if (days[-1] - day).days <= recent_days]
-    elapsed = (recent[-1] - recent[0]).days if recent else 0
-    ends = DailyHoldings(rows.where(on_days(recent[:1] + recent[-1:])))
-    gained = gain(or_zero("br_node_bytes") - or_zero("previous_br_node_bytes"))
+    holdings = DailyHoldings(rows.where(on_days(days[-len(recent) - 1 :])))
+    earlier = Window.partitionBy(*REPLICA).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+
+    def growth(measure: str) -> Column:
+        return gain(F.col(measure) - or_zero(F.last(measure, ignorenulls=True).over(earlier)))
+
+    received = gain(growth("br_node_bytes") - growth("br_src_bytes"))
+    watched_since = F.greatest(F.min("day").over(Window.partitionBy("node_name")), F.lit(min(recent, default=None)))
     return (
-        ends.transitions(["br_dest_bytes", "br_node_bytes"])
-        .where(F.col("is_present") & (F.col("day") == ends.last_day))
+        holdings.replicas(["br_dest_bytes", "br_node_bytes", "br_src_bytes"])
+        .withColumns({"received": received, "missing": gain(F.expr("br_dest_bytes - br_node_bytes"))})
+        .groupBy("node_name", "day")
+        .agg(*(byte_total(name).alias(name) for name in ("received", "missing")))
+        .withColumn("since", watched_since)
         .groupBy("node_name")
         .agg(
-            byte_total(gain(F.expr("br_dest_bytes - br_node_bytes"))).alias("missing_bytes"),
-            F.try_divide(byte_total(gained), F.lit(elapsed)).alias("bytes_per_day"),
+            byte_total("missing", where=F.col("day") == holdings.last_day).alias("missing_bytes"),
+            F.try_divide(
+                byte_total("received", where=F.expr("day > since")), F.datediff(holdings.last_day, F.min("since"))
+            ).alias("bytes_per_day"),
         )
         .where("missing_bytes > 0")
         .withColumn("days_to_clear", F.try_divide("missing_bytes", "bytes_per_day"))

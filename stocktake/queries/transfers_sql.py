@@ -35,11 +35,17 @@ SELECT node_name, count(*) AS transfers, count(hours) AS finished,
 FROM ordered GROUP BY node_name"""
 
 BACKLOG_OUTLOOK = f"""{WITH_HOLDINGS}, week AS (FROM days WHERE day >= (SELECT max(day) FROM days) - 7),
-paces AS (
-    SELECT node_name, {TOTAL.format("greatest(b.br_dest_bytes - b.br_node_bytes, 0)")} AS missing_bytes,
-        {TOTAL.format("greatest(coalesce(b.br_node_bytes, 0) - coalesce(a.br_node_bytes, 0), 0)")}
-            / (SELECT nullif(max(day) - min(day), 0) FROM week) AS bytes_per_day
-    FROM latest b LEFT JOIN (FROM daily WHERE day = (SELECT min(day) FROM week)) a USING (block_name, node_name)
-    GROUP BY node_name
+steps AS (
+    SELECT *, greatest(min(day) OVER (PARTITION BY node_name), (SELECT min(day) FROM week)) AS since,
+        greatest(br_node_bytes - coalesce(lag(br_node_bytes IGNORE NULLS) OVER seen, 0), 0) AS grown,
+        greatest(br_src_bytes - coalesce(lag(br_src_bytes IGNORE NULLS) OVER seen, 0), 0) AS made
+    FROM daily WHERE day_no >= (SELECT min(day_no) FROM week) - 1
+    WINDOW seen AS (PARTITION BY block_name, node_name ORDER BY day)
+), paces AS (
+    SELECT node_name, {TOTAL.format("if(day > since, greatest(grown - made, 0), 0)")}
+        / nullif((SELECT max(day) FROM days) - min(since), 0) AS bytes_per_day
+    FROM steps GROUP BY node_name
 )
-SELECT *, missing_bytes / nullif(bytes_per_day, 0) AS days_to_clear FROM paces WHERE missing_bytes > 0"""
+SELECT node_name, {TOTAL.format("greatest(br_dest_bytes - br_node_bytes, 0)")} AS missing_bytes, bytes_per_day,
+    missing_bytes / nullif(bytes_per_day, 0) AS days_to_clear
+FROM latest JOIN paces USING (node_name) GROUP BY node_name, bytes_per_day HAVING missing_bytes > 0"""

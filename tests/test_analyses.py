@@ -120,6 +120,19 @@ def test_the_backlog_clears_at_the_pace_of_the_last_week(spark):
     assert_same_rows(transfers.backlog_outlook(rows), [("disk_a", 40, 10, 4), ("tape", 99, 0, None)])
 
 
+def test_the_pace_counts_data_that_passed_through_but_not_gaps_or_local_production(spark):
+    waiting = [replica(day, "waiting", node, br_node_bytes=0.0) for day in range(1, 9) for node in ("buffer", "disk_b")]
+    rows = history_of(
+        spark,
+        *waiting,
+        *(replica(day, f"passing{day}", "buffer", 70) for day in (3, 5)),
+        replica(8, "made here", "disk_b", 700, br_src_bytes=700.0),
+        *(replica(day, "old", "disk_c", 7100, br_node_bytes=7000.0) for day in (2, 3, 7, 8)),
+    )
+    expected = [("buffer", 100, 20, 5), ("disk_b", 100, 0, None), ("disk_c", 100, 0, None)]
+    assert_same_rows(transfers.backlog_outlook(rows), expected)
+
+
 def test_repeated_rows_tell_copies_from_conflicts(spark):
     copies = [replica(), replica(snapshot_dir="retry"), replica(block="b2"), replica(block="b2", size=None)]
     repeated = audits.repeated_rows(history_of(spark, *copies, replica(2), *[replica(node=None)] * 2))
