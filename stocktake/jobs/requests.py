@@ -7,19 +7,22 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, reduce
 from itertools import batched, compress
+from posixpath import basename
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.functions.days import directory_date, directory_date_column
 from stocktake.jobs.report import ReportRun
-from stocktake.operators.report import answer, select_rows
+from stocktake.operators.report import answer, in_requested_order, select_rows
 from stocktake.plans.options import Options
 from stocktake.plans.period import Period
-from stocktake.plans.request import InvalidRequest, Request, result_name
-from stocktake.sinks.runs import next_run_folders, write_run
+from stocktake.plans.request import InvalidRequest, Request
+from stocktake.schema import KEYS, MEASURES
+from stocktake.sinks.runs import next_run_folders, read_runs, write_run
 from stocktake.sources.lookups import Lookups
+from stocktake.sources.positions import path_segment
 from stocktake.sources.small import collect_if_small, local_table
 
 logger = logging.getLogger(__name__)
@@ -36,12 +39,18 @@ class Call:
     period: Period
     header: bool
 
+    @property
+    def question(self) -> str:
+        """Equal for calls that have the same answer."""
+        return repr((self.request, self.period))
+
 
 @dataclass(frozen=True)
 class RequestRunner:
     """Answers calls from ``history``, up to ``concurrency`` of them at a time.
 
-    Each call is its own Spark job, which reads only the directories and columns that it needs.
+    Each call is its own Spark job, which reads only the directories and columns that it needs. A call that
+    repeats an earlier one is copied from that one's files.
     """
 
     history: DataFrame
@@ -55,12 +64,16 @@ class RequestRunner:
 
         A faulty call is logged with its faults and skipped. A call without rows writes nothing.
         """
-        finished = []
+        finished, answers = [], {}
         for wave in batched(self._valid_calls(requests, mode), _CALLS_PER_WAVE):
-            jobs = [(call, self._snapshots(call.period)) for call in wave]
-            jobs = list(compress(jobs, self._side_by_side(self._has_rows, jobs)))
-            folders = next_run_folders(requests.sparkSession, self.output_dir, len(jobs))
-            finished += self._side_by_side(self._write, [(*job, folder) for job, folder in zip(jobs, folders)])
+            new = {call.question: call for call in reversed(wave) if call.question not in answers}
+            jobs = [(call, self._snapshots(call.period)) for call in wave if new.get(call.question) is call]
+            with_rows = compress(jobs, self._side_by_side(self._has_rows, jobs))
+            computed = self._write([(call, answer(rows, call.request, self.lookups)) for call, rows in with_rows])
+            answers |= dict.fromkeys(new) | {call.question: run.rows for call, run in computed}
+            repeats = [(call, answers[call.question]) for call in wave if new.get(call.question) is not call]
+            copies = [(call, in_requested_order(rows, call.request)) for call, rows in repeats if rows is not None]
+            finished += computed + self._write(copies)
         return finished
 
     def _side_by_side(self, action: Callable, jobs: Sequence[tuple]) -> list:
@@ -95,29 +108,53 @@ class RequestRunner:
     def _has_rows(self, call: Call, rows: DataFrame) -> bool:
         return not select_rows(rows, call.request, self.lookups).isEmpty()
 
-    def _write(self, call: Call, rows: DataFrame, folder: str) -> tuple[Call, ReportRun]:
-        return call, ReportRun(write_run(answer(rows, call.request, self.lookups), folder, call.header), folder)
+    def _write(self, reports: Sequence[tuple[Call, DataFrame]]) -> list[tuple[Call, ReportRun]]:
+        def write(call: Call, report: DataFrame, folder: str) -> tuple[Call, ReportRun]:
+            return call, ReportRun(write_run(report, folder, call.header), folder)
+
+        folders = next_run_folders(self.history.sparkSession, self.output_dir, len(reports))
+        return self._side_by_side(write, [(*report, folder) for report, folder in zip(reports, folders)])
 
 
 def stack_aggregates(spark: SparkSession, finished: Sequence[tuple[Call, ReportRun]]) -> DataFrame:
     """Aggregation runs of any shape as one table, with a row per request, group and result."""
-    schema = "request_id bigint, key_values string, measure string, aggregation string, value double"
-    stacked = []
-    for call, run in finished:
-        key_values = F.concat_ws("|", *map(_key_text, call.request.keys))
-        values = ", ".join(f"'{pair[0]}', '{pair[1]}', double({result_name(*pair)})" for pair in call.request.pairs)
-        results = F.expr(f"stack({len(call.request.pairs)}, {values})")
-        stacked.append(run.rows.select(F.lit(call.request_id), key_values, results))
-    return reduce(DataFrame.union, stacked, local_table(spark, [], schema))
+    shapes = [(basename(run.folder), call.request.keys, list(map(list, call.request.pairs))) for call, run in finished]
+    key = "fields[array_position(array_distinct(keys), key) - 1]"
+    key_text = f"nvl(IF(key = 'now_sec', format_number(double({key}), '0.{'#' * 30}'), {key}), '<null>')"
+    return (
+        _written_fields(spark, finished)
+        .join(local_table(spark, shapes, "run string, keys array<string>, pairs array<array<string>>"), "run")
+        .selectExpr("*", f"array_join(transform(keys, key -> {key_text}), '|') AS key_values", "posexplode(pairs)")
+        .selectExpr(
+            "request_id",
+            "key_values",
+            "col[0] AS measure",
+            "col[1] AS aggregation",
+            "double(fields[size(array_distinct(keys)) + pos]) AS value",
+        )
+    )
 
 
 def stack_deltas(spark: SparkSession, finished: Sequence[tuple[Call, ReportRun]]) -> DataFrame:
     """Delta runs as one table, with a row per request, node and interval."""
-    schema = "request_id bigint, node_name string, date string, delta_plus double, delta_minus double"
-    stacked = [run.rows.select(F.lit(call.request_id), "*") for call, run in finished]
-    return reduce(DataFrame.union, stacked, local_table(spark, [], schema))
+    return _written_fields(spark, finished).selectExpr(
+        "request_id",
+        "fields[0] AS node_name",
+        "fields[1] AS date",
+        "double(fields[2]) AS delta_plus",
+        "double(fields[3]) AS delta_minus",
+    )
 
 
-def _key_text(key: str) -> Column:
-    text = F.expr(f"format_number(now_sec, '0.{'#' * 30}')") if key == "now_sec" else F.col(key)
-    return F.coalesce(text, F.lit("<null>"))
+def _written_fields(spark: SparkSession, finished: Sequence[tuple[Call, ReportRun]]) -> DataFrame:
+    """Every written row as text ``fields``, with its ``run`` and ``request_id``.
+
+    However many runs there are, one scan reads those with a header line and one those without.
+    """
+    schema = ", ".join(f"field_{position} string" for position in range(len(KEYS) + len(MEASURES)))
+    scans = [local_table(spark, [], "run string, fields array<string>")]
+    for header in {call.header for call, _ in finished}:
+        rows = read_runs(spark, [run.folder for call, run in finished if call.header == header], schema, header)
+        scans.append(rows.select(path_segment(-2), F.array("*")))
+    runs = [(basename(run.folder), call.request_id) for call, run in finished]
+    return reduce(DataFrame.union, scans).join(local_table(spark, runs, "run string, request_id bigint"), "run")

@@ -66,8 +66,15 @@ def _aggregate(rows: DataFrame, request: AggregateRequest) -> DataFrame:
         report = report.where("_keyed").drop("_keyed")
     if "now" in keys:
         report = report.withColumn("now", F.col("now").cast("string"))
+    return in_requested_order(report, request)
+
+
+def in_requested_order(report: DataFrame, request: Request) -> DataFrame:
+    """Sort the rows of a request's report if it asks for an order. The keys break ties."""
+    if isinstance(request, DeltaRequest) or not request.order:
+        return report
     order = [(F.asc if ascending else F.desc)(request.sort_columns[name]) for name, ascending in request.order]
-    return report.orderBy(*order, *keys) if order else report
+    return report.orderBy(*order, *request.keys)
 
 
 def _has_all_keys(keys: Collection[str]) -> Column:

@@ -1,5 +1,6 @@
 """Where reports go: a new CSV folder for every run, or the console."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +33,14 @@ def write_run(report: DataFrame, folder: str, header: bool = False) -> DataFrame
     The files of a sorted report keep its order when they are taken in name order.
     """
     report.write.mode("errorifexists").options(header=header, **_CSV_FORMAT).csv(folder)
-    reader = report.sparkSession.read.schema(report.schema).options(header=header, **_CSV_FORMAT)
+    return read_runs(report.sparkSession, [folder], report.schema, header)
+
+
+def read_runs(spark: SparkSession, folders: Sequence[str], schema: StructType | str, header: bool) -> DataFrame:
+    """The rows of run folders in one scan. Columns are taken by position."""
     # No field can equal a line break, so only an unquoted empty field is read as null.
-    return reader.option("nullValue", "\n").csv(literal_path(folder))
+    reader = spark.read.schema(schema).options(header=header, nullValue="\n", **_CSV_FORMAT)
+    return reader.csv(list(map(literal_path, folders)))
 
 
 def with_written_order(written: DataFrame) -> DataFrame:

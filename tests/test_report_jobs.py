@@ -2,13 +2,14 @@
 
 import re
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
-from stocktake import InvalidRequest, Options, Tables
+from stocktake import InvalidRequest, Options, Tables, answer
 from stocktake.jobs.history import HistoryStore
 from stocktake.jobs.report import run_report
-from stocktake.jobs.requests import RequestRunner
+from stocktake.jobs.requests import RequestRunner, stack_aggregates
 from stocktake.operators.validation import validate_requests
 from tests.builders import export, january, replica, run_folder_rows, write_tables
 from tests.compare import assert_same_rows
@@ -96,3 +97,21 @@ def test_each_valid_call_with_rows_gets_its_own_run_folder(spark, tmp_path, capl
     }
     assert len(list((tmp_path / "out").iterdir())) == 2
     assert "request 2 is refused: keys: 'site'" in caplog.text
+
+
+def test_equal_calls_are_computed_once_and_stacked_by_a_plan_of_constant_size(spark, tmp_path, monkeypatch, capsys):
+    call = {f"opt_{name}": text for name, text in BY_NODE.items()} | {"opt_order": "node_name", "opt_asc": "0"}
+    calls = [call | {"request_id": number, "opt_header": number % 2 == 0} for number in range(6)]
+    tables = Tables(spark, write_tables(tmp_path, [replica(1), replica(1, node="tape")], requests=calls))
+    monkeypatch.setattr("stocktake.jobs.requests.answer", answering := Mock(wraps=answer))
+    finished = RequestRunner(tables.history, tables.lookups, str(tmp_path / "out"), january(1)).run(tables.requests)
+    assert answering.call_count == 1
+    assert [run_folder_rows(run.folder)[-2:] for _, run in finished] == [[["tape", "10"], ["disk_a", "10"]]] * 6
+
+    def steps(runs):
+        stack_aggregates(spark, runs).explain()
+        return len(capsys.readouterr().out.splitlines())
+
+    assert steps(finished[:2]) == steps(finished)
+    expected = [(number, node, "br_node_files", "sum", 10) for number in range(6) for node in ("disk_a", "tape")]
+    assert_same_rows(stack_aggregates(spark, finished), expected)
