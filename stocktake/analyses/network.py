@@ -3,13 +3,13 @@
 Lists of a block's nodes are built from merged replicas, so they hold each node at most once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.measures import byte_total, or_zero
 from stocktake.operators.graph import connected_components, edge_totals, page_rank
 from stocktake.operators.holdings import DailyHoldings, current_replicas
-from stocktake.sinks.workspace import pin
+from stocktake.sinks.workspace import materialize, pin
 
 
 def overlap(rows: DataFrame) -> DataFrame:
@@ -18,37 +18,49 @@ def overlap(rows: DataFrame) -> DataFrame:
     A shared block counts with the smaller of its two sizes. Replicas are never joined with each
     other: blocks on the same nodes are merged first, and pairs are formed only from what is left.
     """
-    return _overlap(current_replicas(rows, ["br_node_bytes"]))
-
-
-def _overlap(replicas: DataFrame) -> DataFrame:
-    holder = F.struct(or_zero("br_node_bytes").alias("bytes"), "node_name")
+    replicas = materialize(current_replicas(rows, ["br_node_bytes"]), "current-replicas")
     # With a block's holders ordered by size, each shares its own size with all that follow it.
-    fans = (
-        replicas.groupBy("block_name")
-        .agg(F.sort_array(F.collect_list(holder)).alias("holders"))
-        .selectExpr("holders.node_name AS nodes", "posexplode(holders) AS (position, holder)")
-        .where("position + 1 < size(nodes)")
-        .selectExpr("holder.node_name AS source", "slice(nodes, position + 2, size(nodes)) AS targets", "holder.bytes")
+    blocks = _holders(replicas, or_zero("br_node_bytes")).withColumn("placement", F.sha2(F.to_json("nodes"), 256))
+    sizes = (
+        blocks.select("placement", F.posexplode("ranks").alias("position", "bytes"))
+        .groupBy("placement", "position")
+        .agg(F.count("*").alias("blocks"), byte_total("bytes").alias("bytes"))
     )
-    shared = (
-        edge_totals(fans)
-        .groupBy(F.least("source", "target").alias("node_a"), F.greatest("source", "target").alias("node_b"))
-        .agg(F.sum("blocks").alias("shared_blocks"), byte_total("bytes").alias("shared_bytes"))
+    pairs = sizes.join(blocks.select("placement", "nodes").distinct(), "placement").selectExpr(
+        "nodes[position] AS source", "explode(slice(nodes, position + 2, size(nodes))) AS target", "blocks", "bytes"
     )
-    held = replicas.groupBy("node_name").count()
-    return (
-        shared.join(held.toDF("node_a", "blocks_a"), "node_a")
-        .join(held.toDF("node_b", "blocks_b"), "node_b")
-        .withColumn("jaccard", F.expr("shared_blocks / (blocks_a + blocks_b - shared_blocks)"))
-        .select("node_a", "node_b", "shared_blocks", "shared_bytes", "jaccard")
+    shared = pairs.groupBy(F.least("source", "target").alias("node_a"), F.greatest("source", "target").alias("node_b"))
+    shared = shared.agg(F.sum("blocks").alias("shared_blocks"), byte_total("bytes").alias("shared_bytes"))
+    return _with_jaccard(shared, replicas.groupBy("node_name").count())
+
+
+def _holders(replicas: DataFrame, rank: Column) -> DataFrame:
+    """Per block, its ``nodes`` in ascending order of ``rank``, and their ``ranks``."""
+    holders = F.sort_array(F.collect_list(F.struct(rank.alias("rank"), "node_name")))
+    return replicas.groupBy("block_name").agg(holders.node_name.alias("nodes"), holders["rank"].alias("ranks"))
+
+
+def _with_jaccard(shared: DataFrame, held: DataFrame) -> DataFrame:
+    counted = shared.join(held.toDF("node_a", "blocks_a"), "node_a").join(held.toDF("node_b", "blocks_b"), "node_b")
+    return counted.selectExpr(*shared.columns, "shared_blocks / (blocks_a + blocks_b - shared_blocks) AS jaccard")
+
+
+def _similar_nodes(replicas: DataFrame, min_jaccard: float) -> DataFrame:
+    """Nodes whose numbers of blocks differ too much for ``min_jaccard`` are never paired."""
+    held = pin(replicas.groupBy("node_name").count(), "held-blocks")
+    placements = _holders(replicas.join(held, "node_name"), F.col("count")).groupBy("nodes", "ranks").count()
+    within_reach = f"size(filter(ranks, other -> own / other >= {min_jaccard}d))"
+    pairs = placements.selectExpr("*", "posexplode(ranks) AS (position, own)").selectExpr(
+        "nodes[position] AS node_a", f"explode(slice(nodes, position + 2, {within_reach} - position - 1)) AS node_b", "count"
     )
+    shared = pairs.groupBy("node_a", "node_b").agg(F.sum("count").alias("shared_blocks"))
+    return _with_jaccard(shared, held).where(F.col("jaccard") >= min_jaccard)
 
 
 def sharing_groups(rows: DataFrame, min_jaccard: float = 0.1) -> DataFrame:
     """Groups of nodes joined by chains of similar content, each named after its first node."""
-    replicas = current_replicas(rows)
-    links = _overlap(replicas.withColumn("br_node_bytes", F.lit(0.0))).where(F.col("jaccard") >= min_jaccard)
+    replicas = materialize(current_replicas(rows), "current-replicas")
+    links = _similar_nodes(replicas, min_jaccard)
     components = connected_components(links.selectExpr("node_a AS source", "node_b AS target"))
     grouped = replicas.join(components.toDF("node_name", "component"), "node_name", "left").withColumn(
         "group_node", F.coalesce("component", "node_name")

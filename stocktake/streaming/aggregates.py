@@ -10,6 +10,7 @@ from stocktake.operators.report import answer
 from stocktake.plans.period import ALL_TIME
 from stocktake.plans.request import DAILY_OCCUPANCY
 from stocktake.schema import REPLICA
+from stocktake.sinks.workspace import pin
 from stocktake.sources.lookups import Lookups
 from stocktake.streaming.base import RunningAggregate
 
@@ -129,6 +130,9 @@ class TransferTracker(RunningAggregate):
     def _news(self, touched: DataFrame, batch_id: int) -> DataFrame:
         """Every snapshot touches every replica, so only the entries that changed are stored.
 
-        Both times can only fall, which makes an entry that was stored before still current.
+        Both times can only fall, which makes an entry that was stored before still current. A small
+        batch picks its own entries out of the stored ones as they are read, so those are never shuffled.
         """
-        return touched.exceptAll(self._entries().where(F.col("batch_id") < batch_id).select(*touched.columns))
+        touched = pin(touched, "touched")
+        stored = self._entries().where(F.col("batch_id") < batch_id).join(touched, list(REPLICA), "left_semi")
+        return touched.exceptAll(stored.select(*touched.columns))

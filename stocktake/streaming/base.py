@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from stocktake.sinks.tables import PartitionedTable, StateTable
+from stocktake.sinks.workspace import short_lived_scratch, short_methods
 
 
 class StreamingTable(ABC):
@@ -30,7 +31,8 @@ class StreamingTable(ABC):
         """Look for new rows ``every`` so often, such as "10 minutes", or stop once none are left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(arrivals).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
+        with short_methods(arrivals.sparkSession):
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, arrivals: DataFrame) -> None:
         """Take in everything that has arrived since the last run, and return."""
@@ -77,6 +79,7 @@ class RunningAggregate(StreamingTable):
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return self._aggregate(arrivals).writeStream.outputMode("update").foreachBatch(self._store)
 
+    @short_lived_scratch()
     def _store(self, touched: DataFrame, batch_id: int) -> None:
         stamp = F.lit(batch_id).cast("bigint")
         self._updates.replace(self._news(touched, batch_id).withColumn("batch_id", stamp), regroup=False)

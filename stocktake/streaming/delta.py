@@ -5,19 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stocktake.functions.days import utc_day
-from stocktake.operators.delta import node_delta, node_delta_ddl, reading_ddl
+from stocktake.operators.delta import newest_rows, node_delta, node_delta_ddl, reading_ddl
 from stocktake.operators.holdings import snapshot_days
 from stocktake.plans.period import Intervals, Period, is_one_of
 from stocktake.schema import REPLICA
 from stocktake.sinks.tables import PartitionedTable
+from stocktake.sinks.workspace import materialize, short_lived_scratch
 from stocktake.streaming.base import StreamingTable
 
 
 class NodeDelta(StreamingTable):
     """The daily :func:`stocktake.operators.delta.node_delta` of ``measure`` over ``period``.
 
-    Arriving rows are kept with four columns, split by day. A row can change the delta of its own
-    day and the next, so a batch rewrites just those days, from their readings and the day before.
+    Of each batch, every replica's newest reading of each day is kept. A row can change the delta of its
+    own day and the next, so a batch rewrites just those days, from their readings and the day before.
     """
 
     def __init__(self, spark: SparkSession, folder: str, period: Period, measure: str = "br_dest_bytes"):
@@ -35,9 +36,11 @@ class NodeDelta(StreamingTable):
         readings = arrivals.where(self._period.covers()).select(*REPLICA, "now_sec", self._measure)
         return readings.writeStream.foreachBatch(self._store)
 
+    @short_lived_scratch()
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        self._readings.replace(batch.withColumns({"day": utc_day(), "batch_id": F.lit(batch_id)}), regroup=False)
-        touched = snapshot_days(batch)
+        newest = materialize(newest_rows(batch.withColumn("day", utc_day()), self._measure, "day"), "readings")
+        self._readings.replace(newest.withColumn("batch_id", F.lit(batch_id)), regroup=False)
+        touched = snapshot_days(newest)
         readings = self._readings.only_days(self._period.widen(touched, before=1, after=1)).read()
         deltas = node_delta(readings, Intervals(self._period), self._measure)
         self._deltas.replace(deltas.where(is_one_of("date", self._period.widen(touched, after=1))))

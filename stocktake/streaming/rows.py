@@ -11,7 +11,7 @@ from stocktake.operators.holdings import snapshot_days
 from stocktake.plans.period import ALL_TIME
 from stocktake.schema import HISTORY_DDL, SNAPSHOT_COLUMNS, SNAPSHOT_DDL
 from stocktake.sinks.tables import PartitionedTable
-from stocktake.sinks.workspace import short_lived_scratch
+from stocktake.sinks.workspace import materialize, short_lived_scratch
 from stocktake.sources.files import exists
 from stocktake.sources.small import local_table
 from stocktake.streaming.base import StreamingTable
@@ -72,6 +72,7 @@ class DistinctRows(StreamingTable):
 
     @short_lived_scratch()
     def _store(self, batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch, "arrivals")
         earlier = self._table.only_days(snapshot_days(batch)).read().where(F.col("batch_id") < batch_id)
         arrived = batch.withColumn("batch_id", F.lit(batch_id))
         seen = arrived.unionByName(earlier.drop("day"))

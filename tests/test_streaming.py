@@ -14,7 +14,7 @@ from stocktake.sources.tables import watch_history
 from stocktake.streaming.aggregates import DailyOccupancy, ReportingPeriods, TransferLoad, TransferTracker
 from stocktake.streaming.delta import NodeDelta
 from stocktake.streaming.rows import DistinctRows, IngestedRows
-from tests.builders import export, history_of, january, replica, write_parquet
+from tests.builders import csv_line, export, history_of, january, replica, write_lines, write_parquet
 from tests.compare import assert_same_rows, rewritten, stored_files, values
 from tests.odd_tables import odd_history
 
@@ -57,6 +57,15 @@ def test_each_csv_file_is_appended_once_and_undated_directories_never(spark, tmp
     assert_same_rows(table.read(), history_of(spark, *first, *later))
 
 
+def test_a_stream_reads_blank_lines_and_odd_numbers_like_a_batch(spark, tmp_path):
+    # The corrupted lines are made up for the test.
+    lines = [csv_line(replica(br_node_bytes=text)) for text in ("12d", "12f", "0x1p3", "12")]
+    write_lines(tmp_path / "exports" / "2025-01-01" / "part-0", *lines, "  ", "")
+    table = IngestedRows(spark, str(tmp_path / "table"))
+    table.catch_up(watch_snapshots(spark, str(tmp_path / "exports")))
+    assert values(table.read(), "br_node_bytes") == [None, None, None, None, 12]
+
+
 def test_occupancy_counts_late_rows_and_a_replayed_batch_once(spark, lookups, tmp_path):
     table = DailyOccupancy(spark, str(tmp_path), lookups)
     _feed(table, replica(1), replica(400), replica(now_sec=None))
