@@ -1,35 +1,28 @@
 """The stored history: snapshots as typed Parquet, so that reports need not parse text."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.days import directory_date_column
 from stocktake.functions.measures import byte_sum
 from stocktake.operators.deliveries import Deliveries
 from stocktake.plans.period import ALL_TIME, Period
-from stocktake.schema import SNAPSHOT_DDL
-from stocktake.sinks.tables import PartitionedTable
-from stocktake.sinks.workspace import pin
+from stocktake.sinks.workspace import pin, short_methods
+from stocktake.sources.history import Manifest, StoredHistory
 from stocktake.sources.snapshots import find_snapshots, read_snapshots
 
 
-class HistoryStore:
-    """A table split by ``snapshot_date`` and, within a day, by ``snapshot_dir``.
+class HistoryStore(StoredHistory):
+    """Writes the history and keeps its manifest true.
 
     Every write replaces whole directories, so none is ever doubled or mixed from two sources. Rows
     arrive directory by directory and are written without a shuffle.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = f"snapshot_dir string, snapshot_date date, {SNAPSHOT_DDL}, delivered_at timestamp"
-        self._spark = spark
-        self._table = PartitionedTable(spark, path, schema, ["snapshot_date", "snapshot_dir"])
-
-    def read(self, period: Period | None = None) -> DataFrame:
-        """All rows, or those of the directories dated in ``period``, for which no other is even listed."""
-        table = self._table.only_days(period) if period else self._table
-        return table.read().drop("delivered_at")
-
     def node_totals(self) -> DataFrame:
         """Rows and bytes per directory and node. ``origin`` tells late deliveries from the rest."""
         origin = F.expr("IF(delivered_at IS NULL, 'history', 'late') AS origin")
@@ -38,23 +31,18 @@ class HistoryStore:
 
     def store(self, rows: DataFrame) -> None:
         """Store typed snapshot rows, replacing the directories that they belong to."""
-        self._table.replace(_dated(rows), regroup=False)
+        self._replace(rows, _directory_names(rows), taken_in=False)
 
     def ingest(self, base_dir: str, period: Period = ALL_TIME) -> list[str]:
         """Load the period's dated CSV directories from ``base_dir`` and return their names."""
         names = find_snapshots(self._spark, base_dir, period)
-        if names:
-            rows = _dated(read_snapshots(self._spark, base_dir, names))
-            self._table.only_days(period).replace(rows, scope=F.col("snapshot_dir").isin(names), regroup=False)
+        self.ingest_directories(base_dir, names)
         return names
 
-    def acceptable(self, deliveries: DataFrame) -> DataFrame:
-        """The deliveries that are not older than the one their directory was last stored from."""
-        # One entry per date, so the calendar bounds what is collected.
-        dates = {day for (day,) in deliveries.select(directory_date_column()).distinct().collect()}
-        stored = self._table.only_days(dates).read().where("delivered_at IS NOT NULL")
-        held = pin(stored.groupBy("snapshot_dir").agg(F.max("delivered_at").alias("held")), "held-deliveries")
-        return deliveries.join(held, "snapshot_dir", "left").where("held IS NULL OR delivered_at >= held").drop("held")
+    def ingest_directories(self, base_dir: str, names: list[str]) -> None:
+        """Load the named CSV directories from ``base_dir``, replacing any namesakes."""
+        with short_methods(self._spark):
+            self._replace(read_snapshots(self._spark, base_dir, names), names, taken_in=True)
 
     def merge(self, deliveries: DataFrame) -> None:
         """Replace or add the directories of late deliveries.
@@ -62,8 +50,42 @@ class HistoryStore:
         Stored rows remember their delivery, and an older one never displaces them. Deliveries can
         therefore be merged in any order and any number of times.
         """
-        self.store(Deliveries(self.acceptable(deliveries)).newest())
+        stored = self._dated_like(_directory_names(deliveries)).read().where("delivered_at IS NOT NULL")
+        held = pin(stored.groupBy("snapshot_dir").agg(F.max("delivered_at").alias("held")), "held-deliveries")
+        late = Deliveries(deliveries.join(held, "snapshot_dir", "left").where("held IS NULL OR delivered_at >= held"))
+        self._replace(late.newest().drop("held"), _directory_names(late.directories), taken_in=True)
+
+    @contextmanager
+    def changed_days(self) -> Iterator[list[date]]:
+        """The days that derived tables must catch up with. They count as done once the block has ended well."""
+        manifest = self._settled(self.manifest())
+        yield sorted(manifest.changed_days)
+        if manifest.changed_days:
+            manifest.changed_days = set()
+            manifest.save(self._spark, self._table.path)
+
+    def _replace(self, rows: DataFrame, names: Collection[str], taken_in: bool) -> None:
+        """The days that the directories had are noted first, so that a run after a stop still corrects them."""
+        if not names:
+            return
+        manifest = self.manifest()
+        manifest.changed_days.update(*(manifest.days.get(name) or () for name in names))
+        manifest.days |= dict.fromkeys(names)
+        manifest.save(self._spark, self._table.path)
+
+        dated = rows.withColumn("snapshot_date", directory_date_column())
+        self._dated_like(names).replace(dated, scope=F.col("snapshot_dir").isin(*names), regroup=False)
+        manifest.taken_in.update(names if taken_in else ())
+        self._settled(manifest).save(self._spark, self._table.path)
+
+    def _settled(self, manifest: Manifest) -> Manifest:
+        """Enter the days of the directories that were being replaced."""
+        if names := manifest.unsettled:
+            found = self._days_in(self._directories(names))
+            manifest.days |= {name: found.get(name, []) for name in names}
+            manifest.changed_days.update(*found.values())
+        return manifest
 
 
-def _dated(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("snapshot_date", directory_date_column())
+def _directory_names(rows: DataFrame) -> list[str]:
+    return [name for (name,) in rows.select("snapshot_dir").distinct().fillna("").collect()]

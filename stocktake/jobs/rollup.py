@@ -1,6 +1,6 @@
 """The daily job: each day's occupancy, stored so that its evolution needs no scan of snapshots."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,17 +10,19 @@ from stocktake.operators.deliveries import Deliveries
 from stocktake.operators.holdings import snapshot_days
 from stocktake.operators.report import answer
 from stocktake.plans.period import ALL_TIME, Period, is_one_of, on_days
-from stocktake.plans.request import DAILY_OCCUPANCY
+from stocktake.plans.request import OCCUPANCY, AggregateRequest
+from stocktake.schema import OCCUPANCY_KEYS
 from stocktake.sinks.tables import PartitionedTable
 from stocktake.sources.lookups import Lookups
 
 
 class DailyRollup:
-    """Occupied bytes by user group, data tier, acquisition era and node kind, split by day."""
+    """Occupied bytes by ``keys``, split by day. The default is user group, data tier, acquisition era and node kind."""
 
-    def __init__(self, spark: SparkSession, path: str, lookups: Lookups):
-        keys = ", ".join(f"{key} string" for key in DAILY_OCCUPANCY.keys)
-        self._table = PartitionedTable(spark, path, f"{keys}, sum_br_node_bytes double", ["now"])
+    def __init__(self, spark: SparkSession, path: str, lookups: Lookups, keys: Sequence[str] = OCCUPANCY_KEYS):
+        self._request = AggregateRequest(("now", *keys), OCCUPANCY.pairs)
+        key_ddl = ", ".join(f"{key} string" for key in self._request.keys)
+        self._table = PartitionedTable(spark, path, f"{key_ddl}, sum_br_node_bytes double", ["now"])
         self._lookups = lookups
 
     def read(self) -> DataFrame:
@@ -51,4 +53,4 @@ class DailyRollup:
         return days
 
     def _replace(self, rows: DataFrame, stored_days: Column | None = None) -> None:
-        self._table.replace(answer(rows, DAILY_OCCUPANCY, self._lookups), scope=stored_days)
+        self._table.replace(answer(rows, self._request, self._lookups), scope=stored_days)

@@ -1,15 +1,23 @@
 """Each replica's daily stock, laid out so that any delta over it needs no shuffle of replicas."""
 
-import hashlib
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.functions.days import utc_day
+from stocktake.functions.days import parse_date, utc_day
 from stocktake.operators.delta import newest_rows, node_delta, reading_ddl
+from stocktake.operators.holdings import snapshot_days
 from stocktake.plans.period import ALL_TIME, Intervals, Period
 from stocktake.schema import REPLICA
-from stocktake.sources.files import exists
+from stocktake.sinks.workspace import setting
+from stocktake.sources.files import list_names, make_folder
+from stocktake.sources.small import local_table
+
+REPLICAS_PER_BUCKET = 100_000
 
 
 class StockTable:
@@ -19,34 +27,65 @@ class StockTable:
     loaded; afterwards a task finds all days of its replicas in one bucket. Repeated rows are merged
     on the way in, so the buckets are even however skewed the snapshots are.
 
-    ``buckets`` is the number of tasks that a delta runs in, and must stay the same for the life of
-    the table. Choose about one for every million replicas.
+    The first load fixes the number of buckets, from its replicas unless ``buckets`` is given. The
+    number is kept in the folder's name, so the table opens alike on any cluster.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int, measure: str = "br_node_bytes"):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None, measure: str = "br_node_bytes"):
         self._spark = spark
-        self._buckets = buckets
+        self._path = path
+        self._first_buckets = buckets
         self._measure = measure
-        # Spark uses buckets only through its catalog. The files are the table; the entry is made anew.
-        location = f"{path}/{measure}_in_{buckets}_buckets"
-        self._name = f"stocktake_stock_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
-        spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self._name} ({reading_ddl(measure)}, day date)
-                USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
-                PARTITIONED BY (day) CLUSTERED BY ({", ".join(REPLICA)}) INTO {buckets} BUCKETS
-                LOCATION :location""",
-            {"location": location},
-        )
-        if exists(spark, location):
-            spark.catalog.recoverPartitions(self._name)
+
+    @property
+    def buckets(self) -> int | None:
+        """The number of buckets; None before the first load."""
+        names = list_names(self._spark, self._path)
+        found = (re.fullmatch(rf"{self._measure}_in_(\d+)_buckets", name) for name in names)
+        return next((int(match[1]) for match in found if match), None)
 
     def load(self, history: DataFrame, period: Period = ALL_TIME) -> None:
-        """Store the period's days that have rows, replacing them and no others."""
+        """Replace the period's days and no others. A stored day that has no rows any more is emptied."""
         readings = history.where(period.covers()).withColumn("day", utc_day())
+        buckets = self.buckets or self._first_buckets or _buckets_for(readings)
         stock = newest_rows(readings, self._measure, "day").select(*REPLICA, "now_sec", self._measure, "day")
-        stock.repartition(self._buckets, *REPLICA).write.insertInto(self._name, overwrite=True)
+        stored = (parse_date(name.removeprefix("day=")) for name in list_names(self._spark, self._location(buckets)))
+        if replaced := {day for day in stored if day in period}:
+            # A row without a time counts nowhere, and displaces the day's old rows.
+            emptied = [(day,) for day in replaced.difference(snapshot_days(readings))]
+            stock = stock.unionByName(local_table(self._spark, emptied, "day date"), allowMissingColumns=True)
+        with self._in_catalog(buckets) as name:
+            stock.repartition(buckets, *REPLICA).write.insertInto(name, overwrite=True)
 
     def node_delta(self, intervals: Intervals) -> DataFrame:
         """:func:`stocktake.operators.delta.node_delta`, from the stored days of the period."""
-        stock = self._spark.table(self._name).where(intervals.period.includes(F.col("day")))
+        if not (buckets := self.buckets):
+            raise FileNotFoundError(f"no stock of {self._measure} was loaded into {self._path}")
+        with self._in_catalog(buckets) as name:
+            stock = self._spark.table(name).where(intervals.period.includes(F.col("day")))
         return node_delta(stock, intervals, self._measure)
+
+    def _location(self, buckets: int) -> str:
+        return f"{self._path}/{self._measure}_in_{buckets}_buckets"
+
+    @contextmanager
+    def _in_catalog(self, buckets: int) -> Iterator[str]:
+        """Spark uses buckets only through its catalog. The files are the table, and the entry goes again at once."""
+        name = f"stocktake_stock_{uuid.uuid4().hex}"
+        make_folder(self._spark, self._location(buckets))
+        with setting(self._spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
+            self._spark.sql(
+                f"""CREATE TABLE {name} ({reading_ddl(self._measure)}, day date)
+                    USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
+                    PARTITIONED BY (day) CLUSTERED BY ({", ".join(REPLICA)}) INTO {buckets} BUCKETS
+                    LOCATION :location""",
+                {"location": self._location(buckets)},
+            )
+            try:
+                yield name
+            finally:
+                self._spark.sql(f"DROP TABLE {name}")
+
+
+def _buckets_for(readings: DataFrame) -> int:
+    return 1 + readings.agg(F.approx_count_distinct(F.xxhash64(*REPLICA))).first()[0] // REPLICAS_PER_BUCKET

@@ -1,31 +1,29 @@
 """The tables that a federation keeps up to date every day, together in one data folder."""
 
-from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stocktake.jobs.daily_delta import DailyDeltaStore
 from stocktake.jobs.history import HistoryStore
 from stocktake.jobs.quarantine import Quarantine
 from stocktake.jobs.rollup import DailyRollup
-from stocktake.operators.deliveries import Deliveries
-from stocktake.operators.holdings import snapshot_days
 from stocktake.plans.period import Period
-from stocktake.sinks.tables import StateTable
 from stocktake.sources.lookups import NO_LOOKUPS, Lookups
-from stocktake.sources.small import local_table
 from stocktake.sources.snapshots import find_snapshots, read_snapshot_lines
 
 # Days before the first snapshot have no deltas, so the books can be opened this early at no cost.
-_BOOKS_OPENED = date(1970, 1, 1)
+_BOOKS_OPENED = date(1, 1, 2)
 
 
 class Warehouse:
-    """The typed ``history``, its ``quarantine``, and the daily ``rollup`` and ``deltas`` derived from it.
+    """The typed ``history``, its ``quarantine``, and the daily ``rollup``, ``node_totals`` and ``deltas``.
 
-    Both updates touch only the days concerned, and either can be repeated after a stop. The history
-    lies where :class:`stocktake.Tables` looks for it, so the ready-made reports run on the folder.
+    Every update returns the days that it brought up to date. It opens only the stored snapshots that those days
+    need, and rewrites no other day. The history remembers changed days until all tables have caught up, so any
+    update can be repeated, and finishes what a stopped one left. The history lies where :class:`stocktake.Tables`
+    looks for it, so the ready-made reports run on the folder.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, lookups: Lookups = NO_LOOKUPS):
@@ -33,51 +31,53 @@ class Warehouse:
         self.history = HistoryStore(spark, f"{data_dir}/block_replicas.parquet")
         self.quarantine = Quarantine(spark, f"{data_dir}/quarantine")
         self.rollup = DailyRollup(spark, f"{data_dir}/daily_occupancy", lookups)
+        self.node_totals = DailyRollup(spark, f"{data_dir}/node_occupancy", lookups, keys=["node_name"])
         self.deltas = DailyDeltaStore(spark, f"{data_dir}/node_delta", _BOOKS_OPENED)
-        self._journal = StateTable(spark, f"{data_dir}/open_days", "day date")
+
+    def adopt(self, rows: DataFrame) -> list[date]:
+        """Start from typed snapshot rows that were kept elsewhere. An export of the same name replaces them later."""
+        self.history.store(rows)
+        return self._catch_up(until=date.max)
+
+    def load_new(self, base_dir: str) -> list[date]:
+        """The nightly run: take in every dated CSV directory of ``base_dir`` that was not taken in before."""
+        known = self.history.manifest().taken_in
+        self._take_in(base_dir, [name for name in find_snapshots(self._spark, base_dir) if name not in known])
+        return self._catch_up(until=date.max)
 
     def load(self, base_dir: str, period: Period) -> list[date]:
-        """Take in the period's CSV snapshots from ``base_dir``, and return the days brought up to date.
-
-        A directory that is loaded again may no longer have rows for all its days. Those days are
-        noted before it is replaced, so that a run after a stop still corrects them.
-        """
-        names = find_snapshots(self._spark, base_dir, period)
-        if not names:
-            return []
-        replaced_days = {*self._open_days(), *snapshot_days(self.history.read(period))}
-        if replaced_days:
-            self._note_open_days(replaced_days)
-        self.history.ingest(base_dir, period)
-        self.quarantine.examine(read_snapshot_lines(self._spark, base_dir, names))
-
-        history, days = self.history.read(), sorted({*replaced_days, *snapshot_days(self.history.read(period))})
-        self._derive(history, days)
-        # A stray row dated in the future must not close the books for the days up to it.
-        if due := [day for day in days if day <= period.last]:
-            self.deltas.extend(history, until=due[-1])
-        if replaced_days:
-            self._note_open_days([])
-        return days
+        """Take in the period's CSV directories, also those seen before. Deltas are not extended beyond it."""
+        self._take_in(base_dir, find_snapshots(self._spark, base_dir, period))
+        return self._catch_up(until=period.last)
 
     def merge(self, deliveries: DataFrame) -> list[date]:
-        """Apply late deliveries, and return the days brought up to date.
-
-        The history is changed last. Until then it has the displaced rows, so a repeated run finds
-        the same days. Days after the last processed one get their deltas with the next load.
-        """
-        history, late = self.history.read(), Deliveries(self.history.acceptable(deliveries))
-        days = late.touched_days(history)
-        self._derive(late.applied_to(history), days)
+        """Apply late deliveries. Days after the last processed one get their deltas with the next load."""
         self.history.merge(deliveries)
+        return self._catch_up(until=date.min)
+
+    def accounts(self) -> DataFrame:
+        """Per ``node_name`` and ``date``, up to the last snapshot day: the bytes in its rows, its gain and its loss."""
+        last_day = max(self.history.manifest().snapshot_days, default=date.min)
+        deltas = self.deltas.read().where(F.col("date") <= last_day.isoformat())
+        totals = self.node_totals.read().withColumnRenamed("node_name", "node")
+        return deltas.join(totals, F.expr("node_name <=> node AND date = now"), "left").select(
+            "node_name", "date", "sum_br_node_bytes", "delta_plus", "delta_minus"
+        )
+
+    def _take_in(self, base_dir: str, names: list[str]) -> None:
+        if names:
+            self.quarantine.examine(read_snapshot_lines(self._spark, base_dir, names), names)
+            self.history.ingest_directories(base_dir, names)
+
+    def _catch_up(self, until: date) -> list[date]:
+        with self.history.changed_days() as days:
+            changed = self.history.holding(days)
+            self.rollup.load_days(changed, days)
+            self.node_totals.load_days(changed, days)
+
+            processed = self.deltas.processed
+            corrected = [day for day in days if day in processed]
+            self.deltas.correct(self.history.holding(processed.widen(corrected, before=1, after=1)), corrected)
+            if due := [day for day in self.history.manifest().snapshot_days if processed.last < day <= until]:
+                self.deltas.extend(self.history.holding(due), until=due[-1])
         return days
-
-    def _derive(self, history: DataFrame, days: list[date]) -> None:
-        self.rollup.load_days(history, days)
-        self.deltas.correct(history, days)
-
-    def _open_days(self) -> list[date]:
-        return [row.day for row in self._journal.read().collect()]
-
-    def _note_open_days(self, days: Iterable[date]) -> None:
-        self._journal.advance(local_table(self._spark, [(day,) for day in days], self._journal.schema), "days")

@@ -13,23 +13,23 @@ def replication_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each dataset each node currently holds."""
-    return redundancy.dataset_replicas(Tables(spark, data_dir).history)
+    return redundancy.dataset_replicas(Tables(spark, data_dir).latest)
 
 
 def node_sole_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """What would be lost with each node, and what it could free."""
-    return redundancy.sole_and_spare(Tables(spark, data_dir).history)
+    return redundancy.sole_and_spare(Tables(spark, data_dir).latest)
 
 
 def blocks_without_custody(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current blocks that have no complete custodial copy anywhere."""
-    return redundancy.without_custody(Tables(spark, data_dir).history)
+    return redundancy.without_custody(Tables(spark, data_dir).latest)
 
 
 def disk_cleanup_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disk replicas that can be deleted, as their block is safe on tape and keeps two copies on disk."""
     tables = Tables(spark, data_dir)
-    return redundancy.surplus_on_disk(tables.history, tables.lookups)
+    return redundancy.surplus_on_disk(tables.latest, tables.lookups)
 
 
 def lost_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,23 @@
 """The typed Parquet tables of one federation, kept side by side in a data folder."""
 
+from collections.abc import Container
 from dataclasses import dataclass
+from datetime import UTC, date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocktake.operators.holdings import snapshot_days
+from stocktake.plans.period import Period
 from stocktake.schema import DELIVERY_DDL, HISTORY_DDL, LINE_DDL, VACATED
 from stocktake.sources.files import exists
+from stocktake.sources.history import Manifest, StoredHistory
 from stocktake.sources.lookups import GROUP_FIELDS, NODE_FIELDS, Lookups
+from stocktake.sources.small import local_table
 
 GROUP_DDL = f"line_no bigint, {GROUP_FIELDS}"
 NODE_DDL = f"line_no bigint, {NODE_FIELDS}"
+POOL_DDL = "pool_id bigint, node_id bigint, pool_bytes double, first_day date, last_day date"
 REQUEST_DDL = (
     "request_id bigint, opt_fromdate string, opt_todate string, opt_keys string, opt_results string, "
     "opt_aggregations string, opt_order string, opt_asc string, opt_interval string, opt_filt string, "
@@ -31,6 +38,34 @@ class Tables:
         rows = self._read("block_replicas", f"{HISTORY_DDL}, {VACATED} boolean")
         return (rows.where(f"{VACATED} IS NULL") if "snapshot_date" in rows.columns else rows).drop(VACATED)
 
+    @cached_property
+    def days(self) -> list[date]:
+        """The UTC days on which the history has rows, in order."""
+        return self._manifest.snapshot_days if self._manifest else snapshot_days(self.history)
+
+    @property
+    def span(self) -> Period:
+        """From the first snapshot day to the last; today if there is none."""
+        return Period(self.days[0], self.days[-1]) if self.days else Period.of_day(datetime.now(UTC).date())
+
+    def holding(self, days: Container[date]) -> DataFrame:
+        """The history's rows of ``days`` and maybe others. A loaded history opens only the directories with some."""
+        if not self._manifest:
+            return self.history
+        return StoredHistory(self.spark, self._path("block_replicas")).holding([day for day in self.days if day in days])
+
+    @property
+    def latest(self) -> DataFrame:
+        """:meth:`holding` for the last snapshot day, which is all that reports on current replicas need."""
+        return self.holding(self.days[-1:]) if self._manifest else self.history
+
+    @cached_property
+    def pools(self) -> DataFrame:
+        """``storage_pools``: the hardware inventory, which is empty if the folder has none."""
+        if exists(self.spark, self._path("storage_pools")):
+            return self._read("storage_pools", POOL_DDL)
+        return local_table(self.spark, [], POOL_DDL)
+
     @cached_property
     def deliveries(self) -> DataFrame:
         """``late_replicas``: whole snapshots that were delivered late or again."""
@@ -53,8 +88,16 @@ class Tables:
             return Lookups.from_csv(self.spark, groups, f"{self.data_dir}/storage_nodes.csv")
         return Lookups(self._read("user_groups", GROUP_DDL), self._read("storage_nodes", NODE_DDL))
 
+    @cached_property
+    def _manifest(self) -> Manifest | None:
+        manifest = Manifest.load(self.spark, self._path("block_replicas"))
+        return manifest if manifest and not manifest.unsettled else None
+
+    def _path(self, table: str) -> str:
+        return f"{self.data_dir}/{table}.parquet"
+
     def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{table}.parquet")
+        return self.spark.read.schema(schema).parquet(self._path(table))
 
 
 def watch_history(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from stocktake.jobs.versions import VersionStore
 from stocktake.jobs.warehouse import Warehouse
 from stocktake.operators.delta import node_delta
 from stocktake.operators.holdings import DailyHoldings
+from stocktake.queries import redundancy
 from stocktake.schema import LINE_DDL
 from stocktake.sinks.tables import StateTable
 from tests.builders import csv_line, delivered, deliveries_of, export, history_of, january, replica, write_lines
@@ -112,14 +113,21 @@ def test_corrected_deltas_equal_those_of_the_corrected_history(spark, tmp_path):
     assert_same_rows(store.read(), node_delta(corrected, Intervals(TEN_DAYS), "br_node_bytes"))
 
 
-def test_bucketed_stock_is_loaded_in_pieces_and_found_again_by_a_new_catalog(spark, history, tmp_path):
+def test_bucketed_stock_is_loaded_in_pieces_and_reopens_with_its_own_buckets(spark, history, tmp_path):
     StockTable(spark, str(tmp_path), buckets=3).load(history, Period(january(1), january(6)))
-    for table in spark.catalog.listTables():
-        spark.sql(f"DROP TABLE {table.name}")
-    stock = StockTable(spark, str(tmp_path), buckets=3)
-    stock.load(history, Period(january(6), january(10)))
+    stock = StockTable(spark.newSession(), str(tmp_path), buckets=5)
+    StockTable(spark, str(tmp_path)).load(history, Period(january(6), january(10)))
     for intervals in (Intervals(TEN_DAYS), Intervals(Period(january(2), january(9)), 3)):
         assert_same_rows(stock.node_delta(intervals), node_delta(history, intervals, "br_node_bytes"))
+    assert stock.buckets == 3 and spark.catalog.listTables() == []
+
+
+def test_reloading_stock_empties_a_day_whose_rows_are_gone(spark, tmp_path):
+    stock, two_days = StockTable(spark, str(tmp_path)), Period(january(1), january(2))
+    stock.load(history_of(spark, replica(1), replica(2)))
+    stock.load(history_of(spark, replica(1)), two_days)
+    expected = [("disk_a", "2025-01-01", 100, 0), ("disk_a", "2025-01-02", 0, -100)]
+    assert_same_rows(stock.node_delta(Intervals(two_days)), expected)
 
 
 def test_the_registry_keeps_the_newest_size_whatever_the_order_of_batches(spark, tmp_path):
@@ -160,7 +168,7 @@ def test_the_warehouse_keeps_its_tables_in_step(spark, lookups, tmp_path, monkey
 
     late = deliveries_of(spark, delivered(replica(3, size=50), 5))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(HistoryStore, "merge", _stop)
+        patch.setattr(DailyRollup, "load_days", _stop)
         warehouse.merge(late)
     assert warehouse.merge(late) == [january(3)]
     assert warehouse.merge(deliveries_of(spark, delivered(replica(3, size=1), 4))) == []
@@ -172,14 +180,36 @@ def test_the_warehouse_keeps_its_tables_in_step(spark, lookups, tmp_path, monkey
     assert_same_rows(warehouse.deltas.read(), [("disk_a", str(january(day)), *sums) for day, sums in changes.items()])
 
 
-def test_a_reload_that_stops_still_corrects_the_days_whose_rows_it_replaced(spark, lookups, tmp_path, monkeypatch):
+@pytest.mark.parametrize("step", [(HistoryStore, "_settled"), (DailyDeltaStore, "correct")], ids=lambda step: step[1])
+def test_a_reload_that_stops_still_corrects_the_days_that_it_replaced(spark, lookups, tmp_path, monkeypatch, step):
     warehouse, second = Warehouse(spark, str(tmp_path), lookups), Period.of_day(january(2))
     misfiled = replica(1, snapshot_dir=replica(2)["snapshot_dir"])
     warehouse.load(export(tmp_path / "exports", misfiled, replica(2)), second)
     base_dir = export(tmp_path / "exports", replica(2))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Quarantine, "examine", _stop)
+        patch.setattr(*step, _stop)
         warehouse.load(base_dir, second)
     assert warehouse.load(base_dir, second) == [january(1), january(2)]
     assert _bytes_per_day(warehouse.rollup) == {"2": 100}
     assert_same_rows(warehouse.deltas.read(), [("disk_a", "2025-01-02", 100, 0)])
+
+
+def test_a_nightly_run_opens_only_what_it_needs_and_counts_misdated_rows(spark, lookups, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), lookups)
+    warehouse.adopt(history_of(spark, *(replica(day) for day in (1, 2, 3, 4))))
+    (first_day,) = tmp_path.glob("block_replicas.parquet/snapshot_date=2025-01-01/*/*.parquet")
+    first_day.write_bytes(b"made unreadable for the test")
+    before = stored_files(tmp_path / "node_delta" / "deltas")
+
+    misdated = replica(3, "b2", size=7, snapshot_dir=replica(5)["snapshot_dir"])
+    base_dir = export(tmp_path / "exports", replica(4, size=110), replica(5, size=90), replica(5, size=90), misdated)
+    assert warehouse.load_new(base_dir) == [january(3), january(4), january(5)]
+    assert warehouse.load_new(base_dir) == []
+
+    sums = {1: (100, 100, 0), 2: (100, 0, 0), 3: (107, 7, 0), 4: (110, 10, -7), 5: (180, 0, -20)}
+    assert_same_rows(warehouse.accounts(), [("disk_a", str(january(day)), *own) for day, own in sums.items()])
+    assert _bytes_per_day(warehouse.rollup) == {str(day): own[0] for day, own in sums.items()}
+    assert rewritten(before, stored_files(tmp_path / "node_delta" / "deltas")) == [f"date=2025-01-0{n}" for n in "345"]
+    assert len(warehouse.history.holding([january(3)]).inputFiles()) == 2
+    (opened,) = redundancy.node_sole_copies(spark, str(tmp_path)).inputFiles()
+    assert "snapshot_date=2025-01-05" in opened
