@@ -5,7 +5,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +15,7 @@ from stocktake.jobs.warehouse import Warehouse
 from stocktake.plans.options import TYPED_AGGREGATIONS, Options
 from stocktake.plans.period import ALL_TIME, Period
 from stocktake.plans.request import DEFAULT_AGGREGATION, DEFAULT_KEYS, DEFAULT_MEASURES, InvalidRequest
-from stocktake.queries.catalog import default_settings, read_settings, ready_made_reports
+from stocktake.queries.catalog import read_settings, ready_made_reports, settings_of
 from stocktake.schema import KEYS, MEASURES
 from stocktake.session import build_session
 from stocktake.sources.lookups import Lookups
@@ -68,10 +68,11 @@ def report(arguments: Namespace) -> None:
 
 
 def load(arguments: Namespace) -> None:
-    """The daily run: store CSV snapshots as a typed history, with daily occupancy and node deltas."""
+    """The nightly run: store new CSV snapshots as a typed history, with daily occupancy and node deltas."""
     spark = _session(arguments)
     warehouse = Warehouse(spark, arguments.data, _lookups(spark, arguments))
-    _print_days(warehouse.load(arguments.basedir, arguments.days or Period.of_day(datetime.now(UTC).date())))
+    base_dir, days = arguments.basedir, arguments.days
+    _print_days(warehouse.load(base_dir, days) if days else warehouse.load_new(base_dir))
 
 
 def merge(arguments: Namespace) -> None:
@@ -106,8 +107,7 @@ def query(arguments: Namespace) -> None:
 def queries(_: Namespace) -> None:
     """List the ready-made reports and their settings."""
     for name, ready_made in ready_made_reports().items():
-        settings = (f"[{setting}={default}]" for setting, default in default_settings(ready_made).items())
-        print(f"{name:34}{_summary(ready_made)}", *settings)
+        print(f"{name:34}{_summary(ready_made)}", *settings_of(ready_made))
 
 
 def _session(arguments: Namespace) -> SparkSession:
@@ -157,7 +157,7 @@ def _parser() -> ArgumentParser:
     option = command(load, lists, spark)
     option("--basedir", required=True, help=base_dir)
     option("--data", required=True, help=data_dir)
-    option("--days", type=Period.parse, metavar="FIRST..LAST", help="the days to load (default: today)")
+    option("--days", type=Period.parse, metavar="FIRST..LAST", help="days to load, also again (default: all new)")
 
     option = command(merge, lists, spark)
     option("--data", required=True, help=f"{data_dir}; the deliveries are its late_replicas")

@@ -3,7 +3,9 @@
 import inspect
 import json
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from datetime import date
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
@@ -26,8 +28,14 @@ from stocktake.queries import (
 
 Report = Callable[..., DataFrame]
 
-# How a setting is read, by the type of its default. Anything else is text.
-_READERS = {date: date.fromisoformat, Period: Period.parse, Intervals: Intervals.parse, int: int, bool: json.loads}
+# How a setting of each type is written, and what reads it.
+_FORMS = {
+    str: ("TEXT", str),
+    bool: ("true|false", json.loads),
+    date: ("YYYY-MM-DD", date.fromisoformat),
+    Period: ("FIRST..LAST", Period.parse),
+    Intervals: ("FIRST..LAST/DAYS", Intervals.parse),
+}
 
 _MODULES = (
     reports,
@@ -55,23 +63,41 @@ def ready_made_reports() -> dict[str, Report]:
     }
 
 
-def default_settings(report: Report) -> dict[str, object]:
-    """The parameters of a report besides the session and the data folder."""
-    parameters = inspect.signature(report).parameters.values()
-    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+@dataclass(frozen=True)
+class Setting:
+    """A parameter of a report besides the session and the data folder."""
+
+    name: str
+    form: str
+    read: Callable[[str], object]
+    required: bool
+
+    def __str__(self) -> str:
+        return f"{self.name}={self.form}" if self.required else f"[{self.name}={self.form}]"
+
+
+def settings_of(report: Report) -> list[Setting]:
+    settings = []
+    for parameter in list(inspect.signature(report).parameters.values())[2:]:
+        kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
+        settings.append(Setting(parameter.name, *_FORMS[kind], required=parameter.default is parameter.empty))
+    return settings
 
 
 def read_settings(report: Report, assignments: Iterable[str]) -> dict[str, object]:
     """Turn ``name=value`` texts into arguments. Raises :class:`InvalidRequest` with all faults."""
-    defaults, settings, faults = default_settings(report), {}, {}
-    for name, _, text in (assignment.partition("=") for assignment in assignments):
-        if name not in defaults:
-            faults[name] = f"{report.__name__} takes {', '.join(defaults) or 'no settings'}"
+    known = {setting.name: setting for setting in settings_of(report)}
+    texts = dict(assignment.partition("=")[::2] for assignment in assignments)
+    arguments = {}
+    faults = {name: f"give {setting}" for name, setting in known.items() if setting.required and name not in texts}
+    for name, text in texts.items():
+        if name not in known:
+            faults[name] = f"{report.__name__} takes {', '.join(known) or 'no settings'}"
             continue
         try:
-            settings[name] = _READERS.get(type(defaults[name]), str)(text)
+            arguments[name] = known[name].read(text)
         except ValueError:
-            faults[name] = f"{text!r} is not written like {str(defaults[name]).lower()}"
+            faults[name] = f"{text!r} is not written like {known[name].form}"
     if faults:
         raise InvalidRequest(faults)
-    return settings
+    return arguments

@@ -1,15 +1,12 @@
 """Changes between snapshot days, and the lives of replicas."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktake.analyses import changes, lifecycle
-from stocktake.queries.defaults import ACCOUNTING_PERIOD
 from stocktake.sources.tables import Tables
 
-_MONTH_START = ACCOUNTING_PERIOD.last.replace(day=1)
-
 
 def node_stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's daily opening stock, arrivals, growth, shrinkage, removals and closing stock."""
@@ -39,10 +36,13 @@ def file_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_diff(
-    spark: SparkSession, data_dir: str, old_day: date = _MONTH_START, new_day: date = ACCOUNTING_PERIOD.last
+    spark: SparkSession, data_dir: str, old_day: date | None = None, new_day: date | None = None
 ) -> DataFrame:
-    """The replicas that were added, removed or changed between two days."""
-    return changes.compare_days(Tables(spark, data_dir).history, old_day, new_day)
+    """The replicas that were added, removed or changed between two days, by default the last two."""
+    tables = Tables(spark, data_dir)
+    new_day = new_day or tables.span.last
+    old_day = old_day or max((day for day in tables.days if day < new_day), default=new_day - timedelta(days=1))
+    return changes.compare_days(tables.holding({old_day, new_day}), old_day, new_day)
 
 
 def replica_presence_spells(spark: SparkSession, data_dir: str) -> DataFrame:

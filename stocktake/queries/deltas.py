@@ -1,4 +1,7 @@
-"""Gains and losses over fixed intervals, and the views that explain them."""
+"""Gains and losses over fixed intervals, and the views that explain them.
+
+Unless ``intervals`` are given, they run from the first snapshot day to the last.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,52 +11,61 @@ from stocktake.operators.delta import replica_delta
 from stocktake.operators.report import answer
 from stocktake.plans.period import Intervals
 from stocktake.plans.request import DeltaRequest
-from stocktake.queries.defaults import DAILY, FIVE_DAILY, MAIN_TIER, WEEKLY
 from stocktake.sinks.workspace import new_folder
 from stocktake.sources.tables import Tables
 
 
+def _rows_and_intervals(
+    spark: SparkSession, data_dir: str, intervals: Intervals | None, days: int
+) -> tuple[DataFrame, Intervals]:
+    tables = Tables(spark, data_dir)
+    intervals = intervals or Intervals(tables.span, days)
+    return tables.holding(intervals.period), intervals
+
+
 def node_delta_full_history(
-    spark: SparkSession, data_dir: str, intervals: Intervals = DAILY, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, intervals: Intervals | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Bytes gained and lost per node and day, written to a run folder."""
-    report = answer(Tables(spark, data_dir).history, DeltaRequest(intervals))
-    return deliver(report, output_dir or new_folder(spark, "reports")).rows
+    rows, intervals = _rows_and_intervals(spark, data_dir, intervals, days=1)
+    return deliver(answer(rows, DeltaRequest(intervals)), output_dir or new_folder(spark, "reports")).rows
 
 
-def node_delta_weekly(spark: SparkSession, data_dir: str, intervals: Intervals = WEEKLY) -> DataFrame:
+def node_delta_weekly(spark: SparkSession, data_dir: str, intervals: Intervals | None = None) -> DataFrame:
     """Bytes gained and lost per node and week."""
-    return answer(Tables(spark, data_dir).history, DeltaRequest(intervals))
+    rows, intervals = _rows_and_intervals(spark, data_dir, intervals, days=7)
+    return answer(rows, DeltaRequest(intervals))
 
 
 def node_delta_filtered(
-    spark: SparkSession, data_dir: str, intervals: Intervals = FIVE_DAILY, tier: str = MAIN_TIER
+    spark: SparkSession, data_dir: str, intervals: Intervals | None = None, *, tier: str
 ) -> DataFrame:
-    """Files of one data tier gained and lost per node and interval."""
-    return answer(Tables(spark, data_dir).history, DeltaRequest(intervals, "br_node_files", {"data_tier": tier}))
+    """Files of one data tier gained and lost per node and five days."""
+    rows, intervals = _rows_and_intervals(spark, data_dir, intervals, days=5)
+    return answer(rows, DeltaRequest(intervals, "br_node_files", {"data_tier": tier}))
 
 
-def delta_per_replica(spark: SparkSession, data_dir: str, intervals: Intervals = FIVE_DAILY) -> DataFrame:
-    """Each replica's stock and its gain or loss of bytes in each interval."""
-    deltas = replica_delta(Tables(spark, data_dir).history, intervals, "br_node_bytes")
+def delta_per_replica(spark: SparkSession, data_dir: str, intervals: Intervals | None = None) -> DataFrame:
+    """Each replica's stock and its gain or loss of bytes, every five days."""
+    deltas = replica_delta(*_rows_and_intervals(spark, data_dir, intervals, days=5), "br_node_bytes")
     return deltas.withColumnRenamed("stock", "stock_bytes")
 
 
-def interval_calendar(spark: SparkSession, data_dir: str, intervals: Intervals = WEEKLY) -> DataFrame:
-    """The intervals with their snapshot coverage."""
-    return coverage(Tables(spark, data_dir).history, intervals)
+def interval_calendar(spark: SparkSession, data_dir: str, intervals: Intervals | None = None) -> DataFrame:
+    """The weeks with their snapshot coverage."""
+    return coverage(*_rows_and_intervals(spark, data_dir, intervals, days=7))
 
 
-def interval_end_stock(spark: SparkSession, data_dir: str, intervals: Intervals = WEEKLY) -> DataFrame:
-    """Each replica's newest size in each interval and its stock at the interval's end."""
-    return end_stock(Tables(spark, data_dir).history, intervals)
+def interval_end_stock(spark: SparkSession, data_dir: str, intervals: Intervals | None = None) -> DataFrame:
+    """Each replica's newest size in each week and its stock at the week's end."""
+    return end_stock(*_rows_and_intervals(spark, data_dir, intervals, days=7))
 
 
-def surviving_replicas(spark: SparkSession, data_dir: str, intervals: Intervals = FIVE_DAILY) -> DataFrame:
-    """How many of a node's replicas are still seen in the following interval."""
-    return survivors(Tables(spark, data_dir).history, intervals)
+def surviving_replicas(spark: SparkSession, data_dir: str, intervals: Intervals | None = None) -> DataFrame:
+    """How many of a node's replicas of five days are still seen in the next five."""
+    return survivors(*_rows_and_intervals(spark, data_dir, intervals, days=5))
 
 
-def vanished_replicas(spark: SparkSession, data_dir: str, intervals: Intervals = FIVE_DAILY) -> DataFrame:
-    """The replicas that were seen in one interval and not in the next."""
-    return vanished(Tables(spark, data_dir).history, intervals)
+def vanished_replicas(spark: SparkSession, data_dir: str, intervals: Intervals | None = None) -> DataFrame:
+    """The replicas that were seen in five days and not in the next five."""
+    return vanished(*_rows_and_intervals(spark, data_dir, intervals, days=5))

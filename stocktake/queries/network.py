@@ -2,18 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktake.analyses import cover, network, rebalance
+from stocktake.analyses import capacity, cover, network, rebalance
 from stocktake.sources.tables import Tables
 
 
 def node_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much content any two nodes currently have in common."""
-    return network.overlap(Tables(spark, data_dir).history)
+    return network.overlap(Tables(spark, data_dir).latest)
 
 
 def node_sharing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes that mirror each other's content, directly or through other nodes."""
-    return network.sharing_groups(Tables(spark, data_dir).history)
+    return network.sharing_groups(Tables(spark, data_dir).latest)
 
 
 def block_moves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,10 +29,14 @@ def node_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_node_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each dataset, a small set of disk nodes from which all its blocks on disk can be read."""
     tables = Tables(spark, data_dir)
-    return cover.disk_cover(tables.history, tables.lookups)
+    return cover.disk_cover(tables.latest, tables.lookups)
 
 
 def disk_rebalance_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Block moves that even out disk occupancy, keeping datasets together and copies apart."""
+    """Block moves that even out disk occupancy, keeping datasets together and copies apart.
+
+    Empty disk nodes receive data too, unless the folder has a hardware inventory that shows them retired.
+    """
     tables = Tables(spark, data_dir)
-    return rebalance.plan_moves(tables.history, tables.lookups)
+    retired = capacity.retired_nodes(tables.pools, tables.span.last)
+    return rebalance.plan_moves(tables.latest, tables.lookups, retired=retired)

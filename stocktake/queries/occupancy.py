@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocktake.analyses import occupancy, trends
+from stocktake.analyses import capacity, occupancy, trends
 from stocktake.operators.report import answer
 from stocktake.plans.period import Period
 from stocktake.plans.request import OCCUPANCY, AggregateRequest
-from stocktake.queries.defaults import ACCOUNTING_PERIOD
 from stocktake.sources.tables import Tables
 
 
@@ -19,12 +18,12 @@ def occupancy_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 def node_tier_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current space of each data tier on each node, with the node's kind and technology."""
     tables = Tables(spark, data_dir)
-    return occupancy.by_node_and_tier(tables.history, tables.lookups)
+    return occupancy.by_node_and_tier(tables.latest, tables.lookups)
 
 
 def top_datasets_per_node(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten datasets that currently take the most space on each node."""
-    return occupancy.largest_datasets(Tables(spark, data_dir).history)
+    return occupancy.largest_datasets(Tables(spark, data_dir).latest)
 
 
 def group_monthly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +35,14 @@ def group_monthly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def replica_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old the current replicas are on each kind of node, in bands of 30 days."""
     tables = Tables(spark, data_dir)
-    return occupancy.age_profile(tables.history, tables.lookups)
+    return occupancy.age_profile(tables.latest, tables.lookups)
 
 
-def node_occupancy_series(spark: SparkSession, data_dir: str, period: Period = ACCOUNTING_PERIOD) -> DataFrame:
-    """A gapless daily occupancy series per node, ready for charts."""
-    return trends.node_series(Tables(spark, data_dir).history, period)
+def node_occupancy_series(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """A gapless daily occupancy series per node, ready for charts, by default over the whole history."""
+    tables = Tables(spark, data_dir)
+    period = period or tables.span
+    return trends.node_series(tables.holding(period), period)
 
 
 def occupancy_chart_series(spark: SparkSession, data_dir: str, key: str = "data_tier") -> DataFrame:
@@ -56,6 +57,12 @@ def node_growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.growth_forecast(Tables(spark, data_dir).history)
 
 
+def node_capacity_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full each node is and when it runs out of space, allowing for hardware that comes and goes."""
+    tables = Tables(spark, data_dir)
+    return capacity.outlook(tables.history, tables.pools)
+
+
 def node_change_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a node changed far more than usual, as in mass deletions or broken exports."""
     return trends.change_outliers(Tables(spark, data_dir).history)

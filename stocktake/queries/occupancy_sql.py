@@ -86,3 +86,26 @@ bands AS (
     FROM closing LEFT JOIN bands ON label = data_tier GROUP BY ALL
 )
 SELECT *, bytes / nullif(sum(bytes) OVER (PARTITION BY day), 0) AS share FROM points"""
+
+NODE_CAPACITY_OUTLOOK = f"""{WITH_HOLDINGS}, occupied AS (
+    SELECT node_id, day - (SELECT max(day) FROM days) AS x, {TOTAL.format("bytes")} AS bytes
+    FROM (SELECT node_id, day, max(br_node_bytes) AS bytes FROM block_replicas JOIN days USING (now_sec)
+          WHERE block_name IS NOT NULL AND node_id IS NOT NULL GROUP BY block_name, node_id, day)
+    GROUP BY node_id, day
+), trends AS (
+    SELECT node_id, max(bytes) FILTER (x = 0) AS used, if(count(*) > 1, regr_slope(bytes, x), 0) AS growth
+    FROM occupied GROUP BY node_id
+), coming AS (
+    SELECT node_id, used, coalesce(growth, 0) AS growth, unnest(range(366))::INT AS n
+    FROM trends FULL JOIN (SELECT DISTINCT node_id FROM storage_pools) USING (node_id)
+), capacities AS (
+    SELECT c.*, {TOTAL.format("pool_bytes")} AS capacity
+    FROM (SELECT *, (SELECT max(day) FROM days) + n AS day FROM coming) c
+    LEFT JOIN storage_pools p
+        ON p.node_id = c.node_id AND pool_bytes > 0 AND day BETWEEN first_day AND coalesce(last_day, day)
+    GROUP BY ALL
+)
+SELECT node_id, coalesce(used, 0) AS used_bytes, arg_min(capacity, n) AS capacity_bytes,
+    used_bytes / nullif(capacity_bytes, 0) AS fill_level,
+    min(day) FILTER (coalesce(used, 0) + n * growth > capacity) AS full_day
+FROM capacities GROUP BY node_id, used HAVING used IS NOT NULL OR capacity_bytes > 0"""

@@ -1,6 +1,6 @@
 """Predictions and clusters learned from the history."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,22 +10,25 @@ from stocktake.models.transfer_time import predict_transfer_hours
 from stocktake.models.trend_clusters import cluster_datasets
 from stocktake.sources.tables import Tables
 
+_WEEK = timedelta(days=7)
 
-def replica_removal_model(spark: SparkSession, data_dir: str, day: date = date(2025, 1, 24)) -> DataFrame:
-    """How likely each replica of one day is to be gone a week later."""
+
+def replica_removal_model(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """How likely each replica of one day, by default the last, is to be gone a week later."""
     tables = Tables(spark, data_dir)
-    return predict_removal(tables.history, tables.lookups, day)
+    return predict_removal(tables.history, tables.lookups, day or tables.span.last)
 
 
-def transfer_time_model(spark: SparkSession, data_dir: str, since: date = date(2025, 1, 20)) -> DataFrame:
-    """How long each transfer first seen on or after a given day will take."""
-    return predict_transfer_hours(Tables(spark, data_dir).history, since)
+def transfer_time_model(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
+    """How long each transfer will take that was first seen since a given day, by default in the last week."""
+    tables = Tables(spark, data_dir)
+    return predict_transfer_hours(tables.history, since or tables.span.last - _WEEK)
 
 
-def owner_group_model(spark: SparkSession, data_dir: str, settled_before: date = date(2025, 1, 15)) -> DataFrame:
-    """A suggested user group for each current replica that is unowned or recent."""
+def owner_group_model(spark: SparkSession, data_dir: str, settled_before: date | None = None) -> DataFrame:
+    """A suggested user group for each current replica that is unowned or recent, by default up to two weeks old."""
     tables = Tables(spark, data_dir)
-    return suggest_owners(tables.history, tables.lookups, settled_before)
+    return suggest_owners(tables.latest, tables.lookups, settled_before or tables.span.last - 2 * _WEEK)
 
 
 def dataset_trend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

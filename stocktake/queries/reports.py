@@ -9,7 +9,6 @@ from stocktake.jobs.report import deliver
 from stocktake.operators.enrich import enrich
 from stocktake.operators.report import answer
 from stocktake.plans.request import DAILY_OCCUPANCY, OCCUPANCY, AggregateRequest
-from stocktake.queries.defaults import MAIN_ARCHIVE
 from stocktake.schema import DERIVED_KEYS, MEASURES, REPLICA
 from stocktake.sources.tables import Tables
 
@@ -64,7 +63,7 @@ def totals_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir, AggregateRequest(("now_sec",), _HELD))
 
 
-def node_filter_report(spark: SparkSession, data_dir: str, node: str = MAIN_ARCHIVE) -> DataFrame:
+def node_filter_report(spark: SparkSession, data_dir: str, *, node: str) -> DataFrame:
     """One node's files and bytes of each dataset, day by day."""
     return _report(spark, data_dir, AggregateRequest(("now", "dataset_name"), _HELD, filters={"node_name": node}))
 

@@ -1,4 +1,4 @@
-"""The table of report calls: checking them and running them."""
+"""The table of report calls: checking them and running them. Calls without dates mean the real ``today``."""
 
 from datetime import date
 
@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from stocktake.jobs.requests import RequestRunner, stack_aggregates, stack_deltas
 from stocktake.operators.validation import validate_requests
 from stocktake.plans.options import AGGREGATE, DELTA
-from stocktake.queries.defaults import ACCOUNTING_PERIOD
 from stocktake.sinks.workspace import new_folder
 from stocktake.sources.tables import Tables
 
@@ -18,7 +17,7 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_reports_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = ACCOUNTING_PERIOD.last
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date | None = None
 ) -> DataFrame:
     """Run every valid aggregation call to its own run folder, and return all results stacked."""
     tables = Tables(spark, data_dir)
@@ -27,7 +26,7 @@ def request_reports_job(
 
 
 def request_deltas_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date = ACCOUNTING_PERIOD.last
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date | None = None
 ) -> DataFrame:
     """Run every valid delta call to its own run folder, and return all results stacked."""
     tables = Tables(spark, data_dir)

@@ -16,7 +16,6 @@ from stocktake.jobs.rollup import DailyRollup
 from stocktake.jobs.stock import StockTable
 from stocktake.jobs.versions import VersionStore
 from stocktake.plans.period import Intervals, Period
-from stocktake.queries.defaults import ACCOUNTING_PERIOD, WEEKLY, YEAR_END
 from stocktake.sinks.workspace import new_folder
 from stocktake.sources.tables import Tables
 
@@ -49,37 +48,34 @@ def late_snapshot_merge(spark: SparkSession, data_dir: str, path: str | None = N
 
 
 def incremental_delta_job(
-    spark: SparkSession, data_dir: str, path: str | None = None, period: Period = ACCOUNTING_PERIOD
+    spark: SparkSession, data_dir: str, path: str | None = None, period: Period | None = None
 ) -> DataFrame:
     """Store the daily node deltas in one long run, and add the last two days in a run each."""
-    history = Tables(spark, data_dir).history
+    tables = Tables(spark, data_dir)
+    period = period or tables.span
     deltas = DailyDeltaStore(spark, path or new_folder(spark, "daily-delta"), period.first)
     for days_left in (2, 1, 0):
-        deltas.extend(history, until=period.last - timedelta(days=days_left))
+        deltas.extend(tables.history, until=period.last - timedelta(days=days_left))
     return deltas.read()
 
 
 def bucketed_delta_job(
-    spark: SparkSession, data_dir: str, path: str | None = None, intervals: Intervals = WEEKLY, buckets: int = 0
+    spark: SparkSession, data_dir: str, path: str | None = None, intervals: Intervals | None = None
 ) -> DataFrame:
-    """Store daily stock bucketed by replica, and take node deltas from it without shuffling replicas.
-
-    Unless ``buckets`` is given, there is one for each core of the cluster.
-    """
-    stock = StockTable(spark, path or new_folder(spark, "stock"), buckets or spark.sparkContext.defaultParallelism)
-    stock.load(Tables(spark, data_dir).history)
-    return stock.node_delta(intervals)
+    """Store daily stock bucketed by replica, and take weekly node deltas from it without shuffling replicas."""
+    tables = Tables(spark, data_dir)
+    stock = StockTable(spark, path or new_folder(spark, "stock"))
+    stock.load(tables.history)
+    return stock.node_delta(intervals or Intervals(tables.span, 7))
 
 
-def replica_registry_upsert(
-    spark: SparkSession, data_dir: str, path: str | None = None, period: Period = ACCOUNTING_PERIOD
-) -> DataFrame:
-    """Fill the replica registry with the rows before the period's last day, then upsert the rest."""
-    history = Tables(spark, data_dir).history
+def replica_registry_upsert(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Fill the replica registry with the rows before the last snapshot day, then upsert the rest."""
+    tables = Tables(spark, data_dir)
     registry = ReplicaRegistry(spark, path or new_folder(spark, "registry"))
-    earlier = F.col("now_sec") < day_start(period.last)
-    registry.upsert(history.where(earlier))
-    registry.upsert(history.where(~earlier))
+    earlier = F.col("now_sec") < day_start(tables.span.last)
+    registry.upsert(tables.history.where(earlier))
+    registry.upsert(tables.history.where(~earlier))
     return registry.read()
 
 
@@ -90,7 +86,7 @@ def replica_version_history(spark: SparkSession, data_dir: str, path: str | None
     return versions.read()
 
 
-def restored_holdings(spark: SparkSession, data_dir: str, path: str | None = None, day: date = YEAR_END) -> DataFrame:
+def restored_holdings(spark: SparkSession, data_dir: str, path: str | None = None, *, day: date) -> DataFrame:
     """Condense the history into versions, and restore one day's replicas from the versions alone."""
     versions = VersionStore(spark, path or new_folder(spark, "versions"))
     versions.rebuild(Tables(spark, data_dir).history)

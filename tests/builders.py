@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stocktake import Lookups
 from stocktake.functions.days import day_start
 from stocktake.schema import DELIVERY_DDL, HISTORY_DDL, LINE_DDL, SNAPSHOT_COLUMNS
-from stocktake.sources.tables import GROUP_DDL, NODE_DDL, REQUEST_DDL
+from stocktake.sources.tables import GROUP_DDL, NODE_DDL, POOL_DDL, REQUEST_DDL
 
 NODE_IDS = {"disk_a": 1, "disk_b": 2, "disk_c": 3, "disk_d": 4, "disk_e": 5, "disk_f": 6, "tape": 7, "buffer": 8}
 
@@ -30,6 +30,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
     "boolean": pa.bool_(),
+    "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
@@ -115,6 +116,7 @@ def write_tables(
     requests: Sequence[dict] = (),
     groups: Sequence[tuple] = GROUP_LINES,
     nodes: Sequence[tuple] = NODE_LINES,
+    pools: Sequence[tuple] = (),
 ) -> str:
     """Write a data folder as :class:`stocktake.Tables` reads it."""
     tables = {
@@ -124,6 +126,7 @@ def write_tables(
         "report_requests": (requests, REQUEST_DDL),
         "user_groups": (groups, GROUP_DDL),
         "storage_nodes": (nodes, NODE_DDL),
+        "storage_pools": (pools, POOL_DDL),
     }
     for name, (rows, ddl) in tables.items():
         write_parquet(folder / f"{name}.parquet", rows, ddl)

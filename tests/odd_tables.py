@@ -5,7 +5,7 @@ from pathlib import Path
 from random import Random
 
 from stocktake.schema import SNAPSHOT_COLUMNS
-from tests.builders import GROUP_LINES, NODE_IDS, csv_line, delivered, replica, write_tables
+from tests.builders import GROUP_LINES, NODE_IDS, csv_line, delivered, january, replica, write_tables
 
 DATASETS = [
     "/Beam/Era1-v1/TRACKS",
@@ -76,7 +76,8 @@ def write_odd_tables(folder: Path, seed: int = 7) -> str:
     chance = Random(seed)
     history = odd_history(chance, range(-17, 34))
     groups = [*GROUP_LINES, (6, 5, "null"), (7, 6, "unknown")]
-    return write_tables(folder, history, _deliveries(chance, history), _lines(chance), _requests(), groups)
+    deliveries, lines = _deliveries(chance, history), _lines(chance)
+    return write_tables(folder, history, deliveries, lines, _requests(), groups, pools=_pools(chance))
 
 
 def odd_history(chance: Random, days: range) -> list[dict]:
@@ -168,6 +169,13 @@ def _line(chance: Random, row: dict) -> str:
     )
 
 
+def _pools(chance: Random) -> list[tuple]:
+    """Pools that are gone, ordered, unsized or end before they begin, also of nodes that hold nothing."""
+    nodes, sizes = [1, 2, 3, 4, 7, 8, 50, 51, 99], [None, -5.0, 0.0, 4001.0, 9001.0, 30_001.0]
+    days = [january(day) for day in (-400, -400, 0, 32, 33, 34, 90, 500)]
+    return [(number, *map(chance.choice, (nodes, sizes, days, [None, None, *days]))) for number in range(90)]
+
+
 def _requests() -> list[dict]:
     dates = {"fromdate": "2024-12-20", "todate": "2025-01-28"}
     calls = [dates | call if call else call for call in _CALLS]

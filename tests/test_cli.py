@@ -50,19 +50,22 @@ def test_a_faulty_command_ends_with_one_message(run, tmp_path):
     (message,) = run("report --keys site --aggregations median", USAGE_ERROR)
     assert all(part in message for part in ("keys: 'site'", "aggregations: 'median'", "source:"))
     (message,) = run("query snapshot_diff old_day=monday node=tape --data nowhere", USAGE_ERROR)
-    assert "'monday' is not written like 2025-01-01" in message and "takes old_day, new_day" in message
+    assert "'monday' is not written like YYYY-MM-DD" in message and "takes old_day, new_day" in message
+    assert "give node=TEXT" in run("query node_filter_report --data nowhere", USAGE_ERROR)[0]
     assert "does not exist" in run(f"report --basedir {tmp_path}/nowhere", USAGE_ERROR)[0]
 
 
 def test_a_loaded_and_corrected_folder_answers_reports_and_queries(run, base_dir, data, tmp_path):
     loaded = run(f"load --basedir {base_dir} --data {data} --days 2025-01-01..2025-01-02")
     assert loaded == ["2 days brought up to date: 2025-01-01 2025-01-02"]
+    assert run(f"load --basedir {base_dir} --data {data}") == ["0 days brought up to date:"]
     write_parquet(data / "late_replicas.parquet", [delivered(replica(2, size=60), 3)], DELIVERY_DDL)
     assert run(f"merge --data {data}")[0].endswith(": 2025-01-02")
     expected = [["disk_a", "2025-01-01", "100.0", "0.0"], ["disk_a", "2025-01-02", "0.0", "-40.0"]]
     for command in (
         "report --fromdate 2025-01-01 --todate 2025-01-02 --results br_node_bytes --aggregations delta",
         "query node_delta_weekly intervals=2025-01-01..2025-01-02/1",
+        "query node_delta_full_history",
     ):
         (folder,) = run(f"{command} --data {data} --fout {tmp_path}/out")
         assert sorted(run_folder_rows(folder)) == expected
@@ -84,7 +87,8 @@ def test_requests(run, tmp_path):
 def test_every_ready_made_report_is_listed_with_its_purpose_and_settings(run):
     listed = dict(line.split(maxsplit=1) for line in run("queries"))
     assert list(listed) == list(ready_made_reports())
-    assert listed["node_delta_weekly"].endswith("per node and week. [intervals=2024-12-16..2025-01-31/7]")
+    assert listed["node_delta_weekly"].endswith("per node and week. [intervals=FIRST..LAST/DAYS]")
+    assert listed["node_filter_report"].endswith(" node=TEXT")
 
 
 @pytest.mark.parametrize("page", ["README.md", "docs/reports.md"])

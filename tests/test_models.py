@@ -1,7 +1,7 @@
 """The models: their accuracy on held-out rows, what they may not see, and that reruns agree."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from stocktake import Period, Tables
 from stocktake.functions.days import day_start
 from stocktake.models.ownership import suggest_owners
-from stocktake.models.removal import predict_removal
+from stocktake.models.removal import predict_removal, removal_examples
 from stocktake.models.transfer_time import predict_transfer_hours
 from stocktake.models.trend_clusters import cluster_datasets
-from stocktake.queries import predictions
+from stocktake.queries import predictions, winter_closing
 from stocktake.queries.shared_sql import COMPLETE, WITH_HOLDINGS
 from tests.builders import history_of, january, replica
 from tests.compare import assert_same_rows, sql_rows, values
@@ -36,18 +36,25 @@ SELECT dataset_name, day_no, sum(coalesce(br_node_bytes, 0)) FROM daily WHERE da
 
 
 def test_every_replica_of_the_day_gets_a_removal_probability(spark, any_data):
-    scored = predictions.replica_removal_model(spark, any_data).collect()
+    scored = winter_closing.replica_removal_model(spark, any_data).collect()
     assert_same_rows([row[:3] for row in scored], sql_rows(REMOVALS, any_data))
     assert all(0 <= row.probability <= 1 for row in scored)
 
 
 def test_removed_replicas_are_ranked_above_kept_ones(spark, large_data):
-    scored = predictions.replica_removal_model(spark, large_data).toPandas()
+    scored = winter_closing.replica_removal_model(spark, large_data).toPandas()
     removed, kept = scored.removed.sum(), (~scored.removed).sum()
     area_under_curve = (scored.probability.rank()[scored.removed].mean() - (removed + 1) / 2) / kept
     assert area_under_curve >= 0.7
 
 
+def test_the_week_before_a_mass_deletion_gives_labels_like_any_other(spark):
+    blocks = {1: 10, 2: 10, 3: 10, 8: 10, 9: 1}
+    rows = history_of(spark, *(replica(day, f"b{number}") for day, held in blocks.items() for number in range(held)))
+    labels = removal_examples(rows, january(9), timedelta(days=7)).groupBy("day", "removed").count()
+    assert_same_rows(labels, [(january(1), False, 10), (january(2), False, 1), (january(2), True, 9)])
+
+
 def test_removal_probabilities_depend_neither_on_later_rows_nor_on_partitioning(spark, resized_spark, medium_data):
     whole, other = Tables(spark, medium_data), Tables(resized_spark, medium_data)
     until_then = other.history.where(Period(date.min, january(24)).covers())
@@ -59,14 +66,14 @@ def test_removal_probabilities_depend_neither_on_later_rows_nor_on_partitioning(
 
 def test_every_new_transfer_gets_a_positive_prediction(spark, any_data):
     sql = f"SELECT block_name, node_name, hours FROM {TRANSFERS} WHERE began >= {day_start(january(20))}"
-    predicted = predictions.transfer_time_model(spark, any_data).collect()
+    predicted = winter_closing.transfer_time_model(spark, any_data).collect()
     assert_same_rows([row[:3] for row in predicted], sql_rows(sql, any_data))
     assert all(0 < row.predicted_hours < math.inf for row in predicted)
 
 
 def test_transfer_times_are_predicted_better_than_by_the_median(spark, large_data):
     ((median,),) = sql_rows(f"SELECT median(hours) FROM {TRANSFERS} WHERE ended < {day_start(january(20))}", large_data)
-    finished = predictions.transfer_time_model(spark, large_data).dropna().toPandas()
+    finished = winter_closing.transfer_time_model(spark, large_data).dropna().toPandas()
     error, baseline = ((finished.actual_hours - guess).abs().mean() for guess in (finished.predicted_hours, median))
     assert error <= 0.8 * baseline
 
@@ -83,14 +90,14 @@ def test_transfer_predictions_depend_neither_on_later_rows_nor_on_partitioning(s
 def test_every_unowned_or_recent_replica_gets_a_known_group(spark, any_data):
     sql = f"{WITH_HOLDINGS} SELECT block_name, node_name, br_user_group_id FROM latest WHERE"
     known = {group for _, _, group in sql_rows(f"{sql} {SETTLED}", any_data)}
-    suggested = predictions.owner_group_model(spark, any_data).collect()
+    suggested = winter_closing.owner_group_model(spark, any_data).collect()
     assert_same_rows([row[:3] for row in suggested], sql_rows(f"{sql} NOT {SETTLED}", any_data))
     assert all(row.suggested_group_id in known and 0 <= row.confidence <= 1 for row in suggested)
 
 
 def test_owners_are_suggested_better_than_by_the_most_frequent_group(spark, large_data):
     ((usual,),) = sql_rows(f"{WITH_HOLDINGS} SELECT mode(br_user_group_id) FROM latest WHERE {SETTLED}", large_data)
-    owned = predictions.owner_group_model(spark, large_data).dropna().toPandas()
+    owned = winter_closing.owner_group_model(spark, large_data).dropna().toPandas()
     accuracy, baseline = ((owned.br_user_group_id == guess).mean() for guess in (owned.suggested_group_id, usual))
     assert accuracy >= baseline + 0.25
 

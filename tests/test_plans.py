@@ -10,9 +10,10 @@ from stocktake import Intervals, Period, Tables, answer
 from stocktake.jobs.history import HistoryStore
 from stocktake.jobs.stock import StockTable
 from stocktake.plans.request import OCCUPANCY
-from stocktake.queries import changes, deltas, occupancy, redundancy, reports
-from stocktake.queries.defaults import DAILY
-from tests.builders import history_of, january, lookups_of, replica
+from stocktake.queries import changes, deltas, network, occupancy, redundancy, reports, winter_closing
+from stocktake.sources.small import local_table
+from stocktake.streaming.aggregates import TransferTracker
+from tests.builders import history_of, january, lookups_of, replica, write_parquet
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +59,7 @@ def test_a_report_joins_only_the_lists_that_its_keys_need(cluster, small_data):
 
 
 def test_a_delta_shuffles_replicas_once_and_merges_them_first(cluster, small_data):
-    report = deltas.node_delta_weekly(cluster, small_data, DAILY)
+    report = deltas.node_delta_weekly(cluster, small_data, winter_closing.DAILY)
     assert ["block_name" in keys for keys in _shuffle_keys(report)] == [True, False]
     assert "partial_max" in _plan(report) and "Window" not in _plan(report)
 
@@ -74,10 +75,10 @@ def test_a_delta_from_bucketed_stock_shuffles_no_replicas(cluster, tmp_path):
 @pytest.mark.parametrize(
     ("report", "pushed"),
     [
-        (reports.node_filter_report, "EqualTo(node_name,"),
-        (deltas.node_delta_filtered, "StringContains(dataset_name,TRACKS)"),
-        (deltas.node_delta_weekly, "Or(And(GreaterThanOrEqual(now_sec,"),
-        (changes.snapshot_diff, "Or(And(GreaterThanOrEqual(now_sec,"),
+        (winter_closing.node_filter_report, "EqualTo(node_name,"),
+        (winter_closing.node_delta_filtered, "StringContains(dataset_name,TRACKS)"),
+        (winter_closing.node_delta_weekly, "Or(And(GreaterThanOrEqual(now_sec,"),
+        (winter_closing.snapshot_diff, "Or(And(GreaterThanOrEqual(now_sec,"),
         (redundancy.node_sole_copies, "EqualTo(now_sec,"),
     ],
     ids=lambda value: getattr(value, "__name__", "pushed"),
@@ -96,3 +97,17 @@ def test_a_period_of_the_stored_history_lists_only_its_own_directories(cluster,
 @pytest.mark.parametrize("report", [occupancy.top_datasets_per_node, changes.top_dataset_movers])
 def test_top_lists_are_cut_before_they_are_shuffled(cluster, small_data, report):
     assert "row_number(), 10, Partial" in _plan(report(cluster, small_data))
+
+
+def test_blocks_on_the_same_nodes_merge_before_their_holders_are_paired(cluster, small_data):
+    steps = _plan(network.node_overlap(cluster, small_data))
+    assert steps.count("slice(") == 1 and steps.rindex("Keys [2]: [placement, ") < steps.index("slice(")
+
+
+def test_a_small_tracker_batch_picks_its_stored_entries_before_any_shuffle(cluster, tmp_path):
+    tracker = TransferTracker(cluster, str(tmp_path))
+    entry_ddl = f"{tracker.key_ddl}, {tracker.value_ddl}"
+    write_parquet(tmp_path / "updates" / "batch_id=0" / "0.parquet", [("b1", "tape", 1.0, None)], entry_ddl)
+    news = tracker._news(local_table(cluster, [(name, "tape", 1.0, None) for name in ("b1", "b2")], entry_ddl), 1)
+    assert re.search(r"BroadcastHashJoin LeftSemi", _plan(news)) and "SortMergeJoin" not in _plan(news)
+    assert [row.block_name for row in news.collect()] == ["b2"]

@@ -7,7 +7,6 @@ from stocktake.queries import (
     audits_sql,
     changes,
     changes_sql,
-    deltas,
     deltas_sql,
     network,
     network_sql,
@@ -23,6 +22,7 @@ from stocktake.queries import (
     stores_sql,
     transfers,
     transfers_sql,
+    winter_closing,
 )
 from tests.compare import assert_matches_sql
 
@@ -35,29 +35,29 @@ STATEMENTS = {
     reports.first_last_measures: reports_sql.FIRST_LAST_MEASURES,
     reports.paired_aggregations: reports_sql.PAIRED_AGGREGATIONS,
     reports.totals_by_snapshot: reports_sql.TOTALS_BY_SNAPSHOT,
-    reports.node_filter_report: reports_sql.NODE_FILTER_REPORT,
+    winter_closing.node_filter_report: reports_sql.NODE_FILTER_REPORT,
     reports.unowned_space: reports_sql.UNOWNED_SPACE,
     reports.report_preview_job: reports_sql.LARGEST_DEFAULT_REPORT_ROWS,
     reports.replica_enrichment: reports_sql.REPLICA_ENRICHMENT,
     requests.request_validation: requests_sql.REQUEST_VALIDATION,
-    requests.request_reports_job: requests_sql.REQUESTED_AGGREGATES,
-    requests.request_deltas_job: requests_sql.REQUESTED_DELTAS,
-    deltas.node_delta_full_history: deltas_sql.NODE_DELTA_DAILY,
-    deltas.node_delta_weekly: deltas_sql.NODE_DELTA_WEEKLY,
-    deltas.node_delta_filtered: deltas_sql.NODE_DELTA_FILTERED,
-    deltas.delta_per_replica: deltas_sql.DELTA_PER_REPLICA,
-    deltas.interval_calendar: deltas_sql.INTERVAL_CALENDAR,
-    deltas.interval_end_stock: deltas_sql.INTERVAL_END_STOCK,
-    deltas.surviving_replicas: deltas_sql.SURVIVING_REPLICAS,
-    deltas.vanished_replicas: deltas_sql.VANISHED_REPLICAS,
+    winter_closing.request_reports_job: requests_sql.REQUESTED_AGGREGATES,
+    winter_closing.request_deltas_job: requests_sql.REQUESTED_DELTAS,
+    winter_closing.node_delta_full_history: deltas_sql.NODE_DELTA_DAILY,
+    winter_closing.node_delta_weekly: deltas_sql.NODE_DELTA_WEEKLY,
+    winter_closing.node_delta_filtered: deltas_sql.NODE_DELTA_FILTERED,
+    winter_closing.delta_per_replica: deltas_sql.DELTA_PER_REPLICA,
+    winter_closing.interval_calendar: deltas_sql.INTERVAL_CALENDAR,
+    winter_closing.interval_end_stock: deltas_sql.INTERVAL_END_STOCK,
+    winter_closing.surviving_replicas: deltas_sql.SURVIVING_REPLICAS,
+    winter_closing.vanished_replicas: deltas_sql.VANISHED_REPLICAS,
     stores.daily_rollup_job: stores_sql.DAILY_ROLLUP,
     stores.rollup_backfill_job: stores_sql.BACKFILLED_ROLLUP,
     stores.late_snapshot_merge: stores_sql.MERGED_HISTORY_TOTALS,
-    stores.incremental_delta_job: deltas_sql.NODE_DELTA_DAILY,
-    stores.bucketed_delta_job: deltas_sql.NODE_DELTA_WEEKLY,
+    winter_closing.incremental_delta_job: deltas_sql.NODE_DELTA_DAILY,
+    winter_closing.bucketed_delta_job: deltas_sql.NODE_DELTA_WEEKLY,
     stores.replica_registry_upsert: stores_sql.REPLICA_REGISTRY,
     stores.replica_version_history: stores_sql.REPLICA_VERSIONS,
-    stores.restored_holdings: stores_sql.YEAR_END_HOLDINGS,
+    winter_closing.restored_holdings: stores_sql.YEAR_END_HOLDINGS,
     audits.snapshot_line_quarantine: audits_sql.FAULTY_LINES,
     audits.snapshot_catalog: audits_sql.SNAPSHOT_CATALOG,
     audits.replica_consistency_audit: audits_sql.REPLICA_CONSISTENCY_AUDIT,
@@ -70,16 +70,17 @@ STATEMENTS = {
     occupancy.top_datasets_per_node: occupancy_sql.TOP_DATASETS_PER_NODE,
     occupancy.group_monthly_usage: occupancy_sql.GROUP_MONTHLY_USAGE,
     occupancy.replica_age_profile: occupancy_sql.REPLICA_AGE_PROFILE,
-    occupancy.node_occupancy_series: occupancy_sql.NODE_OCCUPANCY_SERIES,
+    winter_closing.node_occupancy_series: occupancy_sql.NODE_OCCUPANCY_SERIES,
     occupancy.occupancy_chart_series: occupancy_sql.TIER_CHART_SERIES,
     occupancy.node_growth_forecast: occupancy_sql.NODE_GROWTH_FORECAST,
+    occupancy.node_capacity_outlook: occupancy_sql.NODE_CAPACITY_OUTLOOK,
     occupancy.node_change_outliers: occupancy_sql.NODE_CHANGE_OUTLIERS,
     changes.node_stock_ledger: changes_sql.NODE_STOCK_LEDGER,
     changes.group_delta: changes_sql.GROUP_DELTA,
     changes.group_handovers: changes_sql.GROUP_HANDOVERS,
     changes.top_dataset_movers: changes_sql.TOP_DATASET_MOVERS,
     changes.file_losses: changes_sql.FILE_LOSSES,
-    changes.snapshot_diff: changes_sql.SNAPSHOT_DIFF,
+    winter_closing.snapshot_diff: changes_sql.SNAPSHOT_DIFF,
     changes.replica_presence_spells: changes_sql.REPLICA_PRESENCE_SPELLS,
     changes.replica_survival_curve: changes_sql.REPLICA_SURVIVAL_CURVE,
     redundancy.replication_factor: redundancy_sql.REPLICATION_FACTOR,
