@@ -1,24 +1,42 @@
 """Connected components of graphs that grow with the corpus, by joins alone.
 
-Small-star and large-star steps alternate until every component is a star around its least vertex
-(Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). Neither step adds edges. A vertex
-with many neighbours costs a partial aggregation and a join that Spark can split, never a list.
+Each vertex hooks onto its least neighbour, pointer jumping flattens the resulting trees, and each tree is contracted
+to its root. Every two rounds at least halve the vertices, and stars and cliques vanish in one. A vertex with many
+neighbours costs a partial aggregation and a join of two stored tables, which Spark splits where it is skewed.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.sinks.workspace import materialize
 
+_JUMPS_PER_JOB = 3
+
 
 def components(links: DataFrame) -> DataFrame:
     """Each ``vertex`` that reaches a smaller one by the two-column ``links``, and the least such as ``root``."""
-    ends = links.toDF("one", "other").where("one != other")
-    edges = ends.select(F.greatest("one", "other").alias("vertex"), F.least("one", "other").alias("root"))
-    edges = materialize(edges.distinct(), "edges")
-    while not _are_stars(edges):
-        edges = materialize(_large_star(_small_star(edges)).distinct(), "edges")
-    return edges
+    edges, rounds = _downward(links), []
+    while not edges.isEmpty():
+        rounds.append(flatten(edges.groupBy("vertex").agg(F.min("root").alias("root"))))
+        ends = with_root(with_root(edges, "vertex", rounds[-1], "one"), "root", rounds[-1], "other")
+        edges = _downward(ends.select("one", "other"))
+    forest = reduce(DataFrame.union, rounds or [edges])
+    return flatten(forest) if len(rounds) > 1 else forest
+
+
+def flatten(forest: DataFrame) -> DataFrame:
+    """Point each ``vertex`` of a forest, whose parent is ``root`` so far, at the root of its tree."""
+    forest = materialize(forest, "forest")
+    while True:
+        jumped = forest
+        for _ in range(_JUMPS_PER_JOB):
+            jumped = with_root(jumped, "root", forest, "up").selectExpr("vertex", "up AS root", "up != root AS moved")
+        jumped = materialize(jumped, "forest")
+        forest = jumped.drop("moved")
+        if jumped.where("moved").isEmpty():
+            return forest
 
 
 def with_root(frame: DataFrame, vertex: str, roots: DataFrame, name: str) -> DataFrame:
@@ -27,23 +45,8 @@ def with_root(frame: DataFrame, vertex: str, roots: DataFrame, name: str) -> Dat
     return found.withColumn(name, F.coalesce(name, vertex))
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("vertex").agg(F.min("root").alias("least"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Tie each vertex and its smaller neighbours to the least of them."""
-    tied = F.when(F.col("root") == F.col("least"), F.col("vertex")).otherwise(F.col("root"))
-    return edges.join(_least_neighbours(edges), "vertex").select(tied.alias("vertex"), F.col("least").alias("root"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand the larger neighbours of each vertex on to its least neighbour."""
-    handed_on = edges.join(_least_neighbours(edges).withColumnRenamed("vertex", "root"), "root", "left")
-    return handed_on.select("vertex", F.coalesce("least", "root").alias("root"))
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    roles = edges.selectExpr("stack(2, vertex, 1, root, 0) AS (vertex, is_leaf)")
-    degrees = roles.groupBy("vertex").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("degree"))
-    return degrees.where("is_leaf = 1 AND degree > 1").isEmpty()
+def _downward(links: DataFrame) -> DataFrame:
+    """Each link once, from its greater end as ``vertex`` to its lesser as ``root``."""
+    ends = links.toDF("one", "other").where("one != other")
+    edges = ends.select(F.greatest("one", "other").alias("vertex"), F.least("one", "other").alias("root"))
+    return materialize(edges.distinct(), "edges")

@@ -5,9 +5,10 @@ every document on to the child for its token at each. It picks just enough for a
 in one child on average, while less similar pairs soon part. Small nodes are compared exhaustively, by sketches first
 and then on the full sets. Independent trees make up for the pairs that one tree loses.
 
-A large group of near copies never falls into small nodes. So after the first branching each document is compared with
-the centre of its nodes, and those that match share its label. Pairs with one label need no comparison, and a node
-counts as small once few of its members lack its commonest label. No step lists pairs: comparisons return forests.
+A family of near copies never falls into small nodes, and would meet again in every tree. So after the first branching
+each document follows the centre of its nodes, and those that match it share its label. The near misses are compared
+with their family once. The trees then skip pairs of one family, and a node counts as small as soon as few of its
+members are outside its largest family. No step lists pairs: comparisons return forests.
 """
 
 import math
@@ -119,19 +120,38 @@ def _link_sets(sets: DataFrame, texts: DataFrame, resemblance: Resemblance, fore
     suspects = suspects.join(prefilter(texts, nodes, "doc_id").distinct(), "doc_id")
     suspects = materialize(suspects.withColumn("weight", 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_WEIGHT)), "suspects")
 
-    stars = _link_to_centres(nodes, suspects, resemblance, forest.leaf_size, min_votes=trees / 2)
+    followers = _followers(nodes, suspects, min_votes=trees / 2)
+    stars = _link_to_centres(followers, suspects, resemblance, forest.leaf_size)
     labelled = with_root(suspects, "doc_id", stars, "label")
-    members, tiles = nodes.drop("count").join(labelled.drop("text"), "doc_id"), []
+    # Beyond so many near misses, the trees take less work than one exhaustive comparison.
+    families = _with_families(labelled.drop("text"), followers, max_misses=forest.leaf_size * trees * len(depths))
+    candidates = _screen(_descend(nodes.drop("count"), families, depths, similarity, forest.leaf_size), resemblance)
+    compared = candidates.join(labelled.select("doc_id", "label", "text"), "doc_id").withColumn("rank", F.col("label"))
+    return stars.union(_compare(compared, resemblance))
+
+
+def _descend(nodes: DataFrame, families: DataFrame, depths: range, similarity: float, leaf_size: int) -> DataFrame:
+    """Grow the trees until their nodes are small, and return the tiles of all leaves and of all families.
+
+    A large family that makes up most of a node leaves it, and takes the few others into its own comparison as guests.
+    """
+    members = nodes.join(families.drop("label").withColumnRenamed("family", "label"), "doc_id")
+    core, rest, in_core = F.col("core.weight"), F.col("rest"), F.col("label") == F.col("core.label")
+    hosts = (core >= F.greatest(rest, F.lit(leaf_size), F.col("core.kin") / 4)) & (rest <= leaf_size * len(depths))
+    tiles, guests = [], []
     for depth in depths:
         members = _in_mixed_nodes(members)
-        is_leaf = (F.col("rest") <= forest.leaf_size) | F.lit(depth == depths[-1])
-        tiles.append(_tiles(members.where(is_leaf), forest.leaf_size))
+        guests.append(members.where(hosts & ~in_core).select("doc_id", F.col("core.label").alias("family")))
+        without_core = F.when(hosts, F.col("core").withField("weight", core * 0)).otherwise(F.col("core"))
+        members = members.where(~(hosts & in_core)).withColumn("core", without_core)
+        is_leaf = (rest <= leaf_size) | F.lit(depth == depths[-1])
+        tiles.append(_tiles(members.where(is_leaf), leaf_size))
         if (crowded := members.where(~is_leaf)).isEmpty():
             break
         members = _branch(crowded.drop("core", "rest"), similarity, _LATER_LEVELS)
-    candidates = _screen(reduce(DataFrame.unionByName, tiles), resemblance)
-    compared = candidates.join(labelled.select("doc_id", "label", "text"), "doc_id").withColumn("rank", F.col("label"))
-    return stars.union(_compare(compared, resemblance))
+    visiting = reduce(DataFrame.union, guests).distinct().join(families.drop("family"), "doc_id")
+    gatherings = _in_mixed_nodes(families.unionByName(visiting).withColumnRenamed("family", "node"))
+    return reduce(DataFrame.unionByName, tiles, _tiles(gatherings, leaf_size))
 
 
 def _branch(members: DataFrame, similarity: float, levels: int) -> DataFrame:
@@ -144,10 +164,8 @@ def _branch(members: DataFrame, similarity: float, levels: int) -> DataFrame:
     return members
 
 
-def _link_to_centres(
-    nodes: DataFrame, suspects: DataFrame, resemblance: Resemblance, block_size: int, min_votes: float
-) -> DataFrame:
-    """Compare each document with the centre that it meets most often. A ``vertex`` gets at most one ``root``.
+def _followers(nodes: DataFrame, suspects: DataFrame, min_votes: float) -> DataFrame:
+    """Each document with the ``centre`` that it meets most often, if that is often enough and not itself.
 
     The centre of a node is its member with the most company over all trees, which is the most typical of its group.
     """
@@ -156,7 +174,11 @@ def _link_to_centres(
     votes = nodes.join(materialize(centres, "centres"), "node").groupBy("doc_id", "centre").count()
     favourite = F.max(F.struct("count", "centre")).centre.alias("centre")
     chosen = votes.where(F.col("count") >= min_votes).groupBy("doc_id").agg(favourite).where("doc_id != centre")
-    followers = materialize(chosen.join(suspects.select("doc_id", "weight"), "doc_id"), "followers")
+    return materialize(chosen.join(suspects.select("doc_id", "weight"), "doc_id"), "followers")
+
+
+def _link_to_centres(followers: DataFrame, suspects: DataFrame, resemblance: Resemblance, block_size: int) -> DataFrame:
+    """Compare each centre with its followers, block by block. A ``vertex`` gets at most one ``root``."""
     blocks = followers.groupBy("centre").agg(F.ceil(F.sum("weight") / block_size).alias("blocks"))
     tile = F.struct("centre", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
     tiled = followers.join(blocks, "centre").withColumn("tile", tile)
@@ -164,10 +186,24 @@ def _link_to_centres(
     return _compare(compared.join(suspects.selectExpr("doc_id", "doc_id AS label", "text"), "doc_id"), resemblance)
 
 
+def _with_families(labelled: DataFrame, followers: DataFrame, max_misses: int) -> DataFrame:
+    """Add each document's ``family``, which is its centre, and the family's weight as ``kin``.
+
+    If too many followers miss a centre, they keep their ``label`` instead, and an infinite ``kin`` keeps guests away.
+    """
+    following = with_root(labelled, "doc_id", followers.selectExpr("doc_id AS vertex", "centre AS root"), "centre")
+    sizes = following.groupBy("centre").agg(F.sum("weight").alias("kin"), F.expr("sum(IF(label = centre, 0, weight)) AS misses"))
+    sizes = materialize(sizes.where((F.col("kin") > 1) & (F.col("misses") <= max_misses)).drop("misses"), "kin")
+    found = following.join(sizes, "centre", "left").withColumns(
+        {"family": F.expr("IF(kin IS NULL, label, centre)"), "kin": F.coalesce("kin", F.lit(math.inf))}
+    )
+    return materialize(found.drop("centre"), "families")
+
+
 def _in_mixed_nodes(members: DataFrame) -> DataFrame:
     """The members of nodes with several labels, with the ``core`` (the heaviest label) and the weight of the ``rest``."""
-    labels = members.groupBy("node", "label").agg(F.sum("weight").alias("weight"))
-    core, rest = F.max(F.struct("weight", "label")), F.sum("weight") - F.max("weight")
+    labels = members.groupBy("node", "label").agg(F.sum("weight").alias("weight"), F.max("kin").alias("kin"))
+    core, rest = F.max(F.struct("weight", "label", "kin")), F.sum("weight") - F.max("weight")
     mixed = labels.groupBy("node").agg(core.alias("core"), rest.alias("rest")).where("rest > 0")
     return materialize(members.join(materialize(mixed, "census"), "node"), "members")
 

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # Keys are made long enough for a bucket to hold at most so many unrelated fingerprints on average.
 BUCKET_SIZE = 64
 
+# The lowest bit of each half of a long. Each half counts the votes for one bit of the fingerprint.
+_LANES = 2**32 + 1
+
 
 def simhashes(frame: DataFrame, words: str) -> DataFrame:
     """Replace the array ``words`` by its 64-bit ``simhash``, in which each word weighs its length in bytes.
@@ -25,13 +28,13 @@ def simhashes(frame: DataFrame, words: str) -> DataFrame:
     features = frame.select(*keys, F.explode_outer(words).alias("word")).select(
         *keys, F.xxhash64("word").alias("bits"), F.coalesce(F.octet_length("word"), F.lit(0)).cast("long").alias("weight")
     )
-    sums = (f"sum((shiftrightunsigned(bits, {bit}) & {2**32 + 1}) * weight) AS votes_{bit}" for bit in range(32))
-    votes = features.groupBy(*keys).agg(F.sum("weight").alias("total"), *map(F.expr, sums))
-    majorities = (
-        f"if((shiftright(votes_{bit % 32}, {bit // 32 * 32}) & {2**32 - 1}) * 2 > total, shiftleft(1L, {bit}), 0L)"
-        for bit in range(64)
-    )
-    return votes.where("total > 0").select(*keys, F.expr(" | ".join(majorities)).alias("simhash"))
+    sums = (f"sum((shiftrightunsigned(bits, {bit}) & {_LANES}) * weight) AS votes_{bit}" for bit in range(32))
+    votes = features.groupBy(*keys).agg(F.sum("weight").alias("total"), *map(F.expr, sums)).where("total > 0")
+    # The bias carries into bit 30 of a lane exactly if it has a majority. Comparing lane by lane instead
+    # would generate a method too long for the JVM to compile.
+    biased = votes.withColumn("bias", F.expr(f"({2**30 - 1} - shiftright(total, 1)) * {_LANES}"))
+    majorities = (f"shiftleft(shiftright(votes_{bit} + bias, 30) & {_LANES}, {bit})" for bit in range(32))
+    return biased.select(*keys, F.expr(" | ".join(majorities)).alias("simhash"))
 
 
 @dataclass(frozen=True)
