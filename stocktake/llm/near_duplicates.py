@@ -1,67 +1,33 @@
-"""Near-duplicate documents by a chosen-path set similarity join (Christiani, Pagh and Sivertsen, 2018).
+"""Near-duplicate documents by MinHash sketches and a chosen-path join.
 
-Each document is sketched by minwise tokens. A node of a tree picks positions of the sketch at random, and sends
-every document on to the child for its token at each. It picks just enough for a pair at the threshold to stay together
-in one child on average, while less similar pairs soon part. Small nodes are compared exhaustively, by sketches first
-and then on the full sets. Independent trees make up for the pairs that one tree loses.
+Documents with equal sets of shingles are merged first. The trees of :mod:`stocktake.llm.chosen_paths` then propose
+groups of candidates, and only the texts of those are shuffled and compared on their full sets. A comparison returns a
+forest, never a list of pairs.
 
-A family of near copies never falls into small nodes, and would meet again in every tree. So after the first branching
-each document follows the centre of its nodes, and those that match it share its label. The near misses are compared
-with their family once. The trees then skip pairs of one family, and a node counts as small as soon as few of its
-members are outside its largest family. No step lists pairs: comparisons return forests.
+A group that is too large for one task is compared in random blocks, which connects most of a crowd of near copies.
+Only the members that remain outside its largest component are then compared with all others, tile by tile.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.llm.chosen_paths import Forest, find_candidates
 from stocktake.llm.components import components, with_root
 from stocktake.llm.frames import ids_and_texts, prefilter, spread_over_tiles, uniform
 from stocktake.llm.shingles import SKETCH_TOKENS, Resemblance, minwise_tokens
-from stocktake.llm.words import bounds_of, sliced
+from stocktake.llm.words import sliced
 from stocktake.sinks.workspace import materialize, ship_package
 
-# Levels that the trees grow before their nodes are first counted, and between later counts.
-_FIRST_LEVELS, _LATER_LEVELS = 2, 3
 # A document weighs one more for so many shingles, which bounds the bytes of a block as well as its rows.
-_SHINGLES_PER_WEIGHT = 8192
-
-
-@dataclass(frozen=True)
-class Forest:
-    """How hard the trees search.
-
-    Attributes:
-        recall: the chance of finding a pair at the threshold even if all its paths reach the greatest depth.
-            Nearly all paths end at the second level, where the default misses about one such pair in 100,000.
-        leaf_size: the documents in a small node, and in a block of a comparison.
-    """
-
-    recall: float = 0.995
-    leaf_size: int = 64
-    seed: int = 0
-
-    def depths(self, documents: int) -> range:
-        """The depths at which nodes are counted. By the last, documents that are half alike have parted."""
-        needed = max(_FIRST_LEVELS, math.ceil(math.log2(max(documents, 1) / self.leaf_size)))
-        return range(_FIRST_LEVELS, needed + _LATER_LEVELS - 1, _LATER_LEVELS)
-
-    def trees(self, depth: int, similarity: float) -> int:
-        """How many trees reach the recall, from the chance that a pair shares a node at ``depth`` in one."""
-        picks, extra_pick = divmod(1 / similarity, 1)
-        together = 1.0
-        for _ in range(depth):
-            parted = 1 - similarity * together
-            together = 1 - parted**picks * (1 - extra_pick + extra_pick * parted)
-        return math.ceil(math.log(1 - self.recall, 1 - together)) if together < 1 else 1
+_SHINGLES_PER_WEIGHT = 1024
+# The share of a large group's members that enter a second block, and so connect what the blocks find.
+_GO_BETWEENS = 1 / 16
 
 
 def find_near_duplicates(
@@ -70,10 +36,11 @@ def find_near_duplicates(
     """Group the documents that are connected by links of the given ``resemblance``.
 
     Per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the least ``doc_id`` that it reaches) and ``kept``
-    (whether that is its own). Every link is confirmed on the full sets, and equal sets are always found.
+    (whether that is its own). Every link is confirmed on the full sets of the whole texts, however long, and equal
+    sets are always found.
 
     A text that is null or has no words links with nothing. So does a row without a ``doc_id``, which is kept. Rows
-    that share a ``doc_id`` are one document and get one answer. Other columns are ignored.
+    that share a ``doc_id`` are one document and get one answer. Other columns are ignored, and no rows give no rows.
     """
     ship_package(docs.sparkSession)
     texts = ids_and_texts(docs)
@@ -83,8 +50,8 @@ def find_near_duplicates(
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = materialize(linkable.groupBy("digest", "n_shingles", "tokens").agg(F.min("doc_id").alias("doc_id")), "sets")
     copies = linkable.join(sets.selectExpr("digest", "doc_id AS root"), "digest").select("doc_id", "root")
-    links = copies.union(_link_sets(sets.drop("digest"), texts, resemblance, forest))
-    grouped = with_root(sketches.select("doc_id", "n_shingles"), "doc_id", components(links), "component_id")
+    roots = _connect(find_candidates(sets.drop("digest"), resemblance, forest), copies, texts, resemblance, forest)
+    grouped = with_root(sketches.select("doc_id", "n_shingles"), "doc_id", roots, "component_id")
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
@@ -94,8 +61,8 @@ def drop_near_duplicates(
     """One row, with all its columns, of each document that :func:`find_near_duplicates` keeps."""
     dropped = find_near_duplicates(docs, resemblance, forest).where("NOT kept")
     named = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
-    kept = named.dropDuplicates(["doc_id"]).join(dropped, "doc_id", "left_anti")
-    return kept.select("row.*").union(docs.where("doc_id IS NULL"))
+    chosen = named.groupBy("doc_id").agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
+    return chosen.join(dropped, "doc_id", "left_anti").select("row.*").union(docs.where("doc_id IS NULL"))
 
 
 def _sketch(resemblance: Resemblance, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,154 +73,58 @@ def _sketch(resemblance: Resemblance, seed: int, batches: Iterator[pa.RecordBatc
         yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": sizes, "digest": digests, "tokens": tokens})
 
 
-def _link_sets(sets: DataFrame, texts: DataFrame, resemblance: Resemblance, forest: Forest) -> DataFrame:
-    """Links (``vertex``, ``root``) between distinct sets that connect them as all their links would."""
-    depths, similarity = forest.depths(sets.count()), resemblance.percent / 100
-    trees = forest.trees(depths[-1], similarity)
-    roots = F.array(*(F.xxhash64(F.lit(forest.seed), F.lit(tree)) for tree in range(trees)))
-    nodes = _branch(sets.withColumn("node", F.explode(roots)), similarity, _FIRST_LEVELS).select("node", "doc_id")
-    crowds = materialize(nodes.groupBy("node").count().where("count > 1"), "crowds")
-    nodes = materialize(prefilter(nodes, crowds, "node").join(crowds, "node"), "nodes")
-
-    # Most documents are alone in all their nodes. Only the texts of the others are ever shuffled.
-    suspects = prefilter(sets, nodes, "doc_id").join(nodes, "doc_id", "left_semi")
-    suspects = suspects.join(prefilter(texts, nodes, "doc_id").distinct(), "doc_id")
-    suspects = materialize(suspects.withColumn("weight", 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_WEIGHT)), "suspects")
-
-    followers = _followers(nodes, suspects, min_votes=trees / 2)
-    stars = _link_to_centres(followers, suspects, resemblance, forest.leaf_size)
-    labelled = with_root(suspects, "doc_id", stars, "label")
-    # Beyond so many near misses, the trees take less work than one exhaustive comparison.
-    families = _with_families(labelled.drop("text"), followers, max_misses=forest.leaf_size * trees * len(depths))
-    candidates = _screen(_descend(nodes.drop("count"), families, depths, similarity, forest.leaf_size), resemblance)
-    compared = candidates.join(labelled.select("doc_id", "label", "text"), "doc_id").withColumn("rank", F.col("label"))
-    return stars.union(_compare(compared, resemblance))
-
-
-def _descend(nodes: DataFrame, families: DataFrame, depths: range, similarity: float, leaf_size: int) -> DataFrame:
-    """Grow the trees until their nodes are small, and return the tiles of all leaves and of all families.
-
-    A large family that makes up most of a node leaves it, and takes the few others into its own comparison as guests.
-    """
-    members = nodes.join(families.drop("label").withColumnRenamed("family", "label"), "doc_id")
-    core, rest, in_core = F.col("core.weight"), F.col("rest"), F.col("label") == F.col("core.label")
-    hosts = (core >= F.greatest(rest, F.lit(leaf_size), F.col("core.kin") / 4)) & (rest <= leaf_size * len(depths))
-    tiles, guests = [], []
-    for depth in depths:
-        members = _in_mixed_nodes(members)
-        guests.append(members.where(hosts & ~in_core).select("doc_id", F.col("core.label").alias("family")))
-        without_core = F.when(hosts, F.col("core").withField("weight", core * 0)).otherwise(F.col("core"))
-        members = members.where(~(hosts & in_core)).withColumn("core", without_core)
-        is_leaf = (rest <= leaf_size) | F.lit(depth == depths[-1])
-        tiles.append(_tiles(members.where(is_leaf), leaf_size))
-        if (crowded := members.where(~is_leaf)).isEmpty():
-            break
-        members = _branch(crowded.drop("core", "rest"), similarity, _LATER_LEVELS)
-    visiting = reduce(DataFrame.union, guests).distinct().join(families.drop("family"), "doc_id")
-    gatherings = _in_mixed_nodes(families.unionByName(visiting).withColumnRenamed("family", "node"))
-    return reduce(DataFrame.unionByName, tiles, _tiles(gatherings, leaf_size))
-
-
-def _branch(members: DataFrame, similarity: float, levels: int) -> DataFrame:
-    """Move each member down to the children of its ``node``. A node picks 1 / ``similarity`` positions on average."""
-    for _ in range(levels):
-        picks = F.sequence(F.lit(1), F.floor(1 / similarity + uniform("node")))
-        position = F.pmod(F.xxhash64("node", "pick"), F.lit(SKETCH_TOKENS))
-        child = F.xxhash64("node", "pick", F.col("tokens")[position])
-        members = members.withColumn("pick", F.explode(picks)).withColumn("node", child).drop("pick")
-    return members
-
-
-def _followers(nodes: DataFrame, suspects: DataFrame, min_votes: float) -> DataFrame:
-    """Each document with the ``centre`` that it meets most often, if that is often enough and not itself.
-
-    The centre of a node is its member with the most company over all trees, which is the most typical of its group.
-    """
-    company = nodes.withColumn("company", F.sum("count").over(Window.partitionBy("doc_id")))
-    centres = company.groupBy("node").agg(F.max(F.struct("company", "doc_id")).doc_id.alias("centre"))
-    votes = nodes.join(materialize(centres, "centres"), "node").groupBy("doc_id", "centre").count()
-    favourite = F.max(F.struct("count", "centre")).centre.alias("centre")
-    chosen = votes.where(F.col("count") >= min_votes).groupBy("doc_id").agg(favourite).where("doc_id != centre")
-    return materialize(chosen.join(suspects.select("doc_id", "weight"), "doc_id"), "followers")
-
-
-def _link_to_centres(followers: DataFrame, suspects: DataFrame, resemblance: Resemblance, block_size: int) -> DataFrame:
-    """Compare each centre with its followers, block by block. A ``vertex`` gets at most one ``root``."""
-    blocks = followers.groupBy("centre").agg(F.ceil(F.sum("weight") / block_size).alias("blocks"))
-    tile = F.struct("centre", F.pmod(F.xxhash64("doc_id"), "blocks").alias("block"))
-    tiled = followers.join(blocks, "centre").withColumn("tile", tile)
-    compared = tiled.selectExpr("tile", "stack(2, centre, 0, doc_id, 1) AS (doc_id, rank)").distinct()
-    return _compare(compared.join(suspects.selectExpr("doc_id", "doc_id AS label", "text"), "doc_id"), resemblance)
-
-
-def _with_families(labelled: DataFrame, followers: DataFrame, max_misses: int) -> DataFrame:
-    """Add each document's ``family``, which is its centre, and the family's weight as ``kin``.
-
-    If too many followers miss a centre, they keep their ``label`` instead, and an infinite ``kin`` keeps guests away.
-    """
-    following = with_root(labelled, "doc_id", followers.selectExpr("doc_id AS vertex", "centre AS root"), "centre")
-    sizes = following.groupBy("centre").agg(F.sum("weight").alias("kin"), F.expr("sum(IF(label = centre, 0, weight)) AS misses"))
-    sizes = materialize(sizes.where((F.col("kin") > 1) & (F.col("misses") <= max_misses)).drop("misses"), "kin")
-    found = following.join(sizes, "centre", "left").withColumns(
-        {"family": F.expr("IF(kin IS NULL, label, centre)"), "kin": F.coalesce("kin", F.lit(math.inf))}
+def _connect(
+    candidates: DataFrame, copies: DataFrame, texts: DataFrame, resemblance: Resemblance, forest: Forest
+) -> DataFrame:
+    """The components under the links of ``copies`` and all links within the groups of ``candidates``."""
+    weight = F.least(1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_WEIGHT), F.lit(forest.block_size))
+    members = materialize(candidates.select("anchor", "doc_id", weight.alias("weight")), "candidates")
+    texts = materialize(prefilter(texts, members, "doc_id").join(members, "doc_id", "semi").distinct(), "suspects")
+    sizes = members.groupBy("anchor").agg(F.ceil(F.sum("weight") / forest.block_size).alias("blocks"))
+    large = materialize(sizes.where("blocks > 1"), "large-groups")
+
+    blocks = _in_blocks(members.join(large, "anchor", "left").fillna(1, ["blocks"]))
+    roots = components(copies.union(_compare(blocks.withColumn("label", F.col("doc_id")), texts, resemblance)))
+    if large.isEmpty():
+        return roots
+    labelled = materialize(with_root(members.join(large, "anchor", "semi"), "doc_id", roots, "label"), "labelled")
+    return components(roots.union(_compare(_in_tiles(labelled, forest.block_size), texts, resemblance)))
+
+
+def _any_of(blocks: str, draw: int = 0) -> Column:
+    return F.pmod(F.xxhash64("doc_id", F.lit(draw)), blocks)
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Deal each group into its ``blocks``, each of which is a ``tile``."""
+    own, second = _any_of("blocks"), _any_of("blocks", draw=1)
+    entered = F.array_distinct(F.array(own, F.when(uniform("doc_id") < _GO_BETWEENS, second).otherwise(own)))
+    return members.withColumn("block", F.explode(entered)).withColumn("tile", F.xxhash64("anchor", "block"))
+
+
+def _in_tiles(members: DataFrame, block_size: int) -> DataFrame:
+    """Cut each group into blocks and pair them, but not those of its ``core``, the heaviest label, with each other."""
+    labels = members.groupBy("anchor", "label").agg(F.sum("weight").alias("weight"))
+    shapes = labels.groupBy("anchor").agg(
+        F.max(F.struct("weight", "label")).label.alias("core"),
+        F.ceil(F.max("weight") / block_size).alias("core_blocks"),
+        F.ceil((F.sum("weight") - F.max("weight")) / block_size).alias("rest_blocks"),
     )
-    return materialize(found.drop("centre"), "families")
-
-
-def _in_mixed_nodes(members: DataFrame) -> DataFrame:
-    """The members of nodes with several labels, with the ``core`` (the heaviest label) and the weight of the ``rest``."""
-    labels = members.groupBy("node", "label").agg(F.sum("weight").alias("weight"), F.max("kin").alias("kin"))
-    core, rest = F.max(F.struct("weight", "label", "kin")), F.sum("weight") - F.max("weight")
-    mixed = labels.groupBy("node").agg(core.alias("core"), rest.alias("rest")).where("rest > 0")
-    return materialize(members.join(materialize(mixed, "census"), "node"), "members")
-
-
-def _tiles(leaves: DataFrame, block_size: int) -> DataFrame:
-    """Cut leaves into blocks and pair them. A core that fills blocks of its own is not paired with itself."""
-    core_blocks = F.floor(F.col("core.weight") / block_size)
-    rest_blocks = F.ceil(F.col("rest") / block_size)
-    in_core = (F.col("label") == F.col("core.label")) & (core_blocks > 0)
-
-    def one_of(blocks: Column) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), blocks)
-
-    block = F.when(in_core, rest_blocks + one_of(core_blocks)).otherwise(one_of(rest_blocks))
-    return spread_over_tiles(leaves, block, rest_blocks + F.when(in_core, 0).otherwise(core_blocks))
-
-
-def _screen(tiles: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Compare the sketches in each tile, and keep as (``tile``, ``doc_id``) the members that may have a new link.
-
-    Tiles of different trees that keep the same members become one.
-    """
-
-    @F.arrow_udf("array<long>")
-    def involved(batch: pa.Array) -> pa.Array:
-        *columns, tokens = batch.flatten().flatten()
-        doc_ids, labels, blocks, sizes = (column.to_numpy() for column in columns)
-        tokens, found = tokens.flatten().to_numpy().reshape(-1, SKETCH_TOKENS), []
-        for start, end in pairwise(bounds_of(batch.value_lengths().to_numpy()).tolist()):
-            label, block = labels[start:end], blocks[start:end]
-            pairs = resemblance.may_link(sizes[start:end], tokens[start:end]) & (label[:, None] != label)
-            if (across := block[:, None] != block).any():
-                pairs &= across
-            found.append(np.sort(doc_ids[start:end][pairs.any(axis=1)]))
-        return pa.array(found, pa.list_(pa.int64()))
-
-    members = F.collect_list(F.struct("doc_id", "label", "block", "n_shingles", "tokens"))
-    lists = tiles.groupBy("node", "low", "high").agg(members.alias("members"))
-    kept = materialize(lists.select(involved("members").alias("doc_ids")).distinct(), "candidates")
-    return kept.select(F.xxhash64("doc_ids").alias("tile"), F.explode("doc_ids").alias("doc_id"))
+    shaped = members.join(materialize(shapes.where("rest_blocks > 0"), "shapes"), "anchor")
+    in_core, rest_blocks = F.col("label") == F.col("core"), F.col("rest_blocks")
+    block = F.when(in_core, rest_blocks + _any_of("core_blocks")).otherwise(_any_of("rest_blocks"))
+    tiled = spread_over_tiles(shaped, block, rest_blocks + F.when(in_core, 0).otherwise(F.col("core_blocks")))
+    return tiled.withColumn("tile", F.xxhash64("anchor", "low", "high"))
 
 
-def _compare(members: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Compare the texts of each ``tile``, and link every ``label`` to the first by ``rank`` that it reaches there."""
+def _compare(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Compare the texts of each ``tile``, and link every ``label`` to the least that it reaches there."""
 
     def forest_of(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("rank", "ascending"), ("label", "ascending")])
+        rows = rows.sort_by("label")
         labels = rows["label"].to_numpy()
-        roots = labels[resemblance.first_reachable(resemblance.shingle_sets(rows["text"].combine_chunks()), labels)]
+        roots = labels[resemblance.first_reachable(resemblance.shingle_sets(rows["text"].combine_chunks()))]
         return pa.table({"vertex": labels[labels != roots], "root": roots[labels != roots]})
 
-    tiles = members.select("tile", "rank", "label", "text").groupBy("tile")
-    return materialize(tiles.applyInArrow(forest_of, "vertex long, root long").distinct(), "links")
+    tiles = members.join(texts, "doc_id").select("tile", "label", "text").groupBy("tile")
+    return tiles.applyInArrow(forest_of, "vertex long, root long")

@@ -14,6 +14,8 @@ from stocktake.llm.words import Words, bounds_of, slices, window_hashes
 # The minwise tokens of a sketch, and the chance that a pair at the threshold is ruled out by its sketches.
 SKETCH_TOKENS = 64
 SKETCH_RISK = 1e-5
+# Bounds the memory of a strip of an incidence matrix, and keeps its sums exact in single precision.
+_STRIP_CELLS = 2**22
 
 
 @dataclass(frozen=True)
@@ -43,36 +45,29 @@ class Resemblance:
 
     @cached_property
     def min_equal_tokens(self) -> int:
+        """Sketches that agree in fewer tokens rule a link out."""
         share = self.percent / 100
         chances = (comb(SKETCH_TOKENS, n) * share**n * (1 - share) ** (SKETCH_TOKENS - n) for n in range(SKETCH_TOKENS))
         return sum(total <= SKETCH_RISK for total in accumulate(chances))
 
-    def may_link(self, sizes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """For each pair of sketched sets, whether their sizes and tokens leave a link possible."""
-        sizes_fit = 100 * np.minimum.outer(sizes, sizes) >= self.percent * np.maximum.outer(sizes, sizes)
-        return sizes_fit & ((tokens[:, None] == tokens).sum(axis=2, dtype=np.uint8) >= self.min_equal_tokens)
-
-    def first_reachable(self, sets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-        """For each set, the first one that it reaches by links, judged on the full sets.
-
-        Sets with one label are known to be connected, and sets that are already connected are not compared.
-        """
-        sizes = np.array([len(shingles) for shingles in sets])
-        distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
-        sets = np.split(numbers, np.cumsum(sizes)[:-1])
-        _, firsts, label, label_sizes = np.unique(labels, return_index=True, return_inverse=True, return_counts=True)
-        roots, present, waiting = firsts[label], np.zeros(len(distinct), bool), np.ones(len(sets), bool)
-        for one in np.argsort(label_sizes[label], kind="stable"):
-            waiting[one] = False
-            if len(others := np.flatnonzero(waiting & (roots != roots[one]))):
-                present[sets[one]] = True
-                hits = present[np.concatenate([sets[other] for other in others])]
-                present[sets[one]] = False
-                common = np.add.reduceat(hits, bounds_of(sizes[others])[:-1], dtype=np.int64)
-                linked = others[100 * common >= self.percent * (sizes[one] + sizes[others] - common)]
-                merged = roots[[one, *linked]]
-                roots[np.isin(roots, merged)] = merged.min()
-        return roots
+    def first_alike(self, sizes: np.ndarray, tokens: np.ndarray, node_sizes: np.ndarray) -> np.ndarray:
+        """For each sketched set of consecutive nodes, the first of its node that it may reach by links."""
+        first, one = np.arange(len(sizes)), np.arange(len(sizes))
+        node_ends = np.repeat(np.cumsum(node_sizes), node_sizes)
+        for distance in range(1, node_sizes.max(initial=1)):
+            one = one[one + distance < node_ends[one]]
+            asked = one[first[one] != first[one + distance]]
+            smaller, larger = np.sort([sizes[asked], sizes[asked + distance]], axis=0)
+            asked = asked[100 * smaller >= self.percent * larger]
+            asked = asked[(tokens[asked] == tokens[asked + distance]).sum(axis=1) >= self.min_equal_tokens]
+            first = _unite(first, asked, asked + distance)
+        return first
+
+    def first_reachable(self, sets: list[np.ndarray]) -> np.ndarray:
+        """For each set, the first one that it reaches by links, judged on the full sets."""
+        sizes, common = np.array([len(shingles) for shingles in sets]), _common_shingles(sets)
+        linked = (100 * common >= self.percent * (sizes[:, None] + sizes - common)) & (common > 0)
+        return _unite(np.arange(len(sets)), *np.nonzero(np.triu(linked, 1)))
 
 
 def minwise_tokens(sets: list[np.ndarray], seed: int) -> np.ndarray:
@@ -84,3 +79,29 @@ def minwise_tokens(sets: list[np.ndarray], seed: int) -> np.ndarray:
         for start in range(0, len(short), 4096):
             np.minimum(least, (multipliers * short[start : start + 4096]).min(axis=1), out=least)
     return tokens.view(np.int32)
+
+
+def _common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two different sets share, from products of their incidence matrix, a strip at a time."""
+    shingles = np.concatenate(sets)
+    order = np.argsort(shingles)
+    owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))[order]
+    counts = np.diff(np.flatnonzero(np.diff(shingles[order])), prepend=-1, append=len(shingles) - 1)
+    owners, counts = owners[np.repeat(counts > 1, counts)], counts[counts > 1]
+    common, bounds, step = np.zeros((len(sets), len(sets))), bounds_of(counts), _STRIP_CELLS // len(sets)
+    for start in range(0, len(counts), step):
+        holders = counts[start : start + step]
+        strip = np.zeros((len(holders), len(sets)), np.float32)
+        strip[np.repeat(np.arange(len(strip)), holders), owners[bounds[start] : bounds[start + len(strip)]]] = 1
+        common += strip.T @ strip
+    return common
+
+
+def _unite(first: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Given the first member of each item's class, merge the classes of the pairs ``one``, ``other``."""
+    while len(apart := np.flatnonzero(first[one] != first[other])):
+        one, other = first[one[apart]], first[other[apart]]
+        np.minimum.at(first, np.maximum(one, other), np.minimum(one, other))
+        while ((further := first[first]) != first).any():
+            first = further
+    return first

@@ -5,7 +5,8 @@ import pyarrow as pa
 import pytest
 
 from stocktake.llm import queries, queries_sql
-from stocktake.llm.near_duplicates import Forest, drop_near_duplicates, find_near_duplicates
+from stocktake.llm.chosen_paths import Forest
+from stocktake.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from stocktake.llm.shingles import Resemblance, minwise_tokens
 from tests.compare import assert_matches_sql, assert_same_rows, values
 from tests.llm.corpus import ascii_lower, documents, edited, least_reachable, odd_rows, prose, words_of
@@ -29,6 +30,7 @@ def test_groups_equal_brute_force_on_crowds_chains_borderline_pairs_and_odd_rows
     original, passage, long_text = prose(random, 120), prose(random, 80), prose(random, 400).split()
     texts = [edited(random, original, random.randint(0, 5)) for _ in range(200)]
     texts += [f"{passage} {prose(random, random.randint(5, 40))}" for _ in range(80)]
+    texts += [f"{passage} {prose(random, 80)}" for _ in range(150)]
     texts += [" ".join(long_text[start : start + 100]) for start in range(0, 300, 10)]
     for words in (prose(random, 103).split() for _ in range(40)):
         # 80 of 100 shingles are exactly enough, and 79 are not.
@@ -36,7 +38,7 @@ def test_groups_equal_brute_force_on_crowds_chains_borderline_pairs_and_odd_rows
     texts += ["One two", "one\tTWO ", "one two three", "É", "é"]
     random.shuffle(texts)
     rows = [*enumerate(texts), *odd_rows()]
-    found = find_near_duplicates(documents(spark, rows), Resemblance(words=4), Forest(leaf_size=16))
+    found = find_near_duplicates(documents(spark, rows), Resemblance(words=4), Forest(leaf_size=16, block_size=24))
     assert_same_rows(found, _brute_force(rows, 4))
 
 
@@ -52,7 +54,8 @@ def test_no_documents_make_no_groups(spark):
 
 
 def test_the_ready_made_job_matches_its_sql(spark, medium_data):
-    assert_matches_sql(queries.near_duplicate_groups(spark, medium_data), queries_sql.NEAR_DUPLICATE_GROUPS, medium_data)
+    found = queries.near_duplicate_groups(spark, medium_data)
+    assert_matches_sql(found, queries_sql.NEAR_DUPLICATE_GROUPS, medium_data)
 
 
 def test_minwise_tokens_agree_as_often_as_the_sets_do():
