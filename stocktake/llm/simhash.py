@@ -10,31 +10,35 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.sinks.workspace import setting
+
 # Keys are made long enough for a bucket to hold at most so many unrelated fingerprints on average.
 BUCKET_SIZE = 64
 
-# The lowest bit of each half of a long. Each half counts the votes for one bit of the fingerprint.
-_LANES = 2**32 + 1
-
 
-def simhashes(frame: DataFrame, words: str) -> DataFrame:
+def simhashes(frame: DataFrame, words: str, lane_bits: int) -> DataFrame:
     """Replace the array ``words`` by its 64-bit ``simhash``, in which each word weighs its length in bytes.
 
-    Rows without words drop out, and equal rows merge. The other columns must determine the words. The votes are
-    added up before the shuffle, two bits to a sum.
+    Rows without words drop out, and equal rows merge. The other columns must determine the words.
+
+    The votes are added up before the shuffle, in longs that are divided into counters of ``lane_bits``. Narrower lanes
+    are faster and give the same fingerprints, but a row's words must weigh less than 2 ** (``lane_bits`` - 1).
     """
     keys = [name for name in frame.columns if name != words]
+    ones, top = sum(1 << start for start in range(0, 64, lane_bits)), lane_bits - 2
+    sums = (f"sum((shiftrightunsigned(bits, {bit}) & {ones}) * weight) AS votes_{bit}" for bit in range(lane_bits))
+    # The bias carries into the top bit of a lane exactly if it has a majority. Comparing lane by lane instead
+    # would generate a method too long for the JVM to compile.
+    bias = f"({2**top - 1} - shiftright(total, 1)) * {ones} AS bias"
+    majorities = (f"shiftleft(shiftright(votes_{bit} + bias, {top}) & {ones}, {bit})" for bit in range(lane_bits))
     # A plain explode would make the planner compute the words a second time, in a filter for empty arrays.
-    features = frame.select(*keys, F.explode_outer(words).alias("word")).select(
-        *keys, F.xxhash64("word").alias("bits"), F.coalesce(F.octet_length("word"), F.lit(0)).cast("long").alias("weight")
+    features = frame.select(*keys, F.explode_outer(words).alias("word")).selectExpr(
+        *keys, "xxhash64(word) AS bits", "bigint(coalesce(octet_length(word), 0)) AS weight"
     )
-    sums = (f"sum((shiftrightunsigned(bits, {bit}) & {_LANES}) * weight) AS votes_{bit}" for bit in range(32))
-    votes = features.groupBy(*keys).agg(F.sum("weight").alias("total"), *map(F.expr, sums)).where("total > 0")
-    # The bias carries into bit 30 of a lane exactly if it has a majority. Comparing lane by lane instead
-    # would generate a method too long for the JVM to compile.
-    biased = votes.withColumn("bias", F.expr(f"({2**30 - 1} - shiftright(total, 1)) * {_LANES}"))
-    majorities = (f"shiftleft(shiftright(votes_{bit} + bias, 30) & {_LANES}, {bit})" for bit in range(32))
-    return biased.select(*keys, F.expr(" | ".join(majorities)).alias("simhash"))
+    # No lane can overflow, and checking for it would cost more than the sums.
+    with setting(frame.sparkSession, "spark.sql.ansi.enabled", "false"):
+        votes = features.groupBy(*keys).agg(F.sum("weight").alias("total"), *map(F.expr, sums))
+    return votes.where("total > 0").selectExpr("*", bias).selectExpr(*keys, f"{' | '.join(majorities)} AS simhash")
 
 
 @dataclass(frozen=True)

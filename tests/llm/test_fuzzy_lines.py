@@ -57,7 +57,10 @@ def test_kept_lines_equal_brute_force_on_families_shuffles_and_odd_rows(spark):
         # The same words in another order have the same fingerprint, but are too far apart in edits.
         lines += [line, edited(random, line, 1), f"New {line}", " ".join(random.sample(line.split(), 90))]
     moved = long_line.split()
-    lines += [long_line, " ".join(moved[60:] + moved[:60]), "Read more!", "read  MORE", "Read more 2", "---", "---", ""]
+    lines += [long_line, " ".join(moved[60:] + moved[:60]), "Read more!", "read  MORE", "read\t- more", "Read more 2"]
+    # One of these two is counted in narrow lanes and the other in wide ones.
+    wide = " ".join(word * 20 for word in prose(random, 400).split())[:19_990]
+    lines += [wide, f"{wide} and a few words more", "---", "---", ""]
     random.shuffle(lines)
     rows = [(number, "\n".join(lines[number::150])) for number in range(150)] + odd_rows()
     docs = documents(spark, rows)
