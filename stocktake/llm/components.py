@@ -1,42 +1,40 @@
-"""Connected components of graphs that grow with the corpus, by joins alone.
+"""Connected components of graphs that grow with the corpus, in DataFrame functions only.
 
-Each vertex hooks onto its least neighbour, pointer jumping flattens the resulting trees, and each tree is contracted
-to its root. Every two rounds at least halve the vertices, and stars and cliques vanish in one. A vertex with many
-neighbours costs a partial aggregation and a join of two stored tables, which Spark splits where it is skewed.
+Large-star and small-star steps alternate (Kiveris et al., 2014). Both move links over to the least vertex nearby and
+never add one. After a few rounds, each component is a star around its least vertex.
+
+A step needs each vertex's least neighbour. That is a partial aggregation and a join of two stored tables, which Spark
+splits where one vertex has very many neighbours. A graph that is counted and found small takes the same steps without
+any shuffle.
 """
 
-from functools import reduce
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.sinks.workspace import materialize
 
-_JUMPS_PER_JOB = 3
+# One task works on at most so many links.
+TASK_LINKS = 250_000
+_ROUNDS_PER_TASK = 4
 
 
 def components(links: DataFrame) -> DataFrame:
     """Each ``vertex`` that reaches a smaller one by the two-column ``links``, and the least such as ``root``."""
-    edges, rounds = _downward(links), []
-    while not edges.isEmpty():
-        rounds.append(flatten(edges.groupBy("vertex").agg(F.min("root").alias("root"))))
-        ends = with_root(with_root(edges, "vertex", rounds[-1], "one"), "root", rounds[-1], "other")
-        edges = _downward(ends.select("one", "other"))
-    forest = reduce(DataFrame.union, rounds or [edges])
-    return flatten(forest) if len(rounds) > 1 else forest
-
-
-def flatten(forest: DataFrame) -> DataFrame:
-    """Point each ``vertex`` of a forest, whose parent is ``root`` so far, at the root of its tree."""
-    forest = materialize(forest, "forest")
-    while True:
-        jumped = forest
-        for _ in range(_JUMPS_PER_JOB):
-            jumped = with_root(jumped, "root", forest, "up").selectExpr("vertex", "up AS root", "up != root AS moved")
-        jumped = materialize(jumped, "forest")
-        forest = jumped.drop("moved")
-        if jumped.where("moved").isEmpty():
-            return forest
+    ends = links.toDF("one", "other").where("one != other")
+    edges = materialize(ends.selectExpr("greatest(one, other) AS vertex", "least(one, other) AS root"), "edges")
+    while count := edges.count():
+        if count > TASK_LINKS:
+            edges = _star_round(edges, _least_by_join)
+        else:
+            edges = edges.coalesce(1)
+            for _ in range(_ROUNDS_PER_TASK):
+                edges = _star_round(edges, _least_by_window)
+        edges = materialize(edges, "edges")
+        if edges.where("moved").isEmpty():
+            break
+    return edges.select("vertex", "root")
 
 
 def with_root(frame: DataFrame, vertex: str, roots: DataFrame, name: str) -> DataFrame:
@@ -45,8 +43,20 @@ def with_root(frame: DataFrame, vertex: str, roots: DataFrame, name: str) -> Dat
     return found.withColumn(name, F.coalesce(name, vertex))
 
 
-def _downward(links: DataFrame) -> DataFrame:
-    """Each link once, from its greater end as ``vertex`` to its lesser as ``root``."""
-    ends = links.toDF("one", "other").where("one != other")
-    edges = ends.select(F.greatest("one", "other").alias("vertex"), F.least("one", "other").alias("root"))
-    return materialize(edges.distinct(), "edges")
+def _star_round(edges: DataFrame, with_least: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each vertex hands first its greater and then its lesser neighbours to the least. Notes which links ``moved``."""
+    around = with_least(edges.selectExpr("stack(2, vertex, root, root, vertex) AS (centre, neighbour)"))
+    large = around.where("neighbour > centre").selectExpr("neighbour", "least(centre, lowest)", "lowest < centre")
+    small = with_least(large.toDF("centre", "neighbour", "moved")).selectExpr(
+        "IF(neighbour = lowest, centre, neighbour) AS vertex", "lowest AS root", "moved OR neighbour > lowest AS moved"
+    )
+    return small.groupBy("vertex", "root").agg(F.max("moved").alias("moved"))
+
+
+def _least_by_join(pairs: DataFrame) -> DataFrame:
+    pairs = materialize(pairs, "neighbours")
+    return pairs.join(materialize(pairs.groupBy("centre").agg(F.min("neighbour").alias("lowest")), "lowest"), "centre")
+
+
+def _least_by_window(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("lowest", F.min("neighbour").over(Window.partitionBy("centre")))

@@ -2,11 +2,11 @@ from itertools import pairwise
 from random import Random
 
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from stocktake.llm import frames
-from stocktake.llm.components import components
+from stocktake.llm import components, frames
 from stocktake.llm.words import Words, slices
 from stocktake.sources.small import local_table
 from tests.llm.corpus import least_reachable, words_of
@@ -23,15 +23,17 @@ def test_slices_hold_every_row_once(texts):
     assert [text for rows in slices(pa.array(texts, pa.string()), 4) for text in texts[rows]] == texts
 
 
-def test_components_of_a_long_path_a_large_star_and_random_links(spark):
+@pytest.mark.parametrize("task_links, size", [(components.TASK_LINKS, 400), (0, 12)])
+def test_components_of_a_path_a_large_star_and_random_links(spark, monkeypatch, task_links, size):
+    monkeypatch.setattr(components, "TASK_LINKS", task_links)
     random = Random(1)
     links = [
-        *pairwise(random.sample(range(100), 100)),
+        *pairwise(random.sample(range(size), size)),
         *((5000, leaf) for leaf in range(1000, 2000)),
-        *((random.randrange(200, 400), random.randrange(200, 400)) for _ in range(150)),
+        *((-1 - random.randrange(size), -1 - random.randrange(size)) for _ in range(size * 3 // 4)),
     ]
     expected = least_reachable({end for link in links for end in link}, links)
-    found = components(local_table(spark, links, "a long, b long")).collect()
+    found = components.components(local_table(spark, links, "a long, b long")).collect()
     assert sorted(found) == sorted((vertex, root) for vertex, root in expected.items() if vertex != root)
 
 
