@@ -69,7 +69,7 @@ def find_candidates(sets: DataFrame, resemblance: Resemblance, forest: Forest) -
     is_small = F.col("size") <= forest.leaf_size
     stops = is_small | _is_alike(resemblance, trees, forest.leaf_size)
 
-    members, leaves = _first_nodes(sets, trees, similarity, forest.seed), []
+    members, leaves = _first_nodes(sets, trees, similarity, forest), []
     for depth in depths:
         census = materialize(_census(members).withColumn("is_leaf", stops | F.lit(depth == depths[-1])), "census")
         counted = materialize(members.join(census, "node"), "counted")
@@ -92,12 +92,19 @@ def _branch(members: DataFrame, similarity: float, levels: int) -> DataFrame:
     return members
 
 
-def _first_nodes(sets: DataFrame, trees: int, similarity: float, seed: int) -> DataFrame:
-    """The members of all nodes after the first levels. Most are alone by then, and their sketches never travel."""
-    roots = F.array(*(F.xxhash64(F.lit(seed), F.lit(tree)) for tree in range(trees)))
-    nodes = _branch(sets.withColumn("node", F.explode(roots)), similarity, _FIRST_LEVELS).select("node", "doc_id")
-    shared = materialize(nodes.groupBy("node").count().where("count > 1"), "shared-nodes")
-    return materialize(prefilter(nodes, shared, "node").join(shared, "node", "semi").join(sets, "doc_id"), "members")
+def _first_nodes(sets: DataFrame, trees: int, similarity: float, forest: Forest) -> DataFrame:
+    """The members of the nodes after the first levels.
+
+    Most sets are alone by then, and most small nodes recur in many trees. Sketches travel only to one of those.
+    """
+    roots = F.array(*(F.xxhash64(F.lit(forest.seed), F.lit(tree)) for tree in range(trees)))
+    marked = sets.withColumn("mark", F.xxhash64("doc_id", "n_shingles", "tokens"))
+    nodes = _branch(marked.withColumn("node", F.explode(roots)), similarity, _FIRST_LEVELS)
+    shared = nodes.groupBy("node").agg(F.count("*").alias("size"), F.bit_xor("mark").alias("marks")).where("size > 1")
+    content = F.when(F.col("size") <= forest.leaf_size, F.col("marks")).otherwise(F.col("node")).alias("content")
+    chosen = materialize(shared.groupBy(content).agg(F.min("node").alias("node")).select("node"), "nodes")
+    members = prefilter(nodes.select("node", "doc_id"), chosen, "node").join(chosen, "node", "semi")
+    return materialize(members.join(sets, "doc_id"), "members")
 
 
 def _census(members: DataFrame) -> DataFrame:
