@@ -6,10 +6,11 @@ at such edges, each Python worker asks the library once per distinct fragment, a
 
 import json
 import os
+import re
 import string
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -25,11 +26,14 @@ MEMO_BYTES = 64 * 2**20
 
 # The pre-tokenizer pattern of the lower-casing word-level BPE vocabularies.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTER = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
 _LOCAL_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
+# A fragment that the known pre-tokenizers leave in one piece, and respell character by character.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _LETTER = byte_class(string.ascii_letters.encode())
 # First bytes of characters that are certainly not white space. The four left out start the Unicode spaces.
 _VISIBLE = byte_class(set(range(0x21, 0x100)) - {0xC2, 0xE1, 0xE2, 0xE3})
@@ -70,6 +74,8 @@ class _Memo:
         self.tokenizer.no_padding()
         self.id_count = max(self.tokenizer.get_vocab().values()) + 1
         self.may_cut = _keeps_words_apart(json.loads(definition))
+        self.model = self.tokenizer.model
+        self.spelling = [self._respell(chr(code)) for code in range(256) if self.may_cut]
         self.fragments = pa.array([], pa.string())
         self.ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -91,14 +97,22 @@ class _Memo:
         rows[asked_as.drop_null().to_numpy()] = np.flatnonzero(asked_as.is_valid())
         if len(new := np.flatnonzero(rows < 0)):
             rows[new] = len(self.fragments) + np.arange(len(new))
-            ids = pa.concat_arrays([self.ids, *map(self._tokenize, batched(fragments.take(new).to_pylist(), 256))])
-            self.fragments, self.ids = pa.concat_arrays([self.fragments, fragments.take(new)]), ids
+            unknown = fragments.take(new)
+            ids = pa.array(list(map(self._tokenize, unknown.to_numpy(zero_copy_only=False))), self.ids.type)
+            self.fragments, self.ids = pa.concat_arrays([self.fragments, unknown]), pa.concat_arrays([self.ids, ids])
         return self.ids.take(rows)
 
-    def _tokenize(self, fragments: tuple[str, ...]) -> pa.ListArray:
-        encoding = self.tokenizer.encode(fragments, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(fragments) + 1))
-        return pa.ListArray.from_arrays(bounds, np.array(encoding.ids, np.uint32))
+    def _tokenize(self, fragment: str) -> list[int]:
+        """Plain words go straight to the model, since the steps before it take twice as long as it does."""
+        if self.may_cut and _PLAIN_WORD.fullmatch(fragment):
+            return [token.id for token in self.model.tokenize(fragment.translate(self.spelling))]
+        return self.tokenizer.encode(fragment, add_special_tokens=False).ids
+
+    def _respell(self, character: str) -> str:
+        """What the model sees of a character."""
+        if self.tokenizer.normalizer is not None:
+            character = self.tokenizer.normalizer.normalize_str(character)
+        return "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(character))
 
 
 _memo_for = lru_cache(maxsize=1)(_Memo)
@@ -122,14 +136,12 @@ def _keeps_words_apart(definition: dict) -> bool:
 
     first, *others = steps(definition.get("pre_tokenizer"), "pretokenizers") or [{}]
     splits_bytes = first.get("type") == "ByteLevel" and first.get("use_regex", True)
-    splits_words = first == {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
-    normalizers = steps(definition.get("normalizer"), "normalizers")
+    splits_words = first == _WORD_SPLITTER
+    normalizers, added = steps(definition.get("normalizer"), "normalizers"), definition.get("added_tokens", [])
     return (
         (splits_bytes and not normalizers or splits_words and all(step in _LOCAL_NORMALIZERS for step in normalizers))
         and all(step["type"] == "ByteLevel" for step in others)
         and not any(step.get("add_prefix_space") for step in (first, *others))
-        and not any(
-            set(token["content"]) & set(" \n,.") or token["lstrip"] or token["rstrip"] or token["single_word"]
-            for token in definition.get("added_tokens", [])
-        )
+        and not any(token["content"].isalpha() or set(token["content"]) & set(" \n,.") for token in added)
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
     )

@@ -45,3 +45,9 @@ def test_a_tokenizer_that_depends_on_context_gets_whole_texts():
     definition["pre_tokenizer"]["add_prefix_space"] = True
     text, changed = "One word, then.\nmore", json.dumps(definition)
     assert _encode(Encoder(changed, 0), [text]) == [[*Tokenizer.from_str(changed).encode(text).ids, 0]]
+
+
+def test_every_latin_character_is_encoded_like_the_library_at_any_place_of_a_word(named_encoder):
+    name, encoder = named_encoder
+    texts = [f"{char}ab x{char}{char}y Word{char} {char}" for char in map(chr, range(0x180))]
+    assert _encode(encoder, texts) == [token_ids(name, text, 7) for text in texts]
