@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
@@ -65,7 +66,6 @@ class Code:
 
     def encode(self, ids: np.ndarray, bounds: np.ndarray) -> list[tuple[np.ndarray, bytes]]:
         """For each non-empty run of ``ids``: the bit at which each of its blocks starts, and its bits."""
-        counts = np.diff(bounds)
         lengths = self.lengths.take(ids)
         lengths[bounds[1:] - 1] += -np.add.reduceat(lengths, bounds[:-1], dtype=np.uint8) % 8
         bit = bounds_of(lengths)
@@ -73,8 +73,8 @@ class Code:
         np.add.at(windows, bit[:-1] >> 5, self.codes.take(ids) >> (bit[:-1] & 31).view(np.uint64))
         payload = (windows >> np.uint64(32) | np.roll(windows, 1)).astype(">u4").tobytes()
         return [
-            (bit[start : start + count : self.block_ids] - bit[start], payload[bit[start] // 8 : bit[start + count] // 8])
-            for start, count in zip(bounds.tolist(), counts.tolist())
+            (bit[start : end : self.block_ids] - bit[start], payload[bit[start] // 8 : bit[end] // 8])
+            for start, end in pairwise(bounds.tolist())
         ]
 
     def decode(self, payload: bytes, checkpoints: np.ndarray, counts: np.ndarray) -> np.ndarray:

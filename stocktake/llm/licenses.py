@@ -42,7 +42,7 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     is reported at every place where it stands, overlapping or not.
 
     A null or empty text has no words and no spans. Null and repeated ids are allowed, and each row is answered for
-    its own text. Other columns are ignored.
+    its own text, however long. Other columns are ignored, and no rows give no rows.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(document_key().alias("document"), text_or_empty().alias("text"))
@@ -101,7 +101,8 @@ def _hash_grams(widths: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Ite
 def _vote(hits: DataFrame) -> DataFrame:
     """The ``hits`` on each ``diagonal``, of which there are at most as many as the template has words."""
     within_text = hits.where(F.col("position") + F.col("width") <= F.size("words"))
-    hit = F.struct("position", "place", F.slice("words", (F.col("position") + 1).cast("int"), _CONTEXT_WORDS).alias("context"))
+    context = F.slice("words", (F.col("position") + 1).cast("int"), _CONTEXT_WORDS)
+    hit = F.struct("position", "place", context.alias("context"))
     wording = F.struct("template", "label", "min_percent", "length", "width").alias("wording")
     diagonals = within_text.select("document", wording, F.expr("position - place AS diagonal"), hit.alias("hit"))
     return diagonals.groupBy("document", "wording", "diagonal").agg(F.collect_set("hit").alias("hits"))
@@ -115,8 +116,12 @@ def _merge_diagonals(diagonals: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("document", "wording").orderBy("diagonal")
     reach = F.when(F.col("wording.min_percent") < 100, MAX_SHIFT).otherwise(0)
     starts_band = F.col("diagonal") - F.lag("diagonal").over(in_order) > reach
-    banded = diagonals.withColumn("starts_band", starts_band).withColumn("band", F.count_if("starts_band").over(in_order))
-    bands = banded.groupBy("document", "wording", "band").agg(F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"))
+    bands = (
+        diagonals.withColumn("starts_band", starts_band)
+        .withColumn("band", F.count_if("starts_band").over(in_order))
+        .groupBy("document", "wording", "band")
+        .agg(F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"))
+    )
     differing_words = F.expr("length * (100 - min_percent) DIV min_percent")
     votes_needed = F.col("length") + 1 - F.col("width") * (1 + differing_words)
     return bands.select("document", "wording.*", "hits").where(F.size("hits") >= votes_needed)
@@ -135,7 +140,8 @@ def _verify(bands: DataFrame, words: Words) -> DataFrame:
 
     aligned = bands.withColumn("span", align.asNondeterministic()("template", "width", "hits")).select("*", "span.*")
     longer = F.greatest("length", F.col("end_word") - F.col("first_word"))
-    return aligned.where(100 * F.col("common") >= F.col("min_percent") * longer).withColumn("score", F.col("common") / longer)
+    passing = aligned.where(100 * F.col("common") >= F.col("min_percent") * longer)
+    return passing.withColumn("score", F.col("common") / longer)
 
 
 def _align(wording: list[str], width: int, hits: list[dict]) -> tuple[int, int, int]:

@@ -26,7 +26,9 @@ def cyclic_weights(docs: DataFrame, cycle: tuple[float, ...]) -> DataFrame:
     return ranked.select("source", F.lit(list(map(float, cycle)))[F.col("rank") % len(cycle)].alias("weight"))
 
 
-def plan_mix(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_copies: float = 2, seed: int = 0) -> DataFrame:
+def plan_mix(
+    docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_copies: float = 2, seed: int = 0
+) -> DataFrame:
     """Decide how often the mix takes each document.
 
     The sources share ``budget`` times all words by their ``weights`` (``source``, ``weight``). None gives more than
@@ -38,7 +40,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_copie
 
     Null is a source like any other, and a source without a weight gets nothing. A text that is null or has no words
     is never taken. A null ``doc_id`` is allowed. Rows equal in id, text and source are decided together, as one
-    longer document. Other columns are ignored.
+    longer document. No text is cut, however long. Other columns are ignored, and no rows give no rows.
     """
     plan = _decide(docs, weights, budget, max_copies, seed).withColumn("_", F.explode(F.sequence(F.lit(1), "rows")))
     taken = (F.col("copies") * F.col("size")).alias("taken")

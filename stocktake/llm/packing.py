@@ -38,7 +38,8 @@ def pack_documents(
     ``sequence_id`` (unique, with gaps) and ``offset`` (in its sequence). It does not depend on partitioning.
 
     A null or empty text has only the end id. Every row is packed, also with null or repeated keys; rows with
-    equal keys share a group, so deliberate copies should be numbered in a further key. Other columns are ignored.
+    equal keys share a group, so deliberate copies should be numbered in a further key. Other columns are ignored,
+    and no rows give no pieces.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(*keys, text_or_empty().alias("text"))

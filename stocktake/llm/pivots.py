@@ -58,7 +58,7 @@ def find_similar_vectors(vectors: DataFrame, min_cosine: float = 0.95, index: Pi
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. So does a row
     without a ``vec_id``, which is kept. Vectors link only with others of their length. Repeated rows count as links
-    of each other. Other columns are ignored.
+    of each other. Other columns are ignored, and no rows give no rows.
     """
     ship_package(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
@@ -82,10 +82,9 @@ def find_similar_vectors(vectors: DataFrame, min_cosine: float = 0.95, index: Pi
     answers = with_root(distinct.drop("vector"), "vertex", components(found.select("vertex", "root")), "root")
     answers = materialize(answers.join(counts, "vertex", "left"), "vector-groups")
     n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("n_links", F.lit(0))
-    component = F.coalesce("root", "vec_id")
-    return rows.join(answers, "digest", "left").select(
-        "vec_id", n_links.alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept")
-    )
+    component = F.coalesce("root", "vec_id").alias("component_id")
+    grouped = rows.join(answers, "digest", "left").select("vec_id", n_links.alias("n_links"), component)
+    return grouped.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -125,7 +124,8 @@ def _describer(pivots: np.ndarray, described_by: int):
     @F.arrow_udf("array<int>")
     def describe(vectors: pa.Array) -> pa.Array:
         nearest = np.tile(np.arange(described_by, dtype=np.int32), (len(vectors), 1))
-        fitting = np.flatnonzero((vectors.value_lengths().to_numpy() == pivots.shape[1]) & (len(pivots) >= described_by))
+        dimensions = vectors.value_lengths().to_numpy()
+        fitting = np.flatnonzero((dimensions == pivots.shape[1]) & (len(pivots) >= described_by))
         for start in range(0, len(fitting), 64):
             rows = fitting[start : start + 64]
             distances = -(_unit_rows(vectors.take(rows)).astype(np.float32) @ pivots.T)
@@ -144,8 +144,8 @@ def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
         lists = lists.select(*names, F.ceil(F.col("count") / index.block_size).alias("blocks"))
         return entries.drop("blocks").join(materialize(lists, "lists"), list(names))
 
-    first = F.explode(F.slice("pivots", 1, index.listed_under))
-    entries = with_blocks(described.select("*", F.size("vector").alias("dimension"), first.alias("first")), "dimension", "first")
+    first = F.explode(F.slice("pivots", 1, index.listed_under)).alias("first")
+    entries = with_blocks(described.select("*", F.size("vector").alias("dimension"), first), "dimension", "first")
     seconds = F.when(F.col("blocks") > 1, F.array_remove("pivots", F.col("first"))).otherwise(F.lit([_NO_PIVOT]))
     entries = with_blocks(entries.withColumn("second", F.explode(seconds)), "dimension", "first", "second")
     return spread_over_tiles(entries, F.pmod(F.xxhash64("vertex"), "blocks"), F.col("blocks"))

@@ -53,7 +53,8 @@ def stored_token_ids(
     folder = folder or scratch_folder(spark, "tokens")
     encoder = Encoder.from_file("byte_bpe_50k.json", end_id=0, folder=tokenizer_dir)
     token_store.write_tokens(read_table(spark, data_dir), folder, encoder)
-    return token_store.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    stored = token_store.read_tokens(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

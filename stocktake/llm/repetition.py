@@ -54,7 +54,8 @@ def judge_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()
     ``longest_repeat``, ``repeat_spans`` (the united passages, as half-open ranges of words), ``base_failed``
     (too short or too many phrases) and ``kept``.
 
-    A null or empty text measures 0 throughout and fails as too short. Other columns are ignored.
+    A null or empty text measures 0 throughout and fails as too short. A long one takes memory in proportion to its
+    own words. Repeated rows get equal answers. Other columns are ignored, and no rows give no rows.
     """
     measures = F.col("measures")
     return _measured(docs, rules, "doc_id").select(

@@ -35,7 +35,8 @@ def assign_shards(
     shard against), ``shard`` and ``slot`` (its place there by ``doc_id``), both gapless from 0.
 
     A group larger than the capacity has a shard to itself. Null is a group value like any other, and a null text has
-    no bytes. Fewer groups than shards leave the last shards empty. Other columns are ignored.
+    no bytes. Fewer groups than shards leave the last shards empty. Repeated rows get a slot each. Other columns are
+    ignored, and no rows give no rows.
     """
     if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1 or lot_size < 8:
         raise ValueError("give either a positive capacity or a positive number of shards, and lots of at least 8")
@@ -49,7 +50,7 @@ def assign_shards(
     )
     members = materialize(members, "shard-members")
     placed = members.join(_place_groups(members, capacity, shards, lot_size), "item")
-    placed = materialize(placed.select("doc_id", "size", "text_crc32", F.col("bin").cast("int").alias("shard")), "shards")
+    placed = materialize(placed.selectExpr("doc_id", "size", "text_crc32", "int(bin) AS shard"), "shards")
     return with_total_before(placed, "slot", F.lit(1), ["doc_id", "text_crc32", "size"], per=["shard"])
 
 
@@ -79,7 +80,8 @@ def _pack_lots(items: DataFrame, lots: int, capacity_for: Callable[[np.ndarray],
     def pack(lot: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         rows = rows.select(["item", "size"]).sort_by("item")
         sizes = rows["size"].to_numpy()
-        return rows.append_column("bin", pa.array(best_fit_decreasing(sizes, capacity_for(sizes)) * lots + lot[0].as_py()))
+        bins = best_fit_decreasing(sizes, capacity_for(sizes))
+        return rows.append_column("bin", pa.array(bins * lots + lot[0].as_py()))
 
     dealt = items.withColumn("lot", F.pmod(F.xxhash64("item"), F.lit(lots))).groupBy("lot")
     return materialize(dealt.applyInArrow(pack, f"item {dict(items.dtypes)['item']}, size long, bin long"), "bins")

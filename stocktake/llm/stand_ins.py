@@ -95,9 +95,13 @@ class StandIns:
 
     def _given_names(self) -> Column:
         """A map from each listed name to the next of its gender and script, in an order that the key decides."""
+
+        def turn(name: str) -> bytes:
+            return hashlib.sha256(f"{self._secret}{name}".encode()).digest()
+
         pairs = []
         for names in (names for script in SCRIPTS for names in (script.female, script.male)):
-            ring = sorted(names.lower().split(), key=lambda name: hashlib.sha256(f"{self._secret}{name}".encode()).digest())
+            ring = sorted(names.lower().split(), key=turn)
             pairs.extend(zip(ring, ring[1:] + ring[:1]))
         return F.str_to_map(F.lit(",".join(map(":".join, pairs))))
 
@@ -162,5 +166,6 @@ def _card(number: Column, seed: Column) -> Column:
     def luhn_value(digit: Column, index: Column) -> Column:
         return F.when(index % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
 
-    total = F.aggregate(F.transform(F.split(F.reverse(body), ""), luhn_value), F.lit(0), lambda so_far, value: so_far + value)
+    values = F.transform(F.split(F.reverse(body), ""), luhn_value)
+    total = F.aggregate(values, F.lit(0), lambda so_far, value: so_far + value)
     return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))

@@ -31,14 +31,16 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     which replace any namesakes. An entry has the mention's ``start`` and ``end`` in the old text (code points,
     half-open), its ``kind`` and its ``surrogate``.
 
-    A null or empty text stays as it is. Null and repeated ids are allowed, and each row is answered for its own text.
+    A null or empty text stays as it is. Null and repeated ids are allowed, and each row is answered for its own text,
+    however long. No rows give no rows.
     """
     if not key:
         raise ValueError("surrogates need a secret key")
     mentions = materialize(_mentions(docs), "mentions")
     surrogates = assign_surrogates(mentions.select("kind", "value"), StandIns(key))
     surrogate = in_form_of(F.col("mention"), F.col("kind"), F.col("surrogate")).alias("surrogate")
-    replaced = mentions.join(surrogates, ["kind", "value"]).select("document", F.struct("start", "end", "kind", surrogate).alias("entity"))
+    entity = F.struct("start", "end", "kind", surrogate).alias("entity")
+    replaced = mentions.join(surrogates, ["kind", "value"]).select("document", entity)
     findings = replaced.groupBy("document").agg(F.sort_array(F.collect_list("entity")).alias("entities"))
     return _rewrite(with_findings(docs, materialize(findings, "replacements")))
 
@@ -50,11 +52,13 @@ def assign_surrogates(entities: DataFrame, stand_ins: StandIns) -> DataFrame:
     kind, value, attempt, seed = map(F.col, ("kind", "value", "attempt", "seed"))
     for last_attempt in count(0, _RETRIES_PER_ROUND):
         attempts = F.sequence(F.lit(max(0, last_attempt - _RETRIES_PER_ROUND + 1)), F.lit(last_attempt))
-        seeded = waiting.withColumn("attempt", F.explode(attempts)).withColumn("seed", stand_ins.seed(kind, value, attempt))
+        trying = waiting.withColumn("attempt", F.explode(attempts))
+        seeded = trying.withColumn("seed", stand_ins.seed(kind, value, attempt))
         drawn = seeded.select(kind, value, attempt, stand_ins.draw(kind, value, attempt, seed).alias("surrogate"))
         free = materialize(drawn, "stand-ins").join(taken, ["kind", "surrogate"], "left_anti")
-        claims = free.groupBy("kind", "surrogate").agg(F.min(F.struct(value, attempt)).alias("claim")).select("*", "claim.*")
-        won = materialize(claims.groupBy(kind, value).agg(F.min_by("surrogate", attempt).alias("surrogate")), "surrogates")
+        claims = free.groupBy("kind", "surrogate").agg(F.min(F.struct(value, attempt)).alias("claim"))
+        won = claims.select("*", "claim.*").groupBy(kind, value).agg(F.min_by("surrogate", attempt).alias("surrogate"))
+        won = materialize(won, "surrogates")
         assigned.append(won)
         if won.count() == waiting.count():
             return reduce(DataFrame.union, assigned)
@@ -69,10 +73,11 @@ def _mentions(docs: DataFrame) -> DataFrame:
     found = searched.withColumn("mention", F.regexp_extract_all("text", F.col("pattern"), 0))
     gaps = F.transform(F.split("text", F.col("pattern")), lambda between: F.length(between)).alias("gap")
     listed = F.when(F.size("mention") > 0, F.slice(F.arrays_zip("mention", gaps), 1, F.size("mention")))
-    numbered = found.select("document", F.posexplode(listed).alias("number", "found")).select("document", "number", "found.*")
-    end = F.sum(F.col("gap") + F.length("mention")).over(Window.partitionBy("document").orderBy("number"))
-    placed = numbered.distinct().select("document", "mention", end.alias("end"), kind_of(F.col("mention")).alias("kind"))
-    return placed.withColumns({"start": F.col("end") - F.length("mention"), "value": canonical(F.col("kind"), F.col("mention"))})
+    numbered = found.select("document", F.posexplode(listed).alias("number", "found")).distinct()
+    mention = F.col("mention")
+    end = F.sum(F.col("gap") + F.length(mention)).over(Window.partitionBy("document").orderBy("number"))
+    placed = numbered.select("document", "number", "found.*").withColumns({"end": end, "kind": kind_of(mention)})
+    return placed.withColumns({"start": F.col("end") - F.length(mention), "value": canonical(F.col("kind"), mention)})
 
 
 def _rewrite(found: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def write_tokens(docs: DataFrame, folder: str, encoder: Encoder, max_bits: int = 18, block_ids: int = 256) -> None:
-    """Tokenize every whole text and store the ids in ``folder``, which must be new or empty.
+    """Tokenize every whole text, however long, and store the ids in ``folder``, which must be new or empty.
 
     Every row becomes a record, repeated rows too. A null or empty text has only the end id, and rows without
     a ``doc_id`` come first. No rows make a store without files. Other columns are ignored.
@@ -61,7 +61,8 @@ def write_tokens(docs: DataFrame, folder: str, encoder: Encoder, max_bits: int =
         code = Code(code_lengths(_count_ids(tokenized, id_type, id_count), max_bits), block_ids)
         records = tokenized.mapInArrow(partial(_to_records, code, id_type), "doc_id long, n_tokens long, record binary")
         in_order = records.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "record")
-        extents = materialize(in_order.mapInArrow(partial(_write_file, code, _uri(spark, folder)), _EXTENT_DDL), "extents")
+        write_file = partial(_write_file, code, _uri(spark, folder))
+        extents = materialize(in_order.mapInArrow(write_file, _EXTENT_DDL), "extents")
         with_total_before(extents, "start", F.col("n_tokens"), ["part", "offset"]).write.parquet(f"{folder}/index")
 
 

@@ -44,7 +44,8 @@ def test_edited_notices_are_merged_across_diagonals_and_scraps_are_refused(spark
         5: notice * 2,
     }
     rows = [(doc_id, f"{prose(random, 10)} {' '.join(words)} {prose(random, 10)}") for doc_id, words in copies.items()]
-    found = {row.doc_id: list(map(tuple, row.spans)) for row in find_licenses(documents(spark, rows), NOTICES).collect()}
+    scanned = find_licenses(documents(spark, rows), NOTICES).collect()
+    found = {row.doc_id: list(map(tuple, row.spans)) for row in scanned}
     size = len(notice)
     whole = (10, 10 + size, 0, "mit", 1.0)
     shifted = (10, 11 + size, 0, "mit", pytest.approx((size - 3) / (size + 1)))

@@ -63,6 +63,6 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
 
 def test_the_ready_made_job_wastes_under_two_percent(spark, medium_data):
     pieces = queries.packed_pieces(spark, medium_data).collect()
-    expected = [(*piece[:3], zlib.crc32(np.array(piece[3], "<u4"))) for piece in _pieces(sample_rows(medium_data), 2048)]
+    expected = [(*place, zlib.crc32(np.array(ids, "<u4"))) for *place, ids in _pieces(sample_rows(medium_data), 2048)]
     assert_same_rows([(p.doc_id, p.start, p.doc_tokens, p.ids_crc32) for p in pieces], expected)
     assert _fill_of_gapless_sequences(pieces, 2048) > 0.98

@@ -1,9 +1,12 @@
 from collections import Counter
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from stocktake.sources.small import local_table
-from tests.llm.corpus import odd_rows, prose, token_ids, unpacked
+from tests.compare import values
+from tests.llm.corpus import documents, odd_rows, prose, token_ids, unpacked
 
 DOCUMENTS_DDL = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -54,5 +57,28 @@ def test_each_stage_acts_on_what_its_predecessor_kept(spark, tmp_path, monkeypat
     assert packed == {(doc_id, copy): encoded[doc_id] for doc_id, n in ids["packing"].items() for copy in range(n)}
 
 
+@pytest.mark.parametrize(
+    "stage, kept",
+    [
+        (corpus_pipeline.apply_quality_rules, [None, -6, -5, -5, -4]),
+        (corpus_pipeline.remove_repeated_lines, [None, -7, -6, -4, -3, -2, -1, 2**62]),
+    ],
+)
+def test_a_filtering_stage_takes_odd_rows_and_clashing_columns_on_its_own(spark, stage, kept):
+    docs = documents(spark, odd_rows())
+    result = stage(spark, docs, "")
+    assert result.columns == docs.columns
+    assert values(result, "doc_id") == kept
+
+
+def test_mixing_and_packing_take_odd_rows_and_clashing_columns_on_their_own(spark):
+    docs = documents(spark, odd_rows())
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns
+    assert set(values(mixed, "doc_id")) == {None, -7, -6, -5, -4, 2**62}
+    first_pieces = corpus_pipeline.pack_sequences(spark, docs, "").where("start = 0")
+    assert Counter(values(first_pieces, "doc_id")) == Counter(doc_id for doc_id, _ in odd_rows())
+
+
 def test_no_documents_make_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, _write_documents(spark, tmp_path, [])).collect() == []

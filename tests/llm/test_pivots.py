@@ -55,4 +55,5 @@ def test_no_vectors_make_no_groups(spark):
 
 
 def test_the_ready_made_job_matches_its_sql(spark, medium_data):
-    assert_matches_sql(queries.similar_vector_groups(spark, medium_data), queries_sql.SIMILAR_VECTOR_GROUPS, medium_data)
+    found = queries.similar_vector_groups(spark, medium_data)
+    assert_matches_sql(found, queries_sql.SIMILAR_VECTOR_GROUPS, medium_data)
