@@ -2,6 +2,9 @@
 
 Each stage takes what its predecessor kept. All but the last return the columns of ``documents``, and their results
 are written to the shared folder, so that a lost executor never repeats an earlier stage.
+
+Every stage takes texts of any length whole, carries further columns along unread whatever their names, and turns no
+rows into no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,27 +16,39 @@ from stocktake.sinks.workspace import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, short or repetitive."""
+    """Drop documents that are null, empty, short or repetitive. Each row is judged by its own text alone."""
     return repetition.drop_repetitive(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that the corpus already had, and the documents of which that leaves nothing."""
+    """Remove lines that the corpus already had, and the documents of which that leaves nothing.
+
+    Null and empty texts pass unchanged, a null ``doc_id`` counts as the earliest, and repeated rows are edited alike.
+    """
     return fuzzy_lines.drop_repeated_lines(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their 5-word shingles."""
+    """Keep the first of each group of documents that share 80% of their 5-word shingles.
+
+    Texts without words and rows without a ``doc_id`` all stay. Of rows that share a ``doc_id``, one stays.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, so that the sources reach their weights. A copy keeps its ``doc_id``."""
+    """Take each document up to twice, so that the sources reach their weights. A copy keeps its ``doc_id``.
+
+    Null is a source of its own, texts without words are never taken, and repeated rows are taken equally often.
+    """
     return mixing.mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), MIX_BUDGET)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the token ids of every row in sequences of 2048. ``copy`` numbers the rows of one ``doc_id`` from 0."""
+    """Place the token ids of every row in sequences of 2048.
+
+    ``copy`` numbers the rows of one ``doc_id``, null included, from 0. A null or empty text has only the end id.
+    """
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text")) - 1
     numbered = docs.select("doc_id", copy.alias("copy"), "text")
     return packing.pack_documents(numbered, packing_encoder(), keys=("doc_id", "copy"))
