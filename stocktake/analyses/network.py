@@ -50,8 +50,9 @@ def _similar_nodes(replicas: DataFrame, min_jaccard: float) -> DataFrame:
     held = pin(replicas.groupBy("node_name").count(), "held-blocks")
     placements = _holders(replicas.join(held, "node_name"), F.col("count")).groupBy("nodes", "ranks").count()
     within_reach = f"size(filter(ranks, other -> own / other >= {min_jaccard}d))"
+    partners = f"slice(nodes, position + 2, {within_reach} - position - 1)"
     pairs = placements.selectExpr("*", "posexplode(ranks) AS (position, own)").selectExpr(
-        "nodes[position] AS node_a", f"explode(slice(nodes, position + 2, {within_reach} - position - 1)) AS node_b", "count"
+        "nodes[position] AS node_a", f"explode({partners}) AS node_b", "count"
     )
     shared = pairs.groupBy("node_a", "node_b").agg(F.sum("count").alias("shared_blocks"))
     return _with_jaccard(shared, held).where(F.col("jaccard") >= min_jaccard)

@@ -28,7 +28,9 @@ _PARCEL = ["dataset", "piece", "node_name"]
 _MOVE_DDL = "dataset string, piece bigint, node_name string, bytes double, to_node string"
 
 
-def plan_moves(rows: DataFrame, lookups: Lookups, tolerance: float = 0.1, retired: DataFrame | None = None) -> DataFrame:
+def plan_moves(
+    rows: DataFrame, lookups: Lookups, tolerance: float = 0.1, retired: DataFrame | None = None
+) -> DataFrame:
     """One row per block to move: ``from_node``, ``to_node`` and its ``bytes``.
 
     The fair share is the mean occupancy of the disk nodes, listed ones that are still empty included.
@@ -101,7 +103,8 @@ def _with_pieces(replicas: DataFrame, share: float) -> DataFrame:
 
 
 def _move_large(large: DataFrame, parcels: DataFrame, nodes: DataFrame, slack: float) -> DataFrame:
-    holders = parcels.join(large, "dataset", "left_semi").groupBy("dataset").agg(F.collect_set("node_name").alias("holders"))
+    affected = parcels.join(large, "dataset", "left_semi")
+    holders = affected.groupBy("dataset").agg(F.collect_set("node_name").alias("holders"))
     sides = (side.withColumn("plan", F.lit(0)).groupBy("plan") for side in (large.join(holders, "dataset"), nodes))
     return next(sides).cogroup(next(sides)).applyInArrow(partial(_place_largest_first, slack), _MOVE_DDL)
 

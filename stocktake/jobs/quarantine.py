@@ -64,5 +64,6 @@ class Quarantine:
 
     def examine(self, lines: DataFrame, directories: Sequence[str] | None = None) -> None:
         """Check whole ``directories``, by default those with lines. The findings, even none, replace earlier ones."""
-        examined = F.col("snapshot_dir").isin(list(directories) if directories else lines.select("snapshot_dir").distinct())
+        names = list(directories) if directories else lines.select("snapshot_dir").distinct()
+        examined = F.col("snapshot_dir").isin(names)
         self._table.replace(faulty_lines(lines).hint("rebalance", "snapshot_dir"), scope=examined, regroup=False)

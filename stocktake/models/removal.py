@@ -95,5 +95,6 @@ def _with_probability(replicas: DataFrame, cells: DataFrame) -> DataFrame:
     examples = in_fixed_order(cells.join(severities, "day"), ["day", *_FEATURES, "label"], size)
     hasher = FeatureHasher(inputCols=[*_FEATURES, "severity"], outputCol="features", numFeatures=2**13)
     learner = LogisticRegression(weightCol="count", regParam=1e-4, standardization=False, maxIter=25)
-    scored = learner.fit(hasher.transform(examples)).transform(hasher.transform(replicas.withColumn("severity", F.lit(0.0))))
+    model = learner.fit(hasher.transform(examples))
+    scored = model.transform(hasher.transform(replicas.withColumn("severity", F.lit(0.0))))
     return scored.withColumn("probability", vector_to_array("probability")[1])

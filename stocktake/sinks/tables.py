@@ -61,7 +61,8 @@ class PartitionedTable:
                 off for anything that grows with the snapshots; each task then writes what it has.
         """
         replaced = self._sample_files(scope) if scope is not None and self._folders() else []
-        self._write(rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by) if regroup else rows)
+        tasks = self.spark.sparkContext.defaultParallelism
+        self._write(rows.repartition(tasks, *self.partition_by) if regroup else rows)
         # Spark never gives two files one name, so a partition that still has its old file got no rows.
         if emptied := [(*partition, True) for *partition, file in replaced if exists(self.spark, unquote(file))]:
             markers = self.read().select(*self.partition_by, F.lit(True).alias(VACATED)).schema

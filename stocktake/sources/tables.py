@@ -52,7 +52,8 @@ class Tables:
         """The history's rows of ``days`` and maybe others. A loaded history opens only the directories with some."""
         if not self._manifest:
             return self.history
-        return StoredHistory(self.spark, self._path("block_replicas")).holding([day for day in self.days if day in days])
+        stored = StoredHistory(self.spark, self._path("block_replicas"))
+        return stored.holding([day for day in self.days if day in days])
 
     @property
     def latest(self) -> DataFrame:

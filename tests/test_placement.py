@@ -79,7 +79,8 @@ def test_only_holdings_above_the_fair_share_are_split_however_many_tasks_plan(sp
     # With 6000 bytes on six disks the share is 1000, which only the hot dataset's holding on disk_a exceeds.
     holdings = [("hot", "disk_a", 2400), ("hot", "disk_b", 600), ("large", "disk_b", 900)]
     holdings += [(f"small{number}", "disk_b", 30) for number in range(70)]
-    rows = [replica(1, f"{name}#{n}", node, 10, dataset_name=name) for name, node, size in holdings for n in range(size // 10)]
+    blocks = [(name, f"{name}#{n}", node) for name, node, size in holdings for n in range(size // 10)]
+    rows = [replica(1, block, node, 10, dataset_name=name) for name, block, node in blocks]
     plans = []
     for tasks in (1, 10, 100):
         session = spark.newSession()

@@ -88,7 +88,7 @@ def test_node_capacity_outlook(data):
     rows = replica(1, size=80), replica(3, node="renamed", node_id=1), replica(3), replica(3, node="disk_b", size=None)
     rows += replica(3, node="disk_c"), replica(3, node="disk_d"), replica(1, node="tape")
     pools = [(1, 200, 1, None), (1, 50, 13, None), (1, None, 1, None), (3, 400, 1, 5), (5, 9, 3, 3), (6, 9, 4, None)]
-    pools = [(n, node, size, january(first), last and january(last)) for n, (node, size, first, last) in enumerate(pools)]
+    pools = [(n, *pool, january(first), last and january(last)) for n, (*pool, first, last) in enumerate(pools)]
     expected = [
         (1, 100, 200, 0.5, january(19)),
         (2, 0, 0, None, None),
@@ -108,7 +108,8 @@ def test_node_change_outliers(data):
 
 
 def test_group_monthly_usage(data):
-    rows = replica(29, size=30), replica(29, size=999, hour=1), replica(30, size=40), replica(30, "b2", br_user_group_id=3)
+    rows = replica(29, size=30), replica(29, size=999, hour=1)
+    rows += replica(30, size=40), replica(30, "b2", br_user_group_id=3)
     rows += replica(31, size=None, br_user_group_id=None, node_id=99), replica(33, size=5)
     expected = [
         ("2025-01", "optics", "Disk", 3, 170 / 3, 140, 0),
@@ -147,14 +148,16 @@ def test_top_datasets_per_node(data):
 
 def test_top_dataset_movers(data):
     rows = [replica(1), replica(4, node="tape", size=60), *(replica(day, "b2", dataset_name="still") for day in (1, 4))]
-    rows += [replica(4, name, size=5, dataset_name=name) for name in "abcdefghij"] + [replica(4, "b3", dataset_name=None)]
+    rows += [replica(4, name, size=5, dataset_name=name) for name in "abcdefghij"]
+    rows += [replica(4, "b3", dataset_name=None)]
     expected = [(january(4), 1, RAW, 60, -100), *((january(4), *ranked, 5, 0) for ranked in enumerate("abcdefghi", 2))]
     assert_same_rows(changes.top_dataset_movers(*data(*rows)), expected)
 
 
 def test_snapshot_diff(data):
     rows = [replica(day, "same", size=None) for day in (1, 3)]
-    rows += [replica(1, "gone"), replica(2, "between"), replica(3, "new"), replica(1), replica(3, br_user_group_id=None)]
+    rows += [replica(1, "gone"), replica(2, "between"), replica(3, "new")]
+    rows += [replica(1), replica(3, br_user_group_id=None)]
     expected = [
         ("gone", "disk_a", "removed", 100, None, 1, None),
         ("new", "disk_a", "added", None, 100, None, 1),
@@ -170,7 +173,8 @@ def test_replication_factor(data):
 
 
 def test_dataset_completeness(data):
-    rows = replica(), replica(block="b2", size=None), replica(node="tape", size=130), replica(block="b3", dataset_name=None)
+    rows = replica(), replica(block="b2", size=None)
+    rows += replica(node="tape", size=130), replica(block="b3", dataset_name=None)
     report = redundancy.dataset_completeness(*data(*rows, replica(1, "b2", "tape", 5, br_node_files=None)))
     assert_same_rows(report, [(RAW, "disk_a", 2, 135, 2, 2, 100, True), (RAW, "tape", 2, 135, 2, 1, 135, False)])
 
@@ -183,8 +187,12 @@ def test_node_sole_copies(data):
 
 
 def test_blocks_without_custody(data):
-    rows = replica(1, "safe", br_is_custodial="y"), replica(1, "capital", size=None, br_is_custodial="Y", dataset_name=None)
-    rows += replica(1, "pending"), replica(1, "pending", "tape", 120, br_is_custodial="y", br_node_files=9, dataset_name="z")
+    rows = (
+        replica(1, "safe", br_is_custodial="y"),
+        replica(1, "capital", size=None, br_is_custodial="Y", dataset_name=None),
+        replica(1, "pending"),
+        replica(1, "pending", "tape", 120, br_is_custodial="y", br_node_files=9, dataset_name="z"),
+    )
     expected = [("capital", None, None, 1, 1, False), ("pending", "z", 120, 2, 1, True)]
     assert_same_rows(redundancy.blocks_without_custody(*data(*rows)), expected)
 
@@ -262,7 +270,8 @@ def test_dataset_name_parts(data):
 
 
 def test_node_renames(data):
-    rows = replica(1), replica(2), replica(3, node="DISK_A", node_id=1), replica(node="tape"), replica(node=None, node_id=7)
+    rows = replica(1), replica(2), replica(3, node="DISK_A", node_id=1)
+    rows += replica(node="tape"), replica(node=None, node_id=7)
     expected = [(1, "disk_a", _time(1), _time(2), 2), (1, "DISK_A", _time(3), _time(3), 1)]
     assert_same_rows(audits.node_renames(*data(*rows)), expected)
 
