@@ -8,7 +8,7 @@ import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
-from stocktake.llm.fuzzy_lines import dedup_lines
+from stocktake.llm.fuzzy_lines import dedup_lines, drop_repeated_lines
 from stocktake.llm.simhash import Pigeonholes
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, edited, least_reachable, odd_rows, prose
@@ -71,6 +71,12 @@ def test_kept_lines_equal_brute_force_on_families_shuffles_and_odd_rows(spark):
     assert sum(row.n_removed for row in found) > 200
 
 
+def test_a_text_of_very_many_lines_is_edited_in_one_pass(spark):
+    rule = "-\n" * 200_000
+    kept = drop_repeated_lines(documents(spark, [(1, f"Top\n{rule}top!"), (2, "TOP")]))
+    assert_same_rows(kept.select("doc_id", "text"), [(1, f"Top\n{rule}".rstrip())])
+
+
 def test_no_documents_lose_no_lines(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
 
