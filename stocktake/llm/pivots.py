@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.llm.components import components, with_root
-from stocktake.llm.frames import spread_over_tiles
+from stocktake.llm.frames import spread_over_tiles, uniform
 from stocktake.sinks.workspace import materialize, ship_package
 
 _NO_PIVOT = -1
@@ -104,7 +104,9 @@ def _choose_pivots(distinct: DataFrame, min_cosine: float, index: PivotIndex) ->
         return np.empty((0, 0), np.float32)
     dimension, count = commonest
     size = max(1, min(8 * math.isqrt(count), index.max_pivot_values // dimension))
-    sample = distinct.where(F.size("vector") == dimension).orderBy(F.xxhash64(F.lit(index.seed), "digest")).limit(size)
+    # Without the first thinning, every partition would send a whole sample to the task that takes the least lots.
+    lot = uniform(F.lit(index.seed), "digest")
+    sample = distinct.where((F.size("vector") == dimension) & (lot * count < 2 * size + 64)).orderBy(lot).limit(size)
     drawn = _unit_rows(sample.select("vector").toArrow()["vector"].combine_chunks()).astype(np.float32)
     # Two pivots that one vector could be linked with are within twice the angle of a link.
     too_close, crowded = 2 * min_cosine**2 - 1, []
