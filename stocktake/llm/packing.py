@@ -37,9 +37,9 @@ def pack_documents(
     per piece: the ``keys``, ``start`` (in its document), ``length``, ``ids`` (little-endian u32), ``doc_tokens``,
     ``sequence_id`` (unique, with gaps) and ``offset`` (in its sequence). It does not depend on partitioning.
 
-    A null or empty text has only the end id. Every row is packed, also with null or repeated keys; rows with
-    equal keys share a group, so deliberate copies should be numbered in a further key. Other columns are ignored,
-    and no rows give no pieces.
+    A null or empty text has only the end id. Every row is packed, also with null or repeated keys. Only rows equal
+    in keys and text always share a group, so deliberate copies should be numbered in a further key. Other columns are
+    ignored, and no rows give no pieces.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(*keys, text_or_empty().alias("text"))
@@ -61,8 +61,8 @@ def pack_documents(
         )
 
     schema = StructType([*texts.select(*keys).schema, *StructType.fromDDL(_PIECE_DDL)])
-    grouped = texts.withColumn("_group", F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(groups))).groupBy("_group")
-    return grouped.applyInArrow(pack_group, schema)
+    dealt = texts.withColumn("_group", F.pmod(F.xxhash64(F.lit(seed), *keys, "text"), F.lit(groups)))
+    return dealt.groupBy("_group").applyInArrow(pack_group, schema)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:

@@ -49,6 +49,14 @@ def test_every_id_of_odd_rows_is_placed_once_whatever_the_partitioning(spark, re
     assert_same_rows(pieces, again)
 
 
+def test_texts_that_share_a_key_are_spread_over_the_groups(spark):
+    rows = [(None, f"text number {number}") for number in range(600)]
+    pieces = pack_documents(documents(spark, rows), queries.packing_encoder(), 2**20, group_bytes=5_000)
+    # A sequence this long takes a whole group.
+    group_sizes = [row["count"] for row in pieces.groupBy("sequence_id").count().collect()]
+    assert sum(group_sizes) == 600 and max(group_sizes) < 120
+
+
 def test_no_documents_make_no_pieces(spark):
     assert pack_documents(documents(spark, []), queries.packing_encoder()).collect() == []
 
