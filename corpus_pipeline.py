@@ -47,9 +47,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the token ids of every row in sequences of 2048.
 
-    ``copy`` numbers the rows of one ``doc_id``, null included, from 0. A null or empty text has only the end id.
+    ``copy`` numbers the rows that are equal in ``doc_id`` and text from 0, so different texts without a ``doc_id``
+    never wait for one task. A null or empty text has only the end id.
     """
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text")) - 1
+    copy = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")) - 1
     numbered = docs.select("doc_id", copy.alias("copy"), "text")
     return packing.pack_documents(numbered, packing_encoder(), keys=("doc_id", "copy"))
 
