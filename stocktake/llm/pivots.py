@@ -22,6 +22,7 @@ from stocktake.llm.frames import spread_over_tiles, uniform
 from stocktake.sinks.workspace import materialize, ship_package
 
 _NO_PIVOT = -1
+_TILE = ("dimension", "first", "second", "low", "high")
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,7 @@ def find_similar_vectors(vectors: DataFrame, min_cosine: float = 0.95, index: Pi
     def compare(rows: pa.Table) -> pa.Table:
         return _compare(rows, min_cosine, index)
 
-    tiles = _tiles(described, index).groupBy("dimension", "first", "second", "low", "high")
+    tiles = _tiles(described, index).groupBy(*_TILE)
     found = materialize(tiles.applyInArrow(compare, "vertex long, n_links long, root long"), "vector-links")
 
     counts = found.groupBy("vertex").agg(F.sum("n_links").alias("n_links"))
@@ -150,7 +151,8 @@ def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
     entries = with_blocks(described.select("*", F.size("vector").alias("dimension"), first), "dimension", "first")
     seconds = F.when(F.col("blocks") > 1, F.array_remove("pivots", F.col("first"))).otherwise(F.lit([_NO_PIVOT]))
     entries = with_blocks(entries.withColumn("second", F.explode(seconds)), "dimension", "first", "second")
-    return spread_over_tiles(entries, F.pmod(F.xxhash64("vertex"), "blocks"), F.col("blocks"))
+    # Spark would otherwise keep the join's partitioning by list, and leave all tiles of a long list to one task.
+    return spread_over_tiles(entries, F.pmod(F.xxhash64("vertex"), "blocks"), F.col("blocks")).repartition(*_TILE)
 
 
 def _compare(rows: pa.Table, min_cosine: float, index: PivotIndex) -> pa.Table:
