@@ -1,10 +1,9 @@
 from functools import cache
-from itertools import combinations
+from itertools import combinations, zip_longest
 from random import Random
 
 import pytest
 import regex
-import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -19,12 +18,6 @@ def _words(line):
     return tuple(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
 
 
-def _simhash(words):
-    votes = [(xxhash.xxh64_intdigest(word, seed=42), len(word.encode())) for word in words]
-    total = sum(weight for _, weight in votes)
-    return sum((2 * sum(weight for bits, weight in votes if bits >> bit & 1) > total) << bit for bit in range(64))
-
-
 def _edits(one, other):
     row = list(range(len(other) + 1))
     for number, word in enumerate(one, 1):
@@ -34,11 +27,17 @@ def _edits(one, other):
     return row[-1]
 
 
-def _brute_force(rows):
+def _similar(one, other, min_percent):
+    allowed = max(len(one), len(other)) * (100 - min_percent) // 100
+    if max(len(set(one) - set(other)), abs(len(one) - len(other))) > allowed:
+        return False
+    return sum(a != b for a, b in zip_longest(one, other)) <= allowed or _edits(one, other) <= allowed
+
+
+def _brute_force(rows, min_percent=80):
     texts = sorted({row for row in rows if row[1] is not None}, key=lambda row: (row[0] is not None, row[0]))
-    hashes = {words: _simhash(words) for words in {_words(line) for _, text in texts for line in text.split("\n")}}
-    close = ((a, b) for a, b in combinations(hashes, 2) if (hashes[a] ^ hashes[b]).bit_count() <= 3)
-    groups = least_reachable(hashes, [(a, b) for a, b in close if 5 * _edits(a, b) <= max(len(a), len(b))])
+    distinct = {_words(line) for _, text in texts for line in text.split("\n")}
+    groups = least_reachable(distinct, [pair for pair in combinations(distinct, 2) if _similar(*pair, min_percent)])
     seen, answers = set(), {}
     for doc_id, text in texts:
         lines, kept = text.split("\n"), []
@@ -54,11 +53,10 @@ def test_kept_lines_equal_brute_force_on_families_shuffles_and_odd_rows(spark):
     footer, long_line = prose(random, 40), prose(random, 700)
     lines = [edited(random, footer, 1) for _ in range(330)] + [footer] * 50
     for line in (prose(random, 90) for _ in range(40)):
-        # The same words in another order have the same fingerprint, but are too far apart in edits.
+        # The same words in another order are too far apart in edits.
         lines += [line, edited(random, line, 1), f"New {line}", " ".join(random.sample(line.split(), 90))]
     moved = long_line.split()
     lines += [long_line, " ".join(moved[60:] + moved[:60]), "Read more!", "read  MORE", "read\t- more", "Read more 2"]
-    # One of these two is counted in narrow lanes and the other in wide ones.
     wide = " ".join(word * 20 for word in prose(random, 400).split())[:19_990]
     lines += [wide, f"{wide} and a few words more", "---", "---", ""]
     random.shuffle(lines)
@@ -71,6 +69,26 @@ def test_kept_lines_equal_brute_force_on_families_shuffles_and_odd_rows(spark):
     assert sum(row.n_removed for row in found) > 200
 
 
+@pytest.mark.parametrize("min_percent", [80, 40])
+def test_every_pair_up_to_the_allowed_edits_is_linked_at_any_length(spark, min_percent):
+    # The lines and their corrupted copies are made up for the test.
+    random, lines = Random(2), []
+    for length in [*range(1, 31), 49, 50, 99]:
+        allowed = length * (100 - min_percent) // 100
+        for edits in (allowed, allowed + 1):
+            for dropped, added in ((1, 1), (1, 0), (0, 1)):
+                words = [f"w{random.randrange(10 ** random.randint(3, 9))}" for _ in range(length)]
+                lines.append(" ".join(words))
+                for number in reversed(range(edits)):
+                    at = (2 * number + 1) * length // (2 * edits)
+                    words[at : at + dropped] = [f"longerthanothers{len(lines)}x{number}"] * added
+                lines.append(" ".join(words))
+    lines += [" ".join(random.choices("abcd", k=random.randint(3, 12))) for _ in range(200)]
+    rows = list(enumerate(lines))
+    found = dedup_lines(documents(spark, rows), min_percent=min_percent)
+    assert_same_rows(found.select("doc_id", "text", "n_lines", "n_removed"), _brute_force(rows, min_percent))
+
+
 def test_a_text_of_very_many_lines_is_edited_in_one_pass(spark):
     rule = "-\n" * 200_000
     kept = drop_repeated_lines(documents(spark, [(1, f"Top\n{rule}top!"), (2, "TOP")]))
