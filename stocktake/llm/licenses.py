@@ -2,8 +2,8 @@
 
 Every run of k words of every document is hashed and joined to the places of that hash in the templates. Hits of one
 copy of a template lie on one diagonal: their position in the document minus that in the template is constant. An
-inserted or dropped word shifts the rest to a neighbouring diagonal, so neighbours are merged. Each span with enough
-votes is then verified word by word.
+inserted or dropped word shifts the rest to a neighbouring diagonal, so neighbours are merged. Each band with enough
+votes is then verified word by word, as far as a copy on its diagonals can reach.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,7 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stocktake.llm.frames import document_key, text_or_empty
@@ -29,8 +29,6 @@ _WORD_BYTES = byte_class(value for value in range(256) if value > 0x7F or chr(va
 GRAM_WORDS = (4, 2, 1)
 # Diagonals at most so far apart are merged: a copy may insert or drop so many words in one place.
 MAX_SHIFT = 8
-# Each hit carries so many words along, so that verifying needs no second pass and no shuffle of texts.
-_CONTEXT_WORDS = 32
 
 
 def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
@@ -52,9 +50,10 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     widths = [next(width for width in GRAM_WORDS if width <= count) for count in words.counts]
     hits = _grams(texts, sorted(set(widths))).join(_places(docs.sparkSession, templates, words, widths), "gram")
     spans = _verify(_merge_diagonals(_vote(hits)), words)
-    found = F.sort_array(F.collect_list(F.struct("first_word", "end_word", "template", "label", "score")))
+    found = F.sort_array(F.collect_set(F.struct("first_word", "end_word", "template", "label", "score")))
+    spans = spans.groupBy("document").agg(found.alias("spans")).withColumn("spans", _best_per_copy(templates))
     counted = texts.select("document", F.regexp_count("text", F.lit(_WORD)).cast("long").alias("n_words"))
-    return counted.join(spans.groupBy("document").agg(found.alias("spans")), "document", "left").select(
+    return counted.join(spans, "document", "left").select(
         "document.doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans")
     )
 
@@ -98,18 +97,30 @@ def _hash_grams(widths: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Ite
         )
 
 
+def _differing_words() -> Column:
+    """The most words that a passing span can have besides those of its template."""
+    return F.expr("length * (100 - min_percent) DIV min_percent")
+
+
 def _vote(hits: DataFrame) -> DataFrame:
-    """The ``hits`` on each ``diagonal``, of which there are at most as many as the template has words."""
+    """The ``votes`` on each ``diagonal``, and as ``context`` all the words that a passing copy on it can cover.
+
+    Carrying those along spares verifying a second pass and a shuffle of texts.
+    """
     within_text = hits.where(F.col("position") + F.col("width") <= F.size("words"))
-    context = F.slice("words", (F.col("position") + 1).cast("int"), _CONTEXT_WORDS)
-    hit = F.struct("position", "place", context.alias("context"))
+    diagonal = F.col("position") - F.col("place")
+    start, end = F.greatest(diagonal - _differing_words(), F.lit(0)), diagonal + F.col("length") + _differing_words()
+    words = F.slice("words", (start + 1).cast("int"), (end - start).cast("int"))
+    context = F.struct(start.alias("start"), words.alias("words")).alias("context")
     wording = F.struct("template", "label", "min_percent", "length", "width").alias("wording")
-    diagonals = within_text.select("document", wording, F.expr("position - place AS diagonal"), hit.alias("hit"))
-    return diagonals.groupBy("document", "wording", "diagonal").agg(F.collect_set("hit").alias("hits"))
+    diagonals = within_text.select("document", wording, diagonal.alias("diagonal"), "place", context)
+    return diagonals.groupBy("document", "wording", "diagonal").agg(
+        F.size(F.collect_set("place")).alias("votes"), F.first("context").alias("context")
+    )
 
 
 def _merge_diagonals(diagonals: DataFrame) -> DataFrame:
-    """Unite the ``hits`` of neighbouring diagonals, and keep the bands with enough votes for a passing span.
+    """Unite the ``contexts`` of neighbouring diagonals, and keep the bands with enough votes for a passing span.
 
     Exact wordings are never merged. Each differing word spoils at most ``width`` votes.
     """
@@ -120,40 +131,60 @@ def _merge_diagonals(diagonals: DataFrame) -> DataFrame:
         diagonals.withColumn("starts_band", starts_band)
         .withColumn("band", F.count_if("starts_band").over(in_order))
         .groupBy("document", "wording", "band")
-        .agg(F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"))
+        .agg(F.sum("votes").alias("votes"), F.collect_list("context").alias("contexts"))
     )
-    differing_words = F.expr("length * (100 - min_percent) DIV min_percent")
-    votes_needed = F.col("length") + 1 - F.col("width") * (1 + differing_words)
-    return bands.select("document", "wording.*", "hits").where(F.size("hits") >= votes_needed)
+    votes_needed = F.col("length") + 1 - F.col("width") * (1 + _differing_words())
+    return bands.select("document", "wording.*", "votes", "contexts").where(F.col("votes") >= votes_needed)
 
 
 def _verify(bands: DataFrame, words: Words) -> DataFrame:
     wordings = pa.ListArray.from_arrays(words.bounds, words.values).to_pylist()
 
     @F.arrow_udf("first_word long, end_word long, common long")
-    def align(templates: pa.Array, widths: pa.Array, hits: pa.Array) -> pa.Array:
-        spans = [
-            _align(wordings[template], width, band.as_py())
-            for template, width, band in zip(templates.to_pylist(), widths.to_pylist(), hits)
-        ]
+    def align(templates: pa.Array, contexts: pa.Array) -> pa.Array:
+        spans = [_align(wordings[template], band.as_py()) for template, band in zip(templates.to_pylist(), contexts)]
         return pa.StructArray.from_arrays(list(np.array(spans, np.int64).T), ["first_word", "end_word", "common"])
 
-    aligned = bands.withColumn("span", align.asNondeterministic()("template", "width", "hits")).select("*", "span.*")
+    aligned = bands.withColumn("span", align.asNondeterministic()("template", "contexts")).select("*", "span.*")
     longer = F.greatest("length", F.col("end_word") - F.col("first_word"))
     passing = aligned.where(100 * F.col("common") >= F.col("min_percent") * longer)
     return passing.withColumn("score", F.col("common") / longer)
 
 
-def _align(wording: list[str], width: int, hits: list[dict]) -> tuple[int, int, int]:
-    """The span from the first to the last hit, and the length of its longest common subsequence with the wording."""
-    first, end = hits[0]["position"], hits[-1]["position"] + width
-    known = {position: word for hit in hits for position, word in enumerate(hit["context"], hit["position"])}
+def _align(wording: list[str], contexts: list[dict]) -> tuple[int, int, int]:
+    """The shortest span with the best score, and the length of its longest common subsequence with the wording."""
     places: dict[str, int] = {}
     for place, word in enumerate(wording):
         places[word] = places.get(word, 0) | 1 << place
-    # Bit-parallel dynamic programming (Crochemore et al., 2001): each zero bit is one more common word.
-    unmatched = everything = 2 ** len(wording) - 1
-    for position in range(first, end):
-        matches = unmatched & places.get(known.get(position), 0)
-        unmatched = (unmatched + matches | unmatched - matches) & everything
-    return first, end, len(wording) - unmatched.bit_count()
+    known = {position: word for part in contexts for position, word in enumerate(part["words"], part["start"])}
+    shared = sorted((position, places[word]) for position, word in known.items() if word in places)
+    best, best_rank = (0, 0, 0), (0.0, 0)
+    for number, (first, _) in enumerate(shared):
+        # Bit-parallel dynamic programming (Crochemore et al., 2001): each zero bit is one more common word.
+        unmatched = everything = 2 ** len(wording) - 1
+        for later in range(number, len(shared)):
+            last, own_places = shared[later]
+            size = last + 1 - first
+            if len(wording) / size < best_rank[0]:
+                break
+            matches = unmatched & own_places
+            unmatched = (unmatched + matches | unmatched - matches) & everything
+            common = len(wording) - unmatched.bit_count()
+            if (rank := (common / max(size, len(wording)), -size)) > best_rank:
+                best, best_rank = (first, last + 1, common), rank
+    return best
+
+
+def _best_per_copy(templates: Sequence[Template]) -> Column:
+    """Several bands can reach one edited copy. Of its ``spans``, drop those that lie mostly within a better one."""
+    exact = [number for number, template in enumerate(templates) if template.min_percent == 100]
+
+    def rank(span: Column) -> Column:
+        return F.array(-span.score, span.end_word - span.first_word, span.first_word)
+
+    def outdoes(other: Column, span: Column) -> Column:
+        overlap = F.least(span.end_word, other.end_word) - F.greatest(span.first_word, other.first_word)
+        same_copy = (other.template == span.template) & (2 * overlap > span.end_word - span.first_word)
+        return same_copy & (rank(other) < rank(span))
+
+    return F.filter("spans", lambda span: span.template.isin(exact) | ~F.exists("spans", lambda by: outdoes(by, span)))

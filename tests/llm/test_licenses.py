@@ -52,6 +52,26 @@ def test_edited_notices_are_merged_across_diagonals_and_scraps_are_refused(spark
     assert found == {1: [whole], 2: [shifted], 3: [], 4: [], 5: [whole, (10 + size, 10 + 2 * size, 0, "mit", 1.0)]}
 
 
+def test_matching_words_count_however_far_they_are_from_a_hit(spark):
+    # The corrupted notices are made up for the test.
+    notice = _words(NOTICES[0].text)
+    sparse = ["changed" if place in range(8, 52, 4) else word for place, word in enumerate(notice)]
+    rows = [
+        (1, "This is free & unencumbered software released into the public domain."),
+        (2, "Note: this is free and unencumbered software released into our public domain. The end."),
+        (3, " ".join(sparse)),
+        (4, " ".join([*notice[:30], *["new"] * 12, *notice[30:]])),
+    ]
+    scanned = find_licenses(documents(spark, rows), NOTICES).collect()
+    size = len(notice)
+    assert {row.doc_id: [(*span[:2], span.label, span.score) for span in row.spans] for row in scanned} == {
+        1: [(0, 10, "unlicense", 10 / 11)],
+        2: [(1, 12, "unlicense", 10 / 11)],
+        3: [(0, size, "mit", (size - 11) / size)],
+        4: [(0, size + 12, "mit", size / (size + 12))],
+    }
+
+
 def test_the_ready_made_job_equals_a_plain_search_and_adds_labels(spark, medium_data):
     found, expected = queries.license_labels(spark, medium_data).collect(), []
     for doc_id, text, _ in sample_rows(medium_data):
