@@ -6,10 +6,12 @@ Only a holding larger than a node's fair share is cut into pieces, which then mo
 
 Parcels larger than the tolerance must be placed with care, but each node accounts for only a few, so one
 task plans them. The others, however many, cannot overshoot by more than the tolerance and are dealt out by
-running totals. The plan depends on the data alone, not on its partitioning.
+running totals, again and again until no node with an excess has one that another may take. The plan depends on
+the data alone, not on its partitioning.
 """
 
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -56,10 +58,7 @@ def plan_moves(
     is_large = F.col("bytes") > tolerance * share
     large = materialize(_move_large(offered.where(is_large), parcels, nodes, tolerance * share), "large-moves")
 
-    nodes = _with_change(nodes, large.selectExpr("stack(2, node_name, -bytes, to_node, bytes) AS (node_name, bytes)"))
-    holders = parcels.select("dataset", "node_name").union(large.select("dataset", "to_node"))
-    small = _move_small(offered.where(~is_large), holders, pin(nodes, "loads"), share)
-    moves = large.drop("bytes").unionByName(small)
+    moves = _add_small_moves(large, offered.where(~is_large), parcels, nodes, share).drop("bytes")
     return replicas.join(moves, _PARCEL).selectExpr(
         "block_name", "dataset_name", "node_name AS from_node", "to_node", "bytes"
     )
@@ -137,13 +136,61 @@ def _place_largest_first(slack: float, parcels: pa.Table, nodes: pa.Table) -> pa
     return plan.append_column("to_node", nodes["node_name"].take(pa.array(targets, pa.int64())))
 
 
-def _move_small(small: DataFrame, holders: DataFrame, nodes: DataFrame, share: float) -> DataFrame:
-    """Each node sheds parcels up to its excess. They are lined up at random, and so is the room of the others."""
+def _add_small_moves(
+    moves: DataFrame, small: DataFrame, parcels: DataFrame, nodes: DataFrame, share: float
+) -> DataFrame:
+    """Extend ``moves`` until none of the ``small`` parcels can move. Each further deal places at least one."""
+    for deal in count():
+        changes = moves.selectExpr("stack(2, node_name, -bytes, to_node, bytes) AS (node_name, bytes)")
+        loads = pin(_with_change(nodes, changes), "loads")
+        holders = parcels.selectExpr("dataset AS held", "node_name AS holder", "node_name AS origin")
+        holders = holders.union(moves.select("dataset", "to_node", "node_name"))
+        waiting = small.join(loads.where("excess > 0").select("node_name", "excess"), "node_name")
+        waiting = waiting.where("bytes / 2 <= excess").join(moves, _PARCEL, "left_anti")
+        rooms = loads.where("takes AND excess < 0").selectExpr("node_name AS to_node", "-excess AS room")
+        if deal == 0:
+            placed = _deal_in_line(waiting, rooms, holders, share)
+        else:
+            bids = materialize(_with_possible_target(waiting, rooms, holders, deal), "bids")
+            if bids.isEmpty():
+                return moves
+            placed = _up_to("room", _from_one_source(_up_to("excess", bids, "node_name")), "to_node")
+        moves = materialize(moves.union(placed.select(*moves.columns)), "moves")
+
+
+def _up_to(limit: str, parcels: DataFrame, node: str) -> DataFrame:
+    """The largest parcels of each ``node``, as long as they bring their total closer to its ``limit``."""
+    size = F.col("bytes")
+    lined_up = with_total_before(parcels, "earlier", size, [size.desc(), *_PARCEL], per=[node])
+    return lined_up.where(F.col("earlier") + size / 2 <= F.col(limit)).drop("earlier")
+
+
+def _apart_from(holders: DataFrame, moves: DataFrame) -> DataFrame:
+    """The moves to nodes that have nothing of the dataset. Only pieces of one holding may meet."""
+    return moves.join(holders, F.expr("dataset = held AND to_node = holder AND node_name != origin"), "left_anti")
+
+
+def _from_one_source(moves: DataFrame) -> DataFrame:
+    first_source = F.min("node_name").over(Window.partitionBy("dataset", "to_node"))
+    return moves.withColumn("first", first_source).where("node_name = first").drop("first")
+
+
+def _with_possible_target(waiting: DataFrame, rooms: DataFrame, holders: DataFrame, deal: int) -> DataFrame:
+    """Each parcel that any node may take, with one such node, drawn in proportion to its room."""
+    options = _apart_from(holders, waiting.join(rooms, F.col("bytes") <= F.col("room")))
+    chance = (F.shiftrightunsigned(F.xxhash64(*_PARCEL, "to_node", F.lit(deal)), 12) + 1) / float(2**52)
+    drawn = F.min(F.struct(-F.log(chance) / F.col("room"), "to_node", "room")).alias("drawn")
+    parcel = [*_PARCEL, "bytes", "excess"]
+    return options.groupBy(*parcel).agg(drawn).select(*parcel, "drawn.to_node", "drawn.room")
+
+
+def _deal_in_line(waiting: DataFrame, rooms: DataFrame, holders: DataFrame, share: float) -> DataFrame:
+    """Each node sheds parcels up to its excess. They are lined up at random, and so is the room of the others.
+
+    This places most parcels without pairing each with every node.
+    """
     size = F.col("bytes")
-    offered = small.join(nodes.where("excess > 0").select("node_name", "excess"), "node_name")
-    shed = with_total_before(offered, "shed", size, [size.desc(), "dataset", "piece"], per=["node_name"])
-    leaving = with_total_before(shed.where("shed + bytes / 2 <= excess"), "at", size, [F.xxhash64(*_PARCEL), *_PARCEL])
-    rooms = nodes.where("takes AND excess < 0").selectExpr("node_name AS to_node", "-excess AS room")
+    leaving = with_total_before(_up_to("excess", waiting, "node_name"), "at", size, [F.xxhash64(*_PARCEL), *_PARCEL])
     rooms = with_total_before(rooms, "begins", F.col("room"), ["to_node"])
     supply, demand = leaving.agg(byte_total(size)).first()[0], rooms.agg(byte_total("room")).first()[0]
 
@@ -153,6 +200,4 @@ def _move_small(small: DataFrame, holders: DataFrame, nodes: DataFrame, share: f
     cells = rooms.withColumn("cell", F.explode(F.sequence(F.floor(F.col("begins") / share), F.floor(ends / share))))
     dealt = leaving.withColumn("cell", F.floor(middle / share)).join(pin(cells, "rooms"), "cell")
     dealt = dealt.where((middle >= F.col("begins")) & (middle < ends) & (size <= F.col("room")))
-    allowed = dealt.join(holders.toDF("dataset", "to_node"), ["dataset", "to_node"], "left_anti")
-    first_source = F.min("node_name").over(Window.partitionBy("dataset", "to_node"))
-    return allowed.withColumn("first", first_source).where("node_name = first").select(*_PARCEL, "to_node")
+    return _from_one_source(_apart_from(holders, dealt))

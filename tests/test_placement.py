@@ -113,3 +113,19 @@ def test_a_dataset_moves_whole_to_a_node_that_has_nothing_of_it(spark, lookups):
     )
     moves = plan_moves(rows, lookups, retired=_retired(spark, "disk_e", "disk_f"))
     assert (values(moves, "block_name"), values(moves, "to_node")) == (["b0", "b1", "b2"], ["disk_c"] * 3)
+
+
+def test_refused_parcels_try_other_nodes_or_give_way_to_other_parcels(spark, lookups):
+    # The share is 200. The largest parcels of disk_a can go nowhere, and each of the others to one node only.
+    held = {"disk_b": ["all0", "all1", "all2", "b0", "b1", "b2"], "disk_c": ["all0", "all1", "all2", "c0", "c1", "c2"]}
+    sizes = {name: 20 if name.startswith("all") else 10 for names in held.values() for name in names}
+    fixed = [("archive", "disk_a", 140), ("archive", "disk_b", 110), ("archive", "disk_c", 110)]
+    fixed += [(name, node, 10) for node, names in held.items() for name in names]
+    rows = history_of(
+        spark,
+        *(replica(1, name, "disk_a", size, dataset_name=name) for name, size in sizes.items()),
+        *(replica(1, name, node, size, dataset_name=name, br_is_custodial="y") for name, node, size in fixed),
+    )
+    moves = plan_moves(rows, lookups, retired=_retired(spark, "disk_d", "disk_e", "disk_f"))
+    expected = [(f"{name}{n}", node) for name, node in (("b", "disk_c"), ("c", "disk_b")) for n in range(3)]
+    assert_same_rows(moves.select("block_name", "to_node"), expected)
