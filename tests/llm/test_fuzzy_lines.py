@@ -1,5 +1,6 @@
 from functools import cache
 from itertools import combinations, zip_longest
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -7,6 +8,7 @@ import regex
 from hypothesis import given
 from hypothesis import strategies as st
 
+from stocktake.llm import fuzzy_lines
 from stocktake.llm.fuzzy_lines import dedup_lines, drop_repeated_lines
 from stocktake.llm.simhash import Pigeonholes
 from tests.compare import assert_same_rows
@@ -89,6 +91,23 @@ def test_every_pair_up_to_the_allowed_edits_is_linked_at_any_length(spark, min_p
     assert_same_rows(found.select("doc_id", "text", "n_lines", "n_removed"), _brute_force(rows, min_percent))
 
 
+def test_lines_that_only_repeat_the_same_word_are_not_compared_word_by_word(spark, monkeypatch):
+    # These stuttering lines and their corrupted copies are made up for the test.
+    random, compared, confirm = Random(3), [], fuzzy_lines._confirm
+    lines = [" ".join(word for word in f"a b c {prose(random, 2)}".split() for _ in range(12)) for _ in range(40)]
+    lines += [edited(random, line, edits) for line, edits in zip(lines, (1, 12, 13))]
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.distinct().count())
+        return confirm(pairs, *arguments)
+
+    monkeypatch.setattr(fuzzy_lines, "_confirm", counting)
+    rows = list(enumerate(lines))
+    found = dedup_lines(documents(spark, rows))
+    assert_same_rows(found.select("doc_id", "text", "n_lines", "n_removed"), _brute_force(rows))
+    assert sum(compared) < len(list(combinations(lines, 2))) / 2
+
+
 def test_a_text_of_very_many_lines_is_edited_in_one_pass(spark):
     rule = "-\n" * 200_000
     kept = drop_repeated_lines(documents(spark, [(1, f"Top\n{rule}top!"), (2, "TOP")]))
