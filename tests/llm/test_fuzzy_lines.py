@@ -116,6 +116,13 @@ def test_only_the_edits_stay_on_disk(spark):
     assert_same_rows(kept.select("doc_id", "text"), [(1, "Top"), (2, "rest")])
 
 
+def test_commonness_counts_every_word_of_a_large_corpus(spark):
+    lines = spark.range(1, 100_001).selectExpr("array_repeat(int(id * 32), 31) AS words")
+    commonness = fuzzy_lines._Commonness.of(lines, 3)
+    assert commonness.total == 100_000 * 33
+    assert set(commonness.words[1:100_001]) == {10}
+
+
 def test_a_text_of_very_many_lines_is_edited_in_one_pass(spark):
     rule = "-\n" * 200_000
     kept = drop_repeated_lines(documents(spark, [(1, f"Top\n{rule}top!"), (2, "TOP")]))
