@@ -1,5 +1,6 @@
 """The report job: from snapshots to a CSV run folder or the console."""
 
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,6 +12,7 @@ from stocktake.operators.report import answer
 from stocktake.plans.options import DELTA, Options
 from stocktake.plans.request import InvalidRequest
 from stocktake.sinks.runs import next_run_folders, preview, write_run
+from stocktake.sinks.workspace import small_tasks
 from stocktake.sources.lookups import NO_LOOKUPS, Lookups
 from stocktake.sources.snapshots import find_snapshots, read_snapshot_files, read_snapshots
 
@@ -71,7 +73,9 @@ def run_report(
         rows = history.read(period)
     if verbose:
         enrich(rows, lookups, verbose=True)
-    return deliver(answer(rows, request, lookups), output_dir, options.header)
+    sorts_stored_rows = options.mode == DELTA and not (path or base_dir)
+    with small_tasks(rows) if sorts_stored_rows else nullcontext():
+        return deliver(answer(rows, request, lookups), output_dir, options.header)
 
 
 def deliver(report: DataFrame, output_dir: str | None = None, header: bool = False) -> ReportRun:

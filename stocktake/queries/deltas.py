@@ -11,7 +11,7 @@ from stocktake.operators.delta import replica_delta
 from stocktake.operators.report import answer
 from stocktake.plans.period import Intervals
 from stocktake.plans.request import DeltaRequest
-from stocktake.sinks.workspace import new_folder
+from stocktake.sinks.workspace import new_folder, small_tasks
 from stocktake.sources.tables import Tables
 
 
@@ -28,7 +28,8 @@ def node_delta_full_history(
 ) -> DataFrame:
     """Bytes gained and lost per node and day, written to a run folder."""
     rows, intervals = _rows_and_intervals(spark, data_dir, intervals, days=1)
-    return deliver(answer(rows, DeltaRequest(intervals)), output_dir or new_folder(spark, "reports")).rows
+    with small_tasks(rows):
+        return deliver(answer(rows, DeltaRequest(intervals)), output_dir or new_folder(spark, "reports")).rows
 
 
 def node_delta_weekly(spark: SparkSession, data_dir: str, intervals: Intervals | None = None) -> DataFrame:

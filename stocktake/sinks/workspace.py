@@ -19,6 +19,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 PACKAGE_ARCHIVE = "stocktake.zip"
 
+# Snapshot rows take over ten times their stored size when they are sorted, so a task that sorts takes only this much.
+SORTING_TASK_BYTES = 16 * 2**20
+
 _made_in_block: ContextVar[list] = ContextVar("scratch folders")
 
 
@@ -83,12 +86,15 @@ def materialize_in(frame: DataFrame, folder: str) -> DataFrame:
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a setting of the session another value for the length of a block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def short_methods(spark: SparkSession) -> AbstractContextManager[None]:
@@ -99,6 +105,29 @@ def short_methods(spark: SparkSession) -> AbstractContextManager[None]:
     return setting(spark, "spark.sql.codegen.hugeMethodLimit", "8000")
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Within this block, a task reads about ``SORTING_TASK_BYTES`` of files or of a shuffle, or one row group."""
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", str(SORTING_TASK_BYTES)),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(SORTING_TASK_BYTES)),
+    ):
+        yield
+
+
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """Within this block, more ``rows`` make more tasks instead of larger ones, on both sides of a shuffle.
+
+    Their splits are counted, so ``rows`` should come straight from files.
+    """
+    spark, partitions = rows.sparkSession, "spark.sql.shuffle.partitions"
+    with small_splits(spark):
+        tasks = max(int(spark.conf.get(partitions)), 2 * rows.rdd.getNumPartitions())
+        with setting(spark, partitions, str(tasks)):
+            yield
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, unless it was already sent with ``--py-files``."""
     if any(name.endswith(f"/{PACKAGE_ARCHIVE}") for name in spark.sparkContext.listFiles):
