@@ -1,8 +1,10 @@
 """Daily gains and losses per node, kept current as snapshots arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stocktake.functions.days import utc_day
 from stocktake.operators.delta import newest_rows, node_delta, node_delta_ddl, reading_ddl
@@ -10,15 +12,17 @@ from stocktake.operators.holdings import snapshot_days
 from stocktake.plans.period import Intervals, Period, is_one_of
 from stocktake.schema import REPLICA
 from stocktake.sinks.tables import PartitionedTable
-from stocktake.sinks.workspace import materialize, short_lived_scratch
+from stocktake.sinks.workspace import small_splits, small_tasks
 from stocktake.streaming.base import StreamingTable
 
 
 class NodeDelta(StreamingTable):
     """The daily :func:`stocktake.operators.delta.node_delta` of ``measure`` over ``period``.
 
-    Of each batch, every replica's newest reading of each day is kept. A row can change the delta of its
-    own day and the next, so a batch rewrites just those days, from their readings and the day before.
+    Of each split of a batch, every replica's newest reading of each day is kept. A row can change the delta of
+    its own day and the next, so a batch rewrites just those days, from their readings and the day before.
+
+    The replicas of a block arrive together and stay together, so that its long name is moved and stored once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, period: Period, measure: str = "br_dest_bytes"):
@@ -32,15 +36,24 @@ class NodeDelta(StreamingTable):
     def read(self) -> DataFrame:
         return self._deltas.read()
 
+    def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
+        with small_splits(arrivals.sparkSession):
+            return super().start(arrivals, every)
+
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         readings = arrivals.where(self._period.covers()).select(*REPLICA, "now_sec", self._measure)
         return readings.writeStream.foreachBatch(self._store)
 
-    @short_lived_scratch()
     def _store(self, batch: DataFrame, batch_id: int) -> None:
-        newest = materialize(newest_rows(batch.withColumn("day", utc_day()), self._measure, "day"), "readings")
-        self._readings.replace(newest.withColumn("batch_id", F.lit(batch_id)), regroup=False)
-        touched = snapshot_days(newest)
-        readings = self._readings.only_days(self._period.widen(touched, before=1, after=1)).read()
+        dated = batch.withColumns({"day": utc_day(), "split": F.spark_partition_id()})
+        newest = newest_rows(dated.repartition("day", "split"), self._measure, "day", "split").drop("split")
+        ordered = newest.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions("day", "batch_id", *REPLICA)
+        with small_tasks(batch):
+            self._readings.replace(ordered, regroup=False)
+        touched = snapshot_days(batch)
+        # The batch has a session of its own, whose settings affect no other query.
+        stored = replace(self._readings, spark=batch.sparkSession)
+        readings = stored.only_days(self._period.widen(touched, before=1, after=1)).read()
         deltas = node_delta(readings, Intervals(self._period), self._measure)
-        self._deltas.replace(deltas.where(is_one_of("date", self._period.widen(touched, after=1))))
+        with small_tasks(readings):
+            self._deltas.replace(deltas.where(is_one_of("date", self._period.widen(touched, after=1))))

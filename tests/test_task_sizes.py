@@ -50,3 +50,20 @@ def _stage_sizes(session):
 def test_the_delta_of_the_whole_history_sorts_in_small_tasks(roomy, data):
     assert_same_rows(deltas.node_delta_full_history(roomy, data, Intervals(PERIOD)), DELTAS)
     assert SMALL_TASKS in _stage_sizes(roomy)
+
+
+def test_a_stream_writes_the_readings_of_a_batch_once_and_in_order(roomy, data, tmp_path, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path, **options):
+        written.append(path.rpartition("/")[2])
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    table = NodeDelta(roomy, f"{data}/stream", PERIOD)
+    table.catch_up(watch_history(roomy, f"{data}/block_replicas.parquet"))
+    assert_same_rows(table.read(), DELTAS)
+    assert written == ["readings", "deltas"]
+    files = (tmp_path / "stream" / "readings").rglob("*.parquet")
+    names = [pq.ParquetFile(file).read()["block_name"].to_pylist() for file in files]
+    assert sum(map(len, names)) == 2 * FILES and names == list(map(sorted, names))
