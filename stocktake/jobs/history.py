@@ -11,7 +11,7 @@ from stocktake.functions.days import directory_date_column
 from stocktake.functions.measures import byte_sum
 from stocktake.operators.deliveries import Deliveries
 from stocktake.plans.period import ALL_TIME, Period
-from stocktake.sinks.workspace import pin, short_methods
+from stocktake.sinks.workspace import pin, short_methods, small_splits
 from stocktake.sources.history import Manifest, StoredHistory
 from stocktake.sources.snapshots import find_snapshots, read_snapshots
 
@@ -20,7 +20,8 @@ class HistoryStore(StoredHistory):
     """Writes the history and keeps its manifest true.
 
     Every write replaces whole directories, so none is ever doubled or mixed from two sources. Rows
-    arrive directory by directory and are written without a shuffle.
+    arrive directory by directory and are written without a shuffle. Each task sorts its whole rows by
+    directory, so it is given few of them.
     """
 
     def node_totals(self) -> DataFrame:
@@ -74,7 +75,8 @@ class HistoryStore(StoredHistory):
         manifest.save(self._spark, self._table.path)
 
         dated = rows.withColumn("snapshot_date", directory_date_column())
-        self._dated_like(names).replace(dated, scope=F.col("snapshot_dir").isin(*names), regroup=False)
+        with small_splits(rows.sparkSession):
+            self._dated_like(names).replace(dated, scope=F.col("snapshot_dir").isin(*names), regroup=False)
         manifest.taken_in.update(names if taken_in else ())
         self._settled(manifest).save(self._spark, self._table.path)
 

@@ -67,3 +67,10 @@ def test_a_stream_writes_the_readings_of_a_batch_once_and_in_order(roomy, data,
     files = (tmp_path / "stream" / "readings").rglob("*.parquet")
     names = [pq.ParquetFile(file).read()["block_name"].to_pylist() for file in files]
     assert sum(map(len, names)) == 2 * FILES and names == list(map(sorted, names))
+
+
+def test_late_deliveries_are_merged_into_a_history_stored_in_small_tasks(roomy, data, tmp_path):
+    write_parquet(tmp_path / "late_replicas.parquet", [delivered(replica(2), 3)], DELIVERY_DDL)
+    totals = stores.late_snapshot_merge(roomy, data).drop("snapshot_dir", "node_name")
+    assert_same_rows(totals, [("history", FILES, 100 * FILES), ("late", 1, 100)])
+    assert SMALL_TASKS in _stage_sizes(roomy)
