@@ -11,6 +11,7 @@ from stocktake.operators.holdings import DailyHoldings, named
 from stocktake.operators.ranking import top_per_group
 from stocktake.plans.period import on_days
 from stocktake.schema import REPLICA
+from stocktake.sinks.workspace import materialize, small_tasks
 from stocktake.sources.lookups import Lookups
 
 
@@ -52,7 +53,9 @@ def busiest_datasets(rows: DataFrame, places: int = 10) -> DataFrame:
     """Each day's datasets with the most turnover, which is gains and losses taken together."""
     flows = _flows(DailyHoldings(rows).transitions(["dataset_name", "br_node_bytes"]), "dataset_name")
     turnover = F.expr("delta_plus - delta_minus")
-    busiest = top_per_group(flows.where(turnover > 0), ["day"], [turnover.desc(), F.asc("dataset_name")], places)
+    with small_tasks(rows):
+        flows = materialize(flows.where(turnover > 0), "dataset-flows")
+    busiest = top_per_group(flows, ["day"], [turnover.desc(), F.asc("dataset_name")], places)
     return busiest.select("day", "place", "dataset_name", "delta_plus", "delta_minus")
 
 

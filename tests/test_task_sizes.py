@@ -74,3 +74,8 @@ def test_late_deliveries_are_merged_into_a_history_stored_in_small_tasks(roomy,
     totals = stores.late_snapshot_merge(roomy, data).drop("snapshot_dir", "node_name")
     assert_same_rows(totals, [("history", FILES, 100 * FILES), ("late", 1, 100)])
     assert SMALL_TASKS in _stage_sizes(roomy)
+
+
+def test_dataset_turnover_is_sorted_in_small_tasks(roomy, data):
+    assert_same_rows(changes.top_dataset_movers(roomy, data), [(january(2), 1, "/Beam/Era1-v1/RAW", 0, -30 * FILES)])
+    assert SMALL_TASKS in _stage_sizes(roomy)
