@@ -79,3 +79,8 @@ def test_late_deliveries_are_merged_into_a_history_stored_in_small_tasks(roomy,
 def test_dataset_turnover_is_sorted_in_small_tasks(roomy, data):
     assert_same_rows(changes.top_dataset_movers(roomy, data), [(january(2), 1, "/Beam/Era1-v1/RAW", 0, -30 * FILES)])
     assert SMALL_TASKS in _stage_sizes(roomy)
+
+
+def test_stored_deltas_are_extended_in_small_tasks(roomy, data):
+    assert_same_rows(stores.incremental_delta_job(roomy, data, period=PERIOD), DELTAS)
+    assert SMALL_TASKS in _stage_sizes(roomy)
