@@ -14,6 +14,9 @@ from stocktake.schema import VACATED
 from stocktake.sources.files import exists, list_names, literal_path
 from stocktake.sources.small import local_table
 
+# Block names are mostly random hex digits, which the default codec cannot shorten.
+COMPRESSION = "zstd"
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -70,7 +73,7 @@ class PartitionedTable:
 
     def _write(self, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        writer.partitionBy(*self.partition_by).parquet(self.path, compression=COMPRESSION)
 
     def _folders(self) -> list[str]:
         if self.visible is None:
@@ -112,7 +115,7 @@ class StateTable:
         """Store ``rows`` as the new state."""
         number = 1 + max(map(_number, self._folders()), default=0)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("errorifexists").parquet(f"{self.path}/{number:06d}_{label}")
+        writer.mode("errorifexists").parquet(f"{self.path}/{number:06d}_{label}", compression=COMPRESSION)
 
     def _folder_in_force(self) -> str | None:
         complete = (name for name in reversed(self._folders()) if exists(self.spark, f"{self.path}/{name}/_SUCCESS"))

@@ -69,6 +69,15 @@ def test_a_stream_writes_the_readings_of_a_batch_once_and_in_order(roomy, data,
     assert sum(map(len, names)) == 2 * FILES and names == list(map(sorted, names))
 
 
+def test_a_warehouse_is_filled_in_small_tasks_and_packed_tightly(roomy, data, tmp_path):
+    warehouse = Warehouse(roomy, f"{data}/warehouse", lookups_of(roomy))
+    warehouse.adopt(Tables(roomy, data).history)
+    assert_same_rows(warehouse.accounts().drop("sum_br_node_bytes"), DELTAS)
+    assert SMALL_TASKS in _stage_sizes(roomy)
+    files = (tmp_path / "warehouse" / "block_replicas.parquet").rglob("part-*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
 def test_late_deliveries_are_merged_into_a_history_stored_in_small_tasks(roomy, data, tmp_path):
     write_parquet(tmp_path / "late_replicas.parquet", [delivered(replica(2), 3)], DELIVERY_DDL)
     totals = stores.late_snapshot_merge(roomy, data).drop("snapshot_dir", "node_name")
