@@ -24,9 +24,14 @@ def document_key() -> Column:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Each whole input ``row`` beside the columns that ``findings`` has for its ``document`` key, if any."""
+    """Each whole input ``row`` beside the columns that ``findings`` has for its ``document`` key, if any.
+
+    Only rows that may have findings are shuffled. Findings are never broadcast: their lists take many times more
+    memory than their files suggest.
+    """
     rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
-    return rows.join(findings, "document", "left")
+    suspects, others = sift(rows, findings, "document")
+    return suspects.join(findings.hint("merge"), "document", "left").unionByName(others, allowMissingColumns=True)
 
 
 def unpack_row(frame: DataFrame, **columns: Column) -> DataFrame:

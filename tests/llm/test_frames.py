@@ -42,3 +42,14 @@ def test_a_crowded_prefilter_passes_more_rows_but_loses_none(spark, monkeypatch)
     assert frames.prefilter(rows, wanted, "id").count() == 100
     monkeypatch.setattr(frames, "FILTER_BITS", 128)
     assert set(frames.prefilter(rows, wanted, "id").collect()) > set(wanted.collect())
+
+
+def test_rows_without_findings_stay_in_their_task(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    docs = session.range(0, 300, 1, 3).selectExpr("nullif(id, 0) AS doc_id", "string(id) AS text")
+    findings = docs.where("text IN ('0', '1')").select(frames.document_key().alias("document"), "text")
+    found = frames.with_findings(docs, findings).selectExpr("int(row.text)", "text", "spark_partition_id()").collect()
+    assert sorted(row[:2] for row in found) == [(0, "0"), (1, "1"), *((number, None) for number in range(2, 300))]
+    moves = {(number // 100, task) for number, finding, task in found if finding is None}
+    assert len(moves) == len({task for _, task in moves}) == 3
