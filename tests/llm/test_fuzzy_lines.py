@@ -123,6 +123,17 @@ def test_commonness_counts_every_word_of_a_large_corpus(spark):
     assert set(commonness.words[1:100_001]) == {10}
 
 
+def test_the_counts_stay_out_of_the_plan(spark, capsys):
+    lines = spark.range(50).selectExpr("id AS line", "10 AS length", "sequence(int(id), int(id) + 9) AS words")
+    rarest = fuzzy_lines._rarest_grams(lines, fuzzy_lines._Commonness.of(lines, 3), 80)
+    rarest.explain(extended=True)
+    plans = capsys.readouterr().out
+    assert len(plans) < 50_000
+    # As a column, the counts would be copied into every row.
+    assert "by_slot" not in plans.partition("== Physical Plan ==")[2]
+    assert [len(row.buckets) for row in rarest.collect()] == [7] * 50
+
+
 def test_a_text_of_very_many_lines_is_edited_in_one_pass(spark):
     rule = "-\n" * 200_000
     kept = drop_repeated_lines(documents(spark, [(1, f"Top\n{rule}top!"), (2, "TOP")]))
