@@ -7,6 +7,7 @@ import pytest
 import regex
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stocktake.llm import fuzzy_lines
 from stocktake.llm.fuzzy_lines import dedup_lines, drop_repeated_lines
@@ -165,6 +166,19 @@ def test_near_misses_are_not_compared_word_by_word_with_every_member_of_a_family
     assert compared[-1] < len(lines)
 
 
+def test_a_pair_with_a_short_line_is_confirmed_without_comparing_sets_of_words(spark, monkeypatch):
+    # The lines and their lengthened copies are made up for the test.
+    random, lines = Random(7), []
+    for length, added in ((40, 10), (40, 11), (240, 60), (240, 61)):
+        line = prose(random, length)
+        lines += [line, f"{prose(random, added)} {line}"]
+    alarm = F.when(F.col("line") != F.col("partner"), F.raise_error("sets were compared")).otherwise(False)
+    monkeypatch.setattr(fuzzy_lines, "_lacks_few", lambda *_: alarm)
+    rows = list(enumerate(lines))
+    found = dedup_lines(documents(spark, rows))
+    assert_same_rows(found.select("doc_id", "text", "n_lines", "n_removed"), _brute_force(rows))
+
+
 def test_two_large_families_join_through_a_single_pair_of_members(spark):
     # The lines and their corrupted copies are made up for the test.
     def variant(replaced, own_word):
