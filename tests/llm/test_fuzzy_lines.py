@@ -215,6 +215,36 @@ def test_the_counts_stay_out_of_the_plan(spark, capsys):
     assert [len(row.buckets) for row in rarest.collect()] == [7] * 50
 
 
+@pytest.mark.parametrize("min_percent", [80, 60])
+def test_grams_are_ranked_by_their_counts_without_hashing_each_or_copying_the_line(spark, capsys, min_percent):
+    # Every line has the same twenty words: the first eight as a fixed phrase, and the others in any order.
+    random = Random(8)
+    codes = random.sample(range(2**22), 20)
+    rows = [(line, 20, codes[:8] + random.sample(codes[8:], 12)) for line in range(400)]
+    lines = spark.createDataFrame(rows, "line long, length int, words array<int>")
+    commonness = fuzzy_lines._Commonness.of(lines, fuzzy_lines._gram_words(min_percent))
+    rarest = fuzzy_lines._rarest_grams(lines, commonness, min_percent)
+    assert not set.intersection(*(set(row.buckets[:13]) for row in rarest.collect()))
+    rarest.explain()
+    plan = capsys.readouterr().out
+    assert "xxhash64" not in plan
+    assert "Generate" not in plan
+
+
+def test_lines_are_compared_without_overflow_checks_and_the_session_keeps_them(spark, monkeypatch):
+    checks, may_link = set(), fuzzy_lines._may_link
+
+    def noting(min_percent):
+        checks.add(spark.conf.get("spark.sql.ansi.enabled"))
+        return may_link(min_percent)
+
+    monkeypatch.setattr(fuzzy_lines, "_may_link", noting)
+    kept = drop_repeated_lines(documents(spark, [(1, "a b c d e"), (2, "a b x d e")]))
+    assert [row.doc_id for row in kept.collect()] == [1]
+    assert checks == {"false"}
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+
+
 def test_a_text_of_very_many_lines_is_edited_in_one_pass(spark):
     rule = "-\n" * 200_000
     kept = drop_repeated_lines(documents(spark, [(1, f"Top\n{rule}top!"), (2, "TOP")]))
